@@ -1,0 +1,61 @@
+"""Do claims refer to members and to earlier claims that exist?"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from loadbay.functions.text import first_field
+from loadbay.operators.graphs import follow_links
+from loadbay.operators.joins import lookup
+from loadbay.operators.layouts import check_lines, is_insertable
+from loadbay.plans.loading.claims import CLAIM_TABLE, claim_values
+from loadbay.plans.loading.stage import stageable_files
+from loadbay.plans.warehouse.members import MEMBER_TABLE
+from loadbay.settings import FIELD_SEPARATOR
+from loadbay.sources.landing import SOURCE_ORDER
+from loadbay.sources.tables import StagingArea
+
+
+def orphan_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims whose member isn't in the site's member snapshot in force on the claim's data date."""
+    area = StagingArea(spark, data_dir)
+    landing, table, line = area.landing, F.col("table_name"), F.col("line")
+    daily = landing.daily(area.control.where(table.isin(CLAIM_TABLE, MEMBER_TABLE)))
+
+    snapshot = F.when(table == MEMBER_TABLE, F.struct("data_date", "file_id"))
+    in_force = F.max(snapshot).over(Window.partitionBy("site_id").orderBy("data_date"))["file_id"]
+    claim_files = daily.withColumn("member_file_id", in_force).where(table == CLAIM_TABLE)
+    claims = landing.lines_of(claim_files, "member_file_id").select(
+        "file_id",
+        "line_pos",
+        first_field(line).alias("claim_id"),
+        F.split_part(line, F.lit(FIELD_SEPARATOR), F.lit(2)).alias("member_id"),
+        "member_file_id",
+    )
+    members = landing.lines_of(daily.where(table == MEMBER_TABLE)).select(
+        F.col("file_id").alias("member_file_id"), first_field(line).alias("member_id")
+    )
+    orphans = lookup(
+        claims.where(F.col("member_id") != ""),
+        members.distinct(),
+        members.columns,
+        "left_anti",
+        spread_by=["line_pos"],
+    )
+    reason = F.when(F.col("member_file_id").isNull(), "no_snapshot").otherwise("unknown_member")
+    return orphans.select(*claims.columns, reason.alias("reason"))
+
+
+def claim_adjustment_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace every claim through the claims it adjusts to the original, or to a break or a ring."""
+    area = StagingArea(spark, data_dir)
+    config = area.config.only(CLAIM_TABLE)
+    claim = claim_values(config)
+    lines = area.landing.lines_of(stageable_files(area.landing, config), "layout_no", *SOURCE_ORDER)
+    last_prior = F.max_by(claim["prior_claim_id"], F.struct(*SOURCE_ORDER, "line_pos", "file_id"))
+    links = (
+        check_lines(lines, config)
+        .where(is_insertable() & claim["claim_id"].isNotNull())
+        .groupBy(claim["claim_id"].alias("node"))
+        .agg(last_prior.alias("next"))
+    )
+    return follow_links(links).toDF("claim_id", "state", "root_claim_id", "depth")

@@ -1,0 +1,56 @@
+"""Folder listings through the session's Hadoop file systems."""
+
+import re
+
+from pyspark import SparkContext
+
+
+def _resolve(context: SparkContext, path: str):
+    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+
+
+def literal_glob(path: str) -> str:
+    """A glob that matches exactly `path`. Spark's readers take every path as a glob."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
+def qualified(context: SparkContext, path: str) -> str:
+    """The absolute path with its scheme, which means the same on every executor."""
+    system, location = _resolve(context, path)
+    return system.makeQualified(location).toString()
+
+
+def exists(context: SparkContext, path: str) -> bool:
+    """Whether a file or folder is at `path`."""
+    system, location = _resolve(context, path)
+    return system.exists(location)
+
+
+def find(context: SparkContext, folder: str, pattern: str) -> list[str]:
+    """The paths in `folder` that match a glob."""
+    system, location = _resolve(context, f"{literal_glob(folder)}/{pattern}")
+    return [status.getPath().toString() for status in system.globStatus(location) or []]
+
+
+def make_temporary_folder(context: SparkContext, path: str) -> str:
+    """Create a folder that doesn't exist yet and is removed again when the application ends."""
+    system, location = _resolve(context, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return system.makeQualified(location).toString()
+
+
+def make_folder(context: SparkContext, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    system, location = _resolve(context, path)
+    system.mkdirs(location)
+
+
+def rename(context: SparkContext, path: str, new_path: str) -> None:
+    """Give a file or folder another path in the same file system."""
+    system, location = _resolve(context, path)
+    if not system.rename(location, _resolve(context, new_path)[1]):
+        raise OSError(f"{path} couldn't be renamed to {new_path}")

@@ -1,0 +1,79 @@
+"""Byte-level file access inside tasks, for what Spark's own readers and writers can't do.
+
+They skip empty files, drop byte order marks, hold a whole file in one value of at most 2 GB, and
+choose the names of the files they write.
+"""
+
+import hashlib
+import os
+import re
+import sys
+import uuid
+from collections.abc import Iterable, Iterator
+
+from pyarrow import fs
+from pyspark import cloudpickle
+
+READ_BYTES = 8 << 20
+
+# Tasks get this module with their code, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _locate(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a qualified Hadoop path, and the path within it."""
+    scheme, authority, rest = re.fullmatch(r"(?s)([\w+.-]+):(?://([^/]*))?(.*)", path).groups()
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    scheme = "s3" if scheme == "s3a" else scheme
+    system, root = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
+    return system, root.rstrip("/") + rest
+
+
+def list_entries(path: str, recursive: bool) -> Iterator[tuple[str, bool, int]]:
+    """Path, is-folder and size of what a folder holds, or of the file that `path` names."""
+    system, inner = _locate(path)
+    found = [system.get_file_info(inner)]
+    if not found[0].is_file:
+        found = system.get_file_info(fs.FileSelector(inner, recursive=recursive))
+    for entry in found:
+        if entry.type in (fs.FileType.File, fs.FileType.Directory):
+            yield path + entry.path[len(inner) :], not entry.is_file, entry.size or 0
+
+
+def is_link(path: str) -> bool:
+    """Whether `path` is a symbolic link. Only mounted file systems have them."""
+    system, inner = _locate(path)
+    return isinstance(system, fs.LocalFileSystem) and os.path.islink(inner)
+
+
+def ends_with_newline(path: str) -> bool:
+    """Whether the last byte of a non-empty file is LF."""
+    system, inner = _locate(path)
+    with system.open_input_file(inner) as file:
+        return file.read_at(1, file.size() - 1) == b"\n"
+
+
+def md5_of(paths: Iterable[str], size_bytes: int) -> str:
+    """The MD5 of content that is `size_bytes` long and runs through `paths`, in constant memory."""
+    digest, missing = hashlib.md5(usedforsecurity=False), size_bytes
+    for path in paths:
+        system, inner = _locate(path)
+        with system.open_input_stream(inner, compression=None) as stream:
+            while missing and (data := stream.read(min(missing, READ_BYTES))):
+                digest.update(data)
+                missing -= len(data)
+    if missing:
+        raise OSError(f"{missing} of {size_bytes} bytes are missing from {paths}")
+    return digest.hexdigest()
+
+
+def write_text(folder: str, name: str, pieces: Iterable[str]) -> None:
+    """Write a file piece by piece. It takes its name only when complete, so retries are safe."""
+    system, inner = _locate(folder)
+    system.create_dir(inner)
+    unfinished = f"{inner}/.{uuid.uuid4().hex}.partial"
+    with system.open_output_stream(unfinished, compression=None, buffer_size=1 << 16) as stream:
+        for piece in pieces:
+            stream.write(piece.encode())
+    system.move(unfinished, f"{inner}/{name}")

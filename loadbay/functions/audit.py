@@ -29,17 +29,20 @@ class AuditStamp:
     user: str = LOAD_USER
     source_system: str = SOURCE_SYSTEM
 
-    def columns(self, extract_time: Column, data_date: Column) -> list[Column]:
-        """The audit columns of new rows. Keys are random: store the rows before using them."""
+    def columns(self) -> list[Column]:
+        """The audit columns for rows that have their file's extract_time and data_date.
+
+        The keys are random, so store the rows before using them.
+        """
         return [
-            F.unhex(F.replace(F.uuid(), F.lit("-"))).alias("etl_unique_key"),
+            F.expr("unhex(replace(uuid(), '-')) AS etl_unique_key"),
             F.lit(NEW_ROW_CODE).alias("etl_prcs_cd"),
             F.lit(self.user).alias("etl_insrt_user_id"),
             F.lit(self.source_system).alias("etl_src_sys_cd"),
             F.lit(self.batch_id).alias("etl_batch_id"),
-            F.localtimestamp().alias("etl_insrt_dttm"),
-            extract_time.alias("fork_extract_dttm"),
-            data_date.cast("timestamp_ntz").alias("fork_data_date"),
+            F.expr("localtimestamp() AS etl_insrt_dttm"),
+            F.expr("extract_time AS fork_extract_dttm"),
+            F.expr("CAST(data_date AS TIMESTAMP_NTZ) AS fork_data_date"),
         ]
 
 

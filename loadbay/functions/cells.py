@@ -4,7 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadbay.functions.dates import canonical_to_timestamp, repaired_date
+from loadbay.functions.dates import lenient_timestamp, repaired_date
+
+# What a non-empty field of each number type looks like.
+NUMBER_FORMS = {"INTEGER": r"-?[0-9]{1,18}", "DECIMAL": r"-?[0-9]{1,10}(?:\.[0-9]{1,2})?"}
 
 _SPARK_TYPES = {
     "INTEGER": T.LongType(),
@@ -18,37 +21,29 @@ def spark_type(data_type: str) -> T.DataType:
     return _SPARK_TYPES.get(data_type, T.StringType())
 
 
-def is_integer(field: Column) -> Column:
-    """Whether a field fits an INTEGER column."""
-    return field.rlike(r"^-?[0-9]{1,18}\z")
-
-
-def is_decimal(field: Column) -> Column:
-    """Whether a field fits a DECIMAL column."""
-    return field.rlike(r"^-?[0-9]{1,10}(?:\.[0-9]{1,2})?\z")
+def fits_type(field: Column, data_type: str) -> Column:
+    """Whether a field is an INTEGER, a DECIMAL or a DATE."""
+    if data_type == "DATE":
+        return field.contains("/") & lenient_timestamp(field).isNotNull()
+    return field.rlike(rf"^{NUMBER_FORMS[data_type]}\z")
 
 
-def to_cell(field: Column, data_type: Column, max_length: Column) -> Column:
-    """The text that staging keeps for a field; null if the field is empty or doesn't fit."""
-    return (
-        F.when(field == "", None)
-        .when(data_type == "INTEGER", F.when(is_integer(field), field))
-        .when(data_type == "DATE", repaired_date(field))
-        .when(data_type == "DECIMAL", F.when(is_decimal(field), field))
-        .when(max_length.isNull() | (F.length(field) <= max_length), field)
-    )
+def misfit_reason(field: Column, column: Column) -> Column:
+    """Why a `column` struct of data_type, max_length and is_nullable refuses a field, or null."""
+    data_type = column["data_type"]
+    reason = F.when(field == "", F.when(~column["is_nullable"], "missing_value"))
+    for name, fault in (("INTEGER", "bad_number"), ("DECIMAL", "bad_number"), ("DATE", "bad_date")):
+        reason = reason.when(data_type == name, F.when(~fits_type(field, name), fault))
+    return reason.when(F.length(field) > column["max_length"], "too_long")
 
 
-def misfit_reason(field: Column, data_type: Column) -> Column:
-    """Why a field that doesn't fit its column is refused."""
-    return (
-        F.when(field == "", "missing_value")
-        .when(data_type.isin("INTEGER", "DECIMAL"), "bad_number")
-        .when(data_type == "DATE", "bad_date")
-        .otherwise("too_long")
-    )
+def text_cell(field: Column, data_type: str) -> Column:
+    """The text that staging keeps for a fitting field: canonical for a date, else as delivered."""
+    return repaired_date(field) if data_type == "DATE" else field
 
 
-def typed_value(cell: Column, data_type: str) -> Column:
-    """A cell as a value of its column's type."""
-    return canonical_to_timestamp(cell) if data_type == "DATE" else cell.cast(spark_type(data_type))
+def typed_cell(field: Column, data_type: str) -> Column:
+    """A fitting field as a value of its column's type."""
+    if data_type == "DATE":
+        return lenient_timestamp(field)
+    return field.try_cast(spark_type(data_type).simpleString()) if data_type in NUMBER_FORMS else field

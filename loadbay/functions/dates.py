@@ -2,7 +2,7 @@
 
 A value is readable if it starts the way one of the patterns does. Numbers may have one to nine
 digits and blanks before them, whatever follows the match is ignored, and units out of range roll
-over. `to_timestamp` accepts none of this, so the patterns are turned into one regular expression.
+over. `to_timestamp` accepts none of this, so the patterns are turned into regular expressions.
 """
 
 from collections.abc import Sequence
@@ -10,66 +10,72 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loadbay.functions.binding import bind
-from loadbay.functions.times import UNITS, format_timestamp, pattern_pieces, rolled_timestamp
+from loadbay.functions.binding import bind, let
+from loadbay.functions.times import UNITS, format_timestamp, pattern_pieces, rolled_timestamp_sql
 from loadbay.settings import CANONICAL_DATE_PATTERN, DATE_PATTERNS
 
-# Most values are a canonical date, or the start of one, and only need padding with zeros.
-_NEEDS_PADDING_ONLY = (
-    r"^(?:(?:0[1-9]|1[0-2])/(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])/(?:29|30)"
-    r"|(?:0[13578]|1[02])/31)/(?!0000)[0-9]{4}(?: (?:[01][0-9]|2[0-3])(?::[0-5][0-9]){0,2})?\z"
+# A real date in canonical form, or the start of one. Most values are, and only need padding.
+PLAIN_DATE = (
+    r"(?:(?:0[1-9]|1[0-2])/(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])/(?:29|30)"
+    r"|(?:0[13578]|1[02])/31)/(?!0000)[0-9]{4}(?: (?:[01][0-9]|2[0-3])(?::[0-5][0-9]){0,2})?"
 )
+
+_IS_PLAIN = rf"^{PLAIN_DATE}\z"
 _PADDING = "00/00/0000 00:00:00"
 
 
-def _pattern_regex(pieces: list[str]) -> str:
+def _regex_and_template(pattern: str) -> tuple[str, str]:
+    """A regex for what a pattern reads, and the template that puts its groups in ISO order."""
+    pieces = pattern_pieces(pattern)
+    units = [piece for piece in pieces if piece in UNITS]
+    if len(set(units)) < len(units) or not set(UNITS[:3]) <= set(units):
+        raise ValueError(f"date pattern {pattern!r} needs yyyy, MM and dd, and no unit twice")
     regex = ""
     for piece, following in zip(pieces, [*pieces[1:], None]):
         if piece not in UNITS:
-            regex += f"\\x{{{ord(piece):x}}}"
+            regex += rf"\x{{{ord(piece):x}}}"
         elif following in UNITS:
-            regex += f"[ \\t]*+([0-9]{{{len(piece)}}})"
+            regex += rf"[ \t]*+([0-9]{{{len(piece)}}})"
         else:
-            regex += "[ \\t]*+([0-9]{1,9}+)(?![0-9])"
-    return regex
+            regex += r"[ \t]*+([0-9]{1,9}+)(?![0-9])"
+    groups = [f"${units.index(unit) + 1}" if unit in units else "0" for unit in UNITS]
+    return regex, "{}-{}-{} {}:{}:{}".format(*groups)
 
 
-def _any_pattern(patterns: Sequence[str]) -> tuple[str, list[str]]:
-    """A regex that tries the patterns in order, and the unit that each of its groups captures."""
+def _numbers_sql(patterns: Sequence[str]) -> str:
+    """SQL for `year-month-day hour:minute:second` as the first matching pattern reads `value`."""
     if not patterns:
         raise ValueError("at least one date pattern is needed")
-    choices, captured = [], []
-    for pattern in patterns:
-        pieces = pattern_pieces(pattern)
-        units = [piece for piece in pieces if piece in UNITS]
-        if len(set(units)) < len(units) or not set(UNITS[:3]) <= set(units):
-            raise ValueError(f"date pattern {pattern!r} needs yyyy, MM and dd, and no unit twice")
-        choices.append(_pattern_regex(pieces))
-        captured += units
-    return f"(?:{'|'.join(choices)})", captured
+    choices = [
+        f"WHEN value RLIKE r'^{regex}' THEN regexp_replace(value, r'(?s)^{regex}.*', '{template}')"
+        for regex, template in map(_regex_and_template, patterns)
+    ]
+    return f"CASE {' '.join(choices)} END"
 
 
 def date_prefix(value: Column, patterns: Sequence[str] = DATE_PATTERNS) -> Column:
     """The start of `value` that the first matching pattern reads; empty if none matches."""
-    return F.regexp_extract(value, f"^{_any_pattern(patterns)[0]}", 0)
+    choices = "|".join(_regex_and_template(pattern)[0] for pattern in patterns)
+    return F.regexp_extract(value, f"^(?:{choices})", 0)
 
 
 def date_units(value: Column, patterns: Sequence[str] = DATE_PATTERNS) -> Column:
     """The six numbers read from `value`, year to second, with 0 for each that wasn't read."""
-    regex, captured = _any_pattern(patterns)
-    template = ",".join(
-        "0" + "".join(f"${group}" for group, held in enumerate(captured, 1) if held == unit)
-        for unit in UNITS
-    )
-    return F.split(F.regexp_replace(value, f"(?s)^{regex}?.*", template), ",").cast("array<bigint>")
+    return bind(value, f"value -> CAST(split({_numbers_sql(patterns)}, '[- :]') AS ARRAY<BIGINT>)")
 
 
 def lenient_timestamp(value: Column, patterns: Sequence[str] = DATE_PATTERNS) -> Column:
-    """The time that `value` stands for; null if it isn't readable."""
-    return bind(
-        date_units(value, patterns),
-        lambda units: F.when(units[0].between(1, 9999), rolled_timestamp(units)),
+    """The time that `value` stands for; null unless it and the year read lie in years 1 to 9999."""
+    time = let(
+        "numbers",
+        _numbers_sql(patterns),
+        f"CASE WHEN numbers RLIKE '^0*[1-9][0-9]{{0,3}}-' THEN {rolled_timestamp_sql('numbers')} END",
     )
+    if tuple(patterns) == DATE_PATTERNS:
+        iso = "concat_ws('-', substr(value, 7, 4), left(value, 2), substr(value, 4, 2))"
+        plain = f"CAST({iso} || substr(value, 11) AS TIMESTAMP_NTZ)"
+        time = f"CASE WHEN value RLIKE r'{_IS_PLAIN}' THEN {plain} WHEN value != '' THEN {time} END"
+    return bind(value, f"value -> {time}")
 
 
 def repaired_date(
@@ -81,12 +87,4 @@ def repaired_date(
     rewritten = format_timestamp(lenient_timestamp(value, patterns), output_pattern)
     if (tuple(patterns), output_pattern) != (DATE_PATTERNS, CANONICAL_DATE_PATTERN):
         return rewritten
-    padded = F.overlay(F.lit(_PADDING), value, 1)
-    return F.when(value.rlike(_NEEDS_PADDING_ONLY), padded).otherwise(rewritten)
-
-
-def canonical_to_timestamp(text: Column) -> Column:
-    """Read a date that is known to be in canonical form."""
-    year, month, day = text.substr(7, 4), text.substr(1, 2), text.substr(4, 2)
-    dash = F.lit("-")
-    return F.concat(year, dash, month, dash, day, text.substr(11, 9)).cast("timestamp_ntz")
+    return F.when(value.rlike(_IS_PLAIN), F.overlay(F.lit(_PADDING), value, 1)).otherwise(rewritten)

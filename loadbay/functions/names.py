@@ -5,12 +5,14 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loadbay.functions.binding import bind
-from loadbay.functions.dates import date_units
-from loadbay.functions.times import rolled_timestamp
+from loadbay.functions.binding import bind, let
+from loadbay.functions.times import rolled_timestamp_sql
 from loadbay.settings import EXTRACT_SUFFIX
 
-_STAMPS = rf"_([0-9]{{8}})_([0-9]{{8}}_[0-9]{{6}}){re.escape(EXTRACT_SUFFIX)}\z"
+_DAY = "([0-9]{4})([0-9]{2})([0-9]{2})"
+_TIME = "([0-9]{2})([0-9]{2})([0-9]{2})"
+_STAMPS = rf"^_{_DAY}_{_DAY}_{_TIME}{re.escape(EXTRACT_SUFFIX)}\z"
+_STAMPS_LENGTH = len(f"_yyyyMMdd_yyyyMMdd_HHmmss{EXTRACT_SUFFIX}")
 
 
 def base_name(path: Column) -> Column:
@@ -33,12 +35,12 @@ def table_of(name: Column) -> Column:
 
 def name_times(name: Column) -> Column:
     """A struct of `data_date` and `extract_time`; null unless the file is well named."""
-    stamps = F.array(F.regexp_extract(name, _STAMPS, 1), F.regexp_extract(name, _STAMPS, 2))
-    units = F.transform(stamps, lambda stamp: date_units(stamp, ("yyyyMMdd_HHmmss", "yyyyMMdd")))
-    return bind(
-        F.transform(units, rolled_timestamp),
-        lambda times: F.when(
-            times[0].isNotNull() & times[1].isNotNull(),
-            F.struct(times[0].cast("date").alias("data_date"), times[1].alias("extract_time")),
-        ),
+    numbers = f"split(regexp_replace(stamps, r'{_STAMPS}', '$1-$2-$3 0:0:0,$4-$5-$6 $7:$8:$9'), ',')"
+    both = let(
+        "times",
+        f"transform({numbers}, numbers -> {rolled_timestamp_sql('numbers')})",
+        """CASE WHEN times[0] IS NOT NULL AND times[1] IS NOT NULL
+            THEN named_struct('data_date', CAST(times[0] AS DATE), 'extract_time', times[1]) END""",
     )
+    stamps = F.substring(name, -_STAMPS_LENGTH, _STAMPS_LENGTH)
+    return bind(stamps, f"stamps -> CASE WHEN stamps RLIKE r'{_STAMPS}' THEN {both} END")

@@ -30,6 +30,12 @@ def first_field(line: Column) -> Column:
     return F.substring_index(line, FIELD_SEPARATOR, 1)
 
 
+def field_at(line: Column, field_no: Column) -> Column:
+    """A field by its number from 1, for a line that is known to have it. Nothing is split."""
+    up_to_it = F.call_function("substring_index", line, F.lit(FIELD_SEPARATOR), field_no)
+    return F.substring_index(up_to_it, FIELD_SEPARATOR, -1)
+
+
 def bare(line: Column) -> Column:
     """The line less one closing CR, so that line endings don't count as changes."""
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loadbay.functions.binding import bind
+from loadbay.functions.binding import let
 
 UNITS = ("yyyy", "MM", "dd", "HH", "mm", "ss")
 
@@ -20,7 +20,7 @@ _LAST_SECOND = (datetime.max - datetime.min) // timedelta(seconds=1)
 
 def moment(value: datetime) -> Column:
     """A literal timestamp without a zone."""
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -43,22 +43,23 @@ def slot_no(time: Column, length: timedelta) -> Column:
     return F.call_function("div", time - moment(datetime.min), F.lit(length))
 
 
-def rolled_timestamp(units: Column) -> Column:
-    """The time that six numbers, year to second, stand for when units out of range roll over.
+def rolled_timestamp_sql(numbers: str) -> str:
+    """SQL for the time that the text `year-month-day hour:minute:second` in `numbers` stands for.
 
-    Month 13 is next January and day 0 the last of the month before. The result is null outside
-    years 1 to 9999.
+    Units out of range roll over: month 13 is next January, and day 0 the last of the month before.
+    The result is null outside years 1 to 9999.
     """
-    year, month, day, hour, minute, second = (units[index] for index in range(len(UNITS)))
-    origin = moment(datetime.min)
-    months = F.least((year - 1) * 12 + month - 1, F.lit(_MONTHS_IN_CALENDAR + 1)).cast("int")
-    days = F.datediff(F.add_months(origin.cast("date"), months), origin.cast("date")) + day - 1
-    return bind(
-        ((days * 24 + hour) * 60 + minute) * 60 + second,
-        lambda seconds: F.when(
-            seconds.between(0, _LAST_SECOND), plus_micros(origin, seconds * 1_000_000)
-        ),
+    months = f"CAST(least((unit[0] - 1) * 12 + unit[1] - 1, {_MONTHS_IN_CALENDAR + 1}) AS INT)"
+    days = f"datediff(add_months(DATE '0001-01-01', {months}), DATE '0001-01-01') + unit[2] - 1"
+    rolled = let(
+        "elapsed",
+        f"((({days}) * 24 + unit[3]) * 60 + unit[4]) * 60 + unit[5]",
+        f"""CASE WHEN elapsed >= 0 AND elapsed <= {_LAST_SECOND}
+            THEN TIMESTAMP_NTZ '0001-01-01' + elapsed * INTERVAL 1 SECOND END""",
     )
+    return f"""coalesce(
+        CASE WHEN {numbers} RLIKE '^[1-9][0-9]{{3}}-' THEN try_cast({numbers} AS TIMESTAMP_NTZ) END,
+        {let("unit", f"CAST(split({numbers}, '[- :]') AS ARRAY<BIGINT>)", rolled)})"""
 
 
 def pattern_pieces(pattern: str) -> list[str]:

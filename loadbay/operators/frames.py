@@ -28,7 +28,10 @@ def exact_column(name: str) -> Column:
 
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     """The schema's columns, taken by name and cast to its types."""
-    return rows.select(*[exact_column(each.name).cast(each.dataType) for each in _struct(schema)])
+    wanted = [(field.name, field.dataType.simpleString()) for field in _struct(schema)]
+    if rows.dtypes == wanted:
+        return rows
+    return rows.selectExpr(*[f"CAST({quoted(name)} AS {kind})" for name, kind in wanted])
 
 
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:

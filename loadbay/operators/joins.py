@@ -3,15 +3,17 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.operators.scratch import measure
 
 MAX_CONFIG_ROWS = 100_000
+MAX_BROADCAST_BYTES = 64 << 20
 ROWS_PER_SLICE = 50_000
 # A key that isn't among this many heaviest holds less than that fraction of the rows.
 SLICED_KEYS = 20_000
+_PROBES_PER_SLICE = 100
 
 
 def collect_config(rows: DataFrame) -> pa.Table:
@@ -27,10 +29,9 @@ def broadcast_config(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows.sparkSession.createDataFrame(collect_config(rows), rows.schema))
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower().rstrip("b")
-    unit = "kmgtp".find(setting[-1]) + 1
-    return int(setting[:-1] if unit else setting) * 1024**unit
+def _may_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+    is_switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith(("-", "0"))
+    return size_bytes <= MAX_BROADCAST_BYTES and not is_switched_off
 
 
 def lookup(
@@ -44,14 +45,14 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` with a `table` that has one row per key, or a few.
 
-    The table is broadcast if it is within `spark.sql.autoBroadcastJoinThreshold`. It is stored and
-    measured for that, unless the caller knows a bound, `size_bytes`. A larger table is joined by
-    `sliced_join`. `how` is inner, left, left_semi or left_anti.
+    The table is broadcast if it is within `MAX_BROADCAST_BYTES` and the session allows broadcasts.
+    It is stored and measured for that, unless the caller knows a bound, `size_bytes`. A larger
+    table is joined by `sliced_join`. `how` is inner, left, left_semi or left_anti.
     """
     if size_bytes is None:
         measured = measure(table)
         table, size_bytes = measured.frame, measured.size_bytes
-    if size_bytes <= _broadcast_limit(rows.sparkSession):
+    if _may_broadcast(rows.sparkSession, size_bytes):
         return rows.join(F.broadcast(table), list(keys), how)
     if rows.isStreaming:
         # A stream can't be counted ahead, but the size of an increment bounds its hottest key.
@@ -60,12 +61,14 @@ def lookup(
 
 
 def _slices_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Estimate the sizes of the hot keys. That only balances the tasks: every row is joined."""
     most_slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = F.least(F.ceil(F.col("count") / ROWS_PER_SLICE), F.lit(most_slices))
+    slices = F.least(F.ceil(F.col("count") / _PROBES_PER_SLICE), F.lit(most_slices))
     return (
-        rows.groupBy(F.xxhash64(*keys).alias("_key"))
+        rows.sample(min(1.0, _PROBES_PER_SLICE / ROWS_PER_SLICE), seed=0)
+        .groupBy(F.xxhash64(*keys).alias("_key"))
         .count()
-        .where(F.col("count") > ROWS_PER_SLICE)
+        .where(F.col("count") > _PROBES_PER_SLICE)
         .orderBy(F.desc("count"))
         .limit(SLICED_KEYS)
         .select("_key", slices.alias("_slices"))
@@ -83,7 +86,7 @@ def sliced_join(
     hot = broadcast_config(_slices_of_hot_keys(rows, keys))
     slices = F.coalesce("_slices", F.lit(1))
 
-    def with_slice(side: DataFrame, slice_no) -> DataFrame:
+    def with_slice(side: DataFrame, slice_no: Column) -> DataFrame:
         marked = side.withColumn("_key", F.xxhash64(*keys)).join(hot, "_key", "left")
         return marked.withColumn("_slice", slice_no).drop("_key", "_slices")
 

@@ -1,80 +1,110 @@
-"""Apply table layouts to lines. One expression serves all tables, so a new table is only data."""
+"""Apply table layouts to lines: check them against the catalog and turn them into cells."""
 
 import json
+from collections.abc import Callable
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.binding import bind
-from loadbay.functions.cells import misfit_reason, to_cell, typed_value
+from loadbay.functions.binding import bind, once
+from loadbay.functions.cells import NUMBER_FORMS, misfit_reason, text_cell, typed_cell
+from loadbay.functions.dates import PLAIN_DATE
 from loadbay.functions.text import fields
-from loadbay.sources.config import LoadConfig, TableLayout
+from loadbay.settings import FIELD_SEPARATOR
+from loadbay.sources.config import LoadConfig, StagingColumn, TableLayout
 
-_LAYOUTS = """array<struct<
-    table_name: string, staging_table: string, field_names: array<string>, date_indexes: array<int>,
-    columns: array<struct<
-        name: string, data_type: string, max_length: int, is_nullable: boolean, field_index: int>>>>"""
+_LAYOUT_TYPES = {
+    "table_name": "string",
+    "field_names": "array<string>",
+    "date_indexes": "array<int>",
+    "width": "int",
+    "columns": """array<struct<name: string, data_type: string, max_length: int,
+        is_nullable: boolean, field_index: int>>""",
+}
 
+_IN_FIELD = f"[^{FIELD_SEPARATOR}]"
+# Years 1000 to 8999 are so far from the calendar's ends that two-digit units can't roll past them.
+_SAFE_DATE = f"[0-9]{{1,2}}/[0-9]{{1,2}}/[1-8][0-9]{{3}}(?:[^0-9{FIELD_SEPARATOR}]++[0-9]{{0,2}})*+"
 
-def layout_of_row(config: LoadConfig) -> Column:
-    """The `TableLayout` that a row's layout_no stands for, as a struct."""
-    layouts = json.dumps([asdict(layout) for layout in config.layouts])
-    return F.get(F.from_json(F.lit(layouts), _LAYOUTS), F.col("layout_no"))
 
+def layout_value(config: LoadConfig, attribute: str) -> Column:
+    """An attribute of the `TableLayout` that a row's layout_no stands for."""
+    values = json.dumps([getattr(layout, attribute) for layout in config.layouts], default=asdict)
+    return F.get(F.from_json(F.lit(values), f"array<{_LAYOUT_TYPES[attribute]}>"), "layout_no")
 
-def _verdict(line_fields: Column, layout: Column) -> Column:
-    def field_for(column: Column) -> Column:
-        return F.get(line_fields, column["field_index"])
 
-    def verdict(cells=None, reason=None, column_name=None, bad_value=None) -> Column:
-        return F.struct(
-            F.lit(cells).cast("array<string>").alias("cells"),
-            F.lit(reason).cast("string").alias("reason"),
-            F.lit(column_name).cast("string").alias("column_name"),
-            F.lit(bad_value).cast("string").alias("bad_value"),
-        )
+def _surely_fits(column: StagingColumn) -> str:
+    if column.data_type == "DATE":
+        form = f"{_SAFE_DATE}|{PLAIN_DATE}"
+    elif column.data_type in NUMBER_FORMS:
+        form = NUMBER_FORMS[column.data_type]
+    else:
+        longest = "" if column.max_length is None else max(column.max_length, 0)
+        form = f"(?={_IN_FIELD}){_IN_FIELD}{{0,{longest}}}+"
+    return f"(?>(?:{form}){'?' if column.is_nullable else ''}(?!{_IN_FIELD}))"
+
+
+def _surely_insertable(layout: TableLayout) -> str:
+    """A regex that nearly all insertable lines of a table match, and no others."""
+    forms = {column.field_index: _surely_fits(column) for column in layout.columns}
+    in_order = [forms.get(index, f"{_IN_FIELD}*+") for index in range(layout.width)]
+    return rf"^(?!\z){FIELD_SEPARATOR.join(in_order)}\z"
 
+
+def _first_refusal(line_fields: Column, config: LoadConfig) -> Column:
     def refusal(column: Column) -> Column:
-        reason = misfit_reason(field_for(column), column["data_type"])
-        return verdict(None, reason, column["name"], field_for(column))
-
-    def accept_or_refuse(cells: Column) -> Column:
-        misfits = F.filter(
-            layout["columns"],
-            lambda column, index: cells[index].isNull()
-            & column["field_index"].isNotNull()
-            & ((field_for(column) != "") | ~column["is_nullable"]),
+        field = F.get(line_fields, column["field_index"])
+        return F.struct(
+            misfit_reason(field, column).alias("reason"),
+            column["name"].alias("column_name"),
+            field.alias("bad_value"),
         )
-        return F.coalesce(F.get(F.transform(misfits, refusal), 0), verdict(cells))
 
-    cells = F.transform(
-        layout["columns"],
-        lambda column: to_cell(field_for(column), column["data_type"], column["max_length"]),
+    refusals = F.filter(F.transform(layout_value(config, "columns"), refusal), lambda it: it["reason"].isNotNull())
+    return F.when(F.size(line_fields) == layout_value(config, "width"), F.get(refusals, 0)).otherwise(
+        F.expr("named_struct('reason', 'field_count', 'column_name', NULL, 'bad_value', NULL)")
     )
-    has_width = F.size(line_fields) == F.size(layout["field_names"])
-    return F.when(has_width, bind(cells, accept_or_refuse)).otherwise(verdict(None, "field_count"))
 
 
 def check_lines(lines: DataFrame, config: LoadConfig) -> DataFrame:
-    """Judge lines that have a layout_no, without a shuffle.
+    """Add `refusal` to lines that have a layout_no. It is null if the line is insertable.
 
-    An insertable line gets its `cells`, one per staging column. Any other gets a `reason` and, if
-    a field is to blame, the first `column_name` that refuses its field and that `bad_value`.
+    Otherwise it holds the `reason` and, if a field is to blame, the first `column_name` that
+    refuses its field and that `bad_value`. One regex match clears most lines, and only the rest
+    are examined column by column.
     """
-    layout = layout_of_row(config)
-    verdict = bind(fields(F.col("line")), lambda line_fields: _verdict(line_fields, layout))
-    return lines.select("*", F.inline(F.array(verdict)))
+    matches = [
+        f"WHEN {no} THEN line RLIKE r'{_surely_insertable(layout)}'"
+        for no, layout in enumerate(config.layouts)
+    ]
+    is_clear = F.expr(f"CASE layout_no {' '.join(matches)} END" if matches else "false")
+    refusal = bind(fields(F.col("line")), lambda line_fields: _first_refusal(line_fields, config))
+    return lines.withColumn("refusal", once(F.when(~is_clear, refusal)))
+
 
+def refused_lines(checked: DataFrame) -> DataFrame:
+    """The checked lines that aren't insertable, with reason, column_name and bad_value."""
+    return checked.where("refusal IS NOT NULL").select("*", "refusal.*").drop("refusal")
 
-def is_insertable() -> Column:
-    """For checked lines: whether staging takes the line."""
-    return F.col("reason").isNull()
+
+def insertable_lines(checked: DataFrame) -> DataFrame:
+    """The checked lines that staging takes, split into `fields`."""
+    return checked.where("refusal IS NULL").withColumn("fields", F.split("line", FIELD_SEPARATOR))
+
+
+def _cells(layout: TableLayout, convert: Callable[[Column, str], Column]) -> dict[str, Column]:
+    def field(index: int | None) -> Column:
+        return F.expr("CAST(NULL AS STRING)" if index is None else f"nullif(get(fields, {index}), '')")
+
+    return {each.name: convert(field(each.field_index), each.data_type) for each in layout.columns}
 
 
 def typed_cells(layout: TableLayout) -> dict[str, Column]:
-    """For insertable lines of one table: each staging column's typed value, by name."""
-    return {
-        column.name: typed_value(F.col("cells")[index], column.data_type)
-        for index, column in enumerate(layout.columns)
-    }
+    """For insertable lines of one table: each staging column's value, null if empty or unmapped."""
+    return _cells(layout, typed_cell)
+
+
+def text_cells(layout: TableLayout) -> Column:
+    """For insertable lines of one table: the same values as an array of text, in column order."""
+    return F.array(*_cells(layout, text_cell).values())

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loadbay.operators.frames import quoted
 from loadbay.sources import filesystem
 
 CONCURRENT_ACTIONS = 8
@@ -70,23 +71,21 @@ class Measured:
     size_bytes: int
 
 
-def _value_size(field: T.StructField) -> Column:
-    value = F.col(field.name)
-    if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-        value = F.to_json(value)
-    elif not isinstance(field.dataType, (T.StringType, T.BinaryType)):
-        return F.lit(8)
-    return F.coalesce(F.octet_length(value), F.lit(0)) + 8
+def _row_size_sql(schema: T.StructType) -> str:
+    sizes = [f"{8 * (len(schema) + 2)}L"]
+    for field in schema:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType, T.ArrayType, T.StructType)):
+            sizes.append(f"coalesce(octet_length(CAST({quoted(field.name)} AS STRING)), 0)")
+    return " + ".join(sizes)
 
 
 def measure(rows: DataFrame) -> Measured:
     """Materialize rows and take their size in the same pass."""
-    row_size = sum(map(_value_size, rows.schema), F.lit(16).cast("bigint"))
     sizes = Observation()
-    stored = materialize(
-        rows.observe(sizes, F.count("*").alias("rows"), F.sum(row_size).alias("bytes"))
-    )
-    return Measured(stored, sizes.get["rows"], sizes.get["bytes"] or 0)
+    metrics = F.expr("count(*) AS rows"), F.expr(f"sum({_row_size_sql(rows.schema)}) AS bytes")
+    stored = materialize(rows.observe(sizes, *metrics))
+    found = sizes.get
+    return Measured(stored, found["rows"], found["bytes"] or 0)
 
 
 def route(rows: DataFrame, number: Column) -> dict[int, DataFrame]:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadbay.sources.config import control_entries, listed_tables, map_lists
+from loadbay.sources.config import listed_tables, map_lists
 from loadbay.sources.tables import StagingArea
 
 
@@ -14,9 +14,6 @@ def parse_column_maps(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_load_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each listed table, where control list, map and catalog disagree, and if it can load."""
     area = StagingArea(spark, data_dir)
-    listed = listed_tables(
-        control_entries(area.read("control_lines")),
-        map_lists(area.read("column_maps")),
-        area.read("table_columns"),
-    )
+    maps = map_lists(area.read("column_maps"))
+    listed = listed_tables(area.read("control_lines"), maps, area.read("table_columns"))
     return listed.select("table_name", "faults", "loadable")

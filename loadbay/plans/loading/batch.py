@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.audit import AuditStamp
 from loadbay.functions.names import base_name
-from loadbay.functions.reports import counts_agree, is_problem, status_sentence
+from loadbay.functions.reports import is_problem, status_sentence
 from loadbay.functions.times import moment
 from loadbay.operators.frames import local_rows, union_all
-from loadbay.operators.scratch import materialize, output_folder, run_together
+from loadbay.operators.scratch import output_folder, run_together
 from loadbay.plans.intake.widths import width_report
 from loadbay.plans.loading.admission import is_accepted, judge_files
 from loadbay.settings import DEFAULT_BATCH_ID
@@ -35,7 +35,7 @@ _SCHEMAS = {
     "admissions": f"""{_FILE}, records bigint, data_date date, extract_time timestamp_ntz,
         content_md5 string, fault string, rejection string""",
     "rejects": f"{_FILE}, reason string, detail string",
-    "status_log": f"{_FILE}, line string",
+    "status_log": f"{_FILE}, records bigint, processed bigint, inserted bigint, line string",
     "manifest": f"{_FILE}, outcome string, records bigint, inserted bigint, stage string",
 }
 
@@ -125,7 +125,7 @@ class BatchLoad:
         )
         if should_stop():
             raise LoadStopped(f"run {run_no} of batch {batch_id} was stopped")
-        self._record(run)
+        self._record(verdicts, run)
         return run
 
     def _explain(self, landing: Landing, verdicts: DataFrame) -> DataFrame:
@@ -144,26 +144,29 @@ class BatchLoad:
             ]
         )
 
-    def _record(self, run: str) -> None:
-        counted = materialize(
-            self.admissions.read([run])
-            .join(self.staging.counts(run), "file_id", "left")
+    def _record(self, verdicts: DataFrame, run: str) -> None:
+        accepted = verdicts.where(is_accepted())
+        counts = map(F.col, ("records", "processed", "inserted"))
+        sentence = status_sentence(F.col("table_name"), base_name(F.col("file_path")), *counts)
+        statuses = (
+            accepted.join(self.staging.counts(run), "file_id", "left")
             .fillna(0, ["processed", "inserted"])
+            .withColumn("line", sentence)
         )
-        counts = F.col("records"), F.col("processed"), F.col("inserted")
-        accepted = counted.where(is_accepted())
-        sentence = status_sentence(F.col("table_name"), base_name(F.col("file_path")), *counts)
         run_together(
             self.spark,
-            [
-                lambda: self.status_log.write(accepted.withColumn("line", sentence), run),
-                lambda: self.registry.add(accepted, run),
-            ],
+            [lambda: self.status_log.write(statuses, run), lambda: self.registry.add(accepted, run)],
+        )
+        logged = self.status_log.read([run]).select("file_id", "inserted", "line")
+        loaded = F.when(is_problem(F.col("line")), "problem").otherwise("loaded")
+        manifest = verdicts.join(logged, "file_id", "left").withColumns(
+            {
+                "outcome": F.coalesce("rejection", loaded),
+                "inserted": F.zeroifnull("inserted"),
+                "stage": F.when(is_accepted(), "archive").otherwise("input"),
+            }
         )
-        loaded = F.when(counts_agree(*counts), "loaded").otherwise("problem")
-        stage = F.when(is_accepted(), "archive").otherwise("input")
-        outcome = {"outcome": F.coalesce("rejection", loaded), "stage": stage}
-        self.manifest.write(counted.withColumns(outcome), run)
+        self.manifest.write(manifest, run)
 
     def _close_if_clean(self, batch_id: str) -> bool:
         runs = [run for run in self.status_log.parts() if run.startswith(f"{batch_id}-")]

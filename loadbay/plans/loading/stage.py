@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.audit import AUDIT_COLUMNS, AuditStamp
 from loadbay.functions.times import format_timestamp
-from loadbay.operators.frames import exact_column
-from loadbay.operators.layouts import check_lines, is_insertable, layout_of_row
+from loadbay.operators.frames import exact_column, no_rows, union_all
+from loadbay.operators.layouts import check_lines, layout_value, refused_lines, text_cells
 from loadbay.operators.ordering import with_record_numbers
 from loadbay.operators.scratch import output_folder, write_and_read
 from loadbay.plans.loading.claims import CLAIM_TABLE, as_claim
@@ -97,8 +97,19 @@ def stage_mapped_tables(
     staging = Staging(spark, output_folder(spark, output_dir), area.config)
     lines = area.landing.lines_of(files, *FILE_COLUMNS, *as_text)
     staged = staging.write(lines, AuditStamp(batch_id), part=batch_id)
-    staging_table = layout_of_row(area.config)["staging_table"].alias("staging_table")
-    return staged.accepted.select("file_id", "line_pos", staging_table, "cells", *as_text)
+    per_table = [
+        rows.select(
+            "file_id",
+            "line_pos",
+            F.lit(layout.staging_table).alias("staging_table"),
+            text_cells(layout).alias("cells"),
+            *as_text,
+        )
+        for layout, rows in staged.insertable.items()
+    ]
+    schema = """file_id bigint, line_pos bigint, staging_table string, cells array<string>,
+        fork_extract_dttm string, fork_data_date string"""
+    return union_all([no_rows(spark, schema), *per_table])
 
 
 def quarantine_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -106,7 +117,7 @@ def quarantine_rows(spark: SparkSession, data_dir: str, output_dir: str | None =
     area = StagingArea(spark, data_dir)
     landing, config = area.landing, area.config
     lines = landing.lines_of(landing.candidates.join(config.loadable, "table_name"), "layout_no")
-    refused = check_lines(lines, config).where(~is_insertable()).drop("cells")
+    refused = refused_lines(check_lines(lines, config))
     numbered = with_record_numbers(refused, landing.lines).select(
         "file_id",
         "line_pos",
@@ -115,7 +126,7 @@ def quarantine_rows(spark: SparkSession, data_dir: str, output_dir: str | None =
         "column_name",
         "bad_value",
         "line",
-        layout_of_row(config)["table_name"].alias("table_name"),
+        layout_value(config, "table_name").alias("table_name"),
     )
     path = f"{output_folder(spark, output_dir)}/refused_lines"
     return write_and_read(numbered, path, "table_name").drop("table_name")

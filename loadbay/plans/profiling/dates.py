@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.dates import date_prefix, date_units, repaired_date
-from loadbay.operators.layouts import layout_of_row
+from loadbay.functions.text import field_at
+from loadbay.operators.layouts import layout_value
 from loadbay.plans.profiling.values import full_lines
-from loadbay.settings import CANONICAL_DATE_PATTERN, DATE_PATTERNS, FIELD_SEPARATOR
+from loadbay.settings import CANONICAL_DATE_PATTERN, DATE_PATTERNS
 from loadbay.sources.config import LoadConfig
 from loadbay.sources.landing import Landing
 from loadbay.sources.tables import StagingArea
@@ -16,16 +17,16 @@ from loadbay.sources.tables import StagingArea
 
 def date_values(landing: Landing, config: LoadConfig) -> DataFrame:
     """file_id, line_pos, table_name, field_name and raw_value of each date field of each line."""
-    layout, index = layout_of_row(config), F.col("index")
+    index = F.col("index")
     return (
         full_lines(landing, config.loadable, "layout_no")
-        .withColumn("index", F.explode(layout["date_indexes"]))
+        .withColumn("index", F.explode(layout_value(config, "date_indexes")))
         .select(
             "file_id",
             "line_pos",
-            layout["table_name"].alias("table_name"),
-            layout["field_names"][index].alias("field_name"),
-            F.split_part("line", F.lit(FIELD_SEPARATOR), index + 1).alias("raw_value"),
+            layout_value(config, "table_name").alias("table_name"),
+            layout_value(config, "field_names")[index].alias("field_name"),
+            field_at(F.col("line"), index + 1).alias("raw_value"),
         )
     )
 

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadbay.functions.cells import is_decimal, is_integer
-from loadbay.functions.dates import repaired_date
+from loadbay.functions.cells import fits_type
 from loadbay.functions.text import field_count, fields
-from loadbay.operators.layouts import layout_of_row
+from loadbay.operators.layouts import layout_value
 from loadbay.sources.landing import Landing, bare_lines, is_well_named
 from loadbay.sources.tables import StagingArea
 
@@ -26,11 +25,11 @@ def field_values(lines: DataFrame, *columns: str) -> DataFrame:
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empties, distinct values, lengths and the commonest value of every loadable table's fields."""
     area = StagingArea(spark, data_dir)
-    layout = layout_of_row(area.config)
+    config = area.config
     filled = F.nullif("value", F.lit(""))
     top = F.min(F.when(filled.isNotNull(), F.struct((-F.col("count")).alias("order"), "value")))
     profile = (
-        field_values(full_lines(area.landing, area.config.loadable, "layout_no"), "layout_no")
+        field_values(full_lines(area.landing, config.loadable, "layout_no"), "layout_no")
         .groupBy("layout_no", "field_no", "value")
         .count()
         .groupBy("layout_no", "field_no")
@@ -45,9 +44,9 @@ def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return profile.select(
-        layout["table_name"].alias("table_name"),
+        layout_value(config, "table_name").alias("table_name"),
         "field_no",
-        layout["field_names"][F.col("field_no") - 1].alias("field_name"),
+        layout_value(config, "field_names")[F.col("field_no") - 1].alias("field_name"),
         *profile.columns[2:],
     )
 
@@ -61,11 +60,7 @@ def infer_field_types(spark: SparkSession, data_dir: str, min_percent: int = 95)
     landing = StagingArea(spark, data_dir).landing
     lines = bare_lines(landing.lines_of(landing.candidates.where(is_well_named()), "table_name"))
     value, filled = F.col("value"), F.col("filled")
-    fits = {
-        "INTEGER": is_integer(value),
-        "DECIMAL": is_decimal(value),
-        "DATE": value.contains("/") & repaired_date(value).isNotNull(),
-    }
+    fits = {name: fits_type(value, name) for name in ("INTEGER", "DECIMAL", "DATE")}
     totals = (
         field_values(lines.withColumn("fields", field_count(F.col("line"))), "table_name", "fields")
         .groupBy("table_name", "fields", "field_no")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loadbay.operators.joins import lookup
 from loadbay.operators.scratch import materialize, output_folder, write_and_read
+from loadbay.plans.snapshots.diff import files_with_repeats
 from loadbay.plans.snapshots.digest_sets import advance_digest_store, open_digest_store
 from loadbay.sources.landing import FEED, Landing, bare_lines, feed_days
 from loadbay.sources.tables import StagingArea
@@ -38,17 +39,6 @@ def baseline_digests(landing: Landing, linked: DataFrame, stored_sets: DataFrame
     return from_files.unionByName(from_store.select("file_id", "line_md5"))
 
 
-def _files_with_repeats(lines: DataFrame) -> DataFrame:
-    return (
-        bare_lines(lines)
-        .groupBy("file_id", F.unhex(F.md5("line")))
-        .count()
-        .where(F.col("count") > 1)
-        .groupBy("file_id")
-        .agg(F.count("*").alias("repeated_lines"))
-    )
-
-
 def snapshot_chain(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The lines of each daily file that its feed's last good file before it didn't have.
 
@@ -60,7 +50,7 @@ def snapshot_chain(spark: SparkSession, data_dir: str, output_dir: str | None =
     store = open_digest_store(folder, area.read("prior_digests"))
     daily = landing.daily(area.control).select("file_id", "file_path", *FEED, "data_date")
     failed = write_and_read(
-        daily.join(_files_with_repeats(landing.lines_of(daily)), "file_id"), f"{folder}/failed_files"
+        daily.join(files_with_repeats(landing.lines_of(daily)), "file_id"), f"{folder}/failed_files"
     )
     linked = link_days(daily.join(failed, "file_id", "left_anti"))
     new_lines = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.dates import repaired_date
 from loadbay.functions.text import fields
-from loadbay.operators.layouts import layout_of_row
+from loadbay.operators.layouts import layout_value
 from loadbay.sources.landing import Landing, feed_days, keyed_lines
 from loadbay.sources.tables import StagingArea
 
@@ -66,18 +66,18 @@ def changed_fields(
 ) -> DataFrame:
     """How often each field changes between snapshots, and how often only its date's spelling."""
     area = StagingArea(spark, data_dir)
-    layout = layout_of_row(area.config)
-    daily = area.landing.daily(area.config.loadable.where(F.col("table_name").isin(*tables)))
+    config = area.config
+    daily = area.landing.daily(config.loadable.where(F.col("table_name").isin(*tables)))
     pairs = record_pairs(area.landing, daily, "layout_no").dropna(subset=["old_line", "new_line"])
     is_update = F.col("old_line") != F.col("new_line")
     per_field = pairs.select(
         "layout_no",
         F.when(is_update, fields(F.col("old_line"))).alias("old"),
         F.when(is_update, fields(F.col("new_line"))).alias("new"),
-    ).withColumn("index", F.explode(F.sequence(F.lit(0), F.size(layout["field_names"]) - 1)))
+    ).withColumn("index", F.explode(F.sequence(F.lit(0), layout_value(config, "width") - 1)))
     index = F.col("index")
     old, new = F.get("old", index), F.get("new", index)
-    is_date = F.array_contains(layout["date_indexes"], index)
+    is_date = F.array_contains(layout_value(config, "date_indexes"), index)
     is_respelled = F.when((old != new) & is_date, repaired_date(old) == repaired_date(new))
     counts = per_field.groupBy("layout_no", "index").agg(
         F.count("*").alias("pairs"),
@@ -85,9 +85,9 @@ def changed_fields(
         F.count_if(is_respelled).alias("respelled"),
     )
     return counts.select(
-        layout["table_name"].alias("table_name"),
+        layout_value(config, "table_name").alias("table_name"),
         (index + 1).alias("field_no"),
-        layout["field_names"][index].alias("field_name"),
+        layout_value(config, "field_names")[index].alias("field_name"),
         "pairs",
         "changed",
         "respelled",

@@ -4,16 +4,16 @@ A comparison fails if its digest set is malformed or a line occurs twice in the
 either one shows that an input is not what it should be.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.functions.text import after_first_tab
 from loadbay.operators.bloom import BloomTable
 from loadbay.operators.frames import local_rows
 from loadbay.operators.joins import lookup
-from loadbay.operators.scratch import materialize, measure, output_folder, run_together, write_and_read
+from loadbay.operators.scratch import measure, output_folder, run_together, write_and_read
 from loadbay.sources.digests import is_digest, old_sets
+from loadbay.sources.filesystem import literal_glob
 from loadbay.sources.landing import FEED, Landing, bare_lines
 from loadbay.sources.tables import StagingArea
 
@@ -22,59 +22,64 @@ class SnapshotError(ValueError):
     """A comparison can't run on its inputs. The message starts with the reason."""
 
 
-def _compare(lines: DataFrame, old: DataFrame, feed: Sequence[str]) -> DataFrame:
-    """One row per distinct row of `lines`, with its `copies` and whether its line_md5 `is_known`.
-
-    Both sides are made distinct first and then shuffled by the binary digest. That leaves a plain
-    join of two shuffles, which adaptive execution splits if very many files hold the same line.
-    """
-    digest = F.unhex("line_md5")
-    known = old.select(*feed, digest.alias("digest"), F.lit(True).alias("is_known"))
-    return (
-        lines.groupBy(*lines.columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("digest", digest)
-        .join(known, [*feed, "digest"], "left")
-        .select(*lines.columns, "copies", F.col("is_known").isNotNull().alias("is_known"))
-    )
-
-
 def _digested(lines: DataFrame) -> DataFrame:
     return bare_lines(lines).withColumn("line_md5", F.md5("line"))
 
 
-def _store_new_text(compared: DataFrame) -> DataFrame:
-    return materialize(compared.withColumn("line", F.when(~F.col("is_known"), F.col("line"))))
+def _status(is_malformed: Column, has_repeats: Column) -> Column:
+    status = F.when(is_malformed, "bad_digest_set").when(has_repeats, "repeated_line")
+    return status.otherwise("ok").alias("status")
 
 
-def _write_text(lines: DataFrame, folder: str) -> None:
-    if not lines.isEmpty():
-        lines.write.text(folder)
+def files_with_repeats(lines: DataFrame) -> DataFrame:
+    """file_id and the number of repeated_lines, for the files that hold a bare line twice."""
+    return (
+        _digested(lines)
+        .groupBy("file_id", F.unhex("line_md5"))
+        .count()
+        .where(F.col("count") > 1)
+        .groupBy("file_id")
+        .agg(F.count("*").alias("repeated_lines"))
+    )
 
 
-def _run_report(landing: Landing, compared: DataFrame, prior_digests: DataFrame) -> DataFrame:
-    line = F.col("line")
-    sets = prior_digests.groupBy(*FEED).agg(
-        F.count_distinct(F.when(is_digest(line), F.lower(line))).alias("old_digests"),
-        F.bool_or(~is_digest(line)).alias("is_malformed"),
+def snapshot_diff_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each extract: whether its comparison can run, and its known, new and gone lines."""
+    area = StagingArea(spark, data_dir)
+    landing, line = area.landing, F.col("line")
+    digest = F.when(is_digest(line), F.unhex(line)).alias("digest")
+    old = measure(area.read("prior_digests").select(*FEED, digest).distinct())
+    sets = old.frame.groupBy(*FEED).agg(
+        F.count("digest").alias("old_digests"), F.bool_or(F.isnull("digest")).alias("is_malformed")
     )
-    counts = compared.groupBy("file_id").agg(
-        F.count("*").alias("distinct_lines"),
-        F.count_if("is_known").alias("known_lines"),
-        F.max("copies").alias("most_copies"),
+    lines = _digested(landing.lines_of(landing.candidates, *FEED))
+    counts = (
+        lookup(
+            lines.withColumn("digest", F.unhex("line_md5")),
+            old.frame.withColumn("is_known", F.lit(True)),
+            [*FEED, "digest"],
+            "left",
+            spread_by=["file_id", "line_pos"],
+            size_bytes=old.size_bytes,
+        )
+        .groupBy("file_id", "digest", "is_known")
+        .count()
+        .groupBy("file_id")
+        .agg(
+            F.count("*").alias("distinct_lines"),
+            F.count("is_known").alias("known_lines"),
+            (F.max("count") > 1).alias("has_repeats"),
+        )
     )
-    status = (
-        F.when(F.col("is_malformed"), "bad_digest_set")
-        .when(F.col("most_copies") > 1, "repeated_line")
-        .otherwise("ok")
+    extracts = lookup(
+        landing.named_extracts, sets, FEED, "left", spread_by=["file_id"], size_bytes=old.size_bytes
     )
     return (
-        lookup(landing.named_extracts, sets, FEED, "left", spread_by=["file_id"])
-        .join(counts, "file_id", "left")
+        extracts.join(counts, "file_id", "left")
         .fillna(0, ["distinct_lines", "known_lines", "old_digests"])
         .select(
             "file_id",
-            status.alias("status"),
+            _status(F.col("is_malformed"), F.col("has_repeats")),
             "distinct_lines",
             "known_lines",
             (F.col("distinct_lines") - F.col("known_lines")).alias("new_lines"),
@@ -83,36 +88,43 @@ def _run_report(landing: Landing, compared: DataFrame, prior_digests: DataFrame)
     )
 
 
-def snapshot_diff_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each extract: whether its comparison can run, and its known, new and gone lines."""
-    area = StagingArea(spark, data_dir)
-    landing, prior = area.landing, area.read("prior_digests")
-    digests = _digested(landing.lines_of(landing.candidates, *FEED)).drop("line_pos", "line")
-    return _run_report(landing, _compare(digests, old_sets(prior), FEED), prior)
+def _run_statuses(landing: Landing, prior_digests: DataFrame) -> DataFrame:
+    malformed = prior_digests.where(~is_digest(F.col("line"))).groupBy(*FEED).count()
+    status = _status(F.col("count") > 0, F.col("repeated_lines") > 0)
+    return (
+        lookup(landing.named_extracts, malformed, FEED, "left", spread_by=["file_id"])
+        .join(files_with_repeats(landing.lines), "file_id", "left")
+        .select("file_id", "file_path", *FEED, status)
+    )
 
 
 def diff_extracts(landing: Landing, prior_digests: DataFrame, folder: str) -> DataFrame:
     """Compare all extracts with their feeds' digests in one job, and return the new lines.
 
-    `runs` reports every comparison. Those that didn't fail write their new lines to `diffs` as
-    text, after the file id and a tab, and all their digests to `md5s`, which has the columns of
-    `prior_digests` and can take its place next time.
+    `runs` tells each comparison's status. Those that didn't fail write their new lines to `diffs`
+    as text, after the file id and a tab, and all their digests to `md5s`, which has the columns of
+    `prior_digests` and can take its place next time. Both have a folder per table that has rows.
     """
-    lines = _digested(landing.lines_of(landing.candidates, *FEED)).drop("line_pos")
-    compared = _store_new_text(_compare(lines, old_sets(prior_digests), FEED))
-    runs = write_and_read(_run_report(landing, compared, prior_digests), f"{folder}/runs")
-    failed = runs.where(F.col("status") != "ok").select("file_id")
-    passed = landing.attach(compared, failed, "left_anti", spread_by=["line_md5"])
-    new_lines = passed.where(~F.col("is_known")).select("file_id", "line_md5", "line")
-    digests = passed.select(*FEED, F.col("line_md5").alias("line"), "file_id")
+    spark = prior_digests.sparkSession
+    runs = write_and_read(_run_statuses(landing, prior_digests), f"{folder}/runs")
+    lines = _digested(landing.lines_of(runs.where(F.col("status") == "ok"), *FEED))
 
-    def write_digests() -> None:
-        if not digests.isEmpty():
-            digests.write.parquet(f"{folder}/md5s")
+    def write_diffs() -> None:
+        known = old_sets(prior_digests)
+        new = lookup(lines, known, known.columns, "left_anti", spread_by=["file_id"])
+        keyed = new.select("table_name", F.concat_ws("\t", "file_id", "line"))
+        keyed.write.partitionBy("table_name").text(f"{folder}/diffs", lineSep="\n")
 
-    keyed_lines = new_lines.select(F.concat_ws("\t", "file_id", "line"))
-    run_together(lines.sparkSession, [write_digests, lambda: _write_text(keyed_lines, f"{folder}/diffs")])
-    return new_lines
+    def write_digests() -> None:
+        digests = lines.select(*FEED, F.col("line_md5").alias("line"), "file_id")
+        digests.write.partitionBy("table_name").parquet(f"{folder}/md5s")
+
+    run_together(spark, [write_diffs, write_digests])
+    stored = spark.read.text(literal_glob(f"{folder}/diffs"), lineSep="\n")
+    file_id = F.substring_index("value", "\t", 1).cast("bigint").alias("file_id")
+    return stored.withColumn("line", after_first_tab(F.col("value"))).select(
+        file_id, F.md5("line").alias("line_md5"), "line"
+    )
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -129,21 +141,22 @@ def diff_files(
     Writes the new lines as text to `diffs`, and the digests of all lines to `md5s`, the next run's
     `digests_path`. An empty output isn't written, and a `SnapshotError` leaves neither.
     """
-    old = spark.read.text(digests_path)
-    if malformed := old.where(~is_digest(F.col("value"))).first():
-        raise SnapshotError(f"bad_digest_set: {malformed.value!r} in {digests_path} is no digest")
-    lines = _digested(spark.read.text(snapshot_path, lineSep="\n").toDF("line"))
-    known = old.select(F.lower("value").alias("line_md5")).distinct()
-    compared = _store_new_text(_compare(lines, known, feed=[]))
-    total, new, repeated = compared.agg(
-        F.count("*"), F.count("line"), F.min(F.when(F.col("copies") > 1, F.col("line_md5")))
-    ).first()
-    if repeated:
-        raise SnapshotError(f"repeated_line: {snapshot_path} repeats the line with MD5 {repeated}")
-    _write_text(compared.select("line").dropna(), f"{output_dir}/diffs")
-    _write_text(compared.select("line_md5"), f"{output_dir}/md5s")
+    old = spark.read.text(literal_glob(digests_path)).select(F.lower("value").alias("line_md5"))
+    if malformed := old.where(~is_digest(F.col("line_md5"))).first():
+        raise SnapshotError(f"bad_digest_set: {malformed[0]!r} in {digests_path} is no digest")
+    snapshot = spark.read.text(literal_glob(snapshot_path), lineSep="\n")
+    lines = _digested(snapshot.select(F.col("value").alias("line")))
+    digests = measure(lines.groupBy("line_md5").count())
+    if repeated := digests.frame.where(F.col("count") > 1).first():
+        raise SnapshotError(f"repeated_line: {snapshot_path} repeats the line with MD5 {repeated[0]}")
+
+    new = measure(lines.join(old.distinct(), "line_md5", "left_anti").select("line"))
+    if new.rows:
+        new.frame.write.text(f"{output_dir}/diffs")
+    if digests.rows:
+        digests.frame.select("line_md5").write.text(f"{output_dir}/md5s")
     schema = "distinct_lines bigint, known_lines bigint, new_lines bigint"
-    return local_rows(spark, [(total, total - new, new)], schema)
+    return local_rows(spark, [(digests.rows, digests.rows - new.rows, new.rows)], schema)
 
 
 def summarize_digest_sets(prior_digests: DataFrame, path: str) -> BloomTable:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.arrays import resized
+from loadbay.functions.binding import once
 from loadbay.operators.joins import lookup
-from loadbay.operators.layouts import check_lines, is_insertable
+from loadbay.operators.layouts import check_lines, insertable_lines, text_cells
 from loadbay.operators.scratch import materialize, output_folder
 from loadbay.settings import STAGING_PREFIX
 from loadbay.sinks.stored import StoredTable
@@ -42,7 +43,8 @@ def delivered_members(landing: Landing, config: LoadConfig) -> DataFrame:
     """Each member's last insertable line in the daily files: member_id, cells and data_date."""
     config = config.only(MEMBER_TABLE)
     lines = landing.lines_of(landing.daily(config.loadable), "layout_no", *SOURCE_ORDER)
-    insertable = check_lines(lines, config).where(is_insertable())
+    cells = text_cells(config.layouts[0]) if config.layouts else F.array().cast("array<string>")
+    insertable = insertable_lines(check_lines(lines, config)).withColumn("cells", once(cells))
     return _last_per_member(insertable, *SOURCE_ORDER, "line_pos", "file_id")
 
 

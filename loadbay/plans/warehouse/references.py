@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadbay.functions.text import first_field
+from loadbay.functions.text import field_at, first_field
 from loadbay.operators.graphs import follow_links
 from loadbay.operators.joins import lookup
-from loadbay.operators.layouts import check_lines, is_insertable
+from loadbay.operators.layouts import check_lines, insertable_lines
 from loadbay.plans.loading.claims import CLAIM_TABLE, claim_values
 from loadbay.plans.loading.stage import stageable_files
 from loadbay.plans.warehouse.members import MEMBER_TABLE
-from loadbay.settings import FIELD_SEPARATOR
 from loadbay.sources.landing import SOURCE_ORDER
 from loadbay.sources.tables import StagingArea
 
@@ -23,12 +22,13 @@ def orphan_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
     snapshot = F.when(table == MEMBER_TABLE, F.struct("data_date", "file_id"))
     in_force = F.max(snapshot).over(Window.partitionBy("site_id").orderBy("data_date"))["file_id"]
-    claim_files = daily.withColumn("member_file_id", in_force).where(table == CLAIM_TABLE)
+    names_members = (table == CLAIM_TABLE) & (F.col("width") >= 2)
+    claim_files = daily.withColumn("member_file_id", in_force).where(names_members)
     claims = landing.lines_of(claim_files, "member_file_id").select(
         "file_id",
         "line_pos",
         first_field(line).alias("claim_id"),
-        F.split_part(line, F.lit(FIELD_SEPARATOR), F.lit(2)).alias("member_id"),
+        field_at(line, F.lit(2)).alias("member_id"),
         "member_file_id",
     )
     members = landing.lines_of(daily.where(table == MEMBER_TABLE)).select(
@@ -53,8 +53,8 @@ def claim_adjustment_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = area.landing.lines_of(stageable_files(area.landing, config), "layout_no", *SOURCE_ORDER)
     last_prior = F.max_by(claim["prior_claim_id"], F.struct(*SOURCE_ORDER, "line_pos", "file_id"))
     links = (
-        check_lines(lines, config)
-        .where(is_insertable() & claim["claim_id"].isNotNull())
+        insertable_lines(check_lines(lines, config))
+        .where(claim["claim_id"].isNotNull())
         .groupBy(claim["claim_id"].alias("node"))
         .agg(last_prior.alias("next"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.arrays import names_where
 from loadbay.functions.text import comma_list
+from loadbay.operators.frames import union_all
 from loadbay.operators.joins import collect_config
 from loadbay.settings import STAGING_PREFIX
 
@@ -20,16 +21,22 @@ MAP_PROPERTIES = {
 }
 
 
+def _valid_control_lines(control_lines: DataFrame) -> DataFrame:
+    entry = r"(?s)^[ \t]*+([^,]+),(?:.*,)?([0-9]{1,9})[ \t]*\z"
+    return control_lines.select(
+        F.regexp_extract("line", entry, 1).alias("table_name"),
+        "line_no",
+        F.regexp_extract("line", entry, 2).try_cast("int").alias("width"),
+    ).where("width > 0")
+
+
+def _first_entry() -> list[Column]:
+    return [F.min("line_no").alias("entry_line_no"), F.min_by("width", "line_no").alias("width")]
+
+
 def control_entries(control_lines: DataFrame) -> DataFrame:
-    """table_name, entry_line_no and width from the first valid `table,count` line of each table."""
-    line = F.btrim("line", F.lit(" \t"))
-    name, count = F.substring_index(line, ",", 1), F.substring_index(line, ",", -1)
-    width = F.when(count.rlike(r"^[0-9]{1,9}\z"), count.try_cast("int"))
-    return (
-        control_lines.where(line.contains(",") & (name != "") & (width > 0))
-        .groupBy(name.alias("table_name"))
-        .agg(F.min("line_no").alias("entry_line_no"), F.min_by(width, "line_no").alias("width"))
-    )
+    """table_name, entry_line_no and width from each table's first valid `table,count` line."""
+    return _valid_control_lines(control_lines).groupBy("table_name").agg(*_first_entry())
 
 
 def _xml_properties(xml_text: Column) -> Column:
@@ -70,35 +77,40 @@ def map_lists(column_maps: DataFrame, properties: dict[str, str] = MAP_PROPERTIE
     return parsed.select("table_name", well_formed.alias("well_formed"), *lists)
 
 
+def _ordered_columns() -> Column:
+    column = F.struct("column_no", "column_name", "data_type", "max_length", "is_nullable")
+    return F.sort_array(F.collect_set(F.when(F.isnotnull("column_name"), column))).alias("columns")
+
+
 def catalog_tables(table_columns: DataFrame) -> DataFrame:
     """One row per catalog table, with its `columns` in column order."""
-    column = F.struct("column_no", "column_name", "data_type", "max_length", "is_nullable")
-    return table_columns.groupBy("table_name").agg(
-        F.sort_array(F.collect_set(column)).alias("columns")
-    )
+    return table_columns.groupBy("table_name").agg(_ordered_columns())
 
 
-def listed_tables(control: DataFrame, maps: DataFrame, table_columns: DataFrame) -> DataFrame:
+def listed_tables(control_lines: DataFrame, maps: DataFrame, table_columns: DataFrame) -> DataFrame:
     """Each control entry with its map, its staging `columns`, its `faults` and `loadable`."""
-    staging = catalog_tables(table_columns).withColumnRenamed("table_name", "staging_table")
+    table = F.col("table_name")
+    staging_columns = table_columns.where(table.startswith(STAGING_PREFIX)).withColumn(
+        "table_name", F.substr(table, F.lit(len(STAGING_PREFIX) + 1))
+    )
+    lists = [F.first(name, ignorenulls=True).alias(name) for name in MAP_PROPERTIES]
     joined = (
-        control.withColumn("staging_table", F.concat(F.lit(STAGING_PREFIX), "table_name"))
-        .join(maps, "table_name", "left")
-        .join(staging, "staging_table", "left")
+        union_all([_valid_control_lines(control_lines), maps, staging_columns])
+        .groupBy("table_name")
+        .agg(*_first_entry(), *lists, _ordered_columns())
+        .where("width IS NOT NULL")
     )
 
-    def has_unknown(names: str, known: Column | str) -> Column:
+    def has_unknown(names: str, known: str) -> Column:
         return F.array_size(F.array_except(names, known)) > 0
 
     checks = {
-        "no_staging_table": F.col("columns").isNull(),
+        "no_staging_table": F.size("columns") == 0,
         "no_map": F.col("field_names").isNull(),
         "width_mismatch": F.array_size("field_names") != F.col("width"),
         "no_columns": F.array_size("mapped_columns") == 0,
         "unknown_field": has_unknown("mapped_columns", "field_names"),
-        "unknown_column": has_unknown(
-            "mapped_columns", F.coalesce("columns.column_name", F.array())
-        ),
+        "unknown_column": has_unknown("mapped_columns", "columns.column_name"),
         "unknown_date_field": has_unknown("date_fields", "field_names"),
     }
     blocking = F.array_remove("faults", "unknown_date_field")
@@ -126,6 +138,11 @@ class TableLayout:
     date_indexes: tuple[int, ...]
     columns: tuple[StagingColumn, ...]
 
+    @property
+    def width(self) -> int:
+        """The number of fields in a line."""
+        return len(self.field_names)
+
     @classmethod
     def of(cls, listed: dict) -> "TableLayout":
         """The layout that a row of `listed_tables` describes."""
@@ -144,7 +161,7 @@ class TableLayout:
         )
         return cls(
             listed["table_name"],
-            listed["staging_table"],
+            STAGING_PREFIX + listed["table_name"],
             tuple(names),
             tuple(sorted(dates)),
             columns,
@@ -172,7 +189,7 @@ class LoadConfig:
     ) -> "LoadConfig":
         """Match the three inputs. `properties` names the map properties that hold the lists."""
         maps = map_lists(column_maps, properties)
-        listed = collect_config(listed_tables(control_entries(control_lines), maps, table_columns))
+        listed = collect_config(listed_tables(control_lines, maps, table_columns))
         listed = listed.sort_by([("loadable", "descending"), ("entry_line_no", "ascending")])
         layouts = tuple(TableLayout.of(row) for row in listed.to_pylist() if row["loadable"])
         numbers = [no if no < len(layouts) else None for no in range(listed.num_rows)]

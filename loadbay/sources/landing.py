@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadbay.functions.binding import once
 from loadbay.functions.names import base_name, name_times, table_of
 from loadbay.functions.text import bare, field_count, first_field
 from loadbay.operators import checksums
@@ -27,7 +26,7 @@ def named_files(files: DataFrame) -> DataFrame:
             "*",
             name.alias("base_name"),
             table_of(name).alias("table_name"),
-            once(name_times(name)).alias("times"),
+            name_times(name).alias("times"),
         )
         .select("*", "times.*")
         .drop("times")

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadbay.functions.text import field_count
 from loadbay.operators.joins import lookup
-from loadbay.operators.layouts import check_lines, is_insertable
+from loadbay.operators.layouts import check_lines, insertable_lines, refused_lines
 from loadbay.operators.scratch import Measured, measure, output_folder
 from loadbay.plans.loading.claims import CLAIM_TABLE, claim_values
 from loadbay.sinks.upserts import UpsertTable
@@ -106,7 +106,8 @@ class CurrentClaims:
         claim = claim_values(self.config)
         values = [claim[name].alias(name) for name in self._VALUES]
         newest = (
-            checked.where(is_insertable() & claim["claim_id"].isNotNull())
+            insertable_lines(checked)
+            .where(claim["claim_id"].isNotNull())
             .groupBy(claim["claim_id"].alias("claim_id"))
             .agg(
                 F.max(F.struct(*SOURCE_ORDER, "line_pos", "file_id", *values)).alias("newest"),
@@ -114,7 +115,7 @@ class CurrentClaims:
             )
             .select("claim_id", "newest.*", "versions")
         )
-        refused = checked.where(~is_insertable()).select(
+        refused = refused_lines(checked).select(
             "file_id", "line_pos", "reason", "column_name", "bad_value", "line"
         )
         return [

@@ -9,13 +9,8 @@ from pyspark.sql import functions as F
 def bind(value: Column, use: Callable[[Column], Column] | str) -> Column:
     """Apply `use`, a function or a SQL lambda, to `value`, which is computed once for it."""
     if isinstance(use, str):
-        return F.call_function("transform", F.array(value), F.expr(use))[0]
-    return F.transform(F.array(value), use)[0]
-
-
-def let(name: str, value: str, body: str) -> str:
-    """The SQL expression `body`, in which `name` stands for the SQL expression `value`."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+        return F.get(F.call_function("transform", F.array(value), F.expr(use)), 0)
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def once(value: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadbay.functions.dates import lenient_timestamp, repaired_date
+from loadbay.functions.dates import is_readable_date, lenient_timestamp, repaired_date
 
 # What a non-empty field of each number type looks like.
 NUMBER_FORMS = {"INTEGER": r"-?[0-9]{1,18}", "DECIMAL": r"-?[0-9]{1,10}(?:\.[0-9]{1,2})?"}
@@ -24,7 +24,7 @@ def spark_type(data_type: str) -> T.DataType:
 def fits_type(field: Column, data_type: str) -> Column:
     """Whether a field is an INTEGER, a DECIMAL or a DATE."""
     if data_type == "DATE":
-        return field.contains("/") & lenient_timestamp(field).isNotNull()
+        return is_readable_date(field)
     return field.rlike(rf"^{NUMBER_FORMS[data_type]}\z")
 
 
@@ -38,12 +38,12 @@ def misfit_reason(field: Column, column: Column) -> Column:
 
 
 def text_cell(field: Column, data_type: str) -> Column:
-    """The text that staging keeps for a fitting field: canonical for a date, else as delivered."""
-    return repaired_date(field) if data_type == "DATE" else field
+    """A fitting field as staged text: null if empty, canonical for a date, else as delivered."""
+    return repaired_date(field) if data_type == "DATE" else F.when(field != "", field)
 
 
 def typed_cell(field: Column, data_type: str) -> Column:
-    """A fitting field as a value of its column's type."""
+    """A fitting field as a value of its column's type; null if it is empty."""
     if data_type == "DATE":
         return lenient_timestamp(field)
-    return field.try_cast(spark_type(data_type).simpleString()) if data_type in NUMBER_FORMS else field
+    return text_cell(field, data_type).try_cast(spark_type(data_type).simpleString())

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loadbay.functions.binding import bind, let
-from loadbay.functions.times import UNITS, format_timestamp, pattern_pieces, rolled_timestamp_sql
+from loadbay.functions.binding import bind
+from loadbay.functions.times import UNITS, format_timestamp, pattern_pieces, rolled_timestamp
 from loadbay.settings import CANONICAL_DATE_PATTERN, DATE_PATTERNS
 
 # A real date in canonical form, or the start of one. Most values are, and only need padding.
@@ -20,37 +20,36 @@ PLAIN_DATE = (
     r"|(?:0[13578]|1[02])/31)/(?!0000)[0-9]{4}(?: (?:[01][0-9]|2[0-3])(?::[0-5][0-9]){0,2})?"
 )
 
-_IS_PLAIN = rf"^{PLAIN_DATE}\z"
-_PADDING = "00/00/0000 00:00:00"
+
+def is_plain_date(value: Column) -> Column:
+    """Whether a value is a `PLAIN_DATE`: read whole, with no unit that rolls over."""
+    return value.rlike(rf"^{PLAIN_DATE}\z")
+
+
+def _padded(plain_date: Column) -> Column:
+    return F.overlay(F.lit("00/00/0000 00:00:00"), plain_date, 1)
+
+
+def _number_regex(unit: str, is_fixed_length: bool) -> str:
+    """One unit's number, as a group. A year must be 1 to 9999."""
+    if is_fixed_length:
+        valid_year, digits = "(?!0000)", f"([0-9]{{{len(unit)}}})"
+    else:
+        valid_year, digits = "(?=0*+[0-9]{1,4}+(?![0-9]))", "([0-9]{1,9}+)(?![0-9])"
+    return r"[ \t]*+" + (valid_year if unit == "yyyy" else "") + digits
 
 
 def _regex_and_template(pattern: str) -> tuple[str, str]:
-    """A regex for what a pattern reads, and the template that puts its groups in ISO order."""
+    """A regex for what a pattern reads, and the template that lists its groups as `UNITS`."""
     pieces = pattern_pieces(pattern)
     units = [piece for piece in pieces if piece in UNITS]
     if len(set(units)) < len(units) or not set(UNITS[:3]) <= set(units):
         raise ValueError(f"date pattern {pattern!r} needs yyyy, MM and dd, and no unit twice")
-    regex = ""
-    for piece, following in zip(pieces, [*pieces[1:], None]):
-        if piece not in UNITS:
-            regex += rf"\x{{{ord(piece):x}}}"
-        elif following in UNITS:
-            regex += rf"[ \t]*+([0-9]{{{len(piece)}}})"
-        else:
-            regex += r"[ \t]*+([0-9]{1,9}+)(?![0-9])"
-    groups = [f"${units.index(unit) + 1}" if unit in units else "0" for unit in UNITS]
-    return regex, "{}-{}-{} {}:{}:{}".format(*groups)
-
-
-def _numbers_sql(patterns: Sequence[str]) -> str:
-    """SQL for `year-month-day hour:minute:second` as the first matching pattern reads `value`."""
-    if not patterns:
-        raise ValueError("at least one date pattern is needed")
-    choices = [
-        f"WHEN value RLIKE r'^{regex}' THEN regexp_replace(value, r'(?s)^{regex}.*', '{template}')"
-        for regex, template in map(_regex_and_template, patterns)
-    ]
-    return f"CASE {' '.join(choices)} END"
+    regex = "".join(
+        _number_regex(piece, following in UNITS) if piece in UNITS else rf"\x{{{ord(piece):x}}}"
+        for piece, following in zip(pieces, [*pieces[1:], None])
+    )
+    return regex, " ".join(f"${units.index(unit) + 1}" if unit in units else "0" for unit in UNITS)
 
 
 def date_prefix(value: Column, patterns: Sequence[str] = DATE_PATTERNS) -> Column:
@@ -60,22 +59,29 @@ def date_prefix(value: Column, patterns: Sequence[str] = DATE_PATTERNS) -> Colum
 
 
 def date_units(value: Column, patterns: Sequence[str] = DATE_PATTERNS) -> Column:
-    """The six numbers read from `value`, year to second, with 0 for each that wasn't read."""
-    return bind(value, f"value -> CAST(split({_numbers_sql(patterns)}, '[- :]') AS ARRAY<BIGINT>)")
+    """The six numbers that the first matching pattern reads, year to second; 0 if it lacks one."""
+    if not patterns:
+        raise ValueError("at least one date pattern is needed")
+    choices = " ".join(
+        f"WHEN value RLIKE r'^{regex}' THEN regexp_replace(value, r'(?s)^{regex}.*', '{template}')"
+        for regex, template in map(_regex_and_template, patterns)
+    )
+    return bind(value, f"value -> CAST(split(CASE {choices} END, ' ') AS ARRAY<INT>)")
 
 
 def lenient_timestamp(value: Column, patterns: Sequence[str] = DATE_PATTERNS) -> Column:
-    """The time that `value` stands for; null unless it and the year read lie in years 1 to 9999."""
-    time = let(
-        "numbers",
-        _numbers_sql(patterns),
-        f"CASE WHEN numbers RLIKE '^0*[1-9][0-9]{{0,3}}-' THEN {rolled_timestamp_sql('numbers')} END",
-    )
-    if tuple(patterns) == DATE_PATTERNS:
-        iso = "concat_ws('-', substr(value, 7, 4), left(value, 2), substr(value, 4, 2))"
-        plain = f"CAST({iso} || substr(value, 11) AS TIMESTAMP_NTZ)"
-        time = f"CASE WHEN value RLIKE r'{_IS_PLAIN}' THEN {plain} WHEN value != '' THEN {time} END"
-    return bind(value, f"value -> {time}")
+    """The time that `value` stands for; null if it isn't readable."""
+    rolled = rolled_timestamp(date_units(value, patterns))
+    if tuple(patterns) != DATE_PATTERNS:
+        return rolled
+    plain = F.to_timestamp_ntz(_padded(value), F.lit(CANONICAL_DATE_PATTERN))
+    return F.when(is_plain_date(value), plain).when(value.contains("/"), rolled)
+
+
+def is_readable_date(value: Column) -> Column:
+    """Whether the usual patterns read `value`."""
+    is_in_calendar = F.isnotnull(rolled_timestamp(date_units(value)))
+    return value.contains("/") & (is_plain_date(value) | is_in_calendar)
 
 
 def repaired_date(
@@ -84,7 +90,7 @@ def repaired_date(
     output_pattern: str = CANONICAL_DATE_PATTERN,
 ) -> Column:
     """`value` rewritten in `output_pattern`; null if it isn't readable."""
-    rewritten = format_timestamp(lenient_timestamp(value, patterns), output_pattern)
+    rewritten = format_timestamp(rolled_timestamp(date_units(value, patterns)), output_pattern)
     if (tuple(patterns), output_pattern) != (DATE_PATTERNS, CANONICAL_DATE_PATTERN):
         return rewritten
-    return F.when(value.rlike(_IS_PLAIN), F.overlay(F.lit(_PADDING), value, 1)).otherwise(rewritten)
+    return F.when(is_plain_date(value), _padded(value)).when(value.contains("/"), rewritten)

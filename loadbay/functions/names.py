@@ -5,14 +5,11 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loadbay.functions.binding import bind, let
-from loadbay.functions.times import rolled_timestamp_sql
+from loadbay.functions.binding import bind
+from loadbay.functions.times import rolled_timestamp
 from loadbay.settings import EXTRACT_SUFFIX
 
-_DAY = "([0-9]{4})([0-9]{2})([0-9]{2})"
-_TIME = "([0-9]{2})([0-9]{2})([0-9]{2})"
-_STAMPS = rf"^_{_DAY}_{_DAY}_{_TIME}{re.escape(EXTRACT_SUFFIX)}\z"
-_STAMPS_LENGTH = len(f"_yyyyMMdd_yyyyMMdd_HHmmss{EXTRACT_SUFFIX}")
+_STAMPS = rf"_([0-9]{{8}})_([0-9]{{8}}_[0-9]{{6}}){re.escape(EXTRACT_SUFFIX)}\z"
 
 
 def base_name(path: Column) -> Column:
@@ -33,14 +30,17 @@ def table_of(name: Column) -> Column:
     return F.regexp_replace(name, r"(?s)^(.*)(?:_[0-9]{6,8}){3}.*", "$1")
 
 
+def _stamped_time(stamp: Column) -> Column:
+    units = F.regexp_extract_all(stamp, F.lit("^[0-9]{4}|[0-9]{2}"), 0)
+    return rolled_timestamp(units.cast("array<int>"))
+
+
 def name_times(name: Column) -> Column:
     """A struct of `data_date` and `extract_time`; null unless the file is well named."""
-    numbers = f"split(regexp_replace(stamps, r'{_STAMPS}', '$1-$2-$3 0:0:0,$4-$5-$6 $7:$8:$9'), ',')"
-    both = let(
-        "times",
-        f"transform({numbers}, numbers -> {rolled_timestamp_sql('numbers')})",
-        """CASE WHEN times[0] IS NOT NULL AND times[1] IS NOT NULL
-            THEN named_struct('data_date', CAST(times[0] AS DATE), 'extract_time', times[1]) END""",
+    midnight = F.concat(F.regexp_extract(name, _STAMPS, 1), F.lit("_000000"))
+    times = F.struct(
+        _stamped_time(midnight).cast("date").alias("data_date"),
+        _stamped_time(F.regexp_extract(name, _STAMPS, 2)).alias("extract_time"),
     )
-    stamps = F.substring(name, -_STAMPS_LENGTH, _STAMPS_LENGTH)
-    return bind(stamps, f"stamps -> CASE WHEN stamps RLIKE r'{_STAMPS}' THEN {both} END")
+    both = "times -> if(times.data_date IS NULL OR times.extract_time IS NULL, NULL, times)"
+    return F.when(name.rlike(_STAMPS), bind(times, both))

@@ -22,7 +22,7 @@ ENTITIES = {
 MISSING_PAGE_TEXT = "Error retrieving task logs!"
 
 _REST_OF_TAG = r"(?=[\s/>])[^>]*+>"
-_BREAKING_TAG = rf"</?(?i:{'|'.join(LINE_BREAKING_TAGS)}){_REST_OF_TAG}"
+_BREAKING_NAME = rf"/?(?i:{'|'.join(LINE_BREAKING_TAGS)})(?=[\s/>])"
 _EVENT = (
     r"(?s)^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3])(?::[0-5][0-9]){2},[0-9]{3}"
     r" ([A-Z]+) ([^ :]+): ([^\n]*)\n?(.*)"
@@ -33,11 +33,13 @@ _EXCEPTION = r"(?md)^(?:Caused by: )?([A-Za-z0-9_$.]++)(?<=Exception|Error)(?::|
 def _without_markup(html: Column) -> Column:
     text = F.replace(html, F.lit("\r"), F.lit("\n"))
     text = F.regexp_replace(text, rf"(?is)^.*?<body{_REST_OF_TAG}", "")
-    text = F.regexp_replace(text, r"(?s)<!--.*?-->|(<!--.*)", "$1")
+    text = F.regexp_replace(text, r"(?s)<!--(?:.*?-->|(?<=(<!--))(.*))", "$1$2")
     text = F.regexp_replace(text, rf"(?is)<(script|style){_REST_OF_TAG}.*?</\1{_REST_OF_TAG}", "")
-    # A CR holds the place of a vanished tag, so that the text around it can't form a new tag.
-    text = F.regexp_replace(text, rf"(?=<)(?:({_BREAKING_TAG})|<[A-Za-z/!][^>]*+>)", "$1\r")
-    return F.replace(F.regexp_replace(text, _BREAKING_TAG, "\n"), F.lit("\r"))
+    # One pass marks all tags, so that the text around one can't form another: a tag that breaks
+    # the line becomes CR > LF, and one that vanishes CR LF.
+    tag = f"<(?:{_BREAKING_NAME}[^>]*+(>)|[A-Za-z/!][^>]*+>)"
+    marked = F.regexp_replace(text, tag, "\r$1\n")
+    return F.replace(F.replace(marked, F.lit("\r\n")), F.lit("\r>"))
 
 
 def text_lines(html: Column) -> Column:
@@ -79,7 +81,8 @@ def event_columns(block: Column) -> list[Column]:
     ]
 
 
-def root_cause(lines: Column) -> Column:
-    """The name in the last line that announces an exception; null without one."""
-    names = F.regexp_extract_all(F.array_join(lines, "\n"), F.lit(_EXCEPTION), 1)
-    return F.try_element_at(names, F.lit(-1))
+def root_cause(html: Column) -> Column:
+    """The name in a page's last text line that announces an exception; null without one."""
+    names = F.regexp_extract_all(F.array_join(text_lines(html), "\n"), F.lit(_EXCEPTION), 1)
+    # Most pages hold neither word, whole or cut by a tag, and needn't be turned into text.
+    return F.when(html.rlike("E(?:xception|rror|[a-z]*+<)"), F.try_element_at(names, F.lit(-1)))

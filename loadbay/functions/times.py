@@ -10,13 +10,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loadbay.functions.binding import let
+from loadbay.functions.binding import bind
 
 UNITS = ("yyyy", "MM", "dd", "HH", "mm", "ss")
 
-_MONTHS_IN_CALENDAR = 12 * 9999
-_LAST_SECOND = (datetime.max - datetime.min) // timedelta(seconds=1)
-
 
 def moment(value: datetime) -> Column:
     """A literal timestamp without a zone."""
@@ -43,23 +40,14 @@ def slot_no(time: Column, length: timedelta) -> Column:
     return F.call_function("div", time - moment(datetime.min), F.lit(length))
 
 
-def rolled_timestamp_sql(numbers: str) -> str:
-    """SQL for the time that the text `year-month-day hour:minute:second` in `numbers` stands for.
+def rolled_timestamp(units: Column) -> Column:
+    """The time that an array of the six `UNITS` stands for; null outside years 1 to 9999.
 
     Units out of range roll over: month 13 is next January, and day 0 the last of the month before.
-    The result is null outside years 1 to 9999.
     """
-    months = f"CAST(least((unit[0] - 1) * 12 + unit[1] - 1, {_MONTHS_IN_CALENDAR + 1}) AS INT)"
-    days = f"datediff(add_months(DATE '0001-01-01', {months}), DATE '0001-01-01') + unit[2] - 1"
-    rolled = let(
-        "elapsed",
-        f"((({days}) * 24 + unit[3]) * 60 + unit[4]) * 60 + unit[5]",
-        f"""CASE WHEN elapsed >= 0 AND elapsed <= {_LAST_SECOND}
-            THEN TIMESTAMP_NTZ '0001-01-01' + elapsed * INTERVAL 1 SECOND END""",
-    )
-    return f"""coalesce(
-        CASE WHEN {numbers} RLIKE '^[1-9][0-9]{{3}}-' THEN try_cast({numbers} AS TIMESTAMP_NTZ) END,
-        {let("unit", f"CAST(split({numbers}, '[- :]') AS ARRAY<BIGINT>)", rolled)})"""
+    elapsed = "make_interval(unit[0] - 1, unit[1] - 1, 0, unit[2] - 1, unit[3], unit[4], unit[5])"
+    rolled = bind(units, f"unit -> try_add(TIMESTAMP_NTZ '0001-01-01', {elapsed})")
+    return bind(rolled, "rolled -> if(year(rolled) >= 1 AND year(rolled) <= 9999, rolled, NULL)")
 
 
 def pattern_pieces(pattern: str) -> list[str]:

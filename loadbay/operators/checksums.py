@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.scratch import scratch_folder
-from loadbay.sources import raw_files
+from loadbay import raw_files
 
 IN_MEMORY_BYTES = 8 << 20
 

@@ -1,8 +1,8 @@
-"""Apply table layouts to lines: check them against the catalog and turn them into cells."""
+"""Table layouts, and how they apply to lines: the checks against the catalog, and the cells."""
 
 import json
-from collections.abc import Callable
-from dataclasses import asdict
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,25 +12,57 @@ from loadbay.functions.cells import NUMBER_FORMS, misfit_reason, text_cell, type
 from loadbay.functions.dates import PLAIN_DATE
 from loadbay.functions.text import fields
 from loadbay.settings import FIELD_SEPARATOR
-from loadbay.sources.config import LoadConfig, StagingColumn, TableLayout
 
 _LAYOUT_TYPES = {
     "table_name": "string",
     "field_names": "array<string>",
     "date_indexes": "array<int>",
     "width": "int",
-    "columns": """array<struct<name: string, data_type: string, max_length: int,
+    "mapped_columns": """array<struct<name: string, data_type: string, max_length: int,
         is_nullable: boolean, field_index: int>>""",
 }
 
 _IN_FIELD = f"[^{FIELD_SEPARATOR}]"
+_NO_DIGIT = f"[^0-9{FIELD_SEPARATOR}]"
 # Years 1000 to 8999 are so far from the calendar's ends that two-digit units can't roll past them.
-_SAFE_DATE = f"[0-9]{{1,2}}/[0-9]{{1,2}}/[1-8][0-9]{{3}}(?:[^0-9{FIELD_SEPARATOR}]++[0-9]{{0,2}})*+"
+_SAFE_DATE = f"[0-9]{{1,2}}/[0-9]{{1,2}}/[1-8][0-9]{{3}}(?:{_NO_DIGIT}++[0-9]{{0,2}})*+"
 
 
-def layout_value(config: LoadConfig, attribute: str) -> Column:
-    """An attribute of the `TableLayout` that a row's layout_no stands for."""
-    values = json.dumps([getattr(layout, attribute) for layout in config.layouts], default=asdict)
+@dataclass(frozen=True)
+class StagingColumn:
+    """A column of a staging table. `field_index` counts from 0 and is None if it isn't mapped."""
+
+    name: str
+    data_type: str
+    max_length: int | None
+    is_nullable: bool
+    field_index: int | None
+
+
+@dataclass(frozen=True)
+class TableLayout:
+    """How the lines of one loadable table become staging rows."""
+
+    table_name: str
+    staging_table: str
+    field_names: tuple[str, ...]
+    date_indexes: tuple[int, ...]
+    columns: tuple[StagingColumn, ...]
+
+    @property
+    def width(self) -> int:
+        """The number of fields in a line."""
+        return len(self.field_names)
+
+    @property
+    def mapped_columns(self) -> list[StagingColumn]:
+        """The columns that get a field, in column order."""
+        return [column for column in self.columns if column.field_index is not None]
+
+
+def layout_value(layouts: Sequence[TableLayout], attribute: str) -> Column:
+    """An attribute of the layout that a row's layout_no stands for."""
+    values = json.dumps([getattr(layout, attribute) for layout in layouts], default=asdict)
     return F.get(F.from_json(F.lit(values), f"array<{_LAYOUT_TYPES[attribute]}>"), "layout_no")
 
 
@@ -47,13 +79,13 @@ def _surely_fits(column: StagingColumn) -> str:
 
 def _surely_insertable(layout: TableLayout) -> str:
     """A regex that nearly all insertable lines of a table match, and no others."""
-    forms = {column.field_index: _surely_fits(column) for column in layout.columns}
+    forms = {column.field_index: _surely_fits(column) for column in layout.mapped_columns}
     in_order = [forms.get(index, f"{_IN_FIELD}*+") for index in range(layout.width)]
     return rf"^(?!\z){FIELD_SEPARATOR.join(in_order)}\z"
 
 
-def _first_refusal(line_fields: Column, config: LoadConfig) -> Column:
-    def refusal(column: Column) -> Column:
+def _first_refusal(line_fields: Column, layouts: Sequence[TableLayout]) -> Column:
+    def verdict(column: Column) -> Column:
         field = F.get(line_fields, column["field_index"])
         return F.struct(
             misfit_reason(field, column).alias("reason"),
@@ -61,25 +93,26 @@ def _first_refusal(line_fields: Column, config: LoadConfig) -> Column:
             field.alias("bad_value"),
         )
 
-    refusals = F.filter(F.transform(layout_value(config, "columns"), refusal), lambda it: it["reason"].isNotNull())
-    return F.when(F.size(line_fields) == layout_value(config, "width"), F.get(refusals, 0)).otherwise(
-        F.expr("named_struct('reason', 'field_count', 'column_name', NULL, 'bad_value', NULL)")
-    )
+    verdicts = F.transform(layout_value(layouts, "mapped_columns"), verdict)
+    misfits = F.filter(verdicts, lambda each: each["reason"].isNotNull())
+    wrong_width = F.expr("struct('field_count' AS reason, NULL AS column_name, NULL AS bad_value)")
+    has_width = F.size(line_fields) == layout_value(layouts, "width")
+    return F.when(has_width, F.get(misfits, 0)).otherwise(wrong_width)
 
 
-def check_lines(lines: DataFrame, config: LoadConfig) -> DataFrame:
+def check_lines(lines: DataFrame, layouts: Sequence[TableLayout]) -> DataFrame:
     """Add `refusal` to lines that have a layout_no. It is null if the line is insertable.
 
     Otherwise it holds the `reason` and, if a field is to blame, the first `column_name` that
     refuses its field and that `bad_value`. One regex match clears most lines, and only the rest
     are examined column by column.
     """
-    matches = [
+    matches = " ".join(
         f"WHEN {no} THEN line RLIKE r'{_surely_insertable(layout)}'"
-        for no, layout in enumerate(config.layouts)
-    ]
-    is_clear = F.expr(f"CASE layout_no {' '.join(matches)} END" if matches else "false")
-    refusal = bind(fields(F.col("line")), lambda line_fields: _first_refusal(line_fields, config))
+        for no, layout in enumerate(layouts)
+    )
+    is_clear = F.expr(f"CASE layout_no {matches} END" if matches else "false")
+    refusal = bind(fields(F.col("line")), lambda line_fields: _first_refusal(line_fields, layouts))
     return lines.withColumn("refusal", once(F.when(~is_clear, refusal)))
 
 
@@ -95,7 +128,7 @@ def insertable_lines(checked: DataFrame) -> DataFrame:
 
 def _cells(layout: TableLayout, convert: Callable[[Column, str], Column]) -> dict[str, Column]:
     def field(index: int | None) -> Column:
-        return F.expr("CAST(NULL AS STRING)" if index is None else f"nullif(get(fields, {index}), '')")
+        return F.lit("") if index is None else F.get("fields", index)
 
     return {each.name: convert(field(each.field_index), each.data_type) for each in layout.columns}
 

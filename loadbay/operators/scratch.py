@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadbay.operators.frames import quoted
-from loadbay.sources import filesystem
+from loadbay import filesystem
 
 CONCURRENT_ACTIONS = 8
 

@@ -117,7 +117,7 @@ def quarantine_rows(spark: SparkSession, data_dir: str, output_dir: str | None =
     area = StagingArea(spark, data_dir)
     landing, config = area.landing, area.config
     lines = landing.lines_of(landing.candidates.join(config.loadable, "table_name"), "layout_no")
-    refused = refused_lines(check_lines(lines, config))
+    refused = refused_lines(check_lines(lines, config.layouts))
     numbered = with_record_numbers(refused, landing.lines).select(
         "file_id",
         "line_pos",
@@ -126,7 +126,7 @@ def quarantine_rows(spark: SparkSession, data_dir: str, output_dir: str | None =
         "column_name",
         "bad_value",
         "line",
-        layout_value(config, "table_name").alias("table_name"),
+        layout_value(config.layouts, "table_name").alias("table_name"),
     )
     path = f"{output_folder(spark, output_dir)}/refused_lines"
     return write_and_read(numbered, path, "table_name").drop("table_name")

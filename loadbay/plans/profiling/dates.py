@@ -20,12 +20,12 @@ def date_values(landing: Landing, config: LoadConfig) -> DataFrame:
     index = F.col("index")
     return (
         full_lines(landing, config.loadable, "layout_no")
-        .withColumn("index", F.explode(layout_value(config, "date_indexes")))
+        .withColumn("index", F.explode(layout_value(config.layouts, "date_indexes")))
         .select(
             "file_id",
             "line_pos",
-            layout_value(config, "table_name").alias("table_name"),
-            layout_value(config, "field_names")[index].alias("field_name"),
+            layout_value(config.layouts, "table_name").alias("table_name"),
+            layout_value(config.layouts, "field_names")[index].alias("field_name"),
             field_at(F.col("line"), index + 1).alias("raw_value"),
         )
     )

@@ -44,9 +44,9 @@ def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return profile.select(
-        layout_value(config, "table_name").alias("table_name"),
+        layout_value(config.layouts, "table_name").alias("table_name"),
         "field_no",
-        layout_value(config, "field_names")[F.col("field_no") - 1].alias("field_name"),
+        layout_value(config.layouts, "field_names")[F.col("field_no") - 1].alias("field_name"),
         *profile.columns[2:],
     )
 

@@ -74,10 +74,10 @@ def changed_fields(
         "layout_no",
         F.when(is_update, fields(F.col("old_line"))).alias("old"),
         F.when(is_update, fields(F.col("new_line"))).alias("new"),
-    ).withColumn("index", F.explode(F.sequence(F.lit(0), layout_value(config, "width") - 1)))
+    ).withColumn("index", F.explode(F.sequence(F.lit(0), layout_value(config.layouts, "width") - 1)))
     index = F.col("index")
     old, new = F.get("old", index), F.get("new", index)
-    is_date = F.array_contains(layout_value(config, "date_indexes"), index)
+    is_date = F.array_contains(layout_value(config.layouts, "date_indexes"), index)
     is_respelled = F.when((old != new) & is_date, repaired_date(old) == repaired_date(new))
     counts = per_field.groupBy("layout_no", "index").agg(
         F.count("*").alias("pairs"),
@@ -85,9 +85,9 @@ def changed_fields(
         F.count_if(is_respelled).alias("respelled"),
     )
     return counts.select(
-        layout_value(config, "table_name").alias("table_name"),
+        layout_value(config.layouts, "table_name").alias("table_name"),
         (index + 1).alias("field_no"),
-        layout_value(config, "field_names")[index].alias("field_name"),
+        layout_value(config.layouts, "field_names")[index].alias("field_name"),
         "pairs",
         "changed",
         "respelled",

@@ -13,7 +13,7 @@ from loadbay.operators.frames import local_rows
 from loadbay.operators.joins import lookup
 from loadbay.operators.scratch import measure, output_folder, run_together, write_and_read
 from loadbay.sources.digests import is_digest, old_sets
-from loadbay.sources.filesystem import literal_glob
+from loadbay.filesystem import literal_glob
 from loadbay.sources.landing import FEED, Landing, bare_lines
 from loadbay.sources.tables import StagingArea
 

@@ -44,7 +44,7 @@ def delivered_members(landing: Landing, config: LoadConfig) -> DataFrame:
     config = config.only(MEMBER_TABLE)
     lines = landing.lines_of(landing.daily(config.loadable), "layout_no", *SOURCE_ORDER)
     cells = text_cells(config.layouts[0]) if config.layouts else F.array().cast("array<string>")
-    insertable = insertable_lines(check_lines(lines, config)).withColumn("cells", once(cells))
+    insertable = insertable_lines(check_lines(lines, config.layouts)).withColumn("cells", once(cells))
     return _last_per_member(insertable, *SOURCE_ORDER, "line_pos", "file_id")
 
 

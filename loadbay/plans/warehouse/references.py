@@ -53,7 +53,7 @@ def claim_adjustment_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = area.landing.lines_of(stageable_files(area.landing, config), "layout_no", *SOURCE_ORDER)
     last_prior = F.max_by(claim["prior_claim_id"], F.struct(*SOURCE_ORDER, "line_pos", "file_id"))
     links = (
-        insertable_lines(check_lines(lines, config))
+        insertable_lines(check_lines(lines, config.layouts))
         .where(claim["claim_id"].isNotNull())
         .groupBy(claim["claim_id"].alias("node"))
         .agg(last_prior.alias("next"))

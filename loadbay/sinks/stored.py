@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from loadbay.operators.frames import conform, no_rows
-from loadbay.sources import filesystem
+from loadbay import filesystem
 
 WHOLE = "all"
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.sources import filesystem, raw_files
+from loadbay import filesystem, raw_files
 
 
 def write_named_files(pieces: DataFrame, order: Sequence[str], folder: str) -> None:

@@ -11,6 +11,7 @@ from loadbay.functions.arrays import names_where
 from loadbay.functions.text import comma_list
 from loadbay.operators.frames import union_all
 from loadbay.operators.joins import collect_config
+from loadbay.operators.layouts import StagingColumn, TableLayout
 from loadbay.settings import STAGING_PREFIX
 
 # The properties of a column map, by the list that each one holds.
@@ -113,59 +114,26 @@ def listed_tables(control_lines: DataFrame, maps: DataFrame, table_columns: Data
         "unknown_column": has_unknown("mapped_columns", "columns.column_name"),
         "unknown_date_field": has_unknown("date_fields", "field_names"),
     }
-    blocking = F.array_remove("faults", "unknown_date_field")
-    return joined.withColumn("faults", names_where(checks)).withColumn("loadable", F.size(blocking) == 0)
-
-
-@dataclass(frozen=True)
-class StagingColumn:
-    """A column of a staging table. `field_index` counts from 0 and is None if it isn't mapped."""
-
-    name: str
-    data_type: str
-    max_length: int | None
-    is_nullable: bool
-    field_index: int | None
-
-
-@dataclass(frozen=True)
-class TableLayout:
-    """How the lines of one loadable table become staging rows."""
-
-    table_name: str
-    staging_table: str
-    field_names: tuple[str, ...]
-    date_indexes: tuple[int, ...]
-    columns: tuple[StagingColumn, ...]
-
-    @property
-    def width(self) -> int:
-        """The number of fields in a line."""
-        return len(self.field_names)
-
-    @classmethod
-    def of(cls, listed: dict) -> "TableLayout":
-        """The layout that a row of `listed_tables` describes."""
-        names = listed["field_names"]
-        mapped = {name: names.index(name) for name in listed["mapped_columns"]}
-        dates = {names.index(name) for name in listed["date_fields"] if name in names}
-        columns = tuple(
-            StagingColumn(
-                column["column_name"],
-                column["data_type"],
-                column["max_length"],
-                column["is_nullable"],
-                mapped.get(column["column_name"]),
-            )
-            for column in listed["columns"]
-        )
-        return cls(
-            listed["table_name"],
-            STAGING_PREFIX + listed["table_name"],
-            tuple(names),
-            tuple(sorted(dates)),
-            columns,
+    loadable = F.size(F.array_remove("faults", "unknown_date_field")) == 0
+    return joined.withColumn("faults", names_where(checks)).withColumn("loadable", loadable)
+
+
+def _layout(listed: dict) -> TableLayout:
+    """The layout that a loadable row of `listed_tables` describes."""
+    table, names = listed["table_name"], listed["field_names"]
+    mapped = {name: names.index(name) for name in listed["mapped_columns"]}
+    dates = {names.index(name) for name in listed["date_fields"] if name in names}
+    columns = tuple(
+        StagingColumn(
+            column["column_name"],
+            column["data_type"],
+            column["max_length"],
+            column["is_nullable"],
+            mapped.get(column["column_name"]),
         )
+        for column in listed["columns"]
+    )
+    return TableLayout(table, STAGING_PREFIX + table, tuple(names), tuple(sorted(dates)), columns)
 
 
 @dataclass(frozen=True)
@@ -191,7 +159,7 @@ class LoadConfig:
         maps = map_lists(column_maps, properties)
         listed = collect_config(listed_tables(control_lines, maps, table_columns))
         listed = listed.sort_by([("loadable", "descending"), ("entry_line_no", "ascending")])
-        layouts = tuple(TableLayout.of(row) for row in listed.to_pylist() if row["loadable"])
+        layouts = tuple(_layout(row) for row in listed.to_pylist() if row["loadable"])
         numbers = [no if no < len(layouts) else None for no in range(listed.num_rows)]
         control = listed.select(["table_name", "entry_line_no", "width"]).append_column(
             "layout_no", pa.array(numbers, pa.int32())

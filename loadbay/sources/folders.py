@@ -10,7 +10,7 @@ from loadbay.operators.checksums import md5_of_paths
 from loadbay.operators.frames import local_rows
 from loadbay.operators.scratch import materialize
 from loadbay.settings import EXTRACT_SUFFIX
-from loadbay.sources import filesystem, raw_files
+from loadbay import filesystem, raw_files
 from loadbay.sources.config import MAP_PROPERTIES, LoadConfig
 from loadbay.sources.landing import Landing
 from loadbay.sources.tables import SCHEMAS

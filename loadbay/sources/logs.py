@@ -51,6 +51,6 @@ def page_lines(log_pages: DataFrame) -> DataFrame:
 
 def page_root_causes(log_pages: DataFrame) -> DataFrame:
     """url, fetched_at and root_cause of the last fetches that show an exception."""
-    cause = root_cause(text_lines(F.col("html"))).alias("root_cause")
+    cause = root_cause(F.col("html")).alias("root_cause")
     causes = last_fetches(log_pages.select("url", "fetch_id", "fetched_at", cause))
     return causes.where(F.col("root_cause").isNotNull()).drop("fetch_id")

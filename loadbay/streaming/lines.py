@@ -102,7 +102,7 @@ class CurrentClaims:
 
     def start(self, lines: DataFrame) -> list[StreamingQuery]:
         """Start applying a stream of file_id, line_pos and line."""
-        checked = check_lines(_with_file(lines, self.files), self.config)
+        checked = check_lines(_with_file(lines, self.files), self.config.layouts)
         claim = claim_values(self.config)
         values = [claim[name].alias(name) for name in self._VALUES]
         newest = (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadbay.operators.scratch import scratch_folder
-from loadbay.sources import filesystem
+from loadbay import filesystem
 from loadbay.sources.tables import SCHEMAS, StagingArea
 
 

@@ -1,6 +1,7 @@
-"""Folder listings through the session's Hadoop file systems."""
+"""Folders and their listings, through the session's Hadoop file systems."""
 
 import re
+import uuid
 
 from pyspark import SparkContext
 
@@ -33,16 +34,6 @@ def find(context: SparkContext, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
-def make_temporary_folder(context: SparkContext, path: str) -> str:
-    """Create a folder that doesn't exist yet and is removed again when the application ends."""
-    system, location = _resolve(context, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return system.makeQualified(location).toString()
-
-
 def make_folder(context: SparkContext, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = _resolve(context, path)
@@ -54,3 +45,18 @@ def rename(context: SparkContext, path: str, new_path: str) -> None:
     system, location = _resolve(context, path)
     if not system.rename(location, _resolve(context, new_path)[1]):
         raise OSError(f"{path} couldn't be renamed to {new_path}")
+
+
+class TemporaryFolder:
+    """A new folder in `parent`, which is removed when the application ends at the latest."""
+
+    def __init__(self, context: SparkContext, parent: str):
+        self._system, self._location = _resolve(context, f"{parent}/loadbay-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+        self.path: str = self._system.makeQualified(self._location).toString()
+
+    def remove(self) -> None:
+        """Remove the folder now, with all that was written to it."""
+        self._system.cancelDeleteOnExit(self._location)
+        self._system.delete(self._location, True)

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadbay.functions.dates import is_readable_date, lenient_timestamp, repaired_date
+from loadbay.functions.dates import is_readable_date, readable_timestamp, repaired_date
 
 # What a non-empty field of each number type looks like.
 NUMBER_FORMS = {"INTEGER": r"-?[0-9]{1,18}", "DECIMAL": r"-?[0-9]{1,10}(?:\.[0-9]{1,2})?"}
@@ -45,5 +45,5 @@ def text_cell(field: Column, data_type: str) -> Column:
 def typed_cell(field: Column, data_type: str) -> Column:
     """A fitting field as a value of its column's type; null if it is empty."""
     if data_type == "DATE":
-        return lenient_timestamp(field)
+        return readable_timestamp(field)
     return text_cell(field, data_type).try_cast(spark_type(data_type).simpleString())

@@ -1,8 +1,9 @@
 """Lenient reading of the dates that sources write.
 
-A value is readable if it starts the way one of the patterns does. Numbers may have one to nine
-digits and blanks before them, whatever follows the match is ignored, and units out of range roll
-over. `to_timestamp` accepts none of this, so the patterns are turned into regular expressions.
+A value is readable if it starts the way one of the patterns does, and both its year and the result
+lie in the years 1 to 9999. Numbers may have one to nine digits and blanks before them, whatever
+follows the match is ignored, and units out of range roll over: month 13 is next January.
+`to_timestamp` accepts none of this, so the patterns are turned into a regular expression.
 """
 
 from collections.abc import Sequence
@@ -10,24 +11,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loadbay.functions.binding import bind
-from loadbay.functions.times import UNITS, format_timestamp, pattern_pieces, rolled_timestamp
+from loadbay.functions.times import UNITS, format_timestamp, is_in_calendar, pattern_pieces
 from loadbay.settings import CANONICAL_DATE_PATTERN, DATE_PATTERNS
 
 # A real date in canonical form, or the start of one. Most values are, and only need padding.
-PLAIN_DATE = (
+_PLAIN = (
     r"(?:(?:0[1-9]|1[0-2])/(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])/(?:29|30)"
-    r"|(?:0[13578]|1[02])/31)/(?!0000)[0-9]{4}(?: (?:[01][0-9]|2[0-3])(?::[0-5][0-9]){0,2})?"
+    r"|(?:0[13578]|1[02])/31|02/29(?=/..(?:0[48]|[2468][048]|[13579][26])))"
+    r"/(?!0000)[0-9]{4}(?: (?:[01][0-9]|2[0-3])(?::[0-5][0-9]){0,2})?"
 )
+# Years 1000 to 8999 are so far from the calendar's ends that two-digit units can't roll past them.
+SURELY_READABLE = rf"[0-9]{{1,2}}/[0-9]{{1,2}}/[1-8][0-9]{{3}}(?:[^0-9\t]++[0-9]{{0,2}})*+|{_PLAIN}"
 
 
 def is_plain_date(value: Column) -> Column:
-    """Whether a value is a `PLAIN_DATE`: read whole, with no unit that rolls over."""
-    return value.rlike(rf"^{PLAIN_DATE}\z")
-
-
-def _padded(plain_date: Column) -> Column:
-    return F.overlay(F.lit("00/00/0000 00:00:00"), plain_date, 1)
+    """Whether a value is a real date in canonical form, possibly without its finer units."""
+    return value.rlike(rf"^{_PLAIN}\z")
 
 
 def _number_regex(unit: str, is_fixed_length: bool) -> str:
@@ -39,49 +38,57 @@ def _number_regex(unit: str, is_fixed_length: bool) -> str:
     return r"[ \t]*+" + (valid_year if unit == "yyyy" else "") + digits
 
 
-def _regex_and_template(pattern: str) -> tuple[str, str]:
-    """A regex for what a pattern reads, and the template that lists its groups as `UNITS`."""
-    pieces = pattern_pieces(pattern)
-    units = [piece for piece in pieces if piece in UNITS]
-    if len(set(units)) < len(units) or not set(UNITS[:3]) <= set(units):
-        raise ValueError(f"date pattern {pattern!r} needs yyyy, MM and dd, and no unit twice")
-    regex = "".join(
-        _number_regex(piece, following in UNITS) if piece in UNITS else rf"\x{{{ord(piece):x}}}"
-        for piece, following in zip(pieces, [*pieces[1:], None])
-    )
-    return regex, " ".join(f"${units.index(unit) + 1}" if unit in units else "0" for unit in UNITS)
+def _regex_and_units(patterns: Sequence[str]) -> tuple[str, list[str]]:
+    """A regex that tries the patterns in order, and the unit that each of its groups holds."""
+    if not patterns:
+        raise ValueError("at least one date pattern is needed")
+    choices, group_units = [], []
+    for pattern in patterns:
+        pieces = pattern_pieces(pattern)
+        units = [piece for piece in pieces if piece in UNITS]
+        if len(set(units)) < len(units) or not {"yyyy", "MM", "dd"} <= set(units):
+            raise ValueError(f"date pattern {pattern!r} needs yyyy, MM and dd, and no unit twice")
+        regexes = [
+            _number_regex(piece, following in UNITS) if piece in UNITS else rf"\x{{{ord(piece):x}}}"
+            for piece, following in zip(pieces, [*pieces[1:], None])
+        ]
+        choices.append("".join(regexes))
+        group_units += units
+    return "|".join(choices), group_units
 
 
-def date_prefix(value: Column, patterns: Sequence[str] = DATE_PATTERNS) -> Column:
-    """The start of `value` that the first matching pattern reads; empty if none matches."""
-    choices = "|".join(_regex_and_template(pattern)[0] for pattern in patterns)
-    return F.regexp_extract(value, f"^(?:{choices})", 0)
+def _rolled(value: Column, patterns: Sequence[str]) -> Column:
+    """The time that a value stands for, or one outside the calendar if no pattern reads it.
 
+    The numbers are rewritten as an interval since the calendar's start, which rolls them over.
+    """
+    regex, group_units = _regex_and_units(patterns)
 
-def date_units(value: Column, patterns: Sequence[str] = DATE_PATTERNS) -> Column:
-    """The six numbers that the first matching pattern reads, year to second; 0 if it lacks one."""
-    if not patterns:
-        raise ValueError("at least one date pattern is needed")
-    choices = " ".join(
-        f"WHEN value RLIKE r'^{regex}' THEN regexp_replace(value, r'(?s)^{regex}.*', '{template}')"
-        for regex, template in map(_regex_and_template, patterns)
-    )
-    return bind(value, f"value -> CAST(split(CASE {choices} END, ' ') AS ARRAY<INT>)")
+    def amount(unit: str) -> str:
+        return "0" + "".join(f"${no}" for no, held in enumerate(group_units, 1) if held == unit)
 
+    amounts = " ".join(f"{amount(unit)} {name}" for unit, name in UNITS.items())
+    elapsed = F.regexp_replace(value, f"(?s)^(?:{regex})?.*", f"-13 month -1 day {amounts}")
+    return F.try_add(F.expr("TIMESTAMP_NTZ '0001-01-01'"), elapsed.try_cast("interval"))
 
-def lenient_timestamp(value: Column, patterns: Sequence[str] = DATE_PATTERNS) -> Column:
-    """The time that `value` stands for; null if it isn't readable."""
-    rolled = rolled_timestamp(date_units(value, patterns))
-    if tuple(patterns) != DATE_PATTERNS:
-        return rolled
-    plain = F.to_timestamp_ntz(_padded(value), F.lit(CANONICAL_DATE_PATTERN))
-    return F.when(is_plain_date(value), plain).when(value.contains("/"), rolled)
+
+def date_prefix(value: Column) -> Column:
+    """The start of `value` that the usual patterns read; empty if none matches."""
+    return F.regexp_extract(value, f"^(?:{_regex_and_units(DATE_PATTERNS)[0]})", 0)
 
 
 def is_readable_date(value: Column) -> Column:
     """Whether the usual patterns read `value`."""
-    is_in_calendar = F.isnotnull(rolled_timestamp(date_units(value)))
-    return value.contains("/") & (is_plain_date(value) | is_in_calendar)
+    is_rolled_well = is_in_calendar(_rolled(value, DATE_PATTERNS)).eqNullSafe(True)
+    return value.contains("/") & (value.rlike(rf"^(?:{SURELY_READABLE})\z") | is_rolled_well)
+
+
+def readable_timestamp(value: Column) -> Column:
+    """The time of a value that is known to be readable or empty; null if it is empty."""
+    day_and_time = F.concat(value.substr(4, 2), value.substr(11, 9))
+    iso = F.concat_ws("-", value.substr(7, 4), value.substr(1, 2), day_and_time)
+    plain = F.when(is_plain_date(value), iso.cast("timestamp_ntz"))
+    return plain.when(value != "", _rolled(value, DATE_PATTERNS))
 
 
 def repaired_date(
@@ -90,7 +97,14 @@ def repaired_date(
     output_pattern: str = CANONICAL_DATE_PATTERN,
 ) -> Column:
     """`value` rewritten in `output_pattern`; null if it isn't readable."""
-    rewritten = format_timestamp(rolled_timestamp(date_units(value, patterns)), output_pattern)
+
+    def rewritten(text: Column) -> Column:
+        time = _rolled(text, patterns)
+        return format_timestamp(F.when(is_in_calendar(time), time), output_pattern)
+
     if (tuple(patterns), output_pattern) != (DATE_PATTERNS, CANONICAL_DATE_PATTERN):
-        return rewritten
-    return F.when(is_plain_date(value), _padded(value)).when(value.contains("/"), rewritten)
+        return rewritten(value)
+    is_plain = is_plain_date(value)
+    padded = F.when(is_plain, F.overlay(F.lit("00/00/0000 00:00:00"), value, 1))
+    # Spark computes a repeated expression once only outside of branches, so this one comes first.
+    return F.coalesce(rewritten(F.when(value.contains("/") & ~is_plain, value)), padded)

@@ -6,10 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loadbay.functions.binding import bind
-from loadbay.functions.times import rolled_timestamp
 from loadbay.settings import EXTRACT_SUFFIX
 
-_STAMPS = rf"_([0-9]{{8}})_([0-9]{{8}}_[0-9]{{6}}){re.escape(EXTRACT_SUFFIX)}\z"
+_STAMPS = rf"_([0-9]{{8}}_[0-9]{{8}}_[0-9]{{6}}){re.escape(EXTRACT_SUFFIX)}\z"
 
 
 def base_name(path: Column) -> Column:
@@ -30,17 +29,20 @@ def table_of(name: Column) -> Column:
     return F.regexp_replace(name, r"(?s)^(.*)(?:_[0-9]{6,8}){3}.*", "$1")
 
 
-def _stamped_time(stamp: Column) -> Column:
-    units = F.regexp_extract_all(stamp, F.lit("^[0-9]{4}|[0-9]{2}"), 0)
-    return rolled_timestamp(units.cast("array<int>"))
+def _rolled_sql(day: str, clock: str = "0") -> str:
+    """SQL for the time of two numbers, yyyyMMdd and HHmmss. Units out of range roll over."""
+    return f"""TIMESTAMP_NTZ '0001-01-01' + make_interval(
+        {day} div 10000 - 1, {day} div 100 % 100 - 1, 0, {day} % 100 - 1,
+        {clock} div 10000, {clock} div 100 % 100, {clock} % 100)"""
 
 
 def name_times(name: Column) -> Column:
-    """A struct of `data_date` and `extract_time`; null unless the file is well named."""
-    midnight = F.concat(F.regexp_extract(name, _STAMPS, 1), F.lit("_000000"))
-    times = F.struct(
-        _stamped_time(midnight).cast("date").alias("data_date"),
-        _stamped_time(F.regexp_extract(name, _STAMPS, 2)).alias("extract_time"),
-    )
-    both = "times -> if(times.data_date IS NULL OR times.extract_time IS NULL, NULL, times)"
-    return F.when(name.rlike(_STAMPS), bind(times, both))
+    """A struct of `data_date` and `extract_time`; null unless the file is well named.
+
+    A file is well named if it ends in the three stamps and both times lie in the years 1 to 9999.
+    """
+    stamps = F.split(F.regexp_extract(name, _STAMPS, 1), "_").cast("array<int>")
+    times = bind(stamps, f"n -> array({_rolled_sql('n[0]')}, {_rolled_sql('n[1]', 'n[2]')})")
+    checked = """times -> if(year(array_min(times)) < 1 OR year(array_max(times)) > 9999, NULL,
+        named_struct('data_date', CAST(times[0] AS DATE), 'extract_time', times[1]))"""
+    return F.when(name.rlike(_STAMPS), bind(times, checked))

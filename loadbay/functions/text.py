@@ -22,7 +22,9 @@ def token_count(line: Column, separators: str) -> Column:
     if not separators:
         raise ValueError("at least one separator character is needed")
     escaped = "".join(f"\\x{{{ord(character):x}}}" for character in separators)
-    return F.regexp_count(line, F.lit(f"[^{escaped}]+"))
+    # A split at one plain character needs no regex matching.
+    pattern = separators if separators in ("\t", ",", ";", " ") else f"[{escaped}]"
+    return F.size(F.array_remove(F.split(line, pattern), ""))
 
 
 def first_field(line: Column) -> Column:
@@ -41,6 +43,11 @@ def bare(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
+def binary_digest(line: Column) -> Column:
+    """A line's MD5 as 16 bytes, which stands in for the line in a shuffle."""
+    return F.unhex(F.md5(line))
+
+
 def after_first_tab(line: Column) -> Column:
     """The value of a key/value line: all that follows the first tab, empty without one."""
     return F.coalesce(F.get(F.split(line, "\t", 2), 1), F.lit(""))

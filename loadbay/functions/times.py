@@ -10,9 +10,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loadbay.functions.binding import bind
-
-UNITS = ("yyyy", "MM", "dd", "HH", "mm", "ss")
+# The letters of a date pattern, from the largest unit to the smallest.
+UNITS = {"yyyy": "year", "MM": "month", "dd": "day", "HH": "hour", "mm": "minute", "ss": "second"}
 
 
 def moment(value: datetime) -> Column:
@@ -20,6 +19,11 @@ def moment(value: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")
 
 
+def is_in_calendar(time: Column) -> Column:
+    """Whether a time lies in the years 1 to 9999."""
+    return time.between(moment(datetime.min), moment(datetime.max))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Exact elapsed seconds, as a decimal."""
     return (end - start).cast("decimal(18,6)")
@@ -36,33 +40,23 @@ def plus_micros(start: Column, micros: Column) -> Column:
 
 
 def slot_no(time: Column, length: timedelta) -> Column:
-    """The number of the period that holds `time`, when the calendar is cut into equal `length`s."""
+    """The number of the period that holds `time`, with the calendar cut into equal `length`s."""
     return F.call_function("div", time - moment(datetime.min), F.lit(length))
 
 
-def rolled_timestamp(units: Column) -> Column:
-    """The time that an array of the six `UNITS` stands for; null outside years 1 to 9999.
-
-    Units out of range roll over: month 13 is next January, and day 0 the last of the month before.
-    """
-    elapsed = "make_interval(unit[0] - 1, unit[1] - 1, 0, unit[2] - 1, unit[3], unit[4], unit[5])"
-    rolled = bind(units, f"unit -> try_add(TIMESTAMP_NTZ '0001-01-01', {elapsed})")
-    return bind(rolled, "rolled -> if(year(rolled) >= 1 AND year(rolled) <= 9999, rolled, NULL)")
-
-
 def pattern_pieces(pattern: str) -> list[str]:
     """Split a date pattern into units and single literal characters."""
     pieces = [match.group() for match in re.finditer(r"([A-Za-z])\1*|.", pattern, re.DOTALL)]
     unknown = [piece for piece in pieces if re.match("[A-Za-z]", piece) and piece not in UNITS]
     if unknown:
-        raise ValueError(f"date pattern {pattern!r} holds {unknown}; the units are {UNITS}")
+        raise ValueError(f"date pattern {pattern!r} holds {unknown}; the units are {list(UNITS)}")
     return pieces
 
 
 def format_timestamp(timestamp: Column, pattern: str) -> Column:
     """Write a timestamp in a pattern made of `UNITS` and literal characters."""
     template = "".join(
-        f"${UNITS.index(piece) + 1}" if piece in UNITS else f"\\{piece}"
+        f"${list(UNITS).index(piece) + 1}" if piece in UNITS else f"\\{piece}"
         for piece in pattern_pieces(pattern)
     )
     iso = timestamp.cast("timestamp_ntz").cast("string")

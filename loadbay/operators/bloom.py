@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.filesystem import literal_glob
 from loadbay.operators.joins import lookup
 
 KEYS_PER_BLOCK = 12
@@ -49,7 +50,7 @@ class BloomTable:
     def load(cls, spark: SparkSession, path: str) -> "BloomTable":
         """Open a filter that an earlier run stored."""
         schema = ", ".join(f"{name} bigint" for name in ("block_no", *_WORDS, "block_count"))
-        stored = spark.read.schema(schema).parquet(path)
+        stored = spark.read.schema(schema).parquet(literal_glob(path))
         any_block = stored.select("block_count").first()
         return cls(stored.drop("block_count"), any_block.block_count if any_block else 1)
 
@@ -63,7 +64,7 @@ class BloomTable:
             ["block_no"],
             "left",
             spread_by=spread_by,
-            size_bytes=self.block_count * _BLOCK_BYTES,
+            size_bound=self.block_count * _BLOCK_BYTES,
         )
         unset = [
             _mask(F.col(key_hash), no).bitwiseAND(F.bitwise_not(word))

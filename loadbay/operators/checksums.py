@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadbay import filesystem, raw_files
 from loadbay.operators.scratch import scratch_folder
-from loadbay import raw_files
 
 IN_MEMORY_BYTES = 8 << 20
 
@@ -55,7 +55,7 @@ def digest_streamed(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
     parts = (
         spark.read.format("binaryFile")
-        .load(folder)
+        .load(filesystem.literal_glob(folder))
         .groupBy(F.col("file_id").cast("bigint").alias("file_id"))
         .agg(F.sort_array(F.collect_list(part))["path"].alias("paths"))
     )

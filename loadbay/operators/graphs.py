@@ -1,5 +1,7 @@
 """Graph walks that need a number of passes logarithmic in the length of the longest chain."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +29,8 @@ def _leaders(edges: DataFrame, pass_no: int) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, other: str, leaders: Measured) -> DataFrame:
-    table = leaders.frame.select(F.col("node").alias(column), F.col("leader").alias("_label"))
-    joined = lookup(rows, table, [column], "left", spread_by=[other], size_bytes=leaders.size_bytes)
+    labels = leaders.select(F.col("node").alias(column), F.col("leader").alias("_label"))
+    joined = lookup(rows, labels, [column], "left", spread_by=[other])
     return joined.select(F.coalesce("_label", column).alias(column), other)
 
 
@@ -48,52 +50,48 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = passes.pop()
     for earlier in reversed(passes):
-        relabelled = _relabel(earlier.frame, "leader", "node", labels)
-        labels = Measured(relabelled, earlier.rows, earlier.size_bytes)
+        labels = replace(earlier, frame=_relabel(earlier.frame, "leader", "node", labels))
     return labels.frame.select("node", F.col("leader").alias("component"))
 
 
+def _first_steps(links: Measured) -> DataFrame:
+    """The walks of the nodes that have a `next`. Those that stay open lead to another such node."""
+    targets = links.select(F.col("node").alias("next"), F.isnull("next").alias("reaches_root"))
+    linked = links.frame.where("next IS NOT NULL")
+    reaches_root = F.col("reaches_root")
+    return lookup(linked, targets, ["next"], "left", spread_by=["node"]).select(
+        "node",
+        F.when(reaches_root, F.col("next")).otherwise(F.col("node")).alias("last"),
+        reaches_root.eqNullSafe(True).cast("bigint").alias("depth"),
+        "next",
+        F.when(reaches_root, "rooted").when(reaches_root.isNull(), "dangling").alias("state"),
+    )
+
+
 def follow_links(links: DataFrame) -> DataFrame:
     """Follow each unique `node` through its nullable `next` for as long as that is a node.
 
     Returns node, state (rooted, dangling or cyclic) and, unless cyclic, the `last` node and its
-    `depth`. Every pass joins the unfinished walks to the walks that start where they stand, which
-    doubles their length. When a pass finishes none, the rest can only be going round in circles.
+    `depth`. Every pass joins the open walks to the walks that start where they lead, which doubles
+    their length. When a pass finishes none, the rest can only be caught in rings.
     """
+    nodes = measure(links)
+    started = measure(_first_steps(nodes))
     is_open = F.col("state").isNull()
-    start = measure(
-        links.select(
-            "node",
-            F.col("node").alias("last"),
-            F.lit(0).cast("bigint").alias("depth"),
-            "next",
-            F.when(F.col("next").isNull(), "rooted").alias("state"),
-        )
-    )
-    walks, finished, open_before = start.frame, [], None
+    walks, finished, open_before = started.frame, [], None
     while (open_now := walks.where(is_open).count()) not in (0, open_before):
-        onward = union_all([walks, *finished]).select(
+        onward = replace(started, frame=union_all([walks, *finished])).select(
             F.col("node").alias("next"), F.struct("last", "depth", "next", "state").alias("onward")
         )
-        joined = lookup(
-            walks.where(is_open), onward, ["next"], "left", spread_by=["node"], size_bytes=start.size_bytes
+        depth = (F.col("depth") + 1 + F.col("onward.depth")).alias("depth")
+        extended = lookup(walks.where(is_open), onward, ["next"], spread_by=["node"]).select(
+            "node", "onward.last", depth, "onward.next", "onward.state"
         )
         finished.append(walks.where(~is_open))
-        open_before = open_now
-        walks = materialize(
-            joined.select(
-                "node",
-                F.coalesce("onward.last", "last").alias("last"),
-                F.coalesce(F.col("depth") + 1 + F.col("onward.depth"), "depth").alias("depth"),
-                "onward.next",
-                F.when(F.col("onward").isNull(), "dangling")
-                .otherwise(F.col("onward.state"))
-                .alias("state"),
-            )
-        )
-    return union_all([walks, *finished]).select(
-        "node",
-        F.coalesce("state", F.lit("cyclic")).alias("state"),
-        F.when(~is_open, F.col("last")).alias("last"),
-        F.when(~is_open, F.col("depth")).alias("depth"),
+        walks, open_before = materialize(extended), open_now
+
+    roots = nodes.frame.where("next IS NULL").selectExpr(
+        "node", "'rooted' AS state", "node AS last", "0L AS depth"
     )
+    cyclic = walks.where(is_open).select("node", F.lit("cyclic").alias("state"))
+    return union_all([roots, cyclic, walks.where(~is_open), *finished]).drop("next")

@@ -3,16 +3,18 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.operators.scratch import measure
+from loadbay.operators.scratch import Measured, measure
 
 MAX_CONFIG_ROWS = 100_000
 MAX_BROADCAST_BYTES = 64 << 20
 ROWS_PER_SLICE = 50_000
 # A key that isn't among this many heaviest holds less than that fraction of the rows.
 SLICED_KEYS = 20_000
+# A stream can't be counted ahead, so each of its keys gets this many slices.
+STREAM_SLICES = 16
 _PROBES_PER_SLICE = 100
 
 
@@ -20,7 +22,7 @@ def collect_config(rows: DataFrame) -> pa.Table:
     """Fetch configuration rows, refusing anything too large to be configuration."""
     table = rows.limit(MAX_CONFIG_ROWS + 1).toArrow()
     if table.num_rows > MAX_CONFIG_ROWS:
-        raise ValueError(f"configuration with columns {rows.columns} exceeds {MAX_CONFIG_ROWS} rows")
+        raise ValueError(f"configuration {rows.columns} has more than {MAX_CONFIG_ROWS} rows")
     return table
 
 
@@ -29,34 +31,33 @@ def broadcast_config(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows.sparkSession.createDataFrame(collect_config(rows), rows.schema))
 
 
-def _may_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+def _may_broadcast(spark: SparkSession, size_bytes: int | None) -> bool:
     is_switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith(("-", "0"))
-    return size_bytes <= MAX_BROADCAST_BYTES and not is_switched_off
+    return size_bytes is not None and size_bytes <= MAX_BROADCAST_BYTES and not is_switched_off
 
 
 def lookup(
     rows: DataFrame,
-    table: DataFrame,
+    table: DataFrame | Measured,
     keys: Sequence[str],
     how: str = "inner",
     *,
     spread_by: Sequence[str],
-    size_bytes: int | None = None,
+    size_bound: int | None = None,
 ) -> DataFrame:
     """Join `rows` with a `table` that has one row per key, or a few.
 
     The table is broadcast if it is within `MAX_BROADCAST_BYTES` and the session allows broadcasts.
-    It is stored and measured for that, unless the caller knows a bound, `size_bytes`. A larger
-    table is joined by `sliced_join`. `how` is inner, left, left_semi or left_anti.
+    It is stored and measured to find that out, unless the caller's `size_bound` already shows it.
+    A larger table is joined by `sliced_join`. `how` is inner, left, left_semi or left_anti.
     """
-    if size_bytes is None:
-        measured = measure(table)
-        table, size_bytes = measured.frame, measured.size_bytes
-    if _may_broadcast(rows.sparkSession, size_bytes):
+    spark = rows.sparkSession
+    if not isinstance(table, Measured) and not _may_broadcast(spark, size_bound):
+        table = measure(table)
+    if isinstance(table, Measured):
+        table, size_bound = table.frame, table.size_bytes
+    if _may_broadcast(spark, size_bound):
         return rows.join(F.broadcast(table), list(keys), how)
-    if rows.isStreaming:
-        # A stream can't be counted ahead, but the size of an increment bounds its hottest key.
-        return rows.join(table, list(keys), how)
     return sliced_join(rows, table, keys, how, spread_by)
 
 
@@ -65,7 +66,8 @@ def _slices_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     most_slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = F.least(F.ceil(F.col("count") / _PROBES_PER_SLICE), F.lit(most_slices))
     return (
-        rows.sample(min(1.0, _PROBES_PER_SLICE / ROWS_PER_SLICE), seed=0)
+        rows.select(*keys)
+        .sample(min(1.0, _PROBES_PER_SLICE / ROWS_PER_SLICE), seed=0)
         .groupBy(F.xxhash64(*keys).alias("_key"))
         .count()
         .where(F.col("count") > _PROBES_PER_SLICE)
@@ -83,16 +85,17 @@ def sliced_join(
     Only the table rows of hot keys are repeated. A row's slice comes from its `spread_by` columns,
     which must vary within a key; unlike a random salt, it is the same when a task is retried.
     """
-    hot = broadcast_config(_slices_of_hot_keys(rows, keys))
-    slices = F.coalesce("_slices", F.lit(1))
+    hot = None if rows.isStreaming else broadcast_config(_slices_of_hot_keys(rows, keys))
 
-    def with_slice(side: DataFrame, slice_no: Column) -> DataFrame:
+    def with_slices(side: DataFrame) -> DataFrame:
+        if hot is None:
+            return side.withColumn("_slices", F.lit(STREAM_SLICES))
         marked = side.withColumn("_key", F.xxhash64(*keys)).join(hot, "_key", "left")
-        return marked.withColumn("_slice", slice_no).drop("_key", "_slices")
+        return marked.drop("_key").fillna(1, "_slices")
 
     table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    return (
-        with_slice(rows, F.pmod(F.xxhash64(*spread_by), slices))
-        .join(with_slice(table, F.explode(F.sequence(F.lit(0), slices - 1))), [*keys, "_slice"], how)
-        .drop("_slice")
-    )
+    own_slice = F.pmod(F.xxhash64(*spread_by), "_slices")
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+    left = with_slices(rows).withColumn("_slice", own_slice).drop("_slices")
+    right = with_slices(table).withColumn("_slice", every_slice).drop("_slices")
+    return left.join(right, [*keys, "_slice"], how).drop("_slice")

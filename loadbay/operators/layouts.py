@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.binding import bind, once
 from loadbay.functions.cells import NUMBER_FORMS, misfit_reason, text_cell, typed_cell
-from loadbay.functions.dates import PLAIN_DATE
+from loadbay.functions.dates import SURELY_READABLE
 from loadbay.functions.text import fields
 from loadbay.settings import FIELD_SEPARATOR
 
@@ -23,9 +23,6 @@ _LAYOUT_TYPES = {
 }
 
 _IN_FIELD = f"[^{FIELD_SEPARATOR}]"
-_NO_DIGIT = f"[^0-9{FIELD_SEPARATOR}]"
-# Years 1000 to 8999 are so far from the calendar's ends that two-digit units can't roll past them.
-_SAFE_DATE = f"[0-9]{{1,2}}/[0-9]{{1,2}}/[1-8][0-9]{{3}}(?:{_NO_DIGIT}++[0-9]{{0,2}})*+"
 
 
 @dataclass(frozen=True)
@@ -68,7 +65,7 @@ def layout_value(layouts: Sequence[TableLayout], attribute: str) -> Column:
 
 def _surely_fits(column: StagingColumn) -> str:
     if column.data_type == "DATE":
-        form = f"{_SAFE_DATE}|{PLAIN_DATE}"
+        form = SURELY_READABLE
     elif column.data_type in NUMBER_FORMS:
         form = NUMBER_FORMS[column.data_type]
     else:

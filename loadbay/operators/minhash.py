@@ -8,35 +8,30 @@ from loadbay.operators.scratch import Measured, measure
 
 SIGNATURE_LENGTH = 96
 # Short bands give recall: sets of similarity 0.9 share none of the 16 with a chance of 5 in a
-# million. Long bands split the buckets that many loosely similar sets crowd into.
-BAND_LENGTHS = (6, 12)
+# million. Longer bands split the buckets that many loosely similar sets crowd into, and the whole
+# signature brings equal sets together.
+BAND_LENGTHS = (6, 12, SIGNATURE_LENGTH)
+# Signatures estimate a similarity with a standard error of 0.05 or less.
+ESTIMATE_MARGIN = 0.15
 
 
 def _signatures(members: DataFrame) -> DataFrame:
-    least = [F.min(F.hash("item", F.lit(no))) for no in range(SIGNATURE_LENGTH)]
-    return members.groupBy("set_id").agg(
-        F.struct(
-            F.count("*").alias("items"),
-            F.bit_xor("item").alias("fingerprint"),
-            F.array(*least).alias("least"),
-        ).alias("signature")
-    )
+    least = ", ".join(f"min(hash(item, {no}))" for no in range(SIGNATURE_LENGTH))
+    return members.groupBy("set_id").agg(F.expr(f"array({least}) AS signature"))
 
 
-def _buckets(signature: Column) -> Column:
-    bands = [
-        F.xxhash64(F.lit(start), F.slice(signature["least"], start, length))
+def _buckets() -> Column:
+    bands = ", ".join(
+        f"xxhash64({start}, slice(signature, {start}, {length}))"
         for length in BAND_LENGTHS
         for start in range(1, SIGNATURE_LENGTH, length)
-    ]
-    return F.array(F.xxhash64(signature["items"], signature["fingerprint"]), *bands)
+    )
+    return F.expr(f"array({bands})")
 
 
-def _best_partners(signed: Measured) -> DataFrame:
+def _best_partners(signed: Measured, least_estimate: float) -> DataFrame:
     """Of the first sets in a set's buckets, the one whose signature agrees best with its own."""
-    bucketed = signed.frame.select(
-        "set_id", "order", F.explode(_buckets(F.col("signature"))).alias("bucket")
-    )
+    bucketed = signed.frame.select("set_id", "order", F.explode(_buckets()).alias("bucket"))
     firsts = (
         bucketed.groupBy("bucket")
         .agg(F.min_by("set_id", "order").alias("partner_id"), F.count("*").alias("sets"))
@@ -49,45 +44,52 @@ def _best_partners(signed: Measured) -> DataFrame:
         .select("set_id", "partner_id")
         .distinct()
     )
-    theirs = signed.frame.select(F.col("set_id").alias("partner_id"), F.col("signature").alias("theirs"))
-    compared = lookup(
-        pairs, theirs, ["partner_id"], spread_by=["set_id"], size_bytes=signed.size_bytes
-    ).join(signed.frame, "set_id")
-    agreeing = F.zip_with("signature.least", "theirs.least", lambda own, other: own == other)
-    merit = F.struct(
-        (F.col("signature") == F.col("theirs")).alias("is_equal"),
-        F.size(F.array_remove(agreeing, False)).alias("agreement"),
-        "partner_id",
-        (F.col("signature.items") + F.col("theirs.items")).alias("items_of_both"),
+    theirs = signed.select(F.col("set_id").alias("partner_id"), F.col("signature").alias("theirs"))
+    agreeing = F.array_remove(F.zip_with("signature", "theirs", lambda a, b: a == b), False)
+    return (
+        lookup(pairs, theirs, ["partner_id"], spread_by=["set_id"])
+        .join(signed.frame, "set_id")
+        .withColumn("estimate", F.size(agreeing) / SIGNATURE_LENGTH)
+        .groupBy("set_id")
+        .agg(F.max(F.struct("estimate", "partner_id")).alias("best"))
+        .where(F.col("best.estimate") >= least_estimate)
+        .select("set_id", "best.partner_id")
     )
-    best = compared.groupBy("set_id").agg(F.max(merit).alias("best"))
-    return best.select("set_id", "best.partner_id", "best.items_of_both")
+
+
+def _exact_similarities(members: DataFrame, pairs: Measured) -> DataFrame:
+    """The Jaccard similarity of each pair. Only the items of paired sets are shuffled."""
+    partner_ids = pairs.frame.select("partner_id").distinct()
+    their_items = measure(
+        lookup(
+            members.withColumnRenamed("set_id", "partner_id"),
+            partner_ids,
+            ["partner_id"],
+            spread_by=["item"],
+            size_bound=pairs.size_bytes,
+        )
+        .distinct()
+        .withColumn("is_shared", F.lit(True))
+    )
+    own_items = lookup(members, pairs, ["set_id"], spread_by=["item"]).distinct()
+    overlaps = (
+        lookup(own_items, their_items, ["item", "partner_id"], "left", spread_by=["set_id"])
+        .groupBy("set_id", "partner_id")
+        .agg(F.count("*").alias("own"), F.count("is_shared").alias("shared"))
+    )
+    sizes = their_items.frame.groupBy("partner_id").agg(F.count("*").alias("theirs"))
+    return lookup(
+        overlaps, sizes, ["partner_id"], spread_by=["set_id"], size_bound=pairs.size_bytes
+    ).selectExpr("set_id", "partner_id", "shared / (own + theirs - shared) AS similarity")
 
 
 def similar_earlier_sets(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """set_id, partner_id and their exact Jaccard similarity, which is at least `threshold`.
 
-    `members` has set_id and a 64-bit `item` hash; `sets` has set_id and a unique `order`. Sets that
-    share a MinHash band, or are equal, fall into one bucket, where each is linked to the earliest.
-    So a bucket of any size costs one comparison per set. Equal sets are always found.
+    `members` has set_id and a 64-bit `item` hash, with or without repeats; `sets` has set_id and a
+    unique `order`. Sets that share a MinHash band fall into one bucket, where each is linked to the
+    earliest. So a bucket of any size costs one comparison per set.
     """
-    items = measure(members.distinct())
-    partners = measure(_best_partners(measure(_signatures(items.frame).join(sets, "set_id"))))
-    own_items = lookup(
-        items.frame, partners.frame, ["set_id"], spread_by=["item"], size_bytes=partners.size_bytes
-    )
-    shared_items = lookup(
-        own_items,
-        items.frame.withColumnRenamed("set_id", "partner_id"),
-        ["partner_id", "item"],
-        "left_semi",
-        spread_by=["set_id"],
-        size_bytes=items.size_bytes,
-    )
-    similarity = F.col("count") / (F.col("items_of_both") - F.col("count"))
-    return (
-        shared_items.groupBy("set_id", "partner_id", "items_of_both")
-        .count()
-        .select("set_id", "partner_id", similarity.alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-    )
+    signed = measure(_signatures(members).join(sets, "set_id"))
+    pairs = measure(_best_partners(signed, threshold - ESTIMATE_MARGIN))
+    return _exact_similarities(members, pairs).where(F.col("similarity") >= threshold)

@@ -100,7 +100,7 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             place = {"file_id": block["file_id"], "block": block["block"]}
             is_entered = entry and block["open_at_start"] and place.items() <= entry.items()
             start, weight = _leave(block, entry if is_entered else None)
-            entry = {**place, "block": block["block"] + 1, "open_start": start, "open_weight": weight}
+            entry = dict(place, block=block["block"] + 1, open_start=start, open_weight=weight)
             entries.append(entry)
         if entries:
             yield pa.RecordBatch.from_pylist(entries)

@@ -5,23 +5,26 @@ A written table outlives any executor, cuts lineage, and gives the optimizer a t
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from dataclasses import dataclass, replace
 from functools import cache
 from typing import TypeVar
 
 from pyspark import SparkContext, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadbay.operators.frames import quoted
 from loadbay import filesystem
+from loadbay.operators.frames import quoted
 
 CONCURRENT_ACTIONS = 8
 
 _Result = TypeVar("_Result")
+_current_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -37,13 +40,29 @@ def _checkpoint_folder(spark: SparkSession) -> str:
 
 @cache
 def _application_folder(context: SparkContext, checkpoint_folder: str) -> str:
-    return filesystem.make_temporary_folder(context, f"{checkpoint_folder}/loadbay-{uuid.uuid4()}")
+    return filesystem.TemporaryFolder(context, checkpoint_folder).path
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    return _current_scope.get() or _application_folder(context, _checkpoint_folder(spark))
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path in shared storage. What is written there lasts until the application ends."""
-    parent = _application_folder(spark.sparkContext, _checkpoint_folder(spark))
-    return f"{parent}/{label}-{uuid.uuid4().hex[:12]}"
+    """A new path in shared storage, which lasts until the application or a `scratch_scope` ends."""
+    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that a block takes, so that a long-lived job doesn't fill the disk."""
+    folder = filesystem.TemporaryFolder(spark.sparkContext, _scratch_root(spark))
+    outer_scope = _current_scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _current_scope.reset(outer_scope)
+        folder.remove()
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
@@ -51,15 +70,26 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return chosen or scratch_folder(spark, "output")
 
 
+def _read_back(rows: DataFrame, path: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal_glob(path))
+
+
 def write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write rows to a new Parquet table and return the stored rows."""
+    """Write rows to a new Parquet table and return the stored rows, partition columns last."""
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal_glob(path))
+    return _read_back(rows, path)
+
+
+def _quick_writer(rows: DataFrame) -> DataFrameWriter:
+    """Dictionaries take longer to build than a table that is read once or twice repays."""
+    return rows.write.option("parquet.enable.dictionary", False)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, for a result that several later steps read."""
-    return write_and_read(rows, scratch_folder(rows.sparkSession, "step"))
+    path = scratch_folder(rows.sparkSession, "step")
+    _quick_writer(rows).parquet(path)
+    return _read_back(rows, path)
 
 
 @dataclass(frozen=True)
@@ -70,6 +100,10 @@ class Measured:
     rows: int
     size_bytes: int
 
+    def select(self, *columns: Column | str) -> "Measured":
+        """The same rows with fewer or renamed columns, so that the size remains a bound."""
+        return replace(self, frame=self.frame.select(*columns))
+
 
 def _row_size_sql(schema: T.StructType) -> str:
     sizes = [f"{8 * (len(schema) + 2)}L"]
@@ -90,19 +124,19 @@ def measure(rows: DataFrame) -> Measured:
 
 def route(rows: DataFrame, number: Column) -> dict[int, DataFrame]:
     """Split rows in one pass by a small integer, such as the number of their target table."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "routed")
-    rows.withColumn("route", number).write.partitionBy("route").parquet(folder)
-    return {
-        int(path.rpartition("=")[2]): spark.read.schema(rows.schema).parquet(
-            filesystem.literal_glob(path)
-        )
-        for path in filesystem.find(spark.sparkContext, folder, "route=*")
-    }
-
-
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], _Result]]) -> list[_Result]:
+    folder = scratch_folder(rows.sparkSession, "routed")
+    _quick_writer(rows.withColumn("route", number)).partitionBy("route").parquet(folder)
+    paths = filesystem.find(rows.sparkSession.sparkContext, folder, "route=*")
+    return {int(path.rpartition("=")[2]): _read_back(rows, path) for path in paths}
+
+
+def run_together(
+    spark: SparkSession, actions: Iterable[Callable[[], _Result]], at_once: int = CONCURRENT_ACTIONS
+) -> list[_Result]:
     """Submit independent Spark actions side by side, so that small ones don't idle the cluster."""
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [action.result() for action in running]

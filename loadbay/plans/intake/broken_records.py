@@ -16,15 +16,12 @@ def short_line_groups(landing: Landing, files: DataFrame) -> DataFrame:
     fields, width = field_count(F.col("line")), F.col("width")
     short = landing.lines_of(files, "width").where(fields < width)
     # A record is complete when it has all its tabs. At width 1, that takes two empty lines.
-    sized = short.withColumns(
-        {
-            "weight": F.when(width == 1, 1).otherwise(F.greatest(fields - 1, F.lit(0))),
-            "capacity": F.when(width == 1, 2).otherwise(width - 1),
-        }
-    )
+    weight = F.when(width == 1, 1).otherwise(F.greatest(fields - 1, F.lit(0)))
+    capacity = F.when(width == 1, 2).otherwise(width - 1)
+    sized = materialize(short.withColumns({"weight": weight, "capacity": capacity}))
     pieces = F.sort_array(F.collect_list(F.struct("line_pos", "line")))["line"]
     return (
-        pack_consecutive(materialize(with_record_numbers(sized, landing.lines)))
+        pack_consecutive(materialize(with_record_numbers(sized, landing.lines_around(sized))))
         .groupBy("file_id", "width", "group_start")
         .agg(
             F.min("line_pos").alias("line_pos"),
@@ -39,10 +36,11 @@ def short_line_groups(landing: Landing, files: DataFrame) -> DataFrame:
 def rejoin_broken_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rejoin the short lines of all listed tables' extracts, and return the groups.
+    """Put records that line feeds have split together again, so that their files can load.
 
-    The affected files are written again as `rejoined_lines`, with repaired records in place. The
-    groups that are still short go to `unrepaired_groups`.
+    Returns each group of consecutive short lines, joined with spaces; it is `repaired` if that
+    gives exactly the table's width. The affected files are written again as `rejoined_lines`, with
+    repaired records in place. The groups that are still short go to `unrepaired_groups`.
     """
     area = StagingArea(spark, data_dir)
     landing, folder = area.landing, output_folder(spark, output_dir)

@@ -7,12 +7,18 @@ from loadbay.sources.tables import StagingArea
 
 
 def parse_column_maps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The field names, mapped columns and date fields in each table's XML map."""
+    """Read the field names, mapped columns and date fields out of each table's XML map.
+
+    Lists keep their order, repeats and blanks. They are null for a map that isn't well-formed.
+    """
     return map_lists(StagingArea(spark, data_dir).read("column_maps"))
 
 
 def validate_load_config(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each listed table, where control list, map and catalog disagree, and if it can load."""
+    """Check that control list, column map and catalog agree for each listed table.
+
+    `faults` names every disagreement. Only unknown_date_field leaves the table `loadable`.
+    """
     area = StagingArea(spark, data_dir)
     maps = map_lists(area.read("column_maps"))
     listed = listed_tables(area.read("control_lines"), maps, area.read("table_columns"))

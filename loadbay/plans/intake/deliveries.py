@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loadbay.functions.aggregates import unordered_fingerprint
 from loadbay.functions.arrays import median_of_sorted
 from loadbay.functions.times import seconds_between
 from loadbay.operators.joins import lookup
 from loadbay.operators.scratch import materialize
-from loadbay.sources.landing import FEED, feed_days, has_width_throughout, is_well_named
+from loadbay.sources.landing import FEED, bare_lines, feed_days, has_width_throughout, is_well_named
 from loadbay.sources.tables import StagingArea
 
 
@@ -19,7 +20,11 @@ def missing_extract_dates(
     first_day: date = date(2024, 2, 26),
     last_day: date = date(2024, 3, 3),
 ) -> DataFrame:
-    """The days of a period on which a feed sent nothing usable, with its last good day before."""
+    """Find the days of a period on which a feed delivered no usable extract.
+
+    The `reason` is rejected if it sent one with lines of a wrong width, else absent.
+    last_good_date tells how stale the feed's data is on that day.
+    """
     if first_day > last_day:
         raise ValueError(f"the period ends on {last_day}, before it starts on {first_day}")
     area = StagingArea(spark, data_dir)
@@ -42,7 +47,11 @@ def missing_extract_dates(
 
 
 def late_extracts(spark: SparkSession, data_dir: str, allowed_hours: int = 24) -> DataFrame:
-    """Extracts that took too long to arrive, or that newer data of their feed overtook."""
+    """Find extracts that arrived late, or after newer data of their feed.
+
+    A file is late if it arrived over `allowed_hours` after its extract time. Loading an overtaken
+    one in order of arrival would replace newer data with older.
+    """
     landing = StagingArea(spark, data_dir).landing
     feed_day = [*FEED, "data_date"]
     files = materialize(
@@ -61,16 +70,17 @@ def late_extracts(spark: SparkSession, data_dir: str, allowed_hours: int = 24) -
         .select(*feed_day, F.min("first_arrival").over(later_days).alias("newer_arrived_at"))
     )
     lag = seconds_between(F.col("extract_time"), F.col("arrived_at"))
+    is_overtaken = (F.col("newer_arrived_at") < F.col("arrived_at")).eqNullSafe(True)
     size = landing.size_bound(newer_data)
     return (
-        lookup(files, newer_data, feed_day, spread_by=["file_id"], size_bytes=size)
+        lookup(files, newer_data, feed_day, spread_by=["file_id"], size_bound=size)
         .select(
             "file_id",
             "table_name",
             "data_date",
             F.floor(lag).cast("bigint").alias("lag_seconds"),
             (lag > allowed_hours * 3600).alias("is_late"),
-            (F.col("newer_arrived_at") < F.col("arrived_at")).eqNullSafe(True).alias("is_overtaken"),
+            is_overtaken.alias("is_overtaken"),
         )
         .where(F.col("is_late") | F.col("is_overtaken"))
     )
@@ -79,20 +89,48 @@ def late_extracts(spark: SparkSession, data_dir: str, allowed_hours: int = 24) -
 def volume_anomalies(
     spark: SparkSession, data_dir: str, baseline_files: int = 5, tolerance: float = 2.0
 ) -> DataFrame:
-    """Compare each daily file's records with the median of its feed's previous files.
+    """Flag daily files that are far smaller or larger than their feed's recent ones.
 
+    The baseline is the median record count of up to `baseline_files` previous files, at least two.
     A file is low or high if it is off by more than the factor `tolerance`. This catches a cut
     snapshot before it is taken for a mass deletion.
     """
     area = StagingArea(spark, data_dir)
     earlier = F.collect_list("records").over(feed_days().rowsBetween(-baseline_files, -1))
     ratio = F.col("records") / F.col("baseline")
-    verdict = F.when(ratio < 1 / tolerance, "low").when(ratio > tolerance, "high").otherwise("normal")
+    verdict = F.when(ratio < 1 / tolerance, "low").when(ratio > tolerance, "high")
     return (
         area.landing.daily(area.control)
         .withColumn("earlier", F.sort_array(earlier))
         .where(F.size("earlier") >= 2)
         .withColumn("baseline", median_of_sorted(F.col("earlier")))
         .select("file_id", "table_name", "data_date", "records", "baseline")
-        .withColumns({"ratio": ratio, "verdict": verdict})
+        .withColumns({"ratio": ratio, "verdict": verdict.otherwise("normal")})
+    )
+
+
+def frozen_feeds(spark: SparkSession, data_dir: str, min_files: int = 3) -> DataFrame:
+    """Find feeds that send the same lines day after day, as a source whose export is stuck does.
+
+    One row per streak of at least `min_files` consecutive daily files with the same lines, in any
+    order. It `is_ongoing` if the feed's newest file is among them.
+    """
+    area = StagingArea(spark, data_dir)
+    content = unordered_fingerprint("line").alias("content")
+    contents = bare_lines(area.landing.lines).groupBy("file_id").agg(content)
+    is_change = ~F.col("content").eqNullSafe(F.lag("content").over(feed_days()))
+    return (
+        area.landing.daily(area.control)
+        .join(contents, "file_id", "left")
+        .withColumns({"is_change": is_change, "next_file": F.lead("file_id").over(feed_days())})
+        .withColumn("streak", F.count_if("is_change").over(feed_days()))
+        .groupBy(*FEED, "streak")
+        .agg(
+            F.min("data_date").alias("first_data_date"),
+            F.max("data_date").alias("last_data_date"),
+            F.count("*").alias("files"),
+            F.bool_or(F.isnull("next_file")).alias("is_ongoing"),
+        )
+        .where(F.col("files") >= min_files)
+        .drop("streak")
     )

@@ -2,9 +2,10 @@
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.functions.aggregates import unordered_fingerprint
 from loadbay.operators.checksums import md5_of_paths
 from loadbay.operators.joins import lookup
 from loadbay.operators.ordering import with_record_numbers
@@ -12,14 +13,17 @@ from loadbay.operators.scratch import materialize, output_folder
 from loadbay.sinks.registry import Registry
 from loadbay.sources.digests import registered_digests
 from loadbay.sources.folders import list_files
-from loadbay.sources.landing import FEED, Landing, bare_lines
+from loadbay.sources.landing import FEED, Landing, bare_lines, content_size
 from loadbay.sources.tables import StagingArea
 
 _EMPTY_DIGEST = hashlib.md5(usedforsecurity=False).hexdigest()
 
 
 def file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size and the MD5 checksum of every regular file."""
+    """Compute the size and the MD5 checksum of every regular file, whatever its name or size.
+
+    The checksum is that of the file's bytes, so it equals the one that its sender gets.
+    """
     landing = StagingArea(spark, data_dir).landing
     regular = landing.files.where("is_regular")
     sized = materialize(landing.with_sizes(regular.select("file_id", "final_newline")))
@@ -31,18 +35,24 @@ def file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def digest_path(spark: SparkSession, path: str) -> DataFrame:
-    """The size and the MD5 checksum of a file, or of all files below a folder, however large."""
+    """Compute the size and the MD5 checksum of a file, or of all files below a folder.
+
+    Files are streamed, so they may be of any size. A path that doesn't exist is an error.
+    """
     digest = md5_of_paths(F.array("file_path"), F.col("size_bytes"))
     return list_files(spark, path).withColumn("content_md5", digest)
 
 
 def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extracts whose content is registered already, or lies under an earlier path as well."""
+    """Find extracts whose exact content was loaded before, or lies in the landing folder twice.
+
+    The `reason` is registered or twin. original_path is the path in the digest's first registry
+    entry, or else the first path with that content.
+    """
     area = StagingArea(spark, data_dir)
     extracts = area.landing.extracts
-    digested = materialize(
-        extracts.select("file_id", "file_path").join(area.landing.content_digests(extracts), "file_id")
-    )
+    digests = area.landing.content_digests(extracts)
+    digested = materialize(extracts.select("file_id", "file_path").join(digests, "file_id"))
     registered = registered_digests(area.read("checksum_registry")).select(
         "content_md5", F.struct("file_path").alias("entry")
     )
@@ -68,7 +78,11 @@ def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_registry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add the checksums of sound extracts to the stored registry, which keeps one row per digest."""
+    """Add the checksums of sound extracts to the stored `registry`, which has a row per digest.
+
+    Known digests keep their first path, so merging again changes nothing. Lines of the old text
+    registry that can't be read go to `invalid_registry_lines`.
+    """
     area = StagingArea(spark, data_dir)
     registry = Registry(spark, output_folder(spark, output_dir))
     registry.start_from(area.read("checksum_registry"))
@@ -86,12 +100,6 @@ def merge_registry(spark: SparkSession, data_dir: str, output_dir: str | None =
     return stored.join(landed.drop("file_path"), "content_md5", "left").fillna(0, "landed_files")
 
 
-def _fingerprint(*columns: str) -> Column:
-    """Aggregate rows to 128 bits that depend on how often each row occurs, but not on row order."""
-    sums = [F.sum(F.xxhash64(F.lit(seed), *columns).cast("decimal(20,0)")) for seed in (1, 2)]
-    return F.array(*sums)
-
-
 def _same_bytes(landing: Landing, pairs: DataFrame) -> DataFrame:
     """Add same_bytes to pairs of file_id and original_file_id, originals paired with themselves.
 
@@ -110,11 +118,12 @@ def _same_bytes(landing: Landing, pairs: DataFrame) -> DataFrame:
         with_record_numbers(hashed, lines)
         .groupBy("file_id")
         .agg(
-            F.sum(F.col("line_bytes") + 1).alias("size_bytes"),
+            F.count("*").alias("records"),
+            F.sum("line_bytes").alias("line_bytes"),
             F.sum(F.when(F.col("line_bytes") > 0, placed_hash).otherwise(0)).alias("placed"),
         )
     )
-    size_bytes = F.col("size_bytes") - (~F.col("final_newline")).cast("int")
+    size_bytes = content_size(F.col("line_bytes"), F.col("records"))
     described = materialize(
         pairs.join(contents, "file_id").withColumn(
             "content", F.struct(size_bytes.alias("size_bytes"), "placed")
@@ -123,21 +132,30 @@ def _same_bytes(landing: Landing, pairs: DataFrame) -> DataFrame:
     originals = described.where(F.col("file_id") == F.col("original_file_id")).select(
         "original_file_id", F.col("content").alias("original_content")
     )
-    compared = lookup(described, originals, ["original_file_id"], spread_by=["file_id"])
+    compared = lookup(
+        described,
+        originals,
+        ["original_file_id"],
+        spread_by=["file_id"],
+        size_bound=landing.size_bound(originals),
+    )
     return compared.withColumn("same_bytes", F.col("content") == F.col("original_content"))
 
 
 def reordered_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extracts that repeat an earlier one of their feed, whatever the line order and endings."""
+    """Find resent extracts that a checksum misses, because line order or line endings differ.
+
+    Each is paired with the first file of its feed that has the same lines, each equally often.
+    same_bytes tells the plain copies from the others.
+    """
     landing = StagingArea(spark, data_dir).landing
     contents = (
         bare_lines(landing.lines)
         .groupBy("file_id")
-        .agg(F.count("*").alias("bare_lines"), _fingerprint("line").cast("string").alias("lines"))
-    )
-    files = materialize(
-        landing.named_extracts.join(contents, "file_id", "left").fillna({"bare_lines": 0, "lines": ""})
+        .agg(F.count("*").alias("bare_lines"), unordered_fingerprint("line").alias("lines"))
     )
+    described = landing.named_extracts.join(contents, "file_id", "left")
+    files = materialize(described.fillna({"bare_lines": 0, "lines": ""}))
     group = [*FEED, "bare_lines", "lines"]
     first = F.min(F.struct("arrived_at", "file_path", "file_id"))["file_id"]
     originals = (

@@ -14,7 +14,10 @@ from loadbay.sources.tables import StagingArea
 
 
 def parse_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table, data date and extract time that each file's name gives, if it is well named."""
+    """Read table, data date and extract time out of each file's name, and flag misnamed files.
+
+    A name should be `<table>_<yyyyMMdd>_<yyyyMMdd>_<HHmmss>.EXT`. Both times are null otherwise.
+    """
     return named_files(StagingArea(spark, data_dir).read("landing_files")).select(
         "file_id",
         "base_name",
@@ -26,7 +29,7 @@ def parse_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per site and table: the waiting extracts, their volume and their range of data dates."""
+    """List what waits in the landing folder: each feed's files, volume and range of data dates."""
     landing = StagingArea(spark, data_dir).landing
     return (
         landing.with_sizes(landing.candidates)
@@ -43,7 +46,11 @@ def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def control_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the control list with the extracts, to show missing deliveries and unknown tables."""
+    """Match the control list with the landed extracts.
+
+    The `status` no_files marks a listed table that nobody delivered, and unknown_table a delivery
+    that no load would pick up.
+    """
     area = StagingArea(spark, data_dir)
     delivered = area.landing.named_extracts.groupBy("table_name").agg(
         F.count("*").alias("files"), F.count_distinct("site_id").alias("sites")
@@ -62,7 +69,7 @@ def control_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_stages(extracts: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per site and file name: input if never run, archive if its last run ended well, else process."""
+    """One row per site and file name among `extracts` or `runs`, with its `stage`."""
     run = F.struct("started_at", "run_id", "batch_id", "exit_code").alias("run")
     sightings = union_all(
         [
@@ -83,7 +90,11 @@ def file_stages(extracts: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def file_lifecycle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert every known file's stage into the table `file_stages`, and return that table."""
+    """Tell for every known file whether it waits in input, is stuck in process or is archived.
+
+    A file is archived if its last run ended with exit code 0. The stages are upserted into the
+    table `file_stages`, which so remembers files whose runs have since been purged.
+    """
     area = StagingArea(spark, data_dir)
     current = file_stages(area.landing.named_extracts, area.read("load_runs"))
     manifest = StoredTable(spark, f"{output_folder(spark, output_dir)}/file_stages", current.schema)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.functions.text import binary_digest
 from loadbay.operators.graphs import connected_components
 from loadbay.operators.joins import lookup
 from loadbay.operators.minhash import similar_earlier_sets
@@ -13,11 +14,9 @@ from loadbay.sources.tables import StagingArea
 
 def _links(landing: Landing) -> DataFrame:
     """Edges from the least file that holds a line to the others: a star, never all pairs."""
-    held = materialize(
-        bare_lines(landing.lines_of(landing.candidates)).select(
-            F.unhex(F.md5("line")).alias("digest"), F.col("file_id").alias("b")
-        )
-    )
+    digests = bare_lines(landing.lines).withColumn("digest", binary_digest(F.col("line")))
+    in_extracts = landing.attach(digests, landing.candidates.select("file_id"))
+    held = materialize(in_extracts.select("digest", F.col("file_id").alias("b")))
     shared = (
         held.groupBy("digest")
         .agg(F.min("b").alias("a"), F.max("b").alias("last"))
@@ -29,7 +28,11 @@ def _links(landing: Landing) -> DataFrame:
 
 
 def overlapping_file_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group extracts that share a line, directly or through other files, to withdraw them together."""
+    """Group extracts that share lines, directly or through other files.
+
+    Withdrawing or reloading one file affects the rest of its group. A group is named after its
+    least path, and a file that shares nothing is a group of its own.
+    """
     landing = StagingArea(spark, data_dir).landing
     components = connected_components(_links(landing)).withColumnRenamed("node", "file_id")
     members = materialize(
@@ -42,17 +45,17 @@ def overlapping_file_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("group_files"),
         F.count_distinct("site_id").alias("group_sites"),
     )
-    grouped = lookup(
-        members, groups, ["component"], spread_by=["file_id"], size_bytes=landing.size_bound(groups)
-    )
+    size = landing.size_bound(groups)
+    grouped = lookup(members, groups, ["component"], spread_by=["file_id"], size_bound=size)
     return grouped.select("file_id", "group_path", "group_files", "group_sites")
 
 
 def near_duplicate_files(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
-    """Pair extracts with an earlier delivery whose set of lines is nearly the same.
+    """Pair extracts with an earlier delivery of nearly the same lines, under any name or site.
 
-    The similarity shown is exact. The search is approximate: it finds nearly all files that have a
-    partner of 0.9 or more, and fewer of those nearer to `threshold`.
+    `similarity` is exact: the distinct lines in both files over those in either, and at least
+    `threshold`. The search is approximate. It finds nearly all files that have a partner of 0.9 or
+    more, and fewer of those nearer to the threshold.
     """
     landing = StagingArea(spark, data_dir).landing
     set_id = F.col("file_id").alias("set_id")

@@ -1,6 +1,5 @@
 """Recognize a file's table from the look of its lines, to route misnamed deliveries."""
 
-import string
 from datetime import datetime
 
 from pyspark.ml import Pipeline
@@ -9,10 +8,11 @@ from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.text import fields
+from loadbay.functions.text import field_count
 from loadbay.functions.times import moment
 from loadbay.operators.models import fit_and_save
 from loadbay.operators.scratch import materialize, output_folder, write_and_read
+from loadbay.plans.profiling.values import field_values
 from loadbay.sources.landing import Landing, bare_lines, has_width_throughout, is_well_named
 from loadbay.sources.tables import StagingArea
 
@@ -20,19 +20,27 @@ from loadbay.sources.tables import StagingArea
 FULL_WEIGHT = 20
 
 
-def _shape(line: Column) -> Column:
-    """`Smith<tab>01/02/2024` becomes `Aa<tab>99/99/9999`. Long runs all look alike."""
-    characters = string.digits + string.ascii_uppercase + string.ascii_lowercase
-    classes = F.translate(line, characters, "9" * 10 + "A" * 26 + "a" * 26)
-    return F.regexp_replace(classes, r"(9{5})9+|(AA)A+|(a)[^\t]+", "$1$2$3")
+def _look(value: Column) -> list[Column]:
+    """What tells ids, amounts, dates, codes and names apart. Long values are all equally long."""
+    first = F.ascii(value)
+    return [
+        first.between(ord("0"), ord("9")),
+        first.between(ord("A"), ord("Z")),
+        value.contains("/"),
+        value.contains("."),
+        F.least(F.octet_length(value), F.lit(6)),
+    ]
 
 
 def file_traits(landing: Landing) -> DataFrame:
-    """file_id and `traits`: its fields' shapes by line width and position, repeated by share."""
-    shapes = bare_lines(landing.lines).select("file_id", fields(_shape(F.col("line"))).alias("shapes"))
+    """file_id and `traits`: its fields' looks by line width and position, repeated by share.
+
+    A trait that fewer than one line in 40 shows gets no weight, which keeps the lists short.
+    """
+    lines = bare_lines(landing.lines).withColumn("fields", field_count(F.col("line")))
     counted = (
-        shapes.select("file_id", F.size("shapes").alias("fields"), F.posexplode("shapes"))
-        .groupBy("file_id", F.hash("fields", "pos", "col").alias("trait"))
+        field_values(lines, "file_id", "fields")
+        .groupBy("file_id", F.hash("fields", "field_no", *_look(F.col("value"))).alias("trait"))
         .count()
     )
     weight = F.round(FULL_WEIGHT * F.col("count") / F.col("records")).cast("int")
@@ -66,13 +74,16 @@ def recognize_extract_table(
     output_dir: str | None = None,
     learn_before: datetime = datetime(2024, 3, 1),
 ) -> DataFrame:
-    """Learn from the sound extracts that arrived early, and predict the table of all others.
+    """Tell a file's table from its lines alone, to route misnamed or unnamed extracts.
 
-    Writes `model`, and `predictions`, whose partition `suspect=true` is the list to review.
+    A naive Bayes model learns from the sound extracts that arrived before `learn_before`, and
+    predicts all others. A file is `suspect` if its name says another table. Writes `model`, and
+    `predictions`, whose partition `suspect=true` lists the files to look at.
     """
     area = StagingArea(spark, data_dir)
     folder = output_folder(spark, output_dir)
-    teaches = is_well_named() & has_width_throughout() & (F.col("arrived_at") < moment(learn_before))
+    is_early = F.col("arrived_at") < moment(learn_before)
+    teaches = is_well_named() & has_width_throughout() & is_early
     files = materialize(
         area.landing.extracts.join(area.control, "table_name", "left")
         .join(file_traits(area.landing), "file_id", "left")

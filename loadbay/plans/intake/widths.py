@@ -6,14 +6,22 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.functions.aggregates import sum_where
 from loadbay.functions.text import field_count, token_count
 from loadbay.operators.joins import broadcast_config
 from loadbay.operators.ordering import with_previous
 from loadbay.operators.scratch import materialize, output_folder, write_and_read
 from loadbay.settings import FIELD_SEPARATOR
 from loadbay.sources.config import control_entries
-from loadbay.sources.folders import read_landing, read_ordered_lines
-from loadbay.sources.landing import FEED, SOURCE_ORDER, Landing, is_well_named, named_files
+from loadbay.sources.folders import read_landing, read_numbered_lines
+from loadbay.sources.landing import (
+    FEED,
+    SOURCE_ORDER,
+    Landing,
+    content_size,
+    is_well_named,
+    named_files,
+)
 from loadbay.sources.tables import StagingArea
 
 Counter = Callable[[Column], Column]
@@ -24,58 +32,82 @@ class BadRecordError(ValueError):
 
 
 def _tallies(lines: DataFrame, count: Counter) -> DataFrame:
-    """Per file and number of `fields`: its `lines`, and the position of the first."""
+    """Per file and number of `fields`: its `lines`, their bytes, and the position of the first."""
     return lines.groupBy("file_id", count(F.col("line")).alias("fields")).agg(
-        F.count("*").alias("lines"), F.min("line_pos").alias("line_pos")
+        F.count("*").alias("lines"),
+        F.sum(F.octet_length("line")).alias("line_bytes"),
+        F.min("line_pos").alias("line_pos"),
     )
 
 
-def width_report(landing: Landing, files: DataFrame, count: Counter = field_count) -> DataFrame:
-    """Check `files`, which have a table_name and a width, and locate each one's first bad record.
+def checked_widths(landing: Landing, files: DataFrame, count: Counter = field_count) -> DataFrame:
+    """Those of `files` that have a line, checked against their `width` in one pass.
 
-    The record's number is the count of positions up to it, so no file is ever sorted.
+    Adds records, size_bytes, bad_records and, null if none is bad, first_bad_pos and
+    first_bad_fields. Lines are counted before they meet their file, so no text is shuffled.
     """
-    is_bad = F.col("fields") != F.col("expected")
+    is_bad = F.col("fields") != F.col("width")
     bad_position = F.when(is_bad, F.col("line_pos"))
-    expected = files.select("file_id", "file_path", "table_name", F.col("width").alias("expected"))
-    checked = materialize(
+    return (
         _tallies(landing.lines, count)
-        .join(expected, "file_id")
-        .groupBy(*expected.columns)
+        .join(files, "file_id")
+        .groupBy(*files.columns)
         .agg(
             F.sum("lines").alias("records"),
-            F.sum(F.when(is_bad, F.col("lines")).otherwise(0)).alias("bad_records"),
+            content_size(F.sum("line_bytes"), F.sum("lines")).alias("size_bytes"),
+            sum_where(is_bad, "lines").alias("bad_records"),
             F.min(bad_position).alias("first_bad_pos"),
             F.min_by("fields", bad_position).alias("first_bad_fields"),
         )
     )
-    record_numbers = (
-        landing.lines_of(checked.where(F.col("bad_records") > 0), "first_bad_pos")
-        .where(F.col("line_pos") <= F.col("first_bad_pos"))
+
+
+def with_first_bad_record(landing: Landing, checked: DataFrame) -> DataFrame:
+    """Add first_bad_record to stored, checked files.
+
+    The record's number is the count of positions up to it, so no file is ever sorted.
+    """
+    numbers = (
+        landing.lines_of(checked.where("first_bad_pos IS NOT NULL"), "first_bad_pos")
+        .where("line_pos <= first_bad_pos")
         .groupBy("file_id")
         .agg(F.count("*").alias("first_bad_record"))
     )
-    return checked.join(record_numbers, "file_id", "left").select(
-        *expected.columns,
+    return checked.join(numbers, "file_id", "left")
+
+
+def _report(landing: Landing, checked: DataFrame, unit: str, output_dir: str | None) -> DataFrame:
+    """Store `width_checks`, whose partition `passed=false` lists the failing files."""
+    report = with_first_bad_record(landing, materialize(checked)).select(
+        "file_id",
+        "file_path",
+        "table_name",
+        F.col("width").alias("expected"),
         "records",
         "bad_records",
         "first_bad_record",
-        "first_bad_fields",
+        F.col("first_bad_fields").alias(f"first_bad_{unit}"),
         (F.col("bad_records") == 0).alias("passed"),
     )
-
-
-def _publish(report: DataFrame, output_dir: str | None) -> DataFrame:
-    """Store a report as `width_checks`, whose partition `passed=false` lists the failing files."""
     folder = output_folder(report.sparkSession, output_dir)
     return write_and_read(report, f"{folder}/width_checks", "passed")
 
 
+def _listed_files(landing: Landing, control: DataFrame) -> DataFrame:
+    listed = landing.candidates.join(control, "table_name")
+    return listed.select("file_id", "file_path", "final_newline", "table_name", "width")
+
+
+def _field_report(landing: Landing, control: DataFrame, output_dir: str | None) -> DataFrame:
+    checked = checked_widths(landing, _listed_files(landing, control))
+    return _report(landing, checked, "fields", output_dir)
+
+
 def _token_report(
     landing: Landing, files: DataFrame, separators: str, strict: bool, output_dir: str | None
 ) -> DataFrame:
-    report = width_report(landing, files, partial(token_count, separators=separators))
-    report = _publish(report.withColumnRenamed("first_bad_fields", "first_bad_tokens"), output_dir)
+    checked = checked_widths(landing, files, partial(token_count, separators=separators))
+    report = _report(landing, checked, "tokens", output_dir)
     if strict and (bad := report.where(~F.col("passed")).orderBy("file_path").first()):
         raise BadRecordError(
             f"record {bad.first_bad_record} of {bad.file_path} has {bad.first_bad_tokens} tokens,"
@@ -87,10 +119,14 @@ def _token_report(
 def check_field_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Check each extract of a listed table against its width. Empty fields count."""
+    """Check that every line of each listed table's extracts has the table's width.
+
+    Empty fields count, and an empty line has none. Each file's row tells its first bad record and
+    that record's field count, so the sender knows where to look. The report is stored as
+    `width_checks`, whose partition `passed=false` lists the failing files.
+    """
     area = StagingArea(spark, data_dir)
-    files = area.landing.candidates.join(area.control, "table_name")
-    return _publish(width_report(area.landing, files), output_dir).drop("file_path")
+    return _field_report(area.landing, area.control, output_dir).drop("file_path")
 
 
 def check_token_counts(
@@ -100,9 +136,13 @@ def check_token_counts(
     separators: str = FIELD_SEPARATOR,
     strict: bool = False,
 ) -> DataFrame:
-    """The stricter check, in which empty fields don't count. `strict` raises on a bad record."""
+    """Check widths without counting empty fields, which also finds missing values.
+
+    Every character of `separators` separates. With `strict`, a bad record fails the job once the
+    report `width_checks` is stored.
+    """
     area = StagingArea(spark, data_dir)
-    files = area.landing.candidates.join(area.control, "table_name")
+    files = _listed_files(area.landing, area.control)
     return _token_report(area.landing, files, separators, strict, output_dir).drop("file_path")
 
 
@@ -110,20 +150,23 @@ def check_folder(
     spark: SparkSession, landing_folder: str, control_list: str, output_dir: str | None = None
 ) -> DataFrame:
     """Check the field counts of a folder of extracts against a control list file."""
-    landing = read_landing(spark, landing_folder)
-    control = broadcast_config(control_entries(read_ordered_lines(spark, control_list, "line_no")))
-    return _publish(width_report(landing, landing.candidates.join(control, "table_name")), output_dir)
+    control = control_entries(read_numbered_lines(spark, control_list, "line_no"))
+    return _field_report(read_landing(spark, landing_folder), broadcast_config(control), output_dir)
 
 
 def check_file_tokens(
     spark: SparkSession,
-    paths: str | Sequence[str],
+    paths: Sequence[str],
     expected: int,
     separators: str,
     output_dir: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Check that every line of the given files, whatever their names, has `expected` tokens."""
+    """Check that every line of the given files, whatever their names, has `expected` tokens.
+
+    A token is a non-empty run of characters other than `separators`. With `strict`, a bad record
+    fails the job.
+    """
     if expected < 1 or not separators:
         raise ValueError("an expected count above 0 and at least one separator are needed")
     landing = read_landing(spark, paths, name_glob="*")
@@ -132,9 +175,10 @@ def check_file_tokens(
 
 
 def width_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extracts whose most frequent field count differs from that of their feed's previous one.
+    """Find extracts whose usual field count differs from that of their feed's previous one.
 
-    That marks a change of layout at the source, as opposed to a few broken lines.
+    That marks a change of layout at the source, as opposed to a few broken lines. `usual_share` is
+    the part of the file's lines that have the new count.
     """
     area = StagingArea(spark, data_dir)
     usual = (

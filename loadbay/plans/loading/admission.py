@@ -1,12 +1,16 @@
-"""Decide which extracts a batch accepts."""
+"""Decide which extracts a batch accepts, and say why it turns the others away."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.operators.frames import union_all
 from loadbay.operators.joins import lookup
-from loadbay.operators.scratch import measure
+from loadbay.operators.scratch import materialize, measure
+from loadbay.plans.intake.widths import checked_widths, with_first_bad_record
 from loadbay.sources.config import LoadConfig
-from loadbay.sources.landing import Landing, has_width_throughout, is_well_named
+from loadbay.sources.digests import registered_digests
+from loadbay.sources.landing import Landing, is_well_named
+from loadbay.sources.tables import StagingArea
 
 
 def is_accepted() -> Column:
@@ -21,16 +25,17 @@ def judge_files(landing: Landing, config: LoadConfig, registered: DataFrame) ->
     the `registered` ones or an earlier accepted file has it. That reads like a loop, but only the
     first faultless file of each digest can be accepted, which is an aggregation.
     """
-    files = landing.extracts.join(config.control, "table_name", "left")
     is_listed = F.col("width").isNotNull()
     fault = (
         F.when(~is_listed, "unknown_table")
-        .when(~has_width_throughout(), "field_count")
+        .when(F.col("bad_records") > 0, "field_count")
         .when(~is_well_named(), "bad_file_name")
         .when(F.col("layout_no").isNull(), "bad_config")
     )
+    candidates = landing.candidates.join(config.control, "table_name", "left")
+    files = materialize(checked_widths(landing, candidates).withColumn("fault", fault))
     digests = landing.content_digests(files.where(is_listed))
-    digested = measure(files.join(digests, "file_id", "left").withColumn("fault", fault))
+    digested = measure(files.join(digests, "file_id", "left"))
 
     turn = F.struct("entry_line_no", "file_path", "file_id")
     per_digest = (
@@ -47,5 +52,39 @@ def judge_files(landing: Landing, config: LoadConfig, registered: DataFrame) ->
         ["content_md5"],
         "left",
         spread_by=["file_id"],
-        size_bytes=digested.size_bytes,
+        size_bound=digested.size_bytes,
     ).select(*digested.frame.columns, rejection.alias("rejection"))
+
+
+def explain_rejections(landing: Landing, config: LoadConfig, judged: DataFrame) -> DataFrame:
+    """The rejected ones of stored, judged files, and the listed tables that got no file at all."""
+    rejected = judged.where(~is_accepted()).withColumnRenamed("rejection", "reason")
+    reason = F.col("reason")
+    wrong_width = F.format_string(
+        "record %d has %d fields, not %d", "first_bad_record", "first_bad_fields", "width"
+    )
+    detail = F.when(reason == "field_count", wrong_width).when(
+        reason == "duplicate_file", F.concat(F.lit("MD5 "), "content_md5")
+    )
+    explained = with_first_bad_record(landing, rejected).select(
+        "table_name", "file_id", "file_path", reason, detail.alias("detail")
+    )
+    silent = (
+        union_all([config.control.select("table_name"), judged.select("table_name", "file_id")])
+        .groupBy("table_name")
+        .agg(F.count("file_id").alias("files"))
+        .where("files = 0")
+    )
+    return union_all([explained, silent.select("table_name", F.lit("no_files").alias("reason"))])
+
+
+def preview_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List what tonight's load would turn away, while the senders still have time to resend.
+
+    One row per rejected extract, with the `reason` and a `detail` such as the first bad record,
+    and one per listed table without any file. Nothing is staged or registered.
+    """
+    area = StagingArea(spark, data_dir)
+    registered = registered_digests(area.read("checksum_registry")).select("content_md5")
+    judged = materialize(judge_files(area.landing, area.config, registered))
+    return explain_rejections(area.landing, area.config, judged)

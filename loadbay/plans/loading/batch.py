@@ -8,6 +8,7 @@ from its stored verdicts, and no row is lost or doubled.
 from collections.abc import Callable
 from contextlib import suppress
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,16 +17,16 @@ from loadbay.functions.audit import AuditStamp
 from loadbay.functions.names import base_name
 from loadbay.functions.reports import is_problem, status_sentence
 from loadbay.functions.times import moment
-from loadbay.operators.frames import local_rows, union_all
-from loadbay.operators.scratch import output_folder, run_together
-from loadbay.plans.intake.widths import width_report
-from loadbay.plans.loading.admission import is_accepted, judge_files
+from loadbay.operators.frames import local_rows, no_rows
+from loadbay.operators.scratch import output_folder, run_together, scratch_scope
+from loadbay.plans.loading.admission import explain_rejections, is_accepted, judge_files
 from loadbay.settings import DEFAULT_BATCH_ID
+from loadbay.sinks.database import Connection, Database
 from loadbay.sinks.registry import Registry
 from loadbay.sinks.staging import FILE_COLUMNS, Staging
 from loadbay.sinks.stored import StoredTable
 from loadbay.sources.config import LoadConfig
-from loadbay.sources.folders import read_config, read_landing, read_ordered_lines
+from loadbay.sources.folders import read_config, read_landing, read_numbered_lines
 from loadbay.sources.landing import Landing
 from loadbay.sources.tables import StagingArea
 
@@ -33,7 +34,8 @@ _FILE = "batch_id string, run_no int, file_id bigint, file_path string, table_na
 _SCHEMAS = {
     "open_batch": "batch_id string",
     "admissions": f"""{_FILE}, records bigint, data_date date, extract_time timestamp_ntz,
-        content_md5 string, fault string, rejection string""",
+        width int, first_bad_pos bigint, first_bad_fields int, content_md5 string, fault string,
+        rejection string""",
     "rejects": f"{_FILE}, reason string, detail string",
     "status_log": f"{_FILE}, records bigint, processed bigint, inserted bigint, line string",
     "manifest": f"{_FILE}, outcome string, records bigint, inserted bigint, stage string",
@@ -58,19 +60,32 @@ def open_batch_id(state: StoredTable, new_batch_id: str | None) -> str:
     return batch_id
 
 
-def _run_no(run: str) -> int:
-    return int(run.rpartition("-")[2])
+def _runs(table: StoredTable, batch_id: str) -> dict[int, str]:
+    """The parts that a batch's runs have written to a table, by run number and in that order."""
+    names = [part.rpartition("-") for part in table.parts()]
+    run_nos = sorted(int(run_no) for batch, _, run_no in names if batch == batch_id)
+    return {run_no: f"{batch_id}-{run_no}" for run_no in run_nos}
 
 
 class BatchLoad:
-    """The staging tables and the bookkeeping of one warehouse folder."""
+    """The staging tables and the bookkeeping of one warehouse folder.
 
-    def __init__(self, spark: SparkSession, folder: str, config: LoadConfig):
+    With a `connection`, every run also appends its rows to that database before it counts as done.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        config: LoadConfig,
+        connection: Connection | None = None,
+    ):
         def table(name: str) -> StoredTable:
             return StoredTable(spark, f"{folder}/{name}", _SCHEMAS[name])
 
         self.spark, self.config = spark, config
         self.staging = Staging(spark, folder, config)
+        self.database = Database(spark, connection) if connection else None
         self.registry = Registry(spark, folder)
         self.open_batch = table("open_batch")
         self.admissions = table("admissions")
@@ -90,12 +105,17 @@ class BatchLoad:
         for instance to keep to a load window, and makes the run raise `LoadStopped`.
         """
         batch_id = open_batch_id(self.open_batch, new_batch_id)
-        run_nos = [_run_no(run) for run in self.admissions.parts() if run.startswith(f"{batch_id}-")]
-        for earlier in run_nos:
-            self.complete_run(landing, batch_id, earlier)
-        run = self.complete_run(landing, batch_id, max(run_nos, default=0) + 1, should_stop)
-        closed = self._close_if_clean(batch_id)
-        return self.manifest.read([run]).withColumn("batch_closed", F.lit(closed))
+        earlier_runs = _runs(self.admissions, batch_id)
+        for run_no in earlier_runs:
+            self.complete_run(landing, batch_id, run_no)
+        run = self.complete_run(landing, batch_id, max(earlier_runs, default=0) + 1, should_stop)
+        if is_clean := self._is_clean(batch_id):
+            self.close()
+        return self.manifest.read([run]).withColumn("batch_closed", F.lit(is_clean))
+
+    def close(self) -> None:
+        """Close the open batch, so that the next run opens a new one."""
+        self.open_batch.write(no_rows(self.spark, self.open_batch.schema))
 
     def complete_run(
         self,
@@ -104,48 +124,38 @@ class BatchLoad:
         run_no: int,
         should_stop: Callable[[], bool] = lambda: False,
     ) -> str:
-        """Do what remains to be done of a run, which may be all or nothing. Returns its part name."""
+        """Do what remains to be done of a run, be it all or nothing. Returns its part name."""
         run = f"{batch_id}-{run_no}"
         if run in self.manifest.parts():
             return run
         labels = {"batch_id": F.lit(batch_id), "run_no": F.lit(run_no)}
-        if run not in self.admissions.parts():
-            verdicts = judge_files(landing, self.config, self.registry.digests_outside(run))
-            self.admissions.write(verdicts.withColumns(labels), run)
-
-        verdicts = self.admissions.read([run])
-        accepted = verdicts.where(is_accepted()).join(self.config.loadable, "table_name")
-        lines = landing.lines_of(accepted, *FILE_COLUMNS)
-        run_together(
-            self.spark,
-            [
-                lambda: self.staging.write(lines, AuditStamp(batch_id), run),
-                lambda: self.rejects.write(self._explain(landing, verdicts).withColumns(labels), run),
-            ],
-        )
+
+        def write_rejects(judged: DataFrame) -> None:
+            rejects = explain_rejections(landing, self.config, judged)
+            self.rejects.write(rejects.withColumns(labels), run)
+
+        with scratch_scope(self.spark):
+            if run not in self.admissions.parts():
+                verdicts = judge_files(landing, self.config, self.registry.digests_outside(run))
+                self.admissions.write(verdicts.withColumns(labels), run)
+            judged = self.admissions.read([run])
+            stage = partial(self._stage, landing, judged.where(is_accepted()), batch_id, run)
+            run_together(self.spark, [stage, partial(write_rejects, judged)])
         if should_stop():
             raise LoadStopped(f"run {run_no} of batch {batch_id} was stopped")
-        self._record(verdicts, run)
+        self._record(judged, run)
         return run
 
-    def _explain(self, landing: Landing, verdicts: DataFrame) -> DataFrame:
-        control = self.config.control
-        misshapen = verdicts.where(F.col("rejection") == "field_count").join(control, "table_name")
-        detail = F.format_string(
-            "record %d has %d fields, not %d", "first_bad_record", "first_bad_fields", "expected"
-        )
-        details = width_report(landing, misshapen).select("file_id", detail.alias("detail"))
-        rejected = verdicts.where(~is_accepted()).join(details, "file_id", "left")
-        silent = control.join(verdicts.select("table_name").distinct(), "table_name", "left_anti")
-        return union_all(
-            [
-                rejected.withColumnRenamed("rejection", "reason"),
-                silent.select("table_name", F.lit("no_files").alias("reason")),
-            ]
-        )
+    def _stage(self, landing: Landing, accepted: DataFrame, batch_id: str, run: str) -> None:
+        files = accepted.join(self.config.loadable, "table_name")
+        lines = landing.lines_of(files, *FILE_COLUMNS)
+        layouts = self.staging.write(lines, AuditStamp(batch_id), run).insertable
+        if self.database:
+            staged = {layout: self.staging.table(layout).read([run]) for layout in layouts}
+            self.database.load(staged, batch_id)
 
-    def _record(self, verdicts: DataFrame, run: str) -> None:
-        accepted = verdicts.where(is_accepted())
+    def _record(self, judged: DataFrame, run: str) -> None:
+        accepted = judged.where(is_accepted())
         counts = map(F.col, ("records", "processed", "inserted"))
         sentence = status_sentence(F.col("table_name"), base_name(F.col("file_path")), *counts)
         statuses = (
@@ -153,13 +163,14 @@ class BatchLoad:
             .fillna(0, ["processed", "inserted"])
             .withColumn("line", sentence)
         )
-        run_together(
-            self.spark,
-            [lambda: self.status_log.write(statuses, run), lambda: self.registry.add(accepted, run)],
-        )
+        writes = [
+            partial(self.status_log.write, statuses, run),
+            partial(self.registry.add, accepted, run),
+        ]
+        run_together(self.spark, writes)
         logged = self.status_log.read([run]).select("file_id", "inserted", "line")
         loaded = F.when(is_problem(F.col("line")), "problem").otherwise("loaded")
-        manifest = verdicts.join(logged, "file_id", "left").withColumns(
+        manifest = judged.join(logged, "file_id", "left").withColumns(
             {
                 "outcome": F.coalesce("rejection", loaded),
                 "inserted": F.zeroifnull("inserted"),
@@ -168,11 +179,10 @@ class BatchLoad:
         )
         self.manifest.write(manifest, run)
 
-    def _close_if_clean(self, batch_id: str) -> bool:
-        runs = [run for run in self.status_log.parts() if run.startswith(f"{batch_id}-")]
-        (is_clean,) = self.status_log.read(runs).agg(F.every(~is_problem(F.col("line")))).first()
-        if is_clean:
-            self.open_batch.write(local_rows(self.spark, [], self.open_batch.schema))
+    def _is_clean(self, batch_id: str) -> bool:
+        """Whether the batch has loaded some file, and none with a problem."""
+        statuses = self.status_log.read(list(_runs(self.status_log, batch_id).values()))
+        (is_clean,) = statuses.agg(F.every(~is_problem(F.col("line")))).first()
         return bool(is_clean)
 
 
@@ -184,21 +194,48 @@ def load_folder(
     warehouse: str,
     batch_id: str | None = None,
     registry_file: str | None = None,
+    connection: Connection | None = None,
 ) -> DataFrame:
     """Run the nightly load on a folder of extract files, and return its manifest.
 
+    A batch that is still open goes on; otherwise `batch_id`, or else the time, names a new one.
     `registry_file` holds `digest path` lines of files loaded before the warehouse's first run.
+    With a `connection`, the staged rows are appended to that database as well.
     """
-    load = BatchLoad(spark, warehouse, read_config(spark, control_list, config_folder))
+    load = BatchLoad(spark, warehouse, read_config(spark, control_list, config_folder), connection)
     if registry_file:
-        load.registry.start_from(read_ordered_lines(spark, registry_file, "entry_id"))
+        load.registry.start_from(read_numbered_lines(spark, registry_file, "entry_id"))
     return load.run(read_landing(spark, landing_folder), batch_id)
 
 
+def close_open_batch(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Close a batch that its problems keep open, once they are dealt with, and list them.
+
+    A batch with a stopped run can't be closed: load again to complete that run first.
+    """
+    load = BatchLoad(spark, warehouse, LoadConfig.empty(spark))
+    if not (current := load.open_batch.read().first()):
+        raise ValueError(f"no batch is open in {warehouse}")
+    finished = _runs(load.manifest, current.batch_id)
+    if _runs(load.admissions, current.batch_id) != finished:
+        raise ValueError(f"batch {current.batch_id} has a stopped run; load again to complete it")
+    load.close()
+    return load.status_log.read(list(finished.values())).where(is_problem(F.col("line")))
+
+
 def load_batch(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_id: str = DEFAULT_BATCH_ID
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_id: str = DEFAULT_BATCH_ID,
 ) -> DataFrame:
-    """Run the nightly load, and tell for every extract whether it was loaded or why not."""
+    """Run the nightly load, and tell for every extract whether it was loaded or why not.
+
+    A file is turned away whole as unknown_table, duplicate_file, field_count, bad_file_name or
+    bad_config, in that order. The others are staged and registered; their `outcome` is loaded, or
+    problem if some line was refused. The batch closes if it has accepted files and no problem. A
+    second run finds every accepted file in the registry, and inserts nothing.
+    """
     area = StagingArea(spark, data_dir)
     load = BatchLoad(spark, output_folder(spark, output_dir), area.config)
     load.registry.start_from(area.read("checksum_registry"))
@@ -212,10 +249,11 @@ def load_batch_restart(
     first_run_at: datetime = datetime(2024, 3, 1),
     second_run_at: datetime = datetime(2024, 3, 5),
 ) -> DataFrame:
-    """A recovery drill: stop a load after its staging writes, run again, and count what is staged.
+    """Rehearse a recovery: stop a load after its staging writes, run again, and count the rows.
 
     The first run sees the files that had arrived when it started. The second shares nothing with
-    it but the warehouse folder.
+    it but the warehouse folder. Every accepted file must end up with each insertable line `staged`
+    once, under the first run's batch id.
     """
     area = StagingArea(spark, data_dir)
     folder = output_folder(spark, output_dir)
@@ -229,10 +267,11 @@ def load_batch_restart(
 
     second = BatchLoad(spark, folder, area.config)
     second.run(area.landing, batch_id_at(second_run_at))
+    keys = F.count_distinct("etl_unique_key")
     staged = (
         second.staging.lineage()
         .groupBy(F.col("etl_file_id").alias("file_id"))
-        .agg(F.count("*").alias("staged"), F.count_distinct("etl_unique_key").alias("distinct_keys"))
+        .agg(F.count("*").alias("staged"), keys.alias("distinct_keys"))
     )
     return (
         second.manifest.read()

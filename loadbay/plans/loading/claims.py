@@ -1,10 +1,11 @@
 """The typed columns of a claim, which several jobs read."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.functions.binding import once
 from loadbay.functions.cells import spark_type
-from loadbay.operators.layouts import typed_cells
+from loadbay.operators.layouts import insertable_lines, typed_cells
 from loadbay.sources.config import LoadConfig
 
 CLAIM_TABLE = "CLAIM"
@@ -29,7 +30,13 @@ def as_claim(values: dict[str, Column]) -> dict[str, Column]:
     }
 
 
-def claim_values(config: LoadConfig) -> dict[str, Column]:
-    """For insertable CLAIM lines: the claim columns, from their cells."""
+def identified_claims(checked: DataFrame, config: LoadConfig, *columns: str) -> DataFrame:
+    """The insertable ones of checked CLAIM lines that have a claim_id, with more claim columns."""
     layout = config.layout(CLAIM_TABLE)
-    return as_claim(typed_cells(layout) if layout else {})
+    claim = as_claim(typed_cells(layout) if layout else {})
+    return (
+        insertable_lines(checked)
+        .withColumns({name: claim[name] for name in columns})
+        .withColumn("claim_id", once(claim["claim_id"]))
+        .where("claim_id IS NOT NULL")
+    )

@@ -4,43 +4,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.audit import AuditStamp
+from loadbay.functions.text import bare, binary_digest
 from loadbay.operators.scratch import output_folder
-from loadbay.plans.snapshots.chain import baseline_digests, link_days
-from loadbay.plans.snapshots.digest_sets import advance_digest_store, open_digest_store
+from loadbay.plans.snapshots.chain import LINE_IN_FILE, baseline_digests, link_days
+from loadbay.plans.snapshots.digest_sets import DigestStore
 from loadbay.settings import DEFAULT_BATCH_ID
 from loadbay.sinks.staging import FILE_COLUMNS, Staging
-from loadbay.sources.digests import old_sets
-from loadbay.sources.landing import bare_lines
 from loadbay.sources.tables import StagingArea
 
 
 def delta_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_id: str = DEFAULT_BATCH_ID
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_id: str = DEFAULT_BATCH_ID,
 ) -> DataFrame:
     """Stage the lines of each daily file that its feed's previous file lacked, once each.
 
-    Refused lines go to `quarantine`. `digest_sets` moves on only after the rows are stored, and a
-    batch that is run again replaces its own rows, so a failure at any point loses no change.
+    Returns each file's new_lines, and how many were inserted or refused into `quarantine`.
+    `digest_sets` moves on only after the rows are stored, and a batch that is run again replaces
+    its own rows, so a failure at any point loses no change.
     """
     area = StagingArea(spark, data_dir)
-    landing, prior, folder = area.landing, area.read("prior_digests"), output_folder(spark, output_dir)
+    landing, folder = area.landing, output_folder(spark, output_dir)
+    store = DigestStore(folder, area.read("prior_digests"))
+    staging = Staging(spark, folder, area.config)
     linked = link_days(landing.daily(area.config.loadable))
 
-    has_cr = F.col("line").endswith("\r")
+    content = bare(F.col("line"))
     first_occurrences = (
-        bare_lines(landing.lines_of(linked, *FILE_COLUMNS).withColumn("has_cr", has_cr))
-        .groupBy("file_id", F.md5("line").alias("line_md5"))
-        .agg(F.min(F.struct("line_pos", "has_cr", "line", *FILE_COLUMNS)).alias("first"))
-    )
-    baselines = baseline_digests(landing, linked, old_sets(prior)).distinct()
-    new_lines = (
-        first_occurrences.join(baselines, ["file_id", "line_md5"], "left_anti")
-        .select("file_id", "first.*")
-        .withColumn("line", F.concat("line", F.when(F.col("has_cr"), "\r").otherwise("")))
+        landing.lines_of(linked, *FILE_COLUMNS)
+        .where(content != "")
+        .groupBy(binary_digest(content).alias("digest"), "file_id")
+        .agg(F.min(F.struct("line_pos", "line", *FILE_COLUMNS)).alias("first"))
     )
-    staging = Staging(spark, folder, area.config)
-    staging.write(new_lines, AuditStamp(batch_id), part=batch_id)
-    advance_digest_store(open_digest_store(folder, prior), landing, linked)
+    known = baseline_digests(landing, linked, store.before(batch_id)).distinct()
+    new_lines = first_occurrences.join(known, LINE_IN_FILE, "left_anti")
+    staging.write(new_lines.select("file_id", "first.*"), AuditStamp(batch_id), part=batch_id)
+    store.advance(landing, linked, batch_id)
 
     counts = linked.join(staging.counts(batch_id), "file_id", "left")
     return counts.fillna(0, ["processed", "inserted"]).select(

@@ -1,22 +1,3 @@
-WITH accepted AS (
-    FROM eligible
-    QUALIFY row_number() OVER (PARTITION BY content_md5 ORDER BY entry_line_no, file_path, file_id) = 1
-), outcomes AS (
-    SELECT file_id, file_path, table_name, records, insertable, CASE
-        WHEN width IS NULL THEN 'unknown_table'
-        WHEN c.content_md5 IN (SELECT content_md5 FROM registered)
-            OR EXISTS (FROM accepted a WHERE a.content_md5 = c.content_md5
-                AND (a.entry_line_no, a.file_path, a.file_id) < (l.entry_line_no, e.file_path, e.file_id))
-            THEN 'duplicate_file'
-        WHEN EXISTS (FROM numbered n WHERE n.file_id = e.file_id AND field_count <> width)
-            THEN 'field_count'
-        WHEN NOT well_named THEN 'bad_file_name'
-        WHEN insertable IS NULL THEN 'bad_config'
-        WHEN insertable = records THEN 'loaded'
-        ELSE 'problem' END AS outcome
-    FROM extracts e JOIN contents c USING (file_id) LEFT JOIN listed l USING (table_name)
-        LEFT JOIN insertable_counts USING (file_id)
-)
 SELECT file_id, file_path, table_name, outcome, records,
     if(outcome IN ('loaded', 'problem'), insertable, 0) AS inserted,
     bool_or(outcome = 'loaded') OVER () AND NOT bool_or(outcome = 'problem') OVER () AS batch_closed

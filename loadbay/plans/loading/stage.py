@@ -16,8 +16,8 @@ from loadbay.settings import CANONICAL_DATE_PATTERN, DEFAULT_BATCH_ID
 from loadbay.sinks.staging import FILE_COLUMNS, Staging
 from loadbay.sinks.stored import StoredTable
 from loadbay.sources.config import LoadConfig
-from loadbay.sources.folders import read_landing
-from loadbay.sources.landing import Landing, is_well_named
+from loadbay.sources.folders import read_config, read_landing
+from loadbay.sources.landing import FEED, Landing, is_well_named
 from loadbay.sources.tables import StagingArea
 
 
@@ -26,8 +26,9 @@ def stageable_files(landing: Landing, config: LoadConfig) -> DataFrame:
     return landing.candidates.where(is_well_named()).join(config.loadable, "table_name")
 
 
-def _stage_and_count(staging: Staging, lines: DataFrame, stamp: AuditStamp, part: str) -> DataFrame:
-    staging.write(lines, stamp, part)
+def _stage_and_count(staging: Staging, lines: DataFrame, batch_id: str, table: str) -> DataFrame:
+    part = f"{batch_id}-{table}"
+    staging.write(lines, AuditStamp(batch_id), part)
     schema = "file_id bigint, processed bigint, inserted bigint"
     counts = StoredTable(staging.spark, f"{staging.folder}/file_counts", schema)
     counts.write(staging.counts(part), part)
@@ -37,9 +38,10 @@ def _stage_and_count(staging: Staging, lines: DataFrame, stamp: AuditStamp, part
 def stage_files(
     spark: SparkSession,
     table_name: str,
-    paths: str | Sequence[str],
-    stamp: AuditStamp,
-    config: LoadConfig,
+    paths: Sequence[str],
+    batch_id: str,
+    control_list: str,
+    config_folder: str,
     output_dir: str,
 ) -> DataFrame:
     """Load extract files into one table's staging table; return processed and inserted per file.
@@ -47,7 +49,7 @@ def stage_files(
     The names give the data date and extract time, but not the table. Staging the same table under
     the same batch id again replaces those rows.
     """
-    config = config.only(table_name)
+    config = read_config(spark, control_list, config_folder).only(table_name)
     if not config.layouts:
         raise ValueError(f"table {table_name} isn't loadable")
     landing = read_landing(spark, paths)
@@ -55,22 +57,26 @@ def stage_files(
         raise ValueError(f"the name of {misnamed.file_path} gives no data date and extract time")
     lines = landing.lines_of(landing.candidates.withColumn("layout_no", F.lit(0)), *FILE_COLUMNS)
     staging = Staging(spark, output_dir, config)
-    counts = _stage_and_count(staging, lines, stamp, f"{stamp.batch_id}-{table_name}")
+    counts = _stage_and_count(staging, lines, batch_id, table_name)
     return landing.files.select("file_id", "file_path").join(counts, "file_id")
 
 
 def stage_claims(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_id: str = DEFAULT_BATCH_ID
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_id: str = DEFAULT_BATCH_ID,
 ) -> DataFrame:
     """Load the well named CLAIM extracts into their typed staging table, and return its rows.
 
-    Refused lines go to `quarantine`, and the counts per file to `file_counts`.
+    Dates are repaired, empty fields become null, and every row gets the audit columns. Refused
+    lines go to `quarantine`, and each file's processed and inserted lines to `file_counts`.
     """
     area = StagingArea(spark, data_dir)
     config = area.config.only(CLAIM_TABLE)
     staging = Staging(spark, output_folder(spark, output_dir), config)
     lines = area.landing.lines_of(stageable_files(area.landing, config), *FILE_COLUMNS)
-    _stage_and_count(staging, lines, AuditStamp(batch_id), f"{batch_id}-{CLAIM_TABLE}")
+    _stage_and_count(staging, lines, batch_id, CLAIM_TABLE)
     stored = staging.table(config.layouts[0]).read() if config.layouts else staging.lineage()
     claim = as_claim({name: exact_column(name) for name in stored.columns})
     return stored.select(
@@ -82,11 +88,15 @@ def stage_claims(
 
 
 def stage_mapped_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_id: str = DEFAULT_BATCH_ID
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_id: str = DEFAULT_BATCH_ID,
 ) -> DataFrame:
-    """Load every loadable table in one pass, and return the staged lines as cells.
+    """Load every loadable table in one pass, driven by the column maps and the catalog alone.
 
-    Each table gets its own typed staging table. Writing a batch again replaces that batch only.
+    Each table gets its own typed staging table, and refused lines go to `quarantine`. Writing a
+    batch again replaces that batch only. Returns the staged lines as text `cells` in column order.
     """
     area = StagingArea(spark, data_dir)
     as_text = {
@@ -112,13 +122,23 @@ def stage_mapped_tables(
     return union_all([no_rows(spark, schema), *per_table])
 
 
+def _refused(area: StagingArea, *file_columns: str) -> DataFrame:
+    """The lines that staging would refuse, in all extracts of the loadable tables."""
+    files = area.landing.candidates.join(area.config.loadable, "table_name")
+    lines = area.landing.lines_of(files, "layout_no", *file_columns)
+    return refused_lines(check_lines(lines, area.config.layouts)).withColumn(
+        "table_name", layout_value(area.config.layouts, "table_name")
+    )
+
+
 def quarantine_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every line that staging would refuse, and why, stored by table as `refused_lines`."""
+    """List every line that staging would refuse, with the reason and the offending value.
+
+    The `reason` is field_count, or else missing_value, bad_number, bad_date or too_long for the
+    first column that refuses its field. The lines are stored by table as `refused_lines`.
+    """
     area = StagingArea(spark, data_dir)
-    landing, config = area.landing, area.config
-    lines = landing.lines_of(landing.candidates.join(config.loadable, "table_name"), "layout_no")
-    refused = refused_lines(check_lines(lines, config.layouts))
-    numbered = with_record_numbers(refused, landing.lines).select(
+    numbered = with_record_numbers(_refused(area), area.landing.lines).select(
         "file_id",
         "line_pos",
         "record_no",
@@ -126,7 +146,23 @@ def quarantine_rows(spark: SparkSession, data_dir: str, output_dir: str | None =
         "column_name",
         "bad_value",
         "line",
-        layout_value(config.layouts, "table_name").alias("table_name"),
+        "table_name",
     )
     path = f"{output_folder(spark, output_dir)}/refused_lines"
     return write_and_read(numbered, path, "table_name").drop("table_name")
+
+
+def refusal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up for each site what staging refuses of its lines, as a list of things to fix.
+
+    One row per feed, reason and column, with an example value. Many files over a range of data
+    dates point at a fault in the export, and a single one at an accident.
+    """
+    refused = _refused(StagingArea(spark, data_dir), "site_id", "data_date")
+    return refused.groupBy(*FEED, "reason", "column_name").agg(
+        F.count("*").alias("refused_lines"),
+        F.count_distinct("file_id").alias("files"),
+        F.min("data_date").alias("first_data_date"),
+        F.max("data_date").alias("last_data_date"),
+        F.min("bad_value").alias("example_value"),
+    )

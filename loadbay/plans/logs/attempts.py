@@ -30,7 +30,7 @@ def check_history_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def task_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nested job records as a flat table of attempts."""
+    """Flatten the nested job records into a table of task attempts, each with its duration."""
     seconds = seconds_between(F.col("started_at"), F.col("finished_at"))
     return attempts(StagingArea(spark, data_dir).read("job_history")).select(
         "history_path",
@@ -47,7 +47,10 @@ def task_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def host_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the map attempts on each worker host ended, to find the hosts that break loads."""
+    """Find the worker hosts on which load tasks fail most.
+
+    Only map attempts count. Killed ones stay out of the rate, since a host isn't to blame for them.
+    """
     status = F.col("status")
     failed, succeeded = F.count_if(status == "FAILED"), F.count_if(status == "SUCCESS")
     return (
@@ -66,19 +69,23 @@ def host_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def straggler_attempts(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
-    """Successful map attempts that took over `factor` times their job's median.
+    """Find map attempts that ran over `factor` times their job's median and so held up a load.
 
-    A job's record holds all its attempts, so this needs no shuffle.
+    Only successful attempts count, in jobs with at least three. A job's record holds all its
+    attempts, so this needs no shuffle.
     """
 
     def micros(attempt: Column) -> Column:
         return micros_between(attempt["started_at"], attempt["finished_at"])
 
-    map_tasks = F.filter("tasks", lambda task: (task["task_type"] == "MAP") & task["attempts"].isNotNull())
+    map_tasks = F.filter(
+        "tasks", lambda task: (task["task_type"] == "MAP") & task["attempts"].isNotNull()
+    )
     timed = F.filter(
         F.flatten(map_tasks["attempts"]),
         lambda attempt: (attempt["status"] == "SUCCESS") & (micros(attempt) >= 0),
     )
+    durations = F.sort_array(F.transform("timed", micros))
     attempt, median = F.col("attempt"), F.col("median")
     return (
         StagingArea(spark, data_dir)
@@ -86,7 +93,7 @@ def straggler_attempts(spark: SparkSession, data_dir: str, factor: float = 2.0)
         .where(is_job())
         .select("history_path", once(timed).alias("timed"))
         .where(F.size("timed") >= 3)
-        .withColumn("median", once(bind(F.sort_array(F.transform("timed", micros)), median_of_sorted)))
+        .withColumn("median", once(bind(durations, median_of_sorted)))
         .withColumn("attempt", F.explode("timed"))
         .where(micros(attempt) > factor * median)
         .select(

@@ -49,12 +49,13 @@ def consolidate(job_history: DataFrame, log_pages: DataFrame, log_folder: str) -
         .groupBy(F.format_string(LOG_NAME, "job_name", "job_id").alias("file_name"))
         .agg(F.max(F.struct("written_at", "history_path"))["history_path"].alias("history_path"))
     )
+    owned_blocks = blocks.join(owners, "history_path")
     invalid = history_folders(job_history).where(F.col("status") == "invalid")
     report = StoredTable(spark, f"{log_folder}/folders_without_job", "folder string")
     run_together(
         spark,
         [
-            lambda: write_named_files(blocks.join(owners, "history_path"), _BLOCK_ORDER, log_folder),
+            lambda: write_named_files(owned_blocks, _BLOCK_ORDER, log_folder),
             lambda: report.write(invalid),
         ],
     )
@@ -67,7 +68,11 @@ def consolidate(job_history: DataFrame, log_pages: DataFrame, log_folder: str) -
 def consolidate_files(
     spark: SparkSession, jobs_path: str, pages_path: str, log_folder: str, file_format: str = "json"
 ) -> DataFrame:
-    """Consolidate job records and fetched pages that lie in files of any format Spark reads."""
+    """Write one log per job from files of job records and of fetched pages.
+
+    The files may have any format that Spark reads, with the columns of the staging area's tables
+    `job_history` and `log_pages`.
+    """
     jobs = spark.read.load(jobs_path, file_format, SCHEMAS["job_history"], mode="FAILFAST")
     pages = spark.read.load(pages_path, file_format, SCHEMAS["log_pages"], mode="FAILFAST")
     return consolidate(jobs, pages, log_folder)
@@ -76,6 +81,11 @@ def consolidate_files(
 def consolidate_task_logs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """One clean log per job, with a headed block for each attempt, as files and as rows."""
+    """Gather the log pages of all of a job's attempts into one clean text, as a file and as a row.
+
+    Each attempt gets a block headed by its task type, id and URL, with a notice in place of a page
+    that is missing. A file of the same name is replaced.
+    """
     area = StagingArea(spark, data_dir)
-    return consolidate(area.read("job_history"), area.read("log_pages"), output_folder(spark, output_dir))
+    log_folder = output_folder(spark, output_dir)
+    return consolidate(area.read("job_history"), area.read("log_pages"), log_folder)

@@ -23,7 +23,7 @@ def _words(lines: Column) -> Column:
 
 
 def labelled_pages(job_history: DataFrame, log_pages: DataFrame) -> DataFrame:
-    """url, fetched_at and `words` of the pages with an event, and actual_failed where it is known."""
+    """url, fetched_at and `words` of the pages with an event, and actual_failed if it is known."""
     status = F.col("status")
     labels = (
         attempts(job_history)
@@ -52,7 +52,8 @@ def _with_score(training: DataFrame, pages: DataFrame, model_path: str) -> DataF
             LogisticRegression(weightCol="weight", regParam=0.01, maxIter=15),
         ]
     )
-    model = fit_and_save(pipeline, training.withColumns({"label": label, "weight": weight}), model_path)
+    examples = training.withColumns({"label": label, "weight": weight})
+    model = fit_and_save(pipeline, examples, model_path)
     return model.transform(pages).withColumn("failure_score", vector_to_array("probability")[1])
 
 
@@ -62,10 +63,11 @@ def classify_attempt_logs(
     output_dir: str | None = None,
     learn_before: datetime = datetime(2024, 2, 25),
 ) -> DataFrame:
-    """Learn from early pages of known outcome, and score all other pages.
+    """Tell failed attempts from their log text, where the job history lost the outcome.
 
-    Writes `model`, `predictions` and each outcome's `recall`. If the early pages don't show both
-    outcomes, there is no model, and every page gets the one outcome seen, or success.
+    A logistic model learns from the pages of known outcome fetched before `learn_before`, and
+    scores all others. Writes `model`, `predictions` and each outcome's `recall`. If the early pages
+    don't show both outcomes, there is no model: every page gets the one seen, or success.
     """
     area = StagingArea(spark, data_dir)
     folder, actual = output_folder(spark, output_dir), F.col("actual_failed")

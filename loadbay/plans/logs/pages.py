@@ -12,7 +12,10 @@ from loadbay.sources.tables import StagingArea
 
 
 def log_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each URL's last page as plain text without blank lines."""
+    """Turn each URL's last fetched HTML page into plain text without blank lines.
+
+    A fetch that failed gives a notice in place of the text.
+    """
     return page_lines(StagingArea(spark, data_dir).read("log_pages")).select(
         "url",
         "fetch_id",
@@ -33,14 +36,22 @@ def page_events(log_pages: DataFrame) -> DataFrame:
 
 
 def log_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store all events with their stack traces as the table `log_events`, partitioned by day."""
+    """Parse the task logs into a searchable table of events, each with its stack trace.
+
+    `detail` holds the lines between an event and the next. The table is stored as `log_events`,
+    with a folder per day.
+    """
     events = page_events(StagingArea(spark, data_dir).read("log_pages"))
     by_day = events.withColumn("day", F.col("logged_at").cast("date"))
-    return write_and_read(by_day, f"{output_folder(spark, output_dir)}/log_events", "day").drop("day")
+    path = f"{output_folder(spark, output_dir)}/log_events"
+    return write_and_read(by_day, path, "day").drop("day")
 
 
 def exception_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank root causes by the number of pages that end in them."""
+    """Rank the root causes in the task logs by the number of pages that show them.
+
+    A page's root cause is the last exception that it names. Ties share a rank.
+    """
     causes = materialize(
         page_root_causes(StagingArea(spark, data_dir).read("log_pages"))
         .groupBy("root_cause")
@@ -59,7 +70,10 @@ def exception_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failed_load_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each run that wasn't clean: its failed attempts, and the error in the last one's log."""
+    """Tie each load that went wrong to its failed attempts and the error in the last one's log.
+
+    Attempt, host and root_cause are null where the attempt, its page or an exception is missing.
+    """
     area = StagingArea(spark, data_dir)
     last = F.max(F.struct("finished_at", "attempt_id", F.col("log_url").alias("url"), "host"))
     failures = (

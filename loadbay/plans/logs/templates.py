@@ -62,7 +62,8 @@ def message_templates(events: DataFrame, min_variants: int) -> DataFrame:
         )
         .withColumn("shape_id", F.unhex(F.md5(F.concat_ws(" ", *_SOURCE, "shape"))))
     )
-    templates = _templates_of_shapes(shaped.select("shape_id", *_SOURCE, "shape").distinct(), min_variants)
+    shapes = shaped.select("shape_id", *_SOURCE, "shape").distinct()
+    templates = _templates_of_shapes(shapes, min_variants)
     return (
         lookup(shaped, templates, ["shape_id"], spread_by=["url"])
         .groupBy(*_SOURCE, "template")
@@ -83,10 +84,11 @@ def log_templates(
     rare_share: float = 0.001,
     new_hours: int = 24,
 ) -> DataFrame:
-    """The message patterns in the task logs, with their variable parts masked as `<*>`.
+    """Discover the recurring message patterns in the task logs, and flag rare or new ones.
 
-    A pattern is rare below `rare_share` of all events, and new if it first appeared within
-    `new_hours` of the last event.
+    Variable parts are masked as `<*>`: numbers, paths, quoted texts, and words that come in
+    `min_variants` forms or more. A pattern is rare below `rare_share` of all events, and new if it
+    first appeared within `new_hours` of the last event.
     """
     events = page_events(StagingArea(spark, data_dir).read("log_pages"))
     templates = materialize(message_templates(events, min_variants))

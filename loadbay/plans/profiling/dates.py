@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.dates import date_prefix, date_units, repaired_date
+from loadbay.functions.aggregates import sum_where
+from loadbay.functions.dates import date_prefix, is_plain_date, repaired_date
 from loadbay.functions.text import field_at
 from loadbay.operators.layouts import layout_value
 from loadbay.plans.profiling.values import full_lines
@@ -37,7 +38,11 @@ def repair_dates(
     patterns: Sequence[str] = DATE_PATTERNS,
     output_pattern: str = CANONICAL_DATE_PATTERN,
 ) -> DataFrame:
-    """Rewrite every date value in `output_pattern`. One that no pattern reads stays as it is."""
+    """Rewrite the loosely written values of all configured date fields in one form.
+
+    `patterns` are tried in order and read leniently, so `1/2/2014 3:4` becomes
+    `01/02/2014 03:04:00`. A value that none of them reads stays as it is, with is_readable false.
+    """
     area = StagingArea(spark, data_dir)
     return (
         date_values(area.landing, area.config)
@@ -48,27 +53,36 @@ def repair_dates(
     )
 
 
+def _numbers(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit("[0-9]+"), 0).cast("array<int>")
+
+
 def date_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each date field's spellings, and the values that the repair rolls over or cuts short."""
+    """Count how each date field is spelled, and how often the repair changes a value's meaning.
+
+    `spelling` is the finest unit given, or empty or unreadable. `rolled_over` counts values such as
+    02/30, which silently become another day, and `with_rest` those that have an ignored ending.
+    """
     area = StagingArea(spark, data_dir)
     raw, repaired, read = F.col("raw_value"), F.col("repaired"), F.col("read")
-    # A value that only needed padding was read whole, and nothing in it rolled over.
-    is_plain = repaired.startswith(raw) & F.length(raw).isin(10, 13, 16, 19)
-    finest_units = F.lit(["day", "hour", "minute", "second"])
+    # Plain dates of one length are all spelled alike, so one of them stands for the others.
+    stand_in = F.when(is_plain_date(raw), F.left(F.lit("01/01/2000 00:00:00"), F.length(raw)))
+    spellings = (
+        date_values(area.landing, area.config)
+        .groupBy("table_name", "field_name", stand_in.otherwise(raw).alias("raw_value"))
+        .count()
+        .withColumn("repaired", repaired_date(raw))
+        .withColumn("read", F.when(repaired.isNotNull(), date_prefix(raw)))
+    )
+    units_read = F.array_size(_numbers(read))
     spelling = (
-        F.when(repaired.isNotNull(), F.get(finest_units, F.regexp_count(read, F.lit("[0-9]+")) - 3))
+        F.when(read.isNotNull(), F.get(F.lit(["day", "hour", "minute", "second"]), units_read - 3))
         .when(F.btrim(raw, F.lit(" \t")) == "", "empty")
         .otherwise("unreadable")
     )
-    has_rolled = F.when(~is_plain, date_units(raw) != date_units(repaired))
-    return (
-        date_values(area.landing, area.config)
-        .withColumn("repaired", repaired_date(raw))
-        .withColumn("read", F.when(is_plain, raw).when(repaired.isNotNull(), date_prefix(raw)))
-        .groupBy("table_name", "field_name", spelling.alias("spelling"))
-        .agg(
-            F.count("*").alias("value_count"),
-            F.count_if(has_rolled).alias("rolled_over"),
-            F.count_if(read != raw).alias("with_rest"),
-        )
+    has_rolled = _numbers(read) != F.slice(_numbers(repaired), 1, units_read)
+    return spellings.groupBy("table_name", "field_name", spelling.alias("spelling")).agg(
+        F.sum("count").alias("value_count"),
+        sum_where(has_rolled, "count").alias("rolled_over"),
+        sum_where(read != raw, "count").alias("with_rest"),
     )

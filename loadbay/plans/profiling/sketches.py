@@ -17,7 +17,10 @@ TRACKED_VALUES = 3000
 
 
 def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different values each field holds, to spot keys and code lists."""
+    """Estimate how many different values each field holds, to spot keys and code lists cheaply.
+
+    `value_count`, the field's non-empty values, is exact. The estimate errs by about 1 percent.
+    """
     area = StagingArea(spark, data_dir)
     filled = F.nullif("value", F.lit(""))
     return (
@@ -30,8 +33,14 @@ def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_frequent_values(spark: SparkSession, data_dir: str, min_share: float = 0.045) -> DataFrame:
-    """The values that make up about `min_share` of their field or more, such as placeholder ids."""
+def approx_frequent_values(
+    spark: SparkSession, data_dir: str, min_share: float = 0.045
+) -> DataFrame:
+    """Find the values that dominate their field, such as placeholder ids.
+
+    A value is reported if its estimated count is `min_share` of the field's non-empty values or
+    more. Counts err by about a thousandth of those at most.
+    """
     area = StagingArea(spark, data_dir)
     # No more than 1 / min_share values can reach that share.
     leaders = F.call_function(
@@ -49,7 +58,11 @@ def approx_frequent_values(spark: SparkSession, data_dir: str, min_share: float
 
 
 def approx_line_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and the upper percentiles of each table's line size, for sizing load buffers."""
+    """Estimate the median and upper percentiles of each table's line size, for sizing buffers.
+
+    Sizes are UTF-8 bytes without the LF. Each percentile is a size that occurs, and is off by no
+    more than one line in 2,000.
+    """
     landing = StagingArea(spark, data_dir).landing
     percents, size = (50, 90, 99), F.octet_length("line").cast("bigint")
     sizes = F.percentile_approx(size, [percent / 100 for percent in percents], 2000)
@@ -76,8 +89,14 @@ def key_growth(summaries: DataFrame) -> DataFrame:
     )
 
 
-def approx_key_growth(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a sketch of each table's keys per day as `key_summaries`, and estimate their growth."""
+def approx_key_growth(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Estimate each table's distinct keys per data date, and over all dates up to it.
+
+    One small sketch per table and day is stored in `key_summaries`. Both estimates come from
+    those alone, so `key_growth` can combine them with later ones without reading a line again.
+    """
     area = StagingArea(spark, data_dir)
     key = first_field(F.col("line"))
     summaries = (
@@ -86,4 +105,5 @@ def approx_key_growth(spark: SparkSession, data_dir: str, output_dir: str | None
         .groupBy("table_name", "data_date")
         .agg(F.count("*").alias("records"), F.hll_sketch_agg(key, HLL_BITS).alias("keys"))
     )
-    return key_growth(write_and_read(summaries, f"{output_folder(spark, output_dir)}/key_summaries"))
+    path = f"{output_folder(spark, output_dir)}/key_summaries"
+    return key_growth(write_and_read(summaries, path))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loadbay.functions.aggregates import sum_where
 from loadbay.functions.cells import fits_type
 from loadbay.functions.text import field_count, fields
 from loadbay.operators.layouts import layout_value
@@ -10,9 +11,9 @@ from loadbay.sources.landing import Landing, bare_lines, is_well_named
 from loadbay.sources.tables import StagingArea
 
 
-def full_lines(landing: Landing, control: DataFrame, table_column: str) -> DataFrame:
+def full_lines(landing: Landing, control: DataFrame, *columns: str) -> DataFrame:
     """The lines that have their table's width, in the extracts of the tables in `control`."""
-    lines = landing.lines_of(landing.candidates.join(control, "table_name"), table_column, "width")
+    lines = landing.lines_of(landing.candidates.join(control, "table_name"), *columns, "width")
     return lines.where(field_count(F.col("line")) == F.col("width"))
 
 
@@ -23,7 +24,11 @@ def field_values(lines: DataFrame, *columns: str) -> DataFrame:
 
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Empties, distinct values, lengths and the commonest value of every loadable table's fields."""
+    """Profile every field of the loadable tables: empties, distinct values, lengths, top value.
+
+    All counts are exact, over the lines that have their table's width. Values are counted first,
+    so one that fills most of a field is shuffled as a single row per task.
+    """
     area = StagingArea(spark, data_dir)
     config = area.config
     filled = F.nullif("value", F.lit(""))
@@ -35,7 +40,7 @@ def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("layout_no", "field_no")
         .agg(
             F.sum("count").alias("value_count"),
-            F.sum(F.when(filled.isNull(), F.col("count")).otherwise(0)).alias("empty_count"),
+            sum_where(filled.isNull(), "count").alias("empty_count"),
             F.count(filled).alias("distinct_count"),
             F.min(F.length(filled)).alias("min_length"),
             F.max(F.length(filled)).alias("max_length"),
@@ -52,15 +57,16 @@ def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_field_types(spark: SparkSession, data_dir: str, min_percent: int = 95) -> DataFrame:
-    """Propose each table's layout from its lines of the usual width, without maps or catalog.
+    """Propose each table's staging layout from its data alone, for new tables or to check a map.
 
-    A field gets the narrowest type that `min_percent` of its non-empty values fit. All widths are
-    profiled in one pass, and the usual one is picked from the totals.
+    Only lines of the table's usual width count. A field gets the narrowest type that `min_percent`
+    of its non-empty values fit, and `misfits` counts the others. All widths are profiled in one
+    pass, and the usual one is picked from the totals.
     """
     landing = StagingArea(spark, data_dir).landing
     lines = bare_lines(landing.lines_of(landing.candidates.where(is_well_named()), "table_name"))
     value, filled = F.col("value"), F.col("filled")
-    fits = {name: fits_type(value, name) for name in ("INTEGER", "DECIMAL", "DATE")}
+    types = ("INTEGER", "DECIMAL", "DATE")
     totals = (
         field_values(lines.withColumn("fields", field_count(F.col("line"))), "table_name", "fields")
         .groupBy("table_name", "fields", "field_no")
@@ -68,15 +74,15 @@ def infer_field_types(spark: SparkSession, data_dir: str, min_percent: int = 95)
             F.count("*").alias("lines"),
             F.count_if(value != "").alias("filled"),
             F.max(F.length(value)).alias("max_length"),
-            *[F.count_if(holds).alias(name) for name, holds in fits.items()],
+            *[F.sum(fits_type(value, name).cast("int")).alias(name) for name in types],
         )
     )
-    usual = F.min_by("fields", F.struct(-F.col("lines"), "fields")).over(Window.partitionBy("table_name"))
-    suits = {name: (filled > 0) & (100 * F.col(name) >= min_percent * filled) for name in fits}
-    data_type = F.coalesce(*[F.when(suits[name], name) for name in fits], F.lit("TEXT"))
-    fitting = F.coalesce(*[F.when(suits[name], F.col(name)) for name in fits], filled)
+    usual = F.min_by("fields", F.struct(-F.col("lines"), "fields"))
+    suits = {name: (filled > 0) & (100 * F.col(name) >= min_percent * filled) for name in types}
+    data_type = F.coalesce(*[F.when(suits[name], name) for name in types], F.lit("TEXT"))
+    fitting = F.coalesce(*[F.when(suits[name], F.col(name)) for name in types], filled)
     return (
-        totals.withColumn("usual", usual)
+        totals.withColumn("usual", usual.over(Window.partitionBy("table_name")))
         .where(F.col("fields") == F.col("usual"))
         .select(
             "table_name",

@@ -37,10 +37,11 @@ def predict_load_seconds(
     output_dir: str | None = None,
     learn_before: datetime = datetime(2024, 2, 25),
 ) -> DataFrame:
-    """Learn from the timed runs that started early, and predict the duration of all later runs.
+    """Predict how long each file takes to load, to plan the nightly window.
 
-    Writes `model`, `predictions`, and `errors`: the model's mean absolute error beside that of
-    always predicting the median.
+    A linear model learns from the timed runs that started before `learn_before`, and predicts all
+    later runs from their table and record count. Writes `model`, `predictions`, and `errors`: the
+    model's mean absolute error beside that of always predicting the median.
     """
     folder = output_folder(spark, output_dir)
     actual = F.col("actual_seconds")

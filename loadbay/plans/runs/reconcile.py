@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.functions.aggregates import sum_where
 from loadbay.functions.names import table_of
 from loadbay.functions.reports import (
     PROBLEM_SENTENCE,
@@ -13,6 +14,7 @@ from loadbay.functions.reports import (
     sentence_values,
     status_sentence,
 )
+from loadbay.functions.times import micros_between
 from loadbay.operators.frames import union_all
 from loadbay.operators.scratch import materialize, output_folder, run_together
 from loadbay.settings import STAGING_PREFIX
@@ -35,15 +37,16 @@ def _append_new_runs(path: str, rows: DataFrame) -> None:
 
 
 def reconcile_loads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compare each file's record count with what its load reported.
+    """Compare each file's record count with what its load reported, and write its status sentence.
 
-    Sentences are appended to `status_log` under their batch id, and reports that can't be read to
-    `unreadable_reports`. A run that is there already isn't added again.
+    The `verdict` is ok, problem, or unreadable for a missing, cut or doubled report. Sentences are
+    appended to `status_log` under their batch id, and unreadable reports to `unreadable_reports`. A
+    run that is there already isn't added again.
     """
     folder = output_folder(spark, output_dir)
     runs = reconciled(StagingArea(spark, data_dir).read("load_runs"))
-    sentences = runs.where("is_readable").select("batch_id", "run_id", F.col("message").alias("line"))
-    unreadable = runs.where(~F.col("is_readable")).select("batch_id", "run_id", "file_name", "report")
+    sentences = runs.where("is_readable").selectExpr("batch_id", "run_id", "message AS line")
+    unreadable = runs.where("NOT is_readable").select("batch_id", "run_id", "file_name", "report")
     run_together(
         spark,
         [
@@ -51,7 +54,9 @@ def reconcile_loads(spark: SparkSession, data_dir: str, output_dir: str | None =
             lambda: _append_new_runs(f"{folder}/unreadable_reports", unreadable),
         ],
     )
-    return runs.select("run_id", "batch_id", "rec_count", "processed", "inserted", "verdict", "message")
+    return runs.select(
+        "run_id", "batch_id", "rec_count", "processed", "inserted", "verdict", "message"
+    )
 
 
 def batch_verdicts(status_lines: DataFrame, runs: DataFrame) -> DataFrame:
@@ -71,19 +76,28 @@ def batch_verdicts(status_lines: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def close_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Decide which batches close. The table `open_batches` keeps the others for a restart."""
+    """Decide from the status logs which batches close, and which stay open for a restart.
+
+    A batch closes if its log has entries and no problem; a later success doesn't cancel one. The
+    table `open_batches` keeps the others for the next run.
+    """
     area = StagingArea(spark, data_dir)
     verdicts = materialize(batch_verdicts(area.read("status_lines"), area.read("load_runs")))
-    state = StoredTable(spark, f"{output_folder(spark, output_dir)}/open_batches", "batch_id string")
+    path = f"{output_folder(spark, output_dir)}/open_batches"
+    state = StoredTable(spark, path, "batch_id string")
     undecided = state.read().join(verdicts, "batch_id", "left_anti")
     state.write(undecided.union(verdicts.where(~F.col("closed")).select("batch_id")))
     return verdicts
 
 
 def parse_status_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the sentences of old status logs into a load history; other lines get verdict `other`."""
+    """Turn the sentences of old status logs into a load history table.
+
+    The `verdict` is ok or problem, and other for notes and cut sentences. Where a sentence lacks
+    its table, the file's name gives it.
+    """
     line, values = F.col("line"), F.coalesce("ok", "problem")
-    verdict = F.when(F.isnotnull("ok"), "ok").when(F.isnotnull("problem"), "problem").otherwise("other")
+    verdict = F.when(F.isnotnull("ok"), "ok").when(F.isnotnull("problem"), "problem")
     counts = ("rec_count", "processed", "inserted")
     return (
         StagingArea(spark, data_dir)
@@ -93,7 +107,7 @@ def parse_status_log(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             "entry_id",
             "batch_id",
-            verdict.alias("verdict"),
+            verdict.otherwise("other").alias("verdict"),
             F.when(values[0] == "", table_of(values[1])).otherwise(values[0]).alias("table_name"),
             values[1].alias("file_name"),
             *[values[index].cast("bigint").alias(name) for index, name in enumerate(counts, 2)],
@@ -101,12 +115,38 @@ def parse_status_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow up on every file that had a failed load: was it loaded after all, and how soon?
+
+    A file `is_recovered` if its last run is clean. rows_from_failed_runs were inserted by the runs
+    that went wrong, and are in staging twice after a rerun unless they were rolled back.
+    """
+    has_failed = ~F.col("is_clean")
+    first_failure = F.min(F.when(has_failed, F.col("started_at")))
+    is_recovered = F.max_by("is_clean", F.struct("started_at", "run_id"))
+    wait = micros_between(first_failure, F.max("started_at")) / 1e6
+    return (
+        with_totals(StagingArea(spark, data_dir).read("load_runs"))
+        .groupBy("site_id", "file_name")
+        .agg(
+            F.count("*").alias("runs"),
+            F.count_if(has_failed).alias("failed_runs"),
+            first_failure.alias("first_failed_at"),
+            F.zeroifnull(sum_where(has_failed, "inserted")).alias("rows_from_failed_runs"),
+            is_recovered.alias("is_recovered"),
+            F.when(is_recovered, wait).alias("seconds_to_rerun"),
+        )
+        .where(F.col("failed_runs") > 0)
+    )
+
+
 def staging_vs_reports(
     spark: SparkSession, data_dir: str, first_day: date = date(2024, 2, 24)
 ) -> DataFrame:
-    """Compare the rows in staging with the rows reported, per batch, table and data date.
+    """Check that staging holds as many rows as were reported, per batch, table and data date.
 
-    Data dates before `first_day` are left out, because staging no longer holds them.
+    A surplus suggests a double load, and a shortfall lost rows. Data dates before `first_day` are
+    left out, because staging no longer holds them.
     """
     area = StagingArea(spark, data_dir)
     staging_table = F.concat(F.lit(STAGING_PREFIX), "table_name").alias("staging_table")

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.functions.aggregates import sum_where
 from loadbay.functions.times import micros_between, moment, plus_micros
 from loadbay.operators.joins import lookup
 from loadbay.operators.ordering import running_total
@@ -16,29 +17,35 @@ _HOUR_MICROS = 3_600_000_000
 
 
 def load_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs, clean runs, records, speed and the exact 95th percentile duration per table and day.
+    """Track the loads' volume, failures and speed per table and day.
 
-    The percentile comes from a running count, so no task has to hold a day's durations.
+    Speed and the exact 95th percentile duration are those of the timed runs, which ended well. The
+    percentile comes from a running count, so no task has to hold a day's durations.
     """
     day = ["table_name", "load_date"]
-    runs = StagingArea(spark, data_dir).read("load_runs").withColumns(
-        {"load_date": F.col("started_at").cast("date"), "micros": timed_micros()}
+    runs = (
+        StagingArea(spark, data_dir)
+        .read("load_runs")
+        .withColumns({"load_date": F.col("started_at").cast("date"), "micros": timed_micros()})
     )
     is_timed = F.col("micros").isNotNull()
-    records = F.sum(F.when(is_timed, F.col("rec_count")).otherwise(0))
+    records = sum_where(is_timed, "rec_count")
     seconds = F.sum(F.col("micros").cast("decimal(20,0)")) / 1e6
-    totals = with_totals(runs).groupBy(*day).agg(
-        F.count("*").alias("runs"),
-        F.count_if("is_clean").alias("clean_runs"),
-        F.count("micros").alias("timed_runs"),
-        records.alias("records"),
-        (records / seconds).alias("records_per_second"),
+    totals = measure(
+        with_totals(runs)
+        .groupBy(*day)
+        .agg(
+            F.count("*").alias("runs"),
+            F.count_if("is_clean").alias("clean_runs"),
+            F.count("micros").alias("timed_runs"),
+            records.alias("records"),
+            (records / seconds).alias("records_per_second"),
+        )
     )
-    totals = measure(totals)
     durations = runs.where(is_timed).groupBy(*day, "micros").count()
     ranked = running_total(durations, day, "micros", "count", "not_longer")
     percentiles = (
-        lookup(ranked, totals.frame, day, spread_by=["micros"], size_bytes=totals.size_bytes)
+        lookup(ranked, totals, day, spread_by=["micros"])
         .where(100 * F.col("not_longer") >= 95 * F.col("timed_runs"))
         .groupBy(*day)
         .agg((F.min("micros") / 1e6).alias("p95_seconds"))
@@ -47,10 +54,11 @@ def load_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per clock hour: the runs that were active, the most at one instant, and when that first was.
+    """Show how many loads hit the warehouse at once, hour by hour.
 
-    Each run is cut at the hours and becomes +1 at its start and -1 at its end. The running sum of
-    those changes is the number of active runs.
+    Gives each hour's active runs, the most at one instant, and when that first was. A run counts +1
+    at its start and -1 at its end, and the running sum of those changes is the number active, so
+    runs are never compared in pairs.
     """
     origin = moment(datetime.min)
     runs = (
@@ -67,7 +75,8 @@ def load_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     def change(at: Column, step: int) -> Column:
         return F.struct(at.alias("at"), F.lit(step).alias("step"))
 
-    ends = F.array(change(F.greatest(start, hour), 1), change(F.least(end, hour + _HOUR_MICROS), -1))
+    next_hour = hour + _HOUR_MICROS
+    ends = F.array(change(F.greatest(start, hour), 1), change(F.least(end, next_hour), -1))
     hours = F.sequence(start - start % _HOUR_MICROS, end - 1, F.lit(_HOUR_MICROS))
     instants = (
         runs.withColumn("hour", F.explode(hours))

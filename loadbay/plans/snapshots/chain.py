@@ -3,63 +3,76 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.functions.text import binary_digest
 from loadbay.operators.joins import lookup
-from loadbay.operators.scratch import materialize, output_folder, write_and_read
+from loadbay.operators.scratch import materialize, output_folder
 from loadbay.plans.snapshots.diff import files_with_repeats
-from loadbay.plans.snapshots.digest_sets import advance_digest_store, open_digest_store
+from loadbay.plans.snapshots.digest_sets import DigestStore
+from loadbay.settings import DEFAULT_BATCH_ID
+from loadbay.sinks.stored import StoredTable
 from loadbay.sources.landing import FEED, Landing, bare_lines, feed_days
 from loadbay.sources.tables import StagingArea
 
+# The digest comes first, because rows sort fastest by a key whose first bytes differ.
+LINE_IN_FILE = ["digest", "file_id"]
+
+_FAILED_FILES = """file_id bigint, file_path string, site_id bigint, table_name string,
+    data_date date, repeated_lines bigint"""
+_NEW_LINES = """file_id bigint, table_name string, data_date date, line_md5 string, line string,
+    baseline_file_id bigint"""
+
 
 def link_days(daily: DataFrame) -> DataFrame:
     """Store daily files with their feed's previous_file_id and next_file_id."""
-    return materialize(
-        daily.withColumns(
-            {
-                "previous_file_id": F.lag("file_id").over(feed_days()),
-                "next_file_id": F.lead("file_id").over(feed_days()),
-            }
-        )
-    )
+    neighbours = {
+        "previous_file_id": F.lag("file_id").over(feed_days()),
+        "next_file_id": F.lead("file_id").over(feed_days()),
+    }
+    return materialize(daily.withColumns(neighbours))
 
 
 def baseline_digests(landing: Landing, linked: DataFrame, stored_sets: DataFrame) -> DataFrame:
-    """file_id and each line_md5 that isn't new in it: the previous file's, or else the feed's.
+    """file_id and each `digest` that isn't new in it: the previous file's, or else the feed's.
 
     Every baseline is keyed by the file that it is compared with, so all days take a single join.
     """
-    handed_on = landing.lines_of(linked.where(F.col("next_file_id").isNotNull()), "next_file_id")
-    from_files = bare_lines(handed_on).select(
-        F.col("next_file_id").alias("file_id"), F.md5("line").alias("line_md5")
-    )
-    firsts = linked.where(F.col("previous_file_id").isNull()).select(*FEED, "file_id")
+    handed_on = landing.lines_of(linked.where("next_file_id IS NOT NULL"), "next_file_id")
+    from_files = bare_lines(handed_on).select(binary_digest(F.col("line")), "next_file_id")
+    firsts = linked.where("previous_file_id IS NULL").select(*FEED, "file_id")
     from_store = lookup(
-        stored_sets, firsts, FEED, spread_by=["line_md5"], size_bytes=landing.size_bound(firsts)
+        stored_sets, firsts, FEED, spread_by=["line_md5"], size_bound=landing.size_bound(firsts)
     )
-    return from_files.unionByName(from_store.select("file_id", "line_md5"))
+    return from_files.union(from_store.select(F.unhex("line_md5"), "file_id")).toDF(*LINE_IN_FILE)
 
 
-def snapshot_chain(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The lines of each daily file that its feed's last good file before it didn't have.
+def snapshot_chain(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_id: str = DEFAULT_BATCH_ID,
+) -> DataFrame:
+    """Find the lines of each daily file that its feed's last good file before it didn't have.
 
-    A file that repeats a line goes to `failed_files` and is no baseline. The job writes
+    The result equals that of comparing day by day, so a line that vanishes and returns is new
+    again. A file that repeats a line goes to `failed_files` and is no baseline. The job writes
     `new_lines` by table and data date, and leaves each feed's last digests in `digest_sets`.
     """
     area = StagingArea(spark, data_dir)
     landing, folder = area.landing, output_folder(spark, output_dir)
-    store = open_digest_store(folder, area.read("prior_digests"))
+    store = DigestStore(folder, area.read("prior_digests"))
+    failed = StoredTable(spark, f"{folder}/failed_files", _FAILED_FILES)
+    new_lines = StoredTable(spark, f"{folder}/new_lines", _NEW_LINES, ["table_name", "data_date"])
+
     daily = landing.daily(area.control).select("file_id", "file_path", *FEED, "data_date")
-    failed = write_and_read(
-        daily.join(files_with_repeats(landing.lines_of(daily)), "file_id"), f"{folder}/failed_files"
-    )
-    linked = link_days(daily.join(failed, "file_id", "left_anti"))
-    new_lines = (
+    failed.write(daily.join(files_with_repeats(landing.lines), "file_id"), batch_id)
+    linked = link_days(daily.join(failed.read([batch_id]), "file_id", "left_anti"))
+    unknown = (
         bare_lines(landing.lines_of(linked, "table_name", "data_date", "previous_file_id"))
-        .withColumn("line_md5", F.md5("line"))
-        .join(baseline_digests(landing, linked, store.read()), ["file_id", "line_md5"], "left_anti")
+        .withColumn("digest", binary_digest(F.col("line")))
+        .join(baseline_digests(landing, linked, store.before(batch_id)), LINE_IN_FILE, "left_anti")
+        .withColumn("line_md5", F.lower(F.hex("digest")))
         .withColumnRenamed("previous_file_id", "baseline_file_id")
-        .hint("rebalance", "table_name", "data_date")
     )
-    stored = write_and_read(new_lines, f"{folder}/new_lines", "table_name", "data_date")
-    advance_digest_store(store, landing, linked)
-    return stored.select("file_id", "data_date", "line_md5", "line", "baseline_file_id")
+    new_lines.write(unknown.hint("rebalance", *new_lines.partition_by), batch_id)
+    store.advance(landing, linked, batch_id)
+    return new_lines.read([batch_id]).drop("table_name")

@@ -47,7 +47,11 @@ def record_pairs(landing: Landing, daily: DataFrame, feed_column: str) -> DataFr
 def keyed_changes(
     spark: SparkSession, data_dir: str, tables: Sequence[str] = SNAPSHOT_TABLES
 ) -> DataFrame:
-    """The inserts, updates and deletes that turn each daily snapshot into the next."""
+    """Turn consecutive full snapshots into inserts, updates and deletes by key.
+
+    The key is a line's first field, and of several lines with one key the last counts. Applying a
+    file's changes to its feed's previous daily file gives that file's records.
+    """
     area = StagingArea(spark, data_dir)
     daily = area.landing.daily(area.control.where(F.col("table_name").isin(*tables)))
     old, new = F.col("old_line"), F.col("new_line")
@@ -55,26 +59,30 @@ def keyed_changes(
     return (
         record_pairs(area.landing, daily, "table_name")
         .where(~old.eqNullSafe(new))
-        .select(
-            "file_id", "table_name", "data_date", "record_key", change.alias("change_type"), old, new
-        )
+        .withColumn("change_type", change)
+        .select("file_id", "table_name", "data_date", "record_key", "change_type", old, new)
     )
 
 
 def changed_fields(
     spark: SparkSession, data_dir: str, tables: Sequence[str] = SNAPSHOT_TABLES
 ) -> DataFrame:
-    """How often each field changes between snapshots, and how often only its date's spelling."""
+    """Show which fields drive the updates between snapshots.
+
+    `pairs` counts the keys found on two consecutive days, and `changed` those whose field differs.
+    `respelled` are changes that only write the same date anew, and so cause needless reloads.
+    """
     area = StagingArea(spark, data_dir)
     config = area.config
     daily = area.landing.daily(config.loadable.where(F.col("table_name").isin(*tables)))
     pairs = record_pairs(area.landing, daily, "layout_no").dropna(subset=["old_line", "new_line"])
     is_update = F.col("old_line") != F.col("new_line")
+    indexes = F.sequence(F.lit(0), layout_value(config.layouts, "width") - 1)
     per_field = pairs.select(
         "layout_no",
         F.when(is_update, fields(F.col("old_line"))).alias("old"),
         F.when(is_update, fields(F.col("new_line"))).alias("new"),
-    ).withColumn("index", F.explode(F.sequence(F.lit(0), layout_value(config.layouts, "width") - 1)))
+    ).withColumn("index", F.explode(indexes))
     index = F.col("index")
     old, new = F.get("old", index), F.get("new", index)
     is_date = F.array_contains(layout_value(config.layouts, "date_indexes"), index)

@@ -7,13 +7,13 @@ either one shows that an input is not what it should be.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.text import after_first_tab
+from loadbay.filesystem import literal_glob
+from loadbay.functions.text import after_first_tab, binary_digest
 from loadbay.operators.bloom import BloomTable
 from loadbay.operators.frames import local_rows
 from loadbay.operators.joins import lookup
 from loadbay.operators.scratch import measure, output_folder, run_together, write_and_read
 from loadbay.sources.digests import is_digest, old_sets
-from loadbay.filesystem import literal_glob
 from loadbay.sources.landing import FEED, Landing, bare_lines
 from loadbay.sources.tables import StagingArea
 
@@ -34,8 +34,8 @@ def _status(is_malformed: Column, has_repeats: Column) -> Column:
 def files_with_repeats(lines: DataFrame) -> DataFrame:
     """file_id and the number of repeated_lines, for the files that hold a bare line twice."""
     return (
-        _digested(lines)
-        .groupBy("file_id", F.unhex("line_md5"))
+        bare_lines(lines)
+        .groupBy("file_id", binary_digest(F.col("line")))
         .count()
         .where(F.col("count") > 1)
         .groupBy("file_id")
@@ -44,24 +44,23 @@ def files_with_repeats(lines: DataFrame) -> DataFrame:
 
 
 def snapshot_diff_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each extract: whether its comparison can run, and its known, new and gone lines."""
+    """Tell for each extract whether its comparison can run, and count known, new and gone lines.
+
+    The `status` is ok, bad_digest_set or repeated_line. Counts are of distinct lines, and are given
+    for failing comparisons too. gone_digests are those of the feed's set that the file lacks.
+    """
     area = StagingArea(spark, data_dir)
     landing, line = area.landing, F.col("line")
     digest = F.when(is_digest(line), F.unhex(line)).alias("digest")
-    old = measure(area.read("prior_digests").select(*FEED, digest).distinct())
+    stored = area.read("prior_digests").select(*FEED, digest, F.lit(True).alias("is_known"))
+    old = measure(stored.distinct())
     sets = old.frame.groupBy(*FEED).agg(
         F.count("digest").alias("old_digests"), F.bool_or(F.isnull("digest")).alias("is_malformed")
     )
-    lines = _digested(landing.lines_of(landing.candidates, *FEED))
+    digested = bare_lines(landing.lines).withColumn("digest", binary_digest(line))
+    lines = landing.attach(digested, landing.candidates.select("file_id", *FEED))
     counts = (
-        lookup(
-            lines.withColumn("digest", F.unhex("line_md5")),
-            old.frame.withColumn("is_known", F.lit(True)),
-            [*FEED, "digest"],
-            "left",
-            spread_by=["file_id", "line_pos"],
-            size_bytes=old.size_bytes,
-        )
+        lookup(lines, old, ["digest", *FEED], "left", spread_by=["file_id", "line_pos"])
         .groupBy("file_id", "digest", "is_known")
         .count()
         .groupBy("file_id")
@@ -72,7 +71,7 @@ def snapshot_diff_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     extracts = lookup(
-        landing.named_extracts, sets, FEED, "left", spread_by=["file_id"], size_bytes=old.size_bytes
+        landing.named_extracts, sets, FEED, "left", spread_by=["file_id"], size_bound=old.size_bytes
     )
     return (
         extracts.join(counts, "file_id", "left")
@@ -94,33 +93,35 @@ def _run_statuses(landing: Landing, prior_digests: DataFrame) -> DataFrame:
     return (
         lookup(landing.named_extracts, malformed, FEED, "left", spread_by=["file_id"])
         .join(files_with_repeats(landing.lines), "file_id", "left")
-        .select("file_id", "file_path", *FEED, status)
+        .select("file_id", "file_path", *FEED, "data_date", status)
     )
 
 
 def diff_extracts(landing: Landing, prior_digests: DataFrame, folder: str) -> DataFrame:
-    """Compare all extracts with their feeds' digests in one job, and return the new lines.
-
-    `runs` tells each comparison's status. Those that didn't fail write their new lines to `diffs`
-    as text, after the file id and a tab, and all their digests to `md5s`, which has the columns of
-    `prior_digests` and can take its place next time. Both have a folder per table that has rows.
-    """
+    """Compare all extracts with their feeds' digests in one job, and return the new lines."""
     spark = prior_digests.sparkSession
-    runs = write_and_read(_run_statuses(landing, prior_digests), f"{folder}/runs")
-    lines = _digested(landing.lines_of(runs.where(F.col("status") == "ok"), *FEED))
+    runs, known = run_together(
+        spark,
+        [
+            lambda: write_and_read(_run_statuses(landing, prior_digests), f"{folder}/runs"),
+            lambda: measure(old_sets(prior_digests)),
+        ],
+    )
+    passed = runs.where(F.col("status") == "ok").select("file_id", *FEED, "data_date")
+    lines = landing.attach(_digested(landing.lines), passed)
 
     def write_diffs() -> None:
-        known = old_sets(prior_digests)
-        new = lookup(lines, known, known.columns, "left_anti", spread_by=["file_id"])
-        keyed = new.select("table_name", F.concat_ws("\t", "file_id", "line"))
-        keyed.write.partitionBy("table_name").text(f"{folder}/diffs", lineSep="\n")
+        new = lookup(lines, known, ["line_md5", *FEED], "left_anti", spread_by=["file_id"])
+        keyed = new.select("data_date", F.concat_ws("\t", "file_id", "line"))
+        keyed.write.partitionBy("data_date").text(f"{folder}/diffs", lineSep="\n")
 
     def write_digests() -> None:
-        digests = lines.select(*FEED, F.col("line_md5").alias("line"), "file_id")
-        digests.write.partitionBy("table_name").parquet(f"{folder}/md5s")
+        digests = lines.select(*FEED, F.col("line_md5").alias("line"), "file_id", "data_date")
+        digests.write.partitionBy("data_date").parquet(f"{folder}/md5s")
 
     run_together(spark, [write_diffs, write_digests])
-    stored = spark.read.text(literal_glob(f"{folder}/diffs"), lineSep="\n")
+    diffs = literal_glob(f"{folder}/diffs")
+    stored = spark.read.text(diffs, lineSep="\n", recursiveFileLookup=True)
     file_id = F.substring_index("value", "\t", 1).cast("bigint").alias("file_id")
     return stored.withColumn("line", after_first_tab(F.col("value"))).select(
         file_id, F.md5("line").alias("line_md5"), "line"
@@ -128,7 +129,12 @@ def diff_extracts(landing: Landing, prior_digests: DataFrame, folder: str) -> Da
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The new or changed lines of every extract whose comparison doesn't fail."""
+    """Find the new or changed lines of every extract, against its feed's stored digests.
+
+    `runs` tells each comparison's status, and one that fails gives no lines. The others write their
+    new lines to `diffs` as text, after the file id and a tab, and all their digests to `md5s`,
+    which can serve as `prior_digests` next time. Both have a folder per data date that has rows.
+    """
     area = StagingArea(spark, data_dir)
     return diff_extracts(area.landing, area.read("prior_digests"), output_folder(spark, output_dir))
 
@@ -136,10 +142,11 @@ def snapshot_diff(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def diff_files(
     spark: SparkSession, digests_path: str, snapshot_path: str, output_dir: str
 ) -> DataFrame:
-    """Compare one snapshot with a text file or folder of digests, and return the counts.
+    """Find the new or changed lines of one snapshot file, and return their counts.
 
-    Writes the new lines as text to `diffs`, and the digests of all lines to `md5s`, the next run's
-    `digests_path`. An empty output isn't written, and a `SnapshotError` leaves neither.
+    `digests_path` is a text file or folder with one MD5 per line. The job writes the new lines as
+    text to `diffs`, and the digests of all lines to `md5s`, which is the next run's `digests_path`.
+    An empty output isn't written, and a `SnapshotError` leaves neither.
     """
     old = spark.read.text(literal_glob(digests_path)).select(F.lower("value").alias("line_md5"))
     if malformed := old.where(~is_digest(F.col("line_md5"))).first():
@@ -148,7 +155,7 @@ def diff_files(
     lines = _digested(snapshot.select(F.col("value").alias("line")))
     digests = measure(lines.groupBy("line_md5").count())
     if repeated := digests.frame.where(F.col("count") > 1).first():
-        raise SnapshotError(f"repeated_line: {snapshot_path} repeats the line with MD5 {repeated[0]}")
+        raise SnapshotError(f"repeated_line: the line with MD5 {repeated[0]} in {snapshot_path}")
 
     new = measure(lines.join(old.distinct(), "line_md5", "left_anti").select("line"))
     if new.rows:
@@ -181,7 +188,11 @@ def estimate_new_lines(landing: Landing, summary: BloomTable) -> DataFrame:
 def approx_snapshot_diff(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate each extract's new lines from a summary, which is kept as `digest_summary`."""
+    """Estimate quickly how many lines of each extract are new, without shuffling any text.
+
+    The old digests are summarized in a Bloom filter, which is kept as `digest_summary` for later
+    runs. About one new line in 2,000 is taken for known; a known one is never taken for new.
+    """
     area = StagingArea(spark, data_dir)
     path = f"{output_folder(spark, output_dir)}/digest_summary"
     return estimate_new_lines(area.landing, summarize_digest_sets(area.read("prior_digests"), path))

@@ -3,58 +3,85 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.functions.aggregates import sum_where
 from loadbay.functions.text import after_first_tab
 from loadbay.operators.joins import lookup
 from loadbay.operators.scratch import measure, output_folder
+from loadbay.settings import DEFAULT_BATCH_ID
 from loadbay.sinks.stored import StoredTable
 from loadbay.sources.digests import is_digest, old_sets
 from loadbay.sources.landing import FEED, Landing, bare_lines
 from loadbay.sources.tables import StagingArea
 
 _SCHEMA = "site_id bigint, table_name string, line_md5 string, source_file_id bigint"
+_IMPORTED = "imported"
 
 
-def open_digest_store(folder: str, prior_digests: DataFrame) -> StoredTable:
-    """The table `<folder>/digest_sets`. The first time, it is filled from `prior_digests`."""
-    store = StoredTable(prior_digests.sparkSession, f"{folder}/digest_sets", _SCHEMA)
-    if not store.parts():
-        store.write(old_sets(prior_digests).withColumn("source_file_id", F.lit(None)))
-    return store
+class DigestStore:
+    """The table `<folder>/digest_sets`, which starts from `prior_digests`.
 
+    Each batch leaves all feeds' sets as a part of its own, and reads the part before it in the
+    order of the batch ids. So a batch that is run again compares with what it saw the first time.
+    """
 
-def advance_digest_store(store: StoredTable, landing: Landing, daily: DataFrame) -> None:
-    """Give each feed among the `daily` files the digests of its newest, in one commit."""
-    newest = measure(daily.groupBy(*FEED).agg(F.max_by("file_id", "data_date").alias("file_id")))
-    replaced = (
-        bare_lines(landing.lines_of(newest.frame, *FEED))
-        .select(*FEED, F.md5("line").alias("line_md5"), F.col("file_id").alias("source_file_id"))
-        .distinct()
-    )
-    kept = lookup(
-        store.read(), newest.frame, FEED, "left_anti", spread_by=["line_md5"], size_bytes=newest.size_bytes
-    )
-    store.write(kept.unionByName(replaced))
+    def __init__(self, folder: str, prior_digests: DataFrame):
+        self.table = StoredTable(prior_digests.sparkSession, f"{folder}/digest_sets", _SCHEMA)
+        if not self.table.parts():
+            imported = old_sets(prior_digests).withColumn("source_file_id", F.lit(None))
+            self.table.write(imported, _IMPORTED)
+
+    def before(self, batch_id: str) -> DataFrame:
+        """The sets that a batch starts from."""
+        earlier = [part for part in self.table.parts() if part != _IMPORTED and part < batch_id]
+        return self.table.read([max(earlier, default=_IMPORTED)])
 
+    def advance(self, landing: Landing, daily: DataFrame, batch_id: str) -> DataFrame:
+        """Give each feed among the `daily` files the digests of its newest, in one commit."""
+        newest_file = F.max_by("file_id", "data_date").alias("file_id")
+        newest = measure(daily.groupBy(*FEED).agg(newest_file))
+        replaced = (
+            bare_lines(lookup(landing.lines, newest, ["file_id"], spread_by=["line_pos"]))
+            .selectExpr(*FEED, "md5(line) AS line_md5", "file_id AS source_file_id")
+            .distinct()
+        )
+        kept = lookup(self.before(batch_id), newest, FEED, "left_anti", spread_by=["line_md5"])
+        self.table.write(kept.unionByName(replaced), batch_id)
+        return self.table.read([batch_id])
 
-def roll_digest_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace each feed's digest set with that of its newest snapshot; silent feeds keep theirs."""
+
+def roll_digest_sets(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_id: str = DEFAULT_BATCH_ID,
+) -> DataFrame:
+    """Replace each feed's digest set with that of its newest snapshot, for the next comparison.
+
+    A feed that sent no daily file keeps its set, with a null source_file_id. Returns the stored
+    table `digest_sets`.
+    """
     area = StagingArea(spark, data_dir)
-    store = open_digest_store(output_folder(spark, output_dir), area.read("prior_digests"))
-    advance_digest_store(store, area.landing, area.landing.daily(area.control))
-    return store.read()
+    store = DigestStore(output_folder(spark, output_dir), area.read("prior_digests"))
+    return store.advance(area.landing, area.landing.daily(area.control), batch_id)
+
 
+def check_digest_sets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Count the malformed and the repeated rows of each digest set, before a comparison uses it.
 
-def check_digest_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count the malformed and repeated rows of each digest set; write `malformed_digests`."""
+    One malformed row makes a set unusable; those rows go to `malformed_digests`. rows_with_value
+    have text after a tab, which suggests that data lines were stored in place of their digests.
+    """
     rows = StagingArea(spark, data_dir).read("prior_digests")
     line, digest = F.col("line"), F.col("digest")
     rows.where(~is_digest(line)).write.parquet(
         f"{output_folder(spark, output_dir)}/malformed_digests"
     )
-    per_digest = rows.groupBy(*FEED, F.when(is_digest(line), F.lower(line)).alias("digest")).agg(
+    per_digest = rows.groupBy(*FEED, F.when(is_digest(line), F.unhex(line)).alias("digest")).agg(
         F.count("*").alias("rows"), F.count_if(after_first_tab(line) != "").alias("with_value")
     )
-    malformed = F.sum(F.when(digest.isNull(), F.col("rows")).otherwise(0))
+    malformed = sum_where(digest.isNull(), "rows")
     return per_digest.groupBy(*FEED).agg(
         F.sum("rows").alias("total_rows"),
         malformed.alias("malformed_rows"),

@@ -3,44 +3,56 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.text import fields
+from loadbay.functions.text import binary_digest, fields
 from loadbay.operators.joins import lookup
 from loadbay.operators.ordering import with_record_numbers
+from loadbay.operators.scratch import measure
 from loadbay.sources.landing import bare_lines, keyed_lines
 from loadbay.sources.tables import StagingArea
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that make a snapshot comparison fail, with their first and last record number."""
+    """List the lines that an extract holds more than once, which fail its snapshot comparison.
+
+    The first and the last record number show the sender where to look. Repeats are found by
+    digest, and only their text is fetched afterwards.
+    """
     landing = StagingArea(spark, data_dir).landing
-    ends = F.array(F.min("line_pos"), F.max("line_pos"))
-    repeated = (
-        bare_lines(landing.lines_of(landing.candidates))
-        .groupBy("file_id", "line")
-        .agg(F.count("*").alias("occurrences"), ends.alias("line_pos"))
+    first_and_last = F.array(F.min("line_pos"), F.max("line_pos"))
+    repeats = (
+        bare_lines(landing.lines)
+        .groupBy("file_id", binary_digest(F.col("line")))
+        .agg(F.count("*").alias("occurrences"), first_and_last.alias("ends"))
         .where(F.col("occurrences") > 1)
-        .withColumn("line_pos", F.explode("line_pos"))
+        .select("file_id", "occurrences", F.explode("ends").alias("line_pos"))
     )
+    ends = measure(landing.attach(repeats, landing.candidates.select("file_id")))
+    with_text = lookup(landing.lines, ends, ["line_pos", "file_id"], spread_by=["line_pos"])
     return (
-        with_record_numbers(repeated, landing.lines)
+        with_record_numbers(bare_lines(with_text), landing.lines_around(ends.frame))
         .groupBy("file_id", F.md5("line").alias("line_md5"), "line", "occurrences")
         .agg(F.min("record_no").alias("first_record"), F.max("record_no").alias("last_record"))
     )
 
 
 def conflicting_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys that come with different records in one sound extract, and the fields that differ.
+    """Find keys that one sound extract delivers with different records, and the fields that differ.
 
-    Only keys are shuffled to find the repeated ones; the text follows for those few.
+    A digest comparison can't see these, and a merge would silently keep `last_line`. Only keys and
+    hashes are shuffled to find them; the text follows for those few.
     """
     area = StagingArea(spark, data_dir)
-    key = ["file_id", "record_key"]
-    lines = keyed_lines(area.landing.lines_of(area.landing.sound(area.control)))
-    repeated = (
-        lines.groupBy(*key).agg(F.count("*").alias("occurrences")).where(F.col("occurrences") > 1)
+    key, line_hash = ["record_key", "file_id"], F.xxhash64("line")
+    lines = keyed_lines(area.landing.lines)
+    conflicts = (
+        lines.groupBy(*key)
+        .agg(F.count("*").alias("occurrences"), (F.min(line_hash) < F.max(line_hash)).alias("vary"))
+        .where("vary")
     )
+    sound = area.landing.sound(area.control).select("file_id")
+    in_sound_files = area.landing.attach(conflicts, sound, spread_by=["record_key"])
     versions = (
-        lookup(lines, repeated, key, spread_by=["line_pos"])
+        lookup(lines, in_sound_files, key, spread_by=["line_pos"])
         .groupBy(*key, "occurrences", "line")
         .agg(F.max("line_pos").alias("line_pos"))
     )
@@ -54,9 +66,8 @@ def conflicting_keys(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(version).alias("last"),
             (F.min("col") != F.max("col")).alias("differs"),
         )
-        .where(F.col("versions") > 1)
     )
     differing = F.collect_list(F.when(F.col("differs"), F.col("pos") + 1))
-    return per_field.groupBy(*key, "occurrences", "versions").agg(
+    return per_field.groupBy("file_id", "record_key", "occurrences", "versions").agg(
         F.max("last")["line"].alias("last_line"), F.sort_array(differing).alias("differing_fields")
     )

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from loadbay.functions.text import field_at, first_field
 from loadbay.operators.graphs import follow_links
 from loadbay.operators.joins import lookup
-from loadbay.operators.layouts import check_lines, insertable_lines
-from loadbay.plans.loading.claims import CLAIM_TABLE, claim_values
+from loadbay.operators.layouts import check_lines
+from loadbay.plans.loading.claims import CLAIM_TABLE, identified_claims
 from loadbay.plans.loading.stage import stageable_files
 from loadbay.plans.warehouse.members import MEMBER_TABLE
 from loadbay.sources.landing import SOURCE_ORDER
@@ -15,7 +15,11 @@ from loadbay.sources.tables import StagingArea
 
 
 def orphan_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Claims whose member isn't in the site's member snapshot in force on the claim's data date."""
+    """Find claims whose member is missing from the site's member snapshot in force.
+
+    That is its daily MEMBER file with the latest data date not after the claim file's. The `reason`
+    is no_snapshot if there is none, else unknown_member.
+    """
     area = StagingArea(spark, data_dir)
     landing, table, line = area.landing, F.col("table_name"), F.col("line")
     daily = landing.daily(area.control.where(table.isin(CLAIM_TABLE, MEMBER_TABLE)))
@@ -32,7 +36,7 @@ def orphan_claims(spark: SparkSession, data_dir: str) -> DataFrame:
         "member_file_id",
     )
     members = landing.lines_of(daily.where(table == MEMBER_TABLE)).select(
-        F.col("file_id").alias("member_file_id"), first_field(line).alias("member_id")
+        first_field(line).alias("member_id"), F.col("file_id").alias("member_file_id")
     )
     orphans = lookup(
         claims.where(F.col("member_id") != ""),
@@ -46,16 +50,18 @@ def orphan_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claim_adjustment_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace every claim through the claims it adjusts to the original, or to a break or a ring."""
+    """Trace every claim through the claims that it adjusts to the original, `depth` steps away.
+
+    A claim's last delivered version counts. Its `state` is rooted if the chain ends at an original,
+    dangling if it ends at a claim whose prior was never delivered, and cyclic if it has no end.
+    """
     area = StagingArea(spark, data_dir)
     config = area.config.only(CLAIM_TABLE)
-    claim = claim_values(config)
     lines = area.landing.lines_of(stageable_files(area.landing, config), "layout_no", *SOURCE_ORDER)
-    last_prior = F.max_by(claim["prior_claim_id"], F.struct(*SOURCE_ORDER, "line_pos", "file_id"))
+    last_prior = F.max_by("prior_claim_id", F.struct(*SOURCE_ORDER, "line_pos", "file_id"))
     links = (
-        insertable_lines(check_lines(lines, config.layouts))
-        .where(claim["claim_id"].isNotNull())
-        .groupBy(claim["claim_id"].alias("node"))
+        identified_claims(check_lines(lines, config.layouts), config, "prior_claim_id")
+        .groupBy(F.col("claim_id").alias("node"))
         .agg(last_prior.alias("next"))
     )
     return follow_links(links).toDF("claim_id", "state", "root_claim_id", "depth")

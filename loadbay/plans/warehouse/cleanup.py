@@ -5,9 +5,15 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.arrays import names_where
 from loadbay.functions.audit import row_key
-from loadbay.operators.joins import collect_config, lookup
+from loadbay.operators.joins import lookup
 from loadbay.operators.scratch import output_folder, write_and_read
-from loadbay.settings import LOAD_USER, NEW_ROW_CODE, PROCESSED_ROW_CODE, SOURCE_SYSTEM, STAGING_PREFIX
+from loadbay.settings import (
+    LOAD_USER,
+    NEW_ROW_CODE,
+    PROCESSED_ROW_CODE,
+    SOURCE_SYSTEM,
+    STAGING_PREFIX,
+)
 from loadbay.sinks.stored import StoredTable
 from loadbay.sources.runs import with_file_times, with_totals
 from loadbay.sources.tables import StagingArea
@@ -17,8 +23,13 @@ _LOAD_KEY = ("table_name", "etl_batch_id", "fork_data_date", "fork_extract_dttm"
 
 
 def check_audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging rows whose audit columns can't be trusted, with the rules they break."""
-    inserted, extracted, dated = map(F.col, ("etl_insrt_dttm", "fork_extract_dttm", "fork_data_date"))
+    """Find staging rows whose audit columns can't be trusted to tell where the row came from.
+
+    `faults` names the broken rules: a malformed key or batch id, an unknown code, user or source,
+    and times that are missing or out of order.
+    """
+    inserted, extracted = F.col("etl_insrt_dttm"), F.col("fork_extract_dttm")
+    dated = F.col("fork_data_date")
     required = {
         "bad_key": F.octet_length("etl_unique_key") == 16,
         "bad_process_code": F.col("etl_prcs_cd").isin(NEW_ROW_CODE, PROCESSED_ROW_CODE),
@@ -56,11 +67,13 @@ def with_kept_keys(staged_rows: DataFrame) -> DataFrame:
     return matched.select(*staged_rows.columns, kept_key)
 
 
-def remove_double_loads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def remove_double_loads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Remove rows that a retry inserted again under new keys, and return the removed ones.
 
-    One pass writes `staged_rows/removed=false`, the rows that stay, and the audit table
-    `staged_rows/removed=true`.
+    Of rows with the same cells from the same load, the one inserted first stays. One pass writes
+    `staged_rows/removed=false`, the rows that stay, and the audit table `staged_rows/removed=true`.
     """
     marked = with_kept_keys(StagingArea(spark, data_dir).read("staged_rows"))
     stored = write_and_read(
@@ -117,8 +130,8 @@ def rollback_failed_loads(
 ) -> DataFrame:
     """Take the rows of failed loads out of the stored `staged_rows`, so that they can load again.
 
-    Rows that were processed already are held. The job also writes `deleted_rows` and
-    `files_to_reload`.
+    Rows that were processed already are held instead. Returns the counts per table, and also writes
+    the audit table `deleted_rows` and the list `files_to_reload`.
     """
     area = StagingArea(spark, data_dir)
     folder, staged = output_folder(spark, output_dir), area.read("staged_rows")
@@ -128,4 +141,5 @@ def rollback_failed_loads(
     failed = failed_loads(area.read("load_runs"))
     to_reload = StoredTable(spark, f"{folder}/files_to_reload", failed.schema)
     to_reload.write(failed)
-    return roll_back(staging, StoredTable(spark, f"{folder}/deleted_rows", staged.schema), to_reload.read())
+    audit = StoredTable(spark, f"{folder}/deleted_rows", staged.schema)
+    return roll_back(staging, audit, to_reload.read())

@@ -26,7 +26,8 @@ _HISTORY = """site_id bigint, member_id string, version_no int, line string, val
 def _last_per_member(rows: DataFrame, *order: str) -> DataFrame:
     member_id = F.get("cells", 0).alias("member_id")
     last = F.max_by(F.struct("cells", "data_date"), F.struct(*order)).alias("row")
-    return rows.where(member_id.isNotNull()).groupBy(member_id).agg(last).select("member_id", "row.*")
+    identified = rows.where(member_id.isNotNull())
+    return identified.groupBy(member_id).agg(last).select("member_id", "row.*")
 
 
 def staged_members(staged_rows: DataFrame, table_columns: DataFrame) -> DataFrame:
@@ -44,8 +45,8 @@ def delivered_members(landing: Landing, config: LoadConfig) -> DataFrame:
     config = config.only(MEMBER_TABLE)
     lines = landing.lines_of(landing.daily(config.loadable), "layout_no", *SOURCE_ORDER)
     cells = text_cells(config.layouts[0]) if config.layouts else F.array().cast("array<string>")
-    insertable = insertable_lines(check_lines(lines, config.layouts)).withColumn("cells", once(cells))
-    return _last_per_member(insertable, *SOURCE_ORDER, "line_pos", "file_id")
+    rows = insertable_lines(check_lines(lines, config.layouts)).withColumn("cells", once(cells))
+    return _last_per_member(rows, *SOURCE_ORDER, "line_pos", "file_id")
 
 
 def upsert_members(table: StoredTable, delivered: DataFrame) -> None:
@@ -67,7 +68,11 @@ def upsert_members(table: StoredTable, delivered: DataFrame) -> None:
 
 
 def merge_members(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert the daily member files into the table `members`, which starts from the staged rows."""
+    """Upsert the daily member files into the table `members`, leaving one current row per member.
+
+    The table starts from the staged member rows. Each row's `action` tells what the merge did:
+    insert, update, same, or keep if nothing newer was delivered. No member is ever deleted.
+    """
     area = StagingArea(spark, data_dir)
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/members", _MEMBERS)
     if not table.parts():
@@ -103,7 +108,8 @@ def _merge_periods(periods: DataFrame) -> DataFrame:
 def extend_history(table: StoredTable, landing: Landing, daily: DataFrame) -> None:
     """Merge daily member files into a history table. Days that it already covers are ignored."""
     history = table.read()
-    covered = history.groupBy("site_id").agg(F.max(F.greatest("last_seen", "valid_to")).alias("until"))
+    last_day = F.max(F.greatest("last_seen", "valid_to"))
+    covered = history.groupBy("site_id").agg(last_day.alias("until"))
     files = materialize(
         daily.join(covered, "site_id", "left")
         .where(F.col("until").isNull() | (F.col("data_date") > F.col("until")))
@@ -123,7 +129,7 @@ def extend_history(table: StoredTable, landing: Landing, daily: DataFrame) -> No
         ["site_id"],
         "left",
         spread_by=["member_id"],
-        size_bytes=landing.size_bound(next_days),
+        size_bound=landing.size_bound(next_days),
     ).withColumn("valid_to", F.coalesce("valid_to", "next_day"))
     table.write(_merge_periods(delivered.union(closed.select(*delivered.columns))))
 
@@ -134,9 +140,10 @@ def member_history(
     output_dir: str | None = None,
     merge_from: date = date(2024, 3, 1),
 ) -> DataFrame:
-    """Every version of every member's record, with the dates it was valid, in `member_history`.
+    """Keep every version of every member's record in `member_history`, with its validity dates.
 
-    The table is built from the days before `merge_from`, and the later days are merged into it.
+    A version lasts until a daily file changes or lacks the member; valid_to is exclusive. The table
+    is built from the days before `merge_from`, and the later days are merged into it.
     """
     area = StagingArea(spark, data_dir)
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/member_history", _HISTORY)

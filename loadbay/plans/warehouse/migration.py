@@ -15,7 +15,7 @@ from loadbay.functions.audit import row_key
 from loadbay.operators.frames import exact_column, local_rows, no_rows, union_all
 from loadbay.operators.scratch import output_folder
 from loadbay.settings import STAGING_PREFIX, SUCCESSOR_PREFIX
-from loadbay.sinks.warehouse import FolderWarehouse, Warehouse
+from loadbay.sinks.warehouse import CatalogWarehouse, FolderWarehouse, Warehouse
 from loadbay.sources.tables import StagingArea
 
 STAGING_TABLES = STAGING_PREFIX.replace("_", r"\_") + "%"
@@ -105,11 +105,21 @@ def _report(warehouse: Warehouse, steps: list[Step]) -> DataFrame:
     )
 
 
+def migrate_database(spark: SparkSession, database: str, pattern: str, prefix: str) -> DataFrame:
+    """Migrate the tables of a database in Spark's catalog, and report each table's outcome.
+
+    Every table whose name is LIKE `pattern` is copied into the table `prefix` + its name, unless
+    that already holds a row. Case doesn't matter in this catalog.
+    """
+    return migrate(CatalogWarehouse(spark, database), pattern.lower(), prefix.lower())
+
+
 def _stored_family(
     area: StagingArea, output_dir: str | None, pattern: str, prefix: str
 ) -> tuple[FolderWarehouse, list[str]]:
     """Store the old tables and their successors as tables of their own; name the successors."""
-    warehouse = FolderWarehouse.of(area.read("table_columns"), output_folder(area.spark, output_dir))
+    folder = output_folder(area.spark, output_dir)
+    warehouse = FolderWarehouse.of(area.read("table_columns"), folder)
     pairs = table_pairs(warehouse, pattern, prefix)
     successors = [table for table in pairs.values() if table in warehouse.catalog]
     warehouse.fill(area.read("staged_rows"), [*pairs, *successors])
@@ -123,7 +133,12 @@ def migrate_tables(
     pattern: str = STAGING_TABLES,
     prefix: str = SUCCESSOR_PREFIX,
 ) -> DataFrame:
-    """Migrate the staging tables into their successors, and report each table's outcome."""
+    """Copy every staging table LIKE `pattern` into its reshaped successor, by column name.
+
+    Tables go in name order, each all or nothing. The `outcome` is migrated, skipped if the
+    successor holds a row, or failed if it is missing or lacks a column. After a failure the
+    remaining tables are not_reached.
+    """
     warehouse, _ = _stored_family(StagingArea(spark, data_dir), output_dir, pattern, prefix)
     return migrate(warehouse, pattern, prefix)
 
@@ -145,7 +160,11 @@ def stop_during_copy(copy_no: int) -> Callable[[DataFrame], DataFrame]:
 def migrate_tables_restart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """A recovery drill: break off the second copy, migrate again, and return the successors' rows."""
+    """Rehearse a recovery: break off the second copy, migrate again, return the successors' rows.
+
+    The broken copy shows no rows, so the restart doesn't skip it, and finished tables aren't copied
+    again. The rows equal those of a run that never stopped.
+    """
     area = StagingArea(spark, data_dir)
     warehouse, successors = _stored_family(area, output_dir, STAGING_TABLES, SUCCESSOR_PREFIX)
     with suppress(CopyFailed):

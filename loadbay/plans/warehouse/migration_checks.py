@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.audit import row_key
+from loadbay.functions.cells import misfit_reason
 from loadbay.operators.joins import broadcast_config
 from loadbay.settings import STAGING_PREFIX, SUCCESSOR_PREFIX
 from loadbay.sources.config import catalog_tables
@@ -26,7 +27,7 @@ def _position(columns: str, name: Column) -> Column:
 
 
 def migration_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run: the INSERT statement that stands for each step of the migration."""
+    """Show the INSERT statement that stands for each step of the migration, as a dry run."""
     column_list = F.array_join("old_columns.column_name", ",")
     statement = F.format_string(
         "INSERT INTO %s (%s) SELECT %s FROM %s", "new_table", column_list, column_list, "old_table"
@@ -40,8 +41,11 @@ def migration_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each column differs between an old table and its successor, and if that blocks the copy."""
-    names = F.array_union("old_columns.column_name", F.coalesce("new_columns.column_name", F.array()))
+    """Compare each old table with its successor column by column, to see what would break.
+
+    A dropped column or a missing successor `blocks_copy`. Added, moved and retyped columns don't.
+    """
+    new_names = F.coalesce("new_columns.column_name", F.array())
     name, old, new = F.col("column_name"), F.col("old_position"), F.col("new_position")
 
     def definition(columns: str, position: Column) -> Column:
@@ -57,17 +61,50 @@ def schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         _old_tables(StagingArea(spark, data_dir).read("table_columns"))
-        .withColumn("column_name", F.explode(names))
+        .withColumn("column_name", F.explode(F.array_union("old_columns.column_name", new_names)))
         .withColumn("old_position", _position("old_columns", name))
         .withColumn("new_position", _position("new_columns", name))
+        .withColumns({"change_type": change, "blocks_copy": new.isNull()})
+        .select("old_table", name, old, new, "change_type", "blocks_copy")
+    )
+
+
+def migration_misfits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the staged values that don't fit their column in the table's successor.
+
+    A migration copies values unchecked, so a shorter, retyped or newly required column would get
+    data that breaks its definition. The `reason` is one of those for which a load refuses a field.
+    """
+    area = StagingArea(spark, data_dir)
+    successors = _old_tables(area.read("table_columns")).withColumn("new", F.explode("new_columns"))
+    new_columns = broadcast_config(
+        successors.select(
+            F.col("old_table").alias("table_name"),
+            "new",
+            _position("old_columns", F.col("new.column_name")).alias("old_position"),
+        )
+    )
+    value = F.get("cells", F.col("old_position") - 1)
+    return (
+        area.read("staged_rows")
+        .join(new_columns, "table_name")
         .select(
-            "old_table", name, old, new, change.alias("change_type"), new.isNull().alias("blocks_copy")
+            F.col("table_name").alias("old_table"),
+            row_key().alias("row_key"),
+            "new.column_name",
+            misfit_reason(F.coalesce(value, F.lit("")), F.col("new")).alias("reason"),
+            value.alias("bad_value"),
         )
+        .where("reason IS NOT NULL")
     )
 
 
 def verify_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that are missing, extra or different in successors that a restart would skip."""
+    """Check row by row that the successors which a restart would skip are complete copies.
+
+    Rows are matched by key and columns by name. The `finding` is missing, extra or different, and a
+    faithful copy gives no row.
+    """
     area = StagingArea(spark, data_dir)
     staged = area.read("staged_rows")
     filled = staged.select(F.col("table_name").alias("new_table")).distinct()
@@ -85,7 +122,8 @@ def verify_migration(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col(f"{side}_table").alias("table_name"), "old_table", positions.alias("positions")
         )
         values = F.transform("positions", lambda position: F.get("cells", position - 1))
-        return staged.join(tables, "table_name").select("old_table", "etl_unique_key", values.alias(side))
+        rows = staged.join(tables, "table_name")
+        return rows.select("old_table", "etl_unique_key", values.alias(side))
 
     old, new = F.col("old"), F.col("new")
     finding = F.when(new.isNull(), "missing").when(old.isNull(), "extra").otherwise("different")
@@ -94,7 +132,7 @@ def verify_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         shared_values("old")
-        .join(shared_values("new"), ["old_table", "etl_unique_key"], "full")
+        .join(shared_values("new"), ["etl_unique_key", "old_table"], "full")
         .where(~old.eqNullSafe(new))
         .join(pairs.select("old_table", "shared"), "old_table")
         .select(

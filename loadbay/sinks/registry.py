@@ -1,5 +1,7 @@
 """The registry of file contents that have been loaded, one row per digest."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,13 +28,14 @@ class Registry:
             return
         entries = registered_digests(registry_lines).withColumn("origin", F.lit("registry"))
         invalid = registry_lines.where(~is_registry_entry(F.col("line")))
-        run_together(
-            self.table.spark,
-            [lambda: self.invalid_lines.write(invalid), lambda: self.table.write(entries, _IMPORTED)],
-        )
+        writes = [
+            partial(self.invalid_lines.write, invalid),
+            partial(self.table.write, entries, _IMPORTED),
+        ]
+        run_together(self.table.spark, writes)
 
     def digests_outside(self, part: str) -> DataFrame:
-        """The digests of all other parts: what a write of `part`, or a repeat of it, starts from."""
+        """The digests of all other parts: what every try to write `part` starts from."""
         others = [name for name in self.table.parts() if name != part]
         return self.table.read(others).select("content_md5")
 

@@ -12,8 +12,8 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from loadbay.operators.frames import conform, no_rows
 from loadbay import filesystem
+from loadbay.operators.frames import conform, no_rows, union_all
 
 WHOLE = "all"
 
@@ -35,6 +35,7 @@ class StoredTable:
     spark: SparkSession
     path: str
     schema: T.StructType | str
+    partition_by: Sequence[str] = ()
 
     def parts(self) -> dict[str, str]:
         """The folder that holds each part's current rows."""
@@ -48,10 +49,17 @@ class StoredTable:
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The rows stored now, in all parts or in some. Later writes don't change the result."""
-        folders = [path for part, path in self.parts().items() if parts is None or part in parts]
+        folders = [
+            filesystem.literal_glob(folder)
+            for part, folder in self.parts().items()
+            if parts is None or part in parts
+        ]
         if not folders:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(filesystem.literal_glob, folders))
+        reader = self.spark.read.schema(self.schema)
+        if self.partition_by:
+            return conform(union_all(map(reader.parquet, folders)), self.schema)
+        return reader.parquet(*folders)
 
     def write(self, rows: DataFrame, part: str = WHOLE) -> None:
         """Make `rows` the content of a part. Columns are matched by name."""
@@ -60,5 +68,6 @@ class StoredTable:
         (
             conform(rows, self.schema)
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .partitionBy(*self.partition_by)
             .parquet(f"{folder}/v{max(map(_version_no, versions), default=0) + 1}")
         )

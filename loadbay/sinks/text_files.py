@@ -5,17 +5,27 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay import filesystem, raw_files
 
+MAX_NAME_BYTES = 255
+
+
+def _storable(name: Column) -> Column:
+    """A name that every file system takes and that doesn't lead out of its folder."""
+    for character in ("%", "/", "\0"):
+        name = F.replace(name, F.lit(character), F.lit(f"%{ord(character):02X}"))
+    shortened = F.concat(F.md5(name), F.right(name, F.lit(50)))
+    return F.when(F.octet_length(name) > MAX_NAME_BYTES, shortened).otherwise(name)
+
 
 def write_named_files(pieces: DataFrame, order: Sequence[str], folder: str) -> None:
     """Write each `file_name` as its pieces of `text` in order, replacing a file of that name.
 
-    Pieces are streamed, so a file needn't fit in memory. A slash in a name is escaped: no name
-    leads out of the folder.
+    Pieces are streamed, so a file needn't fit in memory. Slashes in a name are escaped as in a URL,
+    and the start of an overlong name gives way to its digest.
     """
     target = filesystem.qualified(pieces.sparkSession.sparkContext, folder)
 
@@ -25,11 +35,10 @@ def write_named_files(pieces: DataFrame, order: Sequence[str], folder: str) -> N
             raw_files.write_text(target, name, map(itemgetter(1), texts))
         yield from ()
 
-    escaped = F.replace(F.replace("file_name", F.lit("%"), F.lit("%25")), F.lit("/"), F.lit("%2F"))
     (
         pieces.repartition("file_name")
         .sortWithinPartitions("file_name", *order)
-        .select(escaped.alias("file_name"), "text")
+        .select(_storable(F.col("file_name")).alias("file_name"), "text")
         .mapInArrow(write, "file_name string")
         .write.save(format="noop", mode="append")
     )

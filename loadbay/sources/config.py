@@ -1,15 +1,19 @@
-"""The load's configuration: control list, column maps and warehouse catalog."""
+"""The load's configuration: control list, column maps and warehouse catalog.
+
+A table is *listed* if the control list gives its *width*, the number of fields in a line. It is
+*loadable* if its map names that many fields, and maps some of them to its staging table's columns.
+"""
 
 from dataclasses import dataclass
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.arrays import names_where
 from loadbay.functions.text import comma_list
-from loadbay.operators.frames import union_all
+from loadbay.operators.frames import no_rows, union_all
 from loadbay.operators.joins import collect_config
 from loadbay.operators.layouts import StagingColumn, TableLayout
 from loadbay.settings import STAGING_PREFIX
@@ -166,6 +170,12 @@ class LoadConfig:
         )
         return cls(F.broadcast(control_lines.sparkSession.createDataFrame(control)), layouts)
 
+    @classmethod
+    def empty(cls, spark: SparkSession) -> "LoadConfig":
+        """The configuration in which no table is listed."""
+        schema = "table_name string, entry_line_no bigint, width int, layout_no int"
+        return cls(no_rows(spark, schema), ())
+
     @property
     def loadable(self) -> DataFrame:
         """The control entries of the loadable tables."""

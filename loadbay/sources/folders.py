@@ -1,16 +1,17 @@
 """Read deliveries and configuration from plain files."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loadbay import filesystem, raw_files
 from loadbay.operators.checksums import md5_of_paths
 from loadbay.operators.frames import local_rows
+from loadbay.operators.joins import lookup
 from loadbay.operators.scratch import materialize
 from loadbay.settings import EXTRACT_SUFFIX
-from loadbay import filesystem, raw_files
 from loadbay.sources.config import MAP_PROPERTIES, LoadConfig
 from loadbay.sources.landing import Landing
 from loadbay.sources.tables import SCHEMAS
@@ -19,17 +20,37 @@ CATALOG_FILE = "catalog.csv"
 
 
 def _file_id() -> Column:
-    return F.xxhash64("_metadata.file_path").alias("file_id")
+    """A file that is delivered again under the same path gets another id."""
+    identity = ("file_path", "file_size", "file_modification_time")
+    return F.xxhash64(*[f"_metadata.{name}" for name in identity]).alias("file_id")
+
 
+def _numbered_lines(text: DataFrame) -> DataFrame:
+    """file_id, line and line_pos, the line's number in its file, however the file was split.
 
-def _line_position() -> Column:
-    """A number that orders a file's lines: twice the split's offset, plus the row's place in its
-    task. Every split but a file's last fills a task alone, with at most one row more than bytes."""
-    place_in_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    return 2 * F.col("_metadata.file_block_start") + place_in_task
+    Within a split, rows get consecutive ids. So each split only needs a shift, which follows from
+    the line counts of the splits before it.
+    """
+    split = ["file_id", "split_start"]
+    lines = materialize(
+        text.select(
+            _file_id(),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("row_id"),
+            F.col("value").alias("line"),
+        )
+    )
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split_start"))
+    shifts = (
+        lines.groupBy(*split)
+        .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
+        .select(*split, (lines_so_far - F.col("last_id")).alias("shift"))
+    )
+    shifted = lookup(lines, shifts, split, spread_by=["row_id"])
+    return shifted.selectExpr("file_id", "row_id + shift AS line_pos", "line")
 
 
-def _probe(function, path: str) -> Column:
+def _probe(function: Callable[[str], bool], path: str) -> Column:
     @F.arrow_udf("boolean")
     def probe(paths: pa.Array) -> pa.Array:
         return pa.array(map(function, paths.to_pylist()), pa.bool_())
@@ -51,28 +72,28 @@ def read_landing(
     spark: SparkSession,
     paths: str | Sequence[str],
     name_glob: str = f"*{EXTRACT_SUFFIX}",
-    site_id: int = 0,
+    site_pattern: str | None = None,
 ) -> Landing:
     """The non-empty files at or below `paths` whose names match, with their lines.
 
-    Large files are read in splits. The lines are stored once, so that all later steps agree on
-    their positions. Lines end at LF only, and a byte order mark isn't part of the first line.
+    Large files are read in splits. The lines are stored once, so that all later steps see the same
+    ones. Lines end at LF only, and a byte order mark isn't part of the first line. The first group
+    of the regex `site_pattern` finds the site_id in a path; it is 0 otherwise.
     """
-    globs = [filesystem.literal_glob(path) for path in ([paths] if isinstance(paths, str) else paths)]
+    globs = list(map(filesystem.literal_glob, [paths] if isinstance(paths, str) else paths))
     options = {"recursiveFileLookup": True, "pathGlobFilter": name_glob}
+    site_id = F.regexp_extract("path", site_pattern or "()", 1).try_cast("bigint")
     files = spark.read.load(globs, "binaryFile", **options).select(
         _file_id(),
-        F.lit(site_id).cast("bigint").alias("site_id"),
+        F.zeroifnull(site_id).alias("site_id"),
         F.col("path").alias("file_path"),
         (~_probe(raw_files.is_link, "path")).alias("is_regular"),
         _probe(raw_files.ends_with_newline, "path").alias("final_newline"),
         F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
         F.col("length").alias("bytes_on_disk"),
     )
-    lines = spark.read.text(globs, lineSep="\n", **options).select(
-        _file_id(), _line_position().alias("line_pos"), F.col("value").alias("line")
-    )
-    return FolderLanding(materialize(files), materialize(lines))
+    text = spark.read.text(globs, lineSep="\n", **options)
+    return FolderLanding(materialize(files), _numbered_lines(text))
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
@@ -82,7 +103,7 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     """
     context = spark.sparkContext
     if not filesystem.exists(context, path):
-        raise FileNotFoundError(path)
+        raise FileNotFoundError(f"{path} doesn't exist")
     schema = "file_path string, is_folder boolean, size_bytes bigint"
 
     def expand(entries: DataFrame, recursive: bool) -> DataFrame:
@@ -101,11 +122,10 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return entries.where(is_regular).drop("is_folder")
 
 
-def read_ordered_lines(spark: SparkSession, path: str, position: str) -> DataFrame:
-    """Each `line` of one text file, with an ascending bigint `position`."""
-    return spark.read.text(filesystem.literal_glob(path)).select(
-        (_line_position() + 1).alias(position), F.col("value").alias("line")
-    )
+def read_numbered_lines(spark: SparkSession, path: str, number: str) -> DataFrame:
+    """Each `line` of one text file, with its number from 1 in the column `number`."""
+    lines = _numbered_lines(spark.read.text(filesystem.literal_glob(path)))
+    return lines.select(F.col("line_pos").alias(number), "line")
 
 
 def read_column_maps(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,6 +134,12 @@ def read_column_maps(spark: SparkSession, folder: str) -> DataFrame:
     return maps.select("_metadata.file_name", F.make_valid_utf8("value").alias("xml_text"))
 
 
+def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder's `catalog.csv`, whose header names the columns of the table `table_columns`."""
+    path, schema = filesystem.literal_glob(f"{folder}/{CATALOG_FILE}"), SCHEMAS["table_columns"]
+    return spark.read.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST")
+
+
 def read_config(
     spark: SparkSession,
     control_list: str,
@@ -123,13 +149,11 @@ def read_config(
 ) -> LoadConfig:
     """Resolve a control list and a folder of column maps.
 
-    The catalog is `table_columns`, or else the folder's `catalog.csv`, which has a header line.
+    The catalog is `table_columns`, or else the folder's own. `properties` names the map properties
+    that hold the three lists.
     """
     if table_columns is None:
-        catalog_file = filesystem.literal_glob(f"{config_folder}/{CATALOG_FILE}")
-        table_columns = spark.read.csv(
-            catalog_file, SCHEMAS["table_columns"], header=True, enforceSchema=False, mode="FAILFAST"
-        )
-    control_lines = read_ordered_lines(spark, control_list, "line_no")
+        table_columns = read_catalog(spark, config_folder)
+    control_lines = read_numbered_lines(spark, control_list, "line_no")
     maps = read_column_maps(spark, config_folder)
     return LoadConfig.resolve(control_lines, maps, table_columns, properties)

@@ -1,4 +1,10 @@
-"""The landing area: delivered files and their lines, and the usual selections of files."""
+"""The landing area: delivered files and their lines, and the usual selections of files.
+
+An *extract* is a regular `.EXT` file with at least one line, and a *feed* is one site's extracts of
+one table. An extract is *sound* if it is well named, its table is in the control list and every
+line has that table's width. Of a feed's sound extracts for one data date, the one made last is the
+*daily file*.
+"""
 
 from collections.abc import Sequence
 from functools import cached_property
@@ -35,7 +41,8 @@ def named_files(files: DataFrame) -> DataFrame:
 
 def candidate_files(files: DataFrame) -> DataFrame:
     """The named files that are extracts if they have a line."""
-    return named_files(files.where(F.col("is_regular") & F.col("file_path").endswith(EXTRACT_SUFFIX)))
+    is_candidate = F.col("is_regular") & F.col("file_path").endswith(EXTRACT_SUFFIX)
+    return named_files(files.where(is_candidate))
 
 
 def is_well_named() -> Column:
@@ -48,6 +55,11 @@ def has_width_throughout() -> Column:
     return (F.col("min_fields") == F.col("width")) & (F.col("max_fields") == F.col("width"))
 
 
+def content_size(line_bytes: Column, records: Column) -> Column:
+    """For files with a line: the bytes of their lines and of the LFs between and after those."""
+    return line_bytes + records - (~F.col("final_newline")).cast("int")
+
+
 def feed_days() -> WindowSpec:
     """For frames with one row per feed and data date, so that the calendar bounds a partition."""
     return Window.partitionBy(*FEED).orderBy("data_date")
@@ -89,12 +101,10 @@ class Landing:
             F.count("*").alias("records"),
             F.min("fields").alias("min_fields"),
             F.max("fields").alias("max_fields"),
-            F.sum(F.octet_length("line") + 1).alias("size_bytes"),
-        )
-        missing_newline = (~F.col("final_newline")).cast("int")
-        return files.join(sizes, "file_id").withColumn(
-            "size_bytes", F.col("size_bytes") - missing_newline
+            F.sum(F.octet_length("line")).alias("line_bytes"),
         )
+        size = content_size(F.col("line_bytes"), F.col("records"))
+        return files.join(sizes, "file_id").withColumn("size_bytes", size).drop("line_bytes")
 
     @cached_property
     def extracts(self) -> DataFrame:
@@ -117,8 +127,8 @@ class Landing:
 
     @cached_property
     def _listing_size(self) -> tuple[int, int]:
-        files, path_bytes = self.files.agg(F.count("*"), F.sum(F.octet_length("file_path"))).first()
-        return files, path_bytes or 0
+        path_bytes = F.zeroifnull(F.sum(F.octet_length("file_path")))
+        return tuple(self.files.agg(F.count("*"), path_bytes).first())
 
     def size_bound(self, per_file: DataFrame) -> int:
         """The most bytes in a frame with a row per file, whose texts are parts of its path."""
@@ -140,12 +150,16 @@ class Landing:
     ) -> DataFrame:
         """Join rows to facts about their file, without sending a huge file to one task."""
         size = self.size_bound(per_file)
-        return lookup(rows, per_file, ["file_id"], how, spread_by=spread_by, size_bytes=size)
+        return lookup(rows, per_file, ["file_id"], how, spread_by=spread_by, size_bound=size)
 
     def lines_of(self, files: DataFrame, *columns: str) -> DataFrame:
         """The lines of `files`, each with the named columns of its file."""
         return self.attach(self.lines, files.select("file_id", *columns))
 
+    def lines_around(self, picked: DataFrame) -> DataFrame:
+        """All lines of the files that some stored rows with a file_id come from."""
+        return self.lines_of(picked.select("file_id").distinct())
+
     def content_digests(self, files: DataFrame) -> DataFrame:
         """file_id and content_md5 of stored, non-empty `files` that have size_bytes."""
         is_small = F.col("size_bytes") <= checksums.IN_MEMORY_BYTES

@@ -10,7 +10,10 @@ from loadbay.functions.times import micros_between
 
 
 def with_totals(runs: DataFrame) -> DataFrame:
-    """Add processed and inserted, null unless the report is_readable, and whether the run is_clean."""
+    """Add processed and inserted, null unless the report is_readable, and is_clean.
+
+    A run is clean if its report says that all the file's records were processed and inserted.
+    """
     processed, inserted = F.col("totals.processed"), F.col("totals.inserted")
     return runs.withColumn("totals", once(report_totals(F.col("report")))).select(
         *runs.columns,
@@ -23,7 +26,8 @@ def with_totals(runs: DataFrame) -> DataFrame:
 
 def run_verdict() -> Column:
     """For runs with totals: ok, problem or unreadable."""
-    return F.when(F.col("is_clean"), "ok").when(F.col("is_readable"), "problem").otherwise("unreadable")
+    verdict = F.when(F.col("is_clean"), "ok").when(F.col("is_readable"), "problem")
+    return verdict.otherwise("unreadable")
 
 
 def with_file_times(runs: DataFrame) -> DataFrame:

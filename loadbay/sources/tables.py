@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadbay.filesystem import literal_glob
 from loadbay.operators.joins import broadcast_config
 from loadbay.sources.config import LoadConfig, control_entries
 from loadbay.sources.landing import Landing
@@ -44,7 +45,8 @@ class StagingArea:
 
     def read(self, table: str) -> DataFrame:
         """One table, with its declared schema."""
-        return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.data_dir}/{table}.parquet")
+        path = literal_glob(f"{self.data_dir}/{table}.parquet")
+        return self.spark.read.schema(SCHEMAS[table]).parquet(path)
 
     @cached_property
     def landing(self) -> Landing:

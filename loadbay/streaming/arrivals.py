@@ -8,26 +8,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadbay.functions.times import slot_no
-from loadbay.operators.scratch import output_folder
+from loadbay.operators.scratch import scratch_scope
 from loadbay.plans.loading.admission import is_accepted
 from loadbay.plans.loading.batch import BatchLoad, open_batch_id
 from loadbay.settings import EXTRACT_SUFFIX
 from loadbay.sinks.stored import StoredTable
 from loadbay.sinks.upserts import UpsertTable
 from loadbay.sources.config import LoadConfig
-from loadbay.sources.folders import read_landing
+from loadbay.sources.folders import read_config, read_landing
 from loadbay.sources.landing import Landing, candidate_files
 from loadbay.sources.tables import StagingArea
-from loadbay.streaming.queries import StreamFolder
-from loadbay.streaming.replay import replay
+from loadbay.streaming.queries import StreamFolder, wait_for
+from loadbay.streaming.replay import replay, replay_folder
 
 FILES_PER_INCREMENT = 1000
 
 
 class ContinuousLoad:
-    """Loads extracts as they land. Every increment is one run of a `BatchLoad`, with its checks and
-    its bookkeeping, in a batch that lasts as long as the stream.
+    """Loads extracts as they land, in a batch that lasts as long as the stream.
 
+    Every increment is one run of a `BatchLoad`, with all its checks and bookkeeping.
     `landing_of` turns the rows of an increment into its files and their lines.
     """
 
@@ -45,7 +45,8 @@ class ContinuousLoad:
 
     def load_increment(self, arrivals: DataFrame, increment: int) -> None:
         """Load an increment, or what an earlier try left undone of it."""
-        self.load.complete_run(self.landing_of(arrivals), self.batch_id, increment + 1)
+        with scratch_scope(self.load.spark):
+            self.load.complete_run(self.landing_of(arrivals), self.batch_id, increment + 1)
 
     def start(self, arrivals: DataFrame) -> list[StreamingQuery]:
         """Start loading a stream of arrivals."""
@@ -62,14 +63,25 @@ class ContinuousLoad:
             .where(F.col("loaded").isNotNull())
             .select("content_md5", "deliveries", "loaded.*")
         )
-        staged = self.load.staging.lineage().groupBy("etl_file_id").count().toDF("file_id", "inserted")
-        return contents.join(staged, "file_id", "left").select(*contents.columns, "inserted").fillna(0)
+        staged = self.load.staging.lineage().groupBy(F.col("etl_file_id").alias("file_id")).count()
+        inserted = F.zeroifnull("count").alias("inserted")
+        return contents.join(staged, "file_id", "left").select(*contents.columns, inserted)
 
 
 def watch_folder(
-    spark: SparkSession, landing_folder: str, config: LoadConfig, warehouse: StreamFolder
-) -> list[StreamingQuery]:
-    """Load every extract that appears below a folder. A file must be complete when it is named."""
+    spark: SparkSession,
+    control_list: str,
+    landing_folder: str,
+    config_folder: str,
+    warehouse: str,
+    interval: str | None = None,
+) -> DataFrame:
+    """Load every extract that appears below a folder, and return the manifest of all runs so far.
+
+    With an `interval` such as "1 minute" the job looks for new files until it is stopped. Without
+    one it loads those that are new since its last start. A file must be complete when it gets its
+    name, and each path is looked at once.
+    """
 
     def landing_of(arrivals: DataFrame) -> Landing:
         return read_landing(spark, [row.path for row in arrivals.collect()])
@@ -83,7 +95,10 @@ def watch_folder(
         maxFilesPerTrigger=FILES_PER_INCREMENT,
         maxFileAge="36500d",
     )
-    return ContinuousLoad(spark, config, warehouse, landing_of).start(listing.select("path"))
+    config = read_config(spark, control_list, config_folder)
+    job = ContinuousLoad(spark, config, StreamFolder(warehouse, interval), landing_of)
+    wait_for(job.start(listing.select("path")))
+    return job.load.manifest.read()
 
 
 class DeliverySessions:
@@ -94,8 +109,11 @@ class DeliverySessions:
     only the sites that an increment touches have their slots chained again.
     """
 
-    def __init__(self, spark: SparkSession, folder: StreamFolder, gap: timedelta = timedelta(minutes=30)):
-        span = "site_id bigint, first_arrival timestamp_ntz, last_arrival timestamp_ntz, files bigint"
+    def __init__(
+        self, spark: SparkSession, folder: StreamFolder, gap: timedelta = timedelta(minutes=30)
+    ):
+        span = """site_id bigint, first_arrival timestamp_ntz, last_arrival timestamp_ntz,
+            files bigint"""
         self.folder, self.gap = folder, gap
         self.slots = UpsertTable(
             spark,
@@ -109,7 +127,8 @@ class DeliverySessions:
 
     def _chained(self, slots: DataFrame) -> DataFrame:
         in_time = Window.partitionBy("site_id").orderBy("slot")
-        quiet_since = F.max("last_arrival").over(in_time.rangeBetween(Window.unboundedPreceding, -1))
+        earlier_slots = in_time.rangeBetween(Window.unboundedPreceding, -1)
+        quiet_since = F.max("last_arrival").over(earlier_slots)
         pause = F.min("first_arrival").over(in_time.rangeBetween(0, 0)) - quiet_since
         return (
             slots.withColumn("opening", F.when(pause.isNull() | (pause > self.gap), F.col("slot")))
@@ -125,15 +144,20 @@ class DeliverySessions:
 
     def _update(self, slots: DataFrame, increment: int) -> None:
         self.slots.upsert(slots, increment)
-        self.sessions.upsert(self._chained(self.slots.read_touched(increment, "site_id")), increment)
+        touched = self.slots.read_touched(increment, "site_id")
+        self.sessions.upsert(self._chained(touched), increment)
 
     def start(self, files: DataFrame) -> list[StreamingQuery]:
         """Start grouping a stream of landed files."""
         slot = slot_no(F.col("arrived_at"), self.gap).alias("slot")
-        slots = candidate_files(files).groupBy("site_id", slot, "table_name").agg(
-            F.min("arrived_at").alias("first_arrival"),
-            F.max("arrived_at").alias("last_arrival"),
-            F.count("*").alias("files"),
+        slots = (
+            candidate_files(files)
+            .groupBy("site_id", slot, "table_name")
+            .agg(
+                F.min("arrived_at").alias("first_arrival"),
+                F.max("arrived_at").alias("last_arrival"),
+                F.count("*").alias("files"),
+            )
         )
         return [self.folder.apply(slots, "slots", self._update)]
 
@@ -142,10 +166,16 @@ class DeliverySessions:
         return self.sessions.read()
 
 
-def stream_load_landing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load extracts as they land, each distinct content exactly once, across restarts."""
+def stream_load_landing(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load extracts continuously as they land, each distinct content exactly once across restarts.
+
+    Of several `deliveries` with one content, the first that the stream meets is loaded. The job
+    writes the same tables as the nightly load.
+    """
     area = StagingArea(spark, data_dir)
-    folder, lines = StreamFolder(output_folder(spark, output_dir)), area.read("extract_lines")
+    folder, lines = replay_folder(spark, output_dir), area.read("extract_lines")
     job = ContinuousLoad(spark, area.config, folder, lambda files: Landing(files, lines))
     job.load.registry.start_from(area.read("checksum_registry"))
     replay(area, ["landing_files"], job.start)
@@ -155,7 +185,11 @@ def stream_load_landing(spark: SparkSession, data_dir: str, output_dir: str | No
 def stream_delivery_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each site's deliveries, so that a batch can start once the site has gone quiet."""
-    job = DeliverySessions(spark, StreamFolder(output_folder(spark, output_dir)))
+    """Group each site's file arrivals into deliveries, so that a batch can start once it is quiet.
+
+    A delivery ends after 30 minutes without a file, and a late row may join two deliveries. They
+    are kept in the table `sessions`.
+    """
+    job = DeliverySessions(spark, replay_folder(spark, output_dir))
     replay(StagingArea(spark, data_dir), ["landing_files"], job.start)
     return job.result()

@@ -4,30 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loadbay.filesystem import literal_glob
 from loadbay.functions.text import field_count
 from loadbay.operators.joins import lookup
-from loadbay.operators.layouts import check_lines, insertable_lines, refused_lines
-from loadbay.operators.scratch import Measured, measure, output_folder
-from loadbay.plans.loading.claims import CLAIM_TABLE, claim_values
+from loadbay.operators.layouts import check_lines, refused_lines
+from loadbay.operators.scratch import Measured, materialize, measure
+from loadbay.plans.loading.claims import CLAIM_TABLE, identified_claims
 from loadbay.sinks.upserts import UpsertTable
 from loadbay.sources.config import LoadConfig
 from loadbay.sources.digests import old_sets
 from loadbay.sources.landing import FEED, SOURCE_ORDER, bare_lines, candidate_files, is_well_named
 from loadbay.sources.tables import StagingArea
 from loadbay.streaming.queries import StreamFolder
-from loadbay.streaming.replay import replay
+from loadbay.streaming.replay import replay, replay_folder
 
 
 def _with_file(lines: DataFrame, files: Measured) -> DataFrame:
-    return lookup(lines, files.frame, ["file_id"], spread_by=["line_pos"], size_bytes=files.size_bytes)
+    return lookup(lines, files, ["file_id"], spread_by=["line_pos"])
 
 
 class RunningWidthCheck:
-    """Keeps `field_counts` per file up to date, and appends lines of a wrong width to `quarantine`."""
+    """Keeps `field_counts` per file up to date; lines of a wrong width go to `quarantine`."""
 
     def __init__(self, files: DataFrame, control: DataFrame, folder: StreamFolder):
         self.folder = folder
-        self.files = measure(candidate_files(files).join(control, "table_name").select("file_id", "width"))
+        listed = candidate_files(files).join(control, "table_name")
+        self.files = measure(listed.select("file_id", "width"))
         self.counts = UpsertTable(
             files.sparkSession,
             f"{folder.path}/field_counts",
@@ -63,21 +65,19 @@ class NewLines:
     def __init__(self, files: DataFrame, prior_digests: DataFrame, folder: StreamFolder):
         self.spark, self.folder = files.sparkSession, folder
         self.files = measure(candidate_files(files).select("file_id", *FEED))
-        self.known = measure(old_sets(prior_digests))
+        self.known = materialize(old_sets(prior_digests))
 
     def start(self, lines: DataFrame) -> list[StreamingQuery]:
         """Start sifting a stream of file_id, line_pos and line. The state holds digests only."""
         key = [*FEED, "line_md5"]
         digested = bare_lines(_with_file(lines, self.files)).withColumn("line_md5", F.md5("line"))
-        unknown = lookup(
-            digested, self.known.frame, key, "left_anti", spread_by=["line_pos"], size_bytes=self.known.size_bytes
-        )
-        return [self.folder.append(unknown.select(*key, "line").dropDuplicates(key), "new_lines")]
+        first_sightings = digested.select(*key, "line").dropDuplicates(key)
+        return [self.folder.append(first_sightings.join(self.known, key, "left_anti"), "new_lines")]
 
     def result(self) -> DataFrame:
         """The new lines so far."""
         schema = "site_id bigint, table_name string, line_md5 string, line string"
-        return self.spark.read.schema(schema).parquet(f"{self.folder.path}/new_lines")
+        return self.spark.read.schema(schema).parquet(literal_glob(f"{self.folder.path}/new_lines"))
 
 
 class CurrentClaims:
@@ -90,7 +90,8 @@ class CurrentClaims:
 
     def __init__(self, files: DataFrame, config: LoadConfig, folder: StreamFolder):
         self.folder, self.config = folder, config.only(CLAIM_TABLE)
-        claim_files = candidate_files(files).where(is_well_named()).join(self.config.loadable, "table_name")
+        well_named = candidate_files(files).where(is_well_named())
+        claim_files = well_named.join(self.config.loadable, "table_name")
         self.files = measure(claim_files.select("file_id", "layout_no", *SOURCE_ORDER))
         self.claims = UpsertTable(
             files.sparkSession,
@@ -103,16 +104,11 @@ class CurrentClaims:
     def start(self, lines: DataFrame) -> list[StreamingQuery]:
         """Start applying a stream of file_id, line_pos and line."""
         checked = check_lines(_with_file(lines, self.files), self.config.layouts)
-        claim = claim_values(self.config)
-        values = [claim[name].alias(name) for name in self._VALUES]
+        version = F.struct(*SOURCE_ORDER, "line_pos", "file_id", *self._VALUES)
         newest = (
-            insertable_lines(checked)
-            .where(claim["claim_id"].isNotNull())
-            .groupBy(claim["claim_id"].alias("claim_id"))
-            .agg(
-                F.max(F.struct(*SOURCE_ORDER, "line_pos", "file_id", *values)).alias("newest"),
-                F.count("*").alias("versions"),
-            )
+            identified_claims(checked, self.config, *self._VALUES)
+            .groupBy("claim_id")
+            .agg(F.max(version).alias("newest"), F.count("*").alias("versions"))
             .select("claim_id", "newest.*", "versions")
         )
         refused = refused_lines(checked).select(
@@ -128,28 +124,45 @@ class CurrentClaims:
         return self.claims.read()
 
 
-def stream_field_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """A running width check of every file while its lines are still arriving."""
+def stream_field_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep a running width check of every file while its lines are still arriving.
+
+    Each increment updates `field_counts` and appends its bad lines to `quarantine`, exactly once.
+    """
     area = StagingArea(spark, data_dir)
-    folder = StreamFolder(output_folder(spark, output_dir))
+    folder = replay_folder(spark, output_dir)
     job = RunningWidthCheck(area.read("landing_files"), area.control, folder)
     replay(area, ["extract_lines"], job.start)
     return job.result()
 
 
-def stream_new_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each feed's new or changed lines, emitted once as they stream in."""
+def stream_new_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Emit each new or changed line once as lines stream in, into the table `new_lines`.
+
+    A line is new if its feed neither has it in the stored digests nor sent it earlier in the
+    stream, however long ago.
+    """
     area = StagingArea(spark, data_dir)
-    folder = StreamFolder(output_folder(spark, output_dir))
+    folder = replay_folder(spark, output_dir)
     job = NewLines(area.read("landing_files"), area.read("prior_digests"), folder)
     replay(area, ["extract_lines"], job.start)
     return job.result()
 
 
-def stream_upsert_claims(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The current claim table, kept up to date from streaming extract lines."""
+def stream_upsert_claims(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep the table `claims` current from streaming lines, with one row per claim.
+
+    The version from the newest extract wins whenever it arrives, so a late old one never overwrites
+    it. Refused lines go to `quarantine`.
+    """
     area = StagingArea(spark, data_dir)
-    folder = StreamFolder(output_folder(spark, output_dir))
+    folder = replay_folder(spark, output_dir)
     job = CurrentClaims(area.read("landing_files"), area.config, folder)
     replay(area, ["extract_lines"], job.start)
     return job.result()

@@ -9,13 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from loadbay.functions.pages import event_columns, text_lines
 from loadbay.functions.times import slot_no
 from loadbay.operators.frames import union_all
-from loadbay.operators.scratch import output_folder
 from loadbay.sinks.stored import StoredTable
 from loadbay.sinks.upserts import UpsertTable
 from loadbay.sources.logs import attempts, has_log, is_captured
 from loadbay.sources.tables import StagingArea
 from loadbay.streaming.queries import StreamFolder
-from loadbay.streaming.replay import replay
+from loadbay.streaming.replay import replay, replay_folder
 
 
 class LogLevelCounts:
@@ -45,7 +44,9 @@ class LogLevelCounts:
             .withColumn("digest", F.explode(F.array(F.unhex(F.md5(line)), F.lit(None))))
             .dropDuplicates(["window_start", "log_level", "url", "digest"])
             .groupBy("window_start", "log_level")
-            .agg(F.count(digest).alias("event_count"), F.count_if(digest.isNull()).alias("url_count"))
+            .agg(
+                F.count(digest).alias("event_count"), F.count_if(digest.isNull()).alias("url_count")
+            )
         )
         return [self.folder.apply(counts, "log_levels", self.counts.upsert)]
 
@@ -55,13 +56,15 @@ class LogLevelCounts:
 
 
 class CapturedLogs:
-    """Keeps in `attempt_pages` whether each attempt's log was fetched within `limit` of its job's end.
+    """Keeps in `attempt_pages` whether each log was fetched within `limit` of its job's end.
 
     An outer join of two streams would need watermarks, and those drop late rows. So both sides are
     stored as narrow `sightings`, and each increment matches the URLs that it touches again.
     """
 
-    def __init__(self, spark: SparkSession, folder: StreamFolder, limit: timedelta = timedelta(hours=1)):
+    def __init__(
+        self, spark: SparkSession, folder: StreamFolder, limit: timedelta = timedelta(hours=1)
+    ):
         self.folder, self.limit = folder, limit
         self.sightings = StoredTable(
             spark,
@@ -102,13 +105,13 @@ class CapturedLogs:
         self.matches.upsert(matches, increment)
 
     def start(self, job_history: DataFrame, pages: DataFrame) -> list[StreamingQuery]:
-        """Start matching a stream of job records with a stream of fetches; either may come first."""
+        """Start matching a stream of job records with one of fetches; either may come first."""
         wanted = attempts(job_history).where(has_log())
         fetched = pages.where(is_captured())
         sightings = union_all(
             [
-                wanted.select("log_url", F.col("written_at").alias("seen_at"), "history_path"),
-                fetched.select("url", "fetched_at", "fetch_id").toDF("log_url", "seen_at", "fetch_id"),
+                wanted.selectExpr("log_url", "written_at AS seen_at", "history_path"),
+                fetched.selectExpr("url AS log_url", "fetched_at AS seen_at", "fetch_id"),
             ]
         )
         return [self.folder.apply(sightings, "sightings", self._update)]
@@ -118,15 +121,27 @@ class CapturedLogs:
         return self.matches.read()
 
 
-def stream_log_levels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Log events by level in ten-minute windows, counted as the pages are fetched."""
-    job = LogLevelCounts(spark, StreamFolder(output_folder(spark, output_dir)))
+def stream_log_levels(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Count log events by level in ten-minute windows, as the pages are fetched.
+
+    Windows go by the event's own time, and an event that is fetched again counts once. Each
+    increment updates the table `log_levels`.
+    """
+    job = LogLevelCounts(spark, replay_folder(spark, output_dir))
     replay(StagingArea(spark, data_dir), ["log_pages"], job.start)
     return job.result()
 
 
-def stream_attempt_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Match finished jobs with arriving pages, to show which logs weren't captured within an hour."""
-    job = CapturedLogs(spark, StreamFolder(output_folder(spark, output_dir)))
+def stream_attempt_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Match finished jobs with arriving pages, to show which logs weren't captured within an hour.
+
+    Either side may arrive first. The table `attempt_pages` has every job's log URLs, each with its
+    first good fetch in that hour if there is one.
+    """
+    job = CapturedLogs(spark, replay_folder(spark, output_dir))
     replay(StagingArea(spark, data_dir), ["job_history", "log_pages"], job.start)
     return job.result()

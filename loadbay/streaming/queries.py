@@ -1,11 +1,46 @@
 """Starting streaming queries whose progress is kept beside their output."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+# Without watermarks state never expires, so it is kept on disk instead of the executors' heaps.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_starting = Lock()
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in what the session leaves unset while a query starts, which copies the settings.
+
+    Stateful queries don't merge small partitions as batch queries do, and each partition costs a
+    commit. So the default is one per core.
+    """
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with _starting:
+        unset = {
+            name: value
+            for name, value in (_STATE_SETTINGS | partitions).items()
+            if spark.conf.get(name, None) is None
+        }
+        for name, value in unset.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
 
 @dataclass(frozen=True)
 class StreamFolder:
@@ -17,17 +52,35 @@ class StreamFolder:
     path: str
     interval: str | None = None
 
+    @property
+    def progress(self) -> str:
+        """The folder of the queries' checkpoints."""
+        return f"{self.path}/progress"
+
     def _writer(self, stream: DataFrame, name: str) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        progress = f"{self.path}/progress/{name}"
+        progress = f"{self.progress}/{name}"
         return stream.writeStream.trigger(**trigger).option("checkpointLocation", progress)
 
     def append(self, stream: DataFrame, name: str) -> StreamingQuery:
         """Append the stream's rows to the Parquet table `name`, exactly once."""
-        return self._writer(stream, name).start(f"{self.path}/{name}", "parquet", "append")
+        with _stream_defaults(stream.sparkSession):
+            return self._writer(stream, name).start(f"{self.path}/{name}", "parquet", "append")
 
     def apply(
         self, stream: DataFrame, name: str, handle: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Hand each increment's new or updated rows to `handle`, which must bear a repeat."""
-        return self._writer(stream, name).outputMode("update").foreachBatch(handle).start()
+        with _stream_defaults(stream.sparkSession):
+            return self._writer(stream, name).outputMode("update").foreachBatch(handle).start()
+
+
+def wait_for(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()

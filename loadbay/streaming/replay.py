@@ -1,37 +1,23 @@
 """Feed stored tables through a streaming job, to backfill it or to rehearse its recovery."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadbay.operators.scratch import scratch_folder
 from loadbay import filesystem
+from loadbay.operators.scratch import output_folder, scratch_folder
 from loadbay.sources.tables import SCHEMAS, StagingArea
+from loadbay.streaming.queries import StreamFolder, wait_for
 
 
-@contextmanager
-def _one_state_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """Stateful queries don't merge small partitions as batch queries do; each costs a commit."""
-    setting = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(configured), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, configured)
-
-
-def wait_for(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+def replay_folder(spark: SparkSession, output_dir: str | None) -> StreamFolder:
+    """The folder for a replay. One with stored progress is refused: its rows would count twice."""
+    folder = StreamFolder(output_folder(spark, output_dir))
+    if filesystem.exists(spark.sparkContext, folder.progress):
+        raise FileExistsError(f"{folder.path} already holds a stream; replay into a new folder")
+    return folder
 
 
 def replay(
@@ -49,17 +35,15 @@ def replay(
     folder = scratch_folder(spark, "replay")
     for table in tables:
         rows = area.read(table)
-        turn = F.pmod(F.xxhash64(*rows.columns[:2]), F.lit(increments))
-        rows.withColumn("turn", turn).write.partitionBy("turn").parquet(f"{folder}/waiting/{table}")
+        dealt = rows.withColumn("turn", F.pmod(F.xxhash64(*rows.columns[:2]), F.lit(increments)))
+        dealt.write.partitionBy("turn").parquet(f"{folder}/waiting/{table}")
         filesystem.make_folder(context, f"{folder}/arrived/{table}")
 
+    def deliver(table: str, turn: int) -> DataFrame:
+        inbox = f"{folder}/arrived/{table}"
+        for delivery in filesystem.find(context, f"{folder}/waiting/{table}", f"turn={turn}"):
+            filesystem.rename(context, delivery, f"{inbox}/{turn}")
+        return spark.readStream.schema(SCHEMAS[table]).parquet(inbox, recursiveFileLookup=True)
+
     for turn in range(increments):
-        streams = []
-        for table in tables:
-            inbox = f"{folder}/arrived/{table}"
-            for delivery in filesystem.find(context, f"{folder}/waiting/{table}", f"turn={turn}"):
-                filesystem.rename(context, delivery, f"{inbox}/{turn}")
-            streams.append(spark.readStream.schema(SCHEMAS[table]).parquet(inbox, recursiveFileLookup=True))
-        with _one_state_partition_per_core(spark):
-            queries = start(*streams)
-        wait_for(queries)
+        wait_for(start(*[deliver(table, turn) for table in tables]))

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadbay.operators.scratch import output_folder
 from loadbay.sinks.upserts import UpsertTable
 from loadbay.sources.runs import with_totals
 from loadbay.sources.tables import StagingArea
 from loadbay.streaming.queries import StreamFolder
-from loadbay.streaming.replay import replay
+from loadbay.streaming.replay import replay, replay_folder
 
 _FILE = ("batch_id", "site_id", "file_name")
 
@@ -65,8 +64,14 @@ class BatchBoard:
         return self.batches.read()
 
 
-def stream_batch_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Which batches still have files that need a rerun, as load reports come in."""
-    job = BatchBoard(spark, StreamFolder(output_folder(spark, output_dir)))
+def stream_batch_status(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep a live board of batches, which shows the files that still need a rerun.
+
+    A file is pending until its latest run is clean, in whatever order the reports come in. Each
+    increment updates `file_status` and `batch_status`.
+    """
+    job = BatchBoard(spark, replay_folder(spark, output_dir))
     replay(StagingArea(spark, data_dir), ["load_runs"], job.start)
     return job.result()

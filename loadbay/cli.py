@@ -29,6 +29,7 @@ from loadbay.plans.snapshots.diff import diff_files
 from loadbay.plans.warehouse.migration import migrate_database
 from loadbay.session import build_session
 from loadbay.sinks.database import Connection
+from loadbay.sinks.stored import read_stored_table
 from loadbay.sources.capture import capture_folders
 from loadbay.streaming.arrivals import watch_folder
 
@@ -46,6 +47,7 @@ FILE_JOBS = (
     migrate_database,
     consolidate_files,
     capture_folders,
+    read_stored_table,
 )
 
 _PARSERS = {

@@ -11,11 +11,11 @@ from loadbay.operators.scratch import Measured, measure
 MAX_CONFIG_ROWS = 100_000
 MAX_BROADCAST_BYTES = 64 << 20
 ROWS_PER_SLICE = 50_000
+PROBES_PER_SLICE = 100
 # A key that isn't among this many heaviest holds less than that fraction of the rows.
 SLICED_KEYS = 20_000
 # A stream can't be counted ahead, so each of its keys gets this many slices.
 STREAM_SLICES = 16
-_PROBES_PER_SLICE = 100
 
 
 def collect_config(rows: DataFrame) -> pa.Table:
@@ -64,13 +64,13 @@ def lookup(
 def _slices_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Estimate the sizes of the hot keys. That only balances the tasks: every row is joined."""
     most_slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = F.least(F.ceil(F.col("count") / _PROBES_PER_SLICE), F.lit(most_slices))
+    slices = F.least(F.ceil(F.col("count") / PROBES_PER_SLICE), F.lit(most_slices))
     return (
         rows.select(*keys)
-        .sample(min(1.0, _PROBES_PER_SLICE / ROWS_PER_SLICE), seed=0)
+        .sample(min(1.0, PROBES_PER_SLICE / ROWS_PER_SLICE), seed=0)
         .groupBy(F.xxhash64(*keys).alias("_key"))
         .count()
-        .where(F.col("count") > _PROBES_PER_SLICE)
+        .where(F.col("count") > PROBES_PER_SLICE)
         .orderBy(F.desc("count"))
         .limit(SLICED_KEYS)
         .select("_key", slices.alias("_slices"))

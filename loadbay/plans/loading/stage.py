@@ -17,7 +17,7 @@ from loadbay.sinks.staging import FILE_COLUMNS, Staging
 from loadbay.sinks.stored import StoredTable
 from loadbay.sources.config import LoadConfig
 from loadbay.sources.folders import read_config, read_landing
-from loadbay.sources.landing import FEED, Landing, is_well_named
+from loadbay.sources.landing import FEED, Landing, is_well_named, named_files
 from loadbay.sources.tables import StagingArea
 
 
@@ -52,10 +52,11 @@ def stage_files(
     config = read_config(spark, control_list, config_folder).only(table_name)
     if not config.layouts:
         raise ValueError(f"table {table_name} isn't loadable")
-    landing = read_landing(spark, paths)
-    if misnamed := landing.candidates.where(~is_well_named()).first():
+    landing = read_landing(spark, paths, name_glob="*")
+    files = named_files(landing.files)
+    if misnamed := files.where(~is_well_named()).first():
         raise ValueError(f"the name of {misnamed.file_path} gives no data date and extract time")
-    lines = landing.lines_of(landing.candidates.withColumn("layout_no", F.lit(0)), *FILE_COLUMNS)
+    lines = landing.lines_of(files.withColumn("layout_no", F.lit(0)), *FILE_COLUMNS)
     staging = Staging(spark, output_dir, config)
     counts = _stage_and_count(staging, lines, batch_id, table_name)
     return landing.files.select("file_id", "file_path").join(counts, "file_id")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.times import moment
+from loadbay.operators.frames import union_all
 from loadbay.operators.models import fit_and_save
 from loadbay.operators.scratch import output_folder, write_and_read
 from loadbay.sources.runs import timed_micros
@@ -16,10 +17,7 @@ from loadbay.sources.tables import StagingArea
 
 
 def duration_model() -> Pipeline:
-    """A start-up time plus a time per record, which each table adjusts to its own rate.
-
-    A table that wasn't seen in training gets the common rate.
-    """
+    """A start-up time plus a common time per record, which each known table adjusts."""
     return Pipeline(
         stages=[
             StringIndexer(inputCol="table_name", outputCol="table_no", handleInvalid="keep"),
@@ -55,7 +53,9 @@ def predict_load_seconds(
     if median is None:
         scored = runs.where(~is_early).withColumn("predicted_seconds", F.lit(None).cast("double"))
     else:
-        model = fit_and_save(duration_model(), training, f"{folder}/model")
+        # Every run also teaches without its table, which sets the common rate that new tables get.
+        examples = union_all([training, training.drop("table_name")])
+        model = fit_and_save(duration_model(), examples, f"{folder}/model")
         scored = model.transform(runs.where(~is_early))
         scored = scored.withColumn("predicted_seconds", F.greatest("prediction", F.lit(0.0)))
 

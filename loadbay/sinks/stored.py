@@ -28,6 +28,24 @@ def _version_no(folder: str) -> int:
     return int(folder.rpartition("/v")[2])
 
 
+def _current_folders(spark: SparkSession, path: str) -> dict[str, str]:
+    marks = filesystem.find(spark.sparkContext, path, "*/v*/_SUCCESS")
+    complete = sorted((mark.rpartition("/")[0] for mark in marks), key=_version_no)
+    return {unquote(folder.split("/")[-2]): folder for folder in complete}
+
+
+def read_stored_table(spark: SparkSession, path: str, part: str | None = None) -> DataFrame:
+    """Read a table that a job keeps, such as a staging table or the rejects, or one part of it."""
+    folders = [
+        filesystem.literal_glob(folder)
+        for name, folder in _current_folders(spark, path).items()
+        if part in (None, name) and filesystem.find(spark.sparkContext, folder, "[^_.]*")
+    ]
+    if not folders:
+        raise FileNotFoundError(f"nothing is stored at {path}")
+    return union_all(map(spark.read.parquet, folders))
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """One table. Only one job may write to it at a time."""
@@ -39,9 +57,7 @@ class StoredTable:
 
     def parts(self) -> dict[str, str]:
         """The folder that holds each part's current rows."""
-        marks = filesystem.find(self.spark.sparkContext, self.path, "*/v*/_SUCCESS")
-        complete = sorted((mark.rpartition("/")[0] for mark in marks), key=_version_no)
-        return {unquote(folder.split("/")[-2]): folder for folder in complete}
+        return _current_folders(self.spark, self.path)
 
     def version(self, part: str = WHOLE) -> int:
         """The number of a part's current version; 0 if it has none."""

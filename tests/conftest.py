@@ -6,17 +6,20 @@ from pathlib import Path
 import pytest
 
 from loadbay.session import build_session
-from tests.support import Tables
+from tests.awkward import write_awkward_tables
+from tests.support import Site, Tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "6g",
+        # The tests run many short queries, which end before the optimizing compiler pays off.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        ),
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(folder / "checkpoints"),
-        "spark.sql.warehouse.dir": str(folder / "catalog"),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.log.level": "OFF",
     }
     session = build_session("local[*]", settings)
@@ -24,21 +27,45 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def set_option(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def data_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture
-def tables(tmp_path) -> Tables:
+def tables(spark, tmp_path) -> Tables:
     return Tables(tmp_path / "tables")
 
 
+@pytest.fixture
+def site(tmp_path) -> Site:
+    return Site(tmp_path)
+
+
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")

@@ -3,17 +3,20 @@
 import hashlib
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from loadbay.crosscheck import statements
+from loadbay.sinks.stored import read_stored_table
 from loadbay.sources.tables import SCHEMAS
 
 
@@ -40,6 +43,10 @@ class Tables:
     def add(self, table: str, **values) -> None:
         self.rows[table].append(values)
 
+    def clear(self, *tables: str) -> None:
+        for table in tables:
+            self.rows[table].clear()
+
     def _next_id(self, table: str) -> int:
         return len(self.rows[table]) + 1
 
@@ -89,6 +96,36 @@ class Tables:
         """Land a well named extract with the data date `day`, written MMdd."""
         return self.file(f"{table}_2024{day}_2024{day}_230000.EXT", lines, **values)
 
+    def run(self, file_name: str, inserted: int | None, **values) -> None:
+        """Record a load of five records. Without `inserted`, it left no report."""
+        usual = {
+            "batch_id": "1",
+            "site_id": 1,
+            "table_name": "T",
+            "file_name": file_name,
+            "rec_count": 5,
+            "started_at": datetime(2024, 2, 24),
+            "exit_code": 0,
+            "report": None if inserted is None else f"Total - 1 9 5 {inserted} 0 0 0\n",
+        }
+        self.add("load_runs", run_id=self._next_id("load_runs"), **usual | values)
+
+    def job(self, history_path: str, log_urls: Sequence[str]) -> None:
+        """Record a job that has one task, with an attempt per URL."""
+        attempts = [{"attempt_id": f"a{no}", "log_url": url} for no, url in enumerate(log_urls)]
+        self.add(
+            "job_history",
+            history_path=history_path,
+            job_id=f"job_{self._next_id('job_history')}",
+            job_name="load",
+            written_at=datetime(2024, 2, 24),
+            tasks=[{"task_id": "t0", "task_type": "MAP", "attempts": attempts}],
+        )
+
+    def page(self, url: str, html: str, **values) -> None:
+        usual = {"url": url, "html": html, "fetched_at": datetime(2024, 2, 24), "http_status": 200}
+        self.add("log_pages", fetch_id=self._next_id("log_pages"), **usual | values)
+
     def write(self) -> str:
         self.folder.mkdir(exist_ok=True)
         for table, rows in self.rows.items():
@@ -97,6 +134,48 @@ class Tables:
         return str(self.folder)
 
 
+class Site:
+    """Plain files for a load: a control list, a configuration folder and a landing folder.
+
+    VISIT has the fields ID, NAME and SEEN, and can be loaded. PLAN is listed but has no map.
+    """
+
+    def __init__(self, folder: Path):
+        self.control_list, self.config, self.landing = (
+            str(folder / name) for name in ("tables.txt", "config", "landing")
+        )
+        Path(self.config).mkdir()
+        Path(self.landing).mkdir()
+        Path(self.control_list).write_text("VISIT,3\nPLAN,2\n")
+        Path(self.config, "map_VISIT.xml").write_text(column_map("ID,NAME,SEEN", dates="SEEN"))
+        Path(self.config, "catalog.csv").write_text(
+            "table_name,column_name,column_no,data_type,max_length,is_nullable\n"
+            "NWTAP_VISIT,ID,1,INTEGER,,false\n"
+            "NWTAP_VISIT,SEEN,2,DATE,,true\n"
+            "NWTAP_VISIT,NAME,3,TEXT,5,true\n"
+        )
+
+    @property
+    def folders(self) -> tuple[str, str, str]:
+        """The first three arguments of a job on plain files."""
+        return self.control_list, self.landing, self.config
+
+    def deliver(self, name: str, content: str) -> str:
+        path = Path(self.landing, name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content.encode())
+        return str(path)
+
+    def deliver_visits(self, day: str, content: str) -> str:
+        """Land a well named VISIT extract with the data date `day`, written MMdd."""
+        return self.deliver(f"VISIT_2024{day}_2024{day}_230000.EXT", content)
+
+
+def stored(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The current rows of a table that a job keeps in its folder."""
+    return read_stored_table(spark, f"{folder}/{table}")
+
+
 def stated(name: str, data_dir: str) -> pa.Table:
     """What DuckDB returns for one of the library's SQL statements."""
     with duckdb.connect() as database:
@@ -124,6 +203,12 @@ def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     )
 
 
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def values(frame: DataFrame, *columns: str) -> list:
     """Sorted tuples of the given columns, or of all; plain values for a single column."""
     rows: Iterable = map(tuple, (frame.select(*columns) if columns else frame).collect())

@@ -1,12 +1,10 @@
 """The eight audit columns that every staging row carries."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadbay.settings import LOAD_USER, NEW_ROW_CODE, SOURCE_SYSTEM
+from loadbay.settings import NEW_ROW_CODE, LoadOptions
 
 AUDIT_FIELDS = (
     T.StructField("etl_unique_key", T.BinaryType()),
@@ -21,29 +19,21 @@ AUDIT_FIELDS = (
 AUDIT_COLUMNS = tuple(field.name for field in AUDIT_FIELDS)
 
 
-@dataclass(frozen=True)
-class AuditStamp:
-    """Who loads rows, from which system and in which batch."""
-
-    batch_id: str
-    user: str = LOAD_USER
-    source_system: str = SOURCE_SYSTEM
-
-    def columns(self) -> list[Column]:
-        """The audit columns for rows that have their file's extract_time and data_date.
-
-        The keys are random, so store the rows before using them.
-        """
-        return [
-            F.expr("unhex(replace(uuid(), '-')) AS etl_unique_key"),
-            F.lit(NEW_ROW_CODE).alias("etl_prcs_cd"),
-            F.lit(self.user).alias("etl_insrt_user_id"),
-            F.lit(self.source_system).alias("etl_src_sys_cd"),
-            F.lit(self.batch_id).alias("etl_batch_id"),
-            F.expr("localtimestamp() AS etl_insrt_dttm"),
-            F.expr("extract_time AS fork_extract_dttm"),
-            F.expr("CAST(data_date AS TIMESTAMP_NTZ) AS fork_data_date"),
-        ]
+def audit_values(batch_id: str, options: LoadOptions) -> list[Column]:
+    """The audit columns for rows that have their file's extract_time and data_date.
+
+    The keys are random, so store the rows before using them.
+    """
+    return [
+        F.expr("unhex(replace(uuid(), '-')) AS etl_unique_key"),
+        F.lit(NEW_ROW_CODE).alias("etl_prcs_cd"),
+        F.lit(options.load_user).alias("etl_insrt_user_id"),
+        F.lit(options.source_system).alias("etl_src_sys_cd"),
+        F.lit(batch_id).alias("etl_batch_id"),
+        F.expr("localtimestamp() AS etl_insrt_dttm"),
+        F.expr("extract_time AS fork_extract_dttm"),
+        F.expr("CAST(data_date AS TIMESTAMP_NTZ) AS fork_data_date"),
+    ]
 
 
 def row_key(unique_key: Column | str = "etl_unique_key") -> Column:

@@ -1,5 +1,7 @@
 """Whether a delivered field fits a catalog type, and what the staging table then stores."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,29 +23,31 @@ def spark_type(data_type: str) -> T.DataType:
     return _SPARK_TYPES.get(data_type, T.StringType())
 
 
-def fits_type(field: Column, data_type: str) -> Column:
+def fits_type(field: Column, data_type: str, date_patterns: Sequence[str]) -> Column:
     """Whether a field is an INTEGER, a DECIMAL or a DATE."""
     if data_type == "DATE":
-        return is_readable_date(field)
+        return is_readable_date(field, date_patterns)
     return field.rlike(rf"^{NUMBER_FORMS[data_type]}\z")
 
 
-def misfit_reason(field: Column, column: Column) -> Column:
+def misfit_reason(field: Column, column: Column, date_patterns: Sequence[str]) -> Column:
     """Why a `column` struct of data_type, max_length and is_nullable refuses a field, or null."""
-    data_type = column["data_type"]
     reason = F.when(field == "", F.when(~column["is_nullable"], "missing_value"))
     for name, fault in (("INTEGER", "bad_number"), ("DECIMAL", "bad_number"), ("DATE", "bad_date")):
-        reason = reason.when(data_type == name, F.when(~fits_type(field, name), fault))
+        fits = fits_type(field, name, date_patterns)
+        reason = reason.when(column["data_type"] == name, F.when(~fits, fault))
     return reason.when(F.length(field) > column["max_length"], "too_long")
 
 
-def text_cell(field: Column, data_type: str) -> Column:
+def text_cell(field: Column, data_type: str, date_patterns: Sequence[str]) -> Column:
     """A fitting field as staged text: null if empty, canonical for a date, else as delivered."""
-    return repaired_date(field) if data_type == "DATE" else F.when(field != "", field)
+    if data_type == "DATE":
+        return repaired_date(field, date_patterns)
+    return F.when(field != "", field)
 
 
-def typed_cell(field: Column, data_type: str) -> Column:
+def typed_cell(field: Column, data_type: str, date_patterns: Sequence[str]) -> Column:
     """A fitting field as a value of its column's type; null if it is empty."""
     if data_type == "DATE":
-        return readable_timestamp(field)
-    return text_cell(field, data_type).try_cast(spark_type(data_type).simpleString())
+        return readable_timestamp(field, date_patterns)
+    return F.when(field != "", field).try_cast(spark_type(data_type).simpleString())

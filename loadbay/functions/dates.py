@@ -11,24 +11,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loadbay.functions.text import SEPARATOR_REGEX
 from loadbay.functions.times import UNITS, format_timestamp, is_in_calendar, pattern_pieces
 from loadbay.settings import CANONICAL_DATE_PATTERN, DATE_PATTERNS
 
-# A real date in canonical form, or the start of one. Most values are, and only need padding.
+# A plain date is a real date in this pattern, whole or cut after the year, hour or minute. Most
+# values are plain, and take a shortcut if those four forms are the patterns in use.
+_PLAIN_PATTERN = "MM/dd/yyyy HH:mm:ss"
+_PLAIN_FORMS = [_PLAIN_PATTERN[:length] for length in (19, 16, 13, 10)]
 _PLAIN = (
     r"(?:(?:0[1-9]|1[0-2])/(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])/(?:29|30)"
     r"|(?:0[13578]|1[02])/31|02/29(?=/..(?:0[48]|[2468][048]|[13579][26])))"
     r"/(?!0000)[0-9]{4}(?: (?:[01][0-9]|2[0-3])(?::[0-5][0-9]){0,2})?"
 )
-# Years 1000 to 8999 are so far from the calendar's ends that two-digit units can't roll past them.
-SURELY_READABLE = rf"[0-9]{{1,2}}/[0-9]{{1,2}}/[1-8][0-9]{{3}}(?:[^0-9\t]++[0-9]{{0,2}})*+|{_PLAIN}"
 
 
 def is_plain_date(value: Column) -> Column:
-    """Whether a value is a real date in canonical form, possibly without its finer units."""
+    """Whether a value is a real date that is read whole and needs no more than padding."""
     return value.rlike(rf"^{_PLAIN}\z")
 
 
+def _literal_regex(character: str) -> str:
+    return rf"\x{{{ord(character):x}}}"
+
+
 def _number_regex(unit: str, is_fixed_length: bool) -> str:
     """One unit's number, as a group. A year must be 1 to 9999."""
     if is_fixed_length:
@@ -48,13 +54,17 @@ def _regex_and_units(patterns: Sequence[str]) -> tuple[str, list[str]]:
         units = [piece for piece in pieces if piece in UNITS]
         if len(set(units)) < len(units) or not {"yyyy", "MM", "dd"} <= set(units):
             raise ValueError(f"date pattern {pattern!r} needs yyyy, MM and dd, and no unit twice")
-        regexes = [
-            _number_regex(piece, following in UNITS) if piece in UNITS else rf"\x{{{ord(piece):x}}}"
+        steps = [
+            _number_regex(piece, following in UNITS) if piece in UNITS else _literal_regex(piece)
             for piece, following in zip(pieces, [*pieces[1:], None])
         ]
-        choices.append("".join(regexes))
-        group_units += units
-    return "|".join(choices), group_units
+        if choices and choices[-1][: len(steps)] == steps:
+            # A pattern that only cuts the previous one short makes the rest of that one optional.
+            choices[-1] = [*steps, f"(?:{''.join(choices[-1][len(steps) :])})?"]
+        else:
+            choices.append(steps)
+            group_units += units
+    return "|".join(map("".join, choices)), group_units
 
 
 def _rolled(value: Column, patterns: Sequence[str]) -> Column:
@@ -72,23 +82,41 @@ def _rolled(value: Column, patterns: Sequence[str]) -> Column:
     return F.try_add(F.expr("TIMESTAMP_NTZ '0001-01-01'"), elapsed.try_cast("interval"))
 
 
-def date_prefix(value: Column) -> Column:
-    """The start of `value` that the usual patterns read; empty if none matches."""
-    return F.regexp_extract(value, f"^(?:{_regex_and_units(DATE_PATTERNS)[0]})", 0)
+def date_prefix(value: Column, patterns: Sequence[str] = DATE_PATTERNS) -> Column:
+    """The start of `value` that the patterns read; empty if none matches."""
+    return F.regexp_extract(value, f"^(?:{_regex_and_units(patterns)[0]})", 0)
+
+
+def surely_readable(patterns: Sequence[str]) -> str:
+    """A regex that nearly all readable fields match whole, and no others.
+
+    Years 1000 to 8999 are so far from the calendar's ends that two-digit units can't roll past.
+    """
+    year, unit = "[1-8][0-9]{3}", "[0-9]{1,2}"
+    if list(patterns) == _PLAIN_FORMS:
+        return f"{unit}/{unit}/{year}(?:[^0-9{SEPARATOR_REGEX}]++[0-9]{{0,2}})*+|{_PLAIN}"
+    numbers = dict.fromkeys(UNITS, "[0-9]{2}") | {"yyyy": year}
+    pieces = pattern_pieces(patterns[0])
+    return "".join(numbers.get(piece) or _literal_regex(piece) for piece in pieces)
 
 
-def is_readable_date(value: Column) -> Column:
-    """Whether the usual patterns read `value`."""
-    is_rolled_well = is_in_calendar(_rolled(value, DATE_PATTERNS)).eqNullSafe(True)
-    return value.contains("/") & (value.rlike(rf"^(?:{SURELY_READABLE})\z") | is_rolled_well)
+def is_readable_date(value: Column, patterns: Sequence[str] = DATE_PATTERNS) -> Column:
+    """Whether the patterns read `value`."""
+    is_readable = is_in_calendar(_rolled(value, patterns)).eqNullSafe(True)
+    if list(patterns) != _PLAIN_FORMS:
+        return is_readable
+    is_sure = value.rlike(rf"^(?:{surely_readable(patterns)})\z")
+    return F.when(~value.contains("/"), False).when(is_sure, True).otherwise(is_readable)
 
 
-def readable_timestamp(value: Column) -> Column:
+def readable_timestamp(value: Column, patterns: Sequence[str] = DATE_PATTERNS) -> Column:
     """The time of a value that is known to be readable or empty; null if it is empty."""
+    time = F.when(value != "", _rolled(value, patterns))
+    if list(patterns) != _PLAIN_FORMS:
+        return time
     day_and_time = F.concat(value.substr(4, 2), value.substr(11, 9))
     iso = F.concat_ws("-", value.substr(7, 4), value.substr(1, 2), day_and_time)
-    plain = F.when(is_plain_date(value), iso.cast("timestamp_ntz"))
-    return plain.when(value != "", _rolled(value, DATE_PATTERNS))
+    return F.when(is_plain_date(value), iso.cast("timestamp_ntz")).otherwise(time)
 
 
 def repaired_date(
@@ -102,7 +130,7 @@ def repaired_date(
         time = _rolled(text, patterns)
         return format_timestamp(F.when(is_in_calendar(time), time), output_pattern)
 
-    if (tuple(patterns), output_pattern) != (DATE_PATTERNS, CANONICAL_DATE_PATTERN):
+    if (list(patterns), output_pattern) != (_PLAIN_FORMS, _PLAIN_PATTERN):
         return rewritten(value)
     is_plain = is_plain_date(value)
     padded = F.when(is_plain, F.overlay(F.lit("00/00/0000 00:00:00"), value, 1))

@@ -1,14 +1,18 @@
 """Lines and their fields. Nothing is quoted, escaped or trimmed in an extract."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loadbay.settings import FIELD_SEPARATOR
 
+SEPARATOR_REGEX = re.escape(FIELD_SEPARATOR)
+
 
 def fields(line: Column) -> Column:
     """The fields of a line. An empty line has none."""
-    return F.when(line != "", F.split(line, FIELD_SEPARATOR, -1)).otherwise(F.array())
+    return F.when(line != "", F.split(line, SEPARATOR_REGEX)).otherwise(F.array())
 
 
 def field_count(line: Column) -> Column:
@@ -21,9 +25,8 @@ def token_count(line: Column, separators: str) -> Column:
     """The number of non-empty runs of characters other than `separators`."""
     if not separators:
         raise ValueError("at least one separator character is needed")
-    escaped = "".join(f"\\x{{{ord(character):x}}}" for character in separators)
-    # A split at one plain character needs no regex matching.
-    pattern = separators if separators in ("\t", ",", ";", " ") else f"[{escaped}]"
+    # Spark splits at a single character without any regex matching.
+    pattern = "|".join(map(re.escape, separators))
     return F.size(F.array_remove(F.split(line, pattern), ""))
 
 

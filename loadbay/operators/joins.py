@@ -49,7 +49,8 @@ def lookup(
 
     The table is broadcast if it is within `MAX_BROADCAST_BYTES` and the session allows broadcasts.
     It is stored and measured to find that out, unless the caller's `size_bound` already shows it.
-    A larger table is joined by `sliced_join`. `how` is inner, left, left_semi or left_anti.
+    A larger table is joined by `sliced_join`, or plainly if there is no `spread_by` because no key
+    repeats in `rows`. `how` is inner, left, left_semi or left_anti.
     """
     spark = rows.sparkSession
     if not isinstance(table, Measured) and not _may_broadcast(spark, size_bound):
@@ -58,6 +59,8 @@ def lookup(
         table, size_bound = table.frame, table.size_bytes
     if _may_broadcast(spark, size_bound):
         return rows.join(F.broadcast(table), list(keys), how)
+    if not spread_by:
+        return rows.join(table, list(keys), how)
     return sliced_join(rows, table, keys, how, spread_by)
 
 

@@ -2,16 +2,16 @@
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.binding import bind, once
 from loadbay.functions.cells import NUMBER_FORMS, misfit_reason, text_cell, typed_cell
-from loadbay.functions.dates import SURELY_READABLE
-from loadbay.functions.text import fields
-from loadbay.settings import FIELD_SEPARATOR
+from loadbay.functions.dates import surely_readable
+from loadbay.functions.text import SEPARATOR_REGEX, fields
+from loadbay.settings import DATE_PATTERNS, LoadOptions
 
 _LAYOUT_TYPES = {
     "table_name": "string",
@@ -22,7 +22,7 @@ _LAYOUT_TYPES = {
         is_nullable: boolean, field_index: int>>""",
 }
 
-_IN_FIELD = f"[^{FIELD_SEPARATOR}]"
+_IN_FIELD = f"[^{SEPARATOR_REGEX}]"
 
 
 @dataclass(frozen=True)
@@ -45,6 +45,7 @@ class TableLayout:
     field_names: tuple[str, ...]
     date_indexes: tuple[int, ...]
     columns: tuple[StagingColumn, ...]
+    options: LoadOptions = field(compare=False)
 
     @property
     def width(self) -> int:
@@ -63,9 +64,9 @@ def layout_value(layouts: Sequence[TableLayout], attribute: str) -> Column:
     return F.get(F.from_json(F.lit(values), f"array<{_LAYOUT_TYPES[attribute]}>"), "layout_no")
 
 
-def _surely_fits(column: StagingColumn) -> str:
+def _surely_fits(column: StagingColumn, date_patterns: Sequence[str]) -> str:
     if column.data_type == "DATE":
-        form = SURELY_READABLE
+        form = surely_readable(date_patterns)
     elif column.data_type in NUMBER_FORMS:
         form = NUMBER_FORMS[column.data_type]
     else:
@@ -76,18 +77,21 @@ def _surely_fits(column: StagingColumn) -> str:
 
 def _surely_insertable(layout: TableLayout) -> str:
     """A regex that nearly all insertable lines of a table match, and no others."""
-    forms = {column.field_index: _surely_fits(column) for column in layout.mapped_columns}
+    patterns = layout.options.date_patterns
+    forms = {column.field_index: _surely_fits(column, patterns) for column in layout.mapped_columns}
     in_order = [forms.get(index, f"{_IN_FIELD}*+") for index in range(layout.width)]
-    return rf"^(?!\z){FIELD_SEPARATOR.join(in_order)}\z"
+    return rf"^(?!\z){SEPARATOR_REGEX.join(in_order)}\z"
 
 
 def _first_refusal(line_fields: Column, layouts: Sequence[TableLayout]) -> Column:
+    date_patterns = layouts[0].options.date_patterns if layouts else DATE_PATTERNS
+
     def verdict(column: Column) -> Column:
-        field = F.get(line_fields, column["field_index"])
+        value = F.get(line_fields, column["field_index"])
         return F.struct(
-            misfit_reason(field, column).alias("reason"),
+            misfit_reason(value, column, date_patterns).alias("reason"),
             column["name"].alias("column_name"),
-            field.alias("bad_value"),
+            value.alias("bad_value"),
         )
 
     verdicts = F.transform(layout_value(layouts, "mapped_columns"), verdict)
@@ -102,7 +106,7 @@ def check_lines(lines: DataFrame, layouts: Sequence[TableLayout]) -> DataFrame:
 
     Otherwise it holds the `reason` and, if a field is to blame, the first `column_name` that
     refuses its field and that `bad_value`. One regex match clears most lines, and only the rest
-    are examined column by column.
+    are examined column by column. The layouts must be those of one configuration.
     """
     matches = " ".join(
         f"WHEN {no} THEN line RLIKE r'{_surely_insertable(layout)}'"
@@ -120,14 +124,15 @@ def refused_lines(checked: DataFrame) -> DataFrame:
 
 def insertable_lines(checked: DataFrame) -> DataFrame:
     """The checked lines that staging takes, split into `fields`."""
-    return checked.where("refusal IS NULL").withColumn("fields", F.split("line", FIELD_SEPARATOR))
+    return checked.where("refusal IS NULL").withColumn("fields", F.split("line", SEPARATOR_REGEX))
 
 
-def _cells(layout: TableLayout, convert: Callable[[Column, str], Column]) -> dict[str, Column]:
-    def field(index: int | None) -> Column:
-        return F.lit("") if index is None else F.get("fields", index)
+def _cells(layout: TableLayout, convert: Callable[..., Column]) -> dict[str, Column]:
+    def cell(column: StagingColumn) -> Column:
+        value = F.lit("") if column.field_index is None else F.get("fields", column.field_index)
+        return convert(value, column.data_type, layout.options.date_patterns)
 
-    return {each.name: convert(field(each.field_index), each.data_type) for each in layout.columns}
+    return {column.name: cell(column) for column in layout.columns}
 
 
 def typed_cells(layout: TableLayout) -> dict[str, Column]:

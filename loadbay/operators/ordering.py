@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadbay.operators.scratch import materialize
+
 # Bits of a 64-bit position that the lower levels take. The top level orders the other 23.
 LEVEL_BITS = (18, 23)
 
@@ -66,25 +68,21 @@ def with_record_numbers(picked: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def with_previous(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    block: Sequence[Column | str],
-    value: Column,
-    name: str,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
 ) -> DataFrame:
     """Add `name`: the non-null `value` of the row before, in its group's unique `order`.
 
-    `block` is a coarser form of the order, such as the hour of a time. Rows look back within their
-    block first, and only each block's first and last row go on to meet the rest of the group.
+    The rows are cut into ranges of equal size, and look back within their range first. Only each
+    range's first and last row go on to meet the rest of the group.
     """
-    in_block = Window.partitionBy(*keys, *block).orderBy(*order)
-    is_inner = F.lag(value).over(in_block).isNotNull() & F.lead(value).over(in_block).isNotNull()
-    across_blocks = Window.partitionBy(*keys, "_inner").orderBy(*order)
+    in_ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    in_range = Window.partitionBy(*keys, "_range").orderBy(*order)
+    before = F.lag(value).over(in_range)
+    is_inner = before.isNotNull() & F.lead(value).over(in_range).isNotNull()
+    across_ranges = Window.partitionBy(*keys, "_inner").orderBy(*order)
     return (
-        rows.withColumns(
-            {name: F.lag(value).over(in_block), "_inner": F.when(is_inner, F.xxhash64(*order))}
-        )
-        .withColumn(name, F.coalesce(name, F.lag(value).over(across_blocks)))
-        .drop("_inner")
+        materialize(in_ranges)
+        .withColumns({name: before, "_inner": F.when(is_inner, F.col("_range"))})
+        .withColumn(name, F.coalesce(name, F.lag(value).over(across_ranges)))
+        .drop("_range", "_inner")
     )

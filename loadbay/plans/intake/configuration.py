@@ -20,6 +20,5 @@ def validate_load_config(spark: SparkSession, data_dir: str) -> DataFrame:
     `faults` names every disagreement. Only unknown_date_field leaves the table `loadable`.
     """
     area = StagingArea(spark, data_dir)
-    maps = map_lists(area.read("column_maps"))
-    listed = listed_tables(area.read("control_lines"), maps, area.read("table_columns"))
+    listed = listed_tables(*map(area.read, ("control_lines", "column_maps", "table_columns")))
     return listed.select("table_name", "faults", "loadable")

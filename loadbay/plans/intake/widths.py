@@ -189,11 +189,11 @@ def width_drift(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.max("lines") / F.sum("lines")).alias("usual_share"),
         )
     )
+    files = area.landing.candidates.where(is_well_named()).select("file_id", *FEED, *SOURCE_ORDER)
     compared = with_previous(
-        area.landing.candidates.where(is_well_named()).join(usual, "file_id"),
+        files.join(usual, "file_id"),
         FEED,
         order=[*SOURCE_ORDER, "file_id"],
-        block=["data_date", F.to_date("extract_time"), F.hour("extract_time")],
         value=F.struct("file_id", "usual_fields"),
         name="previous",
     )

@@ -13,7 +13,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.audit import AuditStamp
 from loadbay.functions.names import base_name
 from loadbay.functions.reports import is_problem, status_sentence
 from loadbay.functions.times import moment
@@ -149,7 +148,7 @@ class BatchLoad:
     def _stage(self, landing: Landing, accepted: DataFrame, batch_id: str, run: str) -> None:
         files = accepted.join(self.config.loadable, "table_name")
         lines = landing.lines_of(files, *FILE_COLUMNS)
-        layouts = self.staging.write(lines, AuditStamp(batch_id), run).insertable
+        layouts = self.staging.write(lines, batch_id, run).insertable
         if self.database:
             staged = {layout: self.staging.table(layout).read([run]) for layout in layouts}
             self.database.load(staged, batch_id)

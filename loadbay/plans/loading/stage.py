@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.audit import AUDIT_COLUMNS, AuditStamp
+from loadbay.functions.audit import AUDIT_COLUMNS
 from loadbay.functions.times import format_timestamp
 from loadbay.operators.frames import exact_column, no_rows, union_all
 from loadbay.operators.layouts import check_lines, layout_value, refused_lines, text_cells
@@ -28,7 +28,7 @@ def stageable_files(landing: Landing, config: LoadConfig) -> DataFrame:
 
 def _stage_and_count(staging: Staging, lines: DataFrame, batch_id: str, table: str) -> DataFrame:
     part = f"{batch_id}-{table}"
-    staging.write(lines, AuditStamp(batch_id), part)
+    staging.write(lines, batch_id, part)
     schema = "file_id bigint, processed bigint, inserted bigint"
     counts = StoredTable(staging.spark, f"{staging.folder}/file_counts", schema)
     counts.write(staging.counts(part), part)
@@ -107,7 +107,7 @@ def stage_mapped_tables(
     files = stageable_files(area.landing, area.config).withColumns(as_text)
     staging = Staging(spark, output_folder(spark, output_dir), area.config)
     lines = area.landing.lines_of(files, *FILE_COLUMNS, *as_text)
-    staged = staging.write(lines, AuditStamp(batch_id), part=batch_id)
+    staged = staging.write(lines, batch_id, part=batch_id)
     per_table = [
         rows.select(
             "file_id",

@@ -1,6 +1,6 @@
 """Discover how the delivered tables refer to each other."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay.operators.layouts import layout_value
@@ -8,10 +8,27 @@ from loadbay.plans.profiling.values import field_values, full_lines
 from loadbay.sources.landing import bare_lines
 from loadbay.sources.tables import StagingArea
 
+_FIELD = ("layout_no", "field_no")
 
-def discover_foreign_keys(
-    spark: SparkSession, data_dir: str, min_share: float = 0.5
-) -> DataFrame:
+
+def _usage_patterns(lines: DataFrame) -> DataFrame:
+    """Each set of `fields` in which some site's value occurs, and how many such values there are.
+
+    A value is listed once per field, so the configuration bounds these lists.
+    """
+    return (
+        field_values(lines, "site_id", "layout_no")
+        .where("value != ''")
+        .select(F.xxhash64("value", "site_id").alias("sort_key"), "value", "site_id", *_FIELD)
+        .distinct()
+        .groupBy("sort_key", "value", "site_id")
+        .agg(F.sort_array(F.collect_list(F.struct(*_FIELD))).alias("fields"))
+        .groupBy("fields")
+        .count()
+    )
+
+
+def discover_foreign_keys(spark: SparkSession, data_dir: str, min_share: float = 0.5) -> DataFrame:
     """Find the fields whose values are mostly keys of some table, which no column map says.
 
     `share` is the part of a field's distinct values that the same site also delivered as keys, the
@@ -19,31 +36,29 @@ def discover_foreign_keys(
     """
     area = StagingArea(spark, data_dir)
     layouts = area.config.layouts
+    table_name = layout_value(layouts, "table_name")
     lines = bare_lines(full_lines(area.landing, area.config.loadable, "site_id", "layout_no"))
-    values = field_values(lines, "site_id", "layout_no").where("value != ''").distinct()
-    field, is_key = ["layout_no", "field_no"], F.col("field_no") == 1
-    # A site's value is here once per field at most, so the configuration bounds these lists.
-    uses = values.groupBy("value", "site_id").agg(
-        F.collect_list(F.when(is_key, layout_value(layouts, "table_name"))).alias("key_tables"),
-        F.collect_list(F.when(~is_key, F.struct(*field))).alias("fields"),
-    )
-    # The row without a key table counts all of the field's values.
-    counts = (
-        uses.select(F.inline("fields"), F.array_append("key_tables", None).alias("key_tables"))
-        .select(*field, F.explode("key_tables").alias("key_table"))
-        .groupBy(*field, "key_table")
-        .agg(F.count("*").alias("matched_values"))
-        .selectExpr(
-            "*", "max(matched_values) OVER (PARTITION BY layout_no, field_no) AS distinct_values"
+    keys = F.filter("fields", lambda field: field["field_no"] == 1)["layout_no"]
+    per_field = (
+        _usage_patterns(lines)
+        .select(F.inline("fields"), keys.alias("keys"), "count")
+        .where("field_no > 1")
+        .groupBy(*_FIELD, "keys")
+        .agg(F.sum("count").alias("count"))
+        .select(
+            table_name.alias("table_name"),
+            "field_no",
+            layout_value(layouts, "field_names")[F.col("field_no") - 1].alias("field_name"),
+            F.sum("count").over(Window.partitionBy(*_FIELD)).alias("distinct_values"),
+            "keys",
+            "count",
         )
     )
-    share = F.col("matched_values") / F.col("distinct_values")
-    return counts.where(F.isnotnull("key_table") & (share >= min_share)).select(
-        layout_value(layouts, "table_name").alias("table_name"),
-        "field_no",
-        layout_value(layouts, "field_names")[F.col("field_no") - 1].alias("field_name"),
-        "key_table",
-        "distinct_values",
-        "matched_values",
-        share.alias("share"),
+    key_table = table_name.alias("key_table")
+    return (
+        per_field.withColumn("layout_no", F.explode("keys"))
+        .groupBy("table_name", "field_no", "field_name", key_table, "distinct_values")
+        .agg(F.sum("count").alias("matched_values"))
+        .withColumn("share", F.col("matched_values") / F.col("distinct_values"))
+        .where(F.col("share") >= min_share)
     )

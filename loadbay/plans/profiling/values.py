@@ -7,6 +7,7 @@ from loadbay.functions.aggregates import sum_where
 from loadbay.functions.cells import fits_type
 from loadbay.functions.text import field_count, fields
 from loadbay.operators.layouts import layout_value
+from loadbay.settings import DATE_PATTERNS
 from loadbay.sources.landing import Landing, bare_lines, is_well_named
 from loadbay.sources.tables import StagingArea
 
@@ -66,7 +67,7 @@ def infer_field_types(spark: SparkSession, data_dir: str, min_percent: int = 95)
     landing = StagingArea(spark, data_dir).landing
     lines = bare_lines(landing.lines_of(landing.candidates.where(is_well_named()), "table_name"))
     value, filled = F.col("value"), F.col("filled")
-    types = ("INTEGER", "DECIMAL", "DATE")
+    fits = {name: fits_type(value, name, DATE_PATTERNS) for name in ("INTEGER", "DECIMAL", "DATE")}
     totals = (
         field_values(lines.withColumn("fields", field_count(F.col("line"))), "table_name", "fields")
         .groupBy("table_name", "fields", "field_no")
@@ -74,13 +75,13 @@ def infer_field_types(spark: SparkSession, data_dir: str, min_percent: int = 95)
             F.count("*").alias("lines"),
             F.count_if(value != "").alias("filled"),
             F.max(F.length(value)).alias("max_length"),
-            *[F.sum(fits_type(value, name).cast("int")).alias(name) for name in types],
+            *[F.count_if(holds).alias(name) for name, holds in fits.items()],
         )
     )
     usual = F.min_by("fields", F.struct(-F.col("lines"), "fields"))
-    suits = {name: (filled > 0) & (100 * F.col(name) >= min_percent * filled) for name in types}
-    data_type = F.coalesce(*[F.when(suits[name], name) for name in types], F.lit("TEXT"))
-    fitting = F.coalesce(*[F.when(suits[name], F.col(name)) for name in types], filled)
+    suits = {name: (filled > 0) & (100 * F.col(name) >= min_percent * filled) for name in fits}
+    data_type = F.coalesce(*[F.when(suits[name], name) for name in fits], F.lit("TEXT"))
+    fitting = F.coalesce(*[F.when(suits[name], F.col(name)) for name in fits], filled)
     return (
         totals.withColumn("usual", usual.over(Window.partitionBy("table_name")))
         .where(F.col("fields") == F.col("usual"))

@@ -140,13 +140,18 @@ def snapshot_diff(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def diff_files(
-    spark: SparkSession, digests_path: str, snapshot_path: str, output_dir: str
+    spark: SparkSession,
+    digests_path: str,
+    snapshot_path: str,
+    output_dir: str,
+    allow_repeats: bool = False,
 ) -> DataFrame:
     """Find the new or changed lines of one snapshot file, and return their counts.
 
     `digests_path` is a text file or folder with one MD5 per line. The job writes the new lines as
     text to `diffs`, and the digests of all lines to `md5s`, which is the next run's `digests_path`.
-    An empty output isn't written, and a `SnapshotError` leaves neither.
+    An empty output isn't written, and a `SnapshotError` leaves neither. With `allow_repeats`, a
+    repeated line counts once instead of failing the comparison.
     """
     old = spark.read.text(literal_glob(digests_path)).select(F.lower("value").alias("line_md5"))
     if malformed := old.where(~is_digest(F.col("line_md5"))).first():
@@ -154,7 +159,9 @@ def diff_files(
     snapshot = spark.read.text(literal_glob(snapshot_path), lineSep="\n")
     lines = _digested(snapshot.select(F.col("value").alias("line")))
     digests = measure(lines.groupBy("line_md5").count())
-    if repeated := digests.frame.where(F.col("count") > 1).first():
+    if allow_repeats:
+        lines = lines.distinct()
+    elif repeated := digests.frame.where(F.col("count") > 1).first():
         raise SnapshotError(f"repeated_line: the line with MD5 {repeated[0]} in {snapshot_path}")
 
     new = measure(lines.join(old.distinct(), "line_md5", "left_anti").select("line"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.audit import row_key
 from loadbay.functions.cells import misfit_reason
 from loadbay.operators.joins import broadcast_config
-from loadbay.settings import STAGING_PREFIX, SUCCESSOR_PREFIX
+from loadbay.settings import DATE_PATTERNS, STAGING_PREFIX, SUCCESSOR_PREFIX
 from loadbay.sources.config import catalog_tables
 from loadbay.sources.tables import StagingArea
 
@@ -85,6 +85,7 @@ def migration_misfits(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     value = F.get("cells", F.col("old_position") - 1)
+    reason = misfit_reason(F.coalesce(value, F.lit("")), F.col("new"), DATE_PATTERNS)
     return (
         area.read("staged_rows")
         .join(new_columns, "table_name")
@@ -92,7 +93,7 @@ def migration_misfits(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("table_name").alias("old_table"),
             row_key().alias("row_key"),
             "new.column_name",
-            misfit_reason(F.coalesce(value, F.lit("")), F.col("new")).alias("reason"),
+            reason.alias("reason"),
             value.alias("bad_value"),
         )
         .where("reason IS NOT NULL")

@@ -1,9 +1,15 @@
 """The warehouse's conventions. Jobs that let a caller deviate use these as defaults."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 # Extract files.
 EXTRACT_SUFFIX = ".EXT"
 FIELD_SEPARATOR = "\t"
 
+# The properties of a column map that list the field names, mapped columns and date fields.
+MAP_PROPERTIES = ("loader.fieldNames", "loader.columnNames", "loader.dateFields")
+
 # Table T loads into STAGING_PREFIX + T; a reshaped table is SUCCESSOR_PREFIX + its old name.
 STAGING_PREFIX = "NWTAP_"
 SUCCESSOR_PREFIX = "C2_"
@@ -20,3 +26,14 @@ CANONICAL_DATE_PATTERN = "MM/dd/yyyy HH:mm:ss"
 
 # The batch that a job on a folder of tables loads when its caller names none.
 DEFAULT_BATCH_ID = "20240305020000"
+
+
+@dataclass(frozen=True)
+class LoadOptions:
+    """The conventions that one load may set differently."""
+
+    date_patterns: Sequence[str] = DATE_PATTERNS
+    map_properties: Sequence[str] = MAP_PROPERTIES
+    staging_prefix: str = STAGING_PREFIX
+    load_user: str = LOAD_USER
+    source_system: str = SOURCE_SYSTEM

@@ -16,14 +16,9 @@ from loadbay.functions.text import comma_list
 from loadbay.operators.frames import no_rows, union_all
 from loadbay.operators.joins import collect_config
 from loadbay.operators.layouts import StagingColumn, TableLayout
-from loadbay.settings import STAGING_PREFIX
+from loadbay.settings import LoadOptions
 
-# The properties of a column map, by the list that each one holds.
-MAP_PROPERTIES = {
-    "field_names": "loader.fieldNames",
-    "mapped_columns": "loader.columnNames",
-    "date_fields": "loader.dateFields",
-}
+_MAP_LISTS = ("field_names", "mapped_columns", "date_fields")
 
 
 def _valid_control_lines(control_lines: DataFrame) -> DataFrame:
@@ -65,7 +60,7 @@ def _xml_properties(xml_text: Column) -> Column:
     return read_properties(xml_text)
 
 
-def map_lists(column_maps: DataFrame, properties: dict[str, str] = MAP_PROPERTIES) -> DataFrame:
+def map_lists(column_maps: DataFrame, options: LoadOptions = LoadOptions()) -> DataFrame:
     """The three name lists of each `map_<table>.xml`; null lists if it isn't well-formed."""
     file_name = r"(?s)^map_(.*)\.xml\z"
     parsed = column_maps.where(F.col("file_name").rlike(file_name)).select(
@@ -78,7 +73,8 @@ def map_lists(column_maps: DataFrame, properties: dict[str, str] = MAP_PROPERTIE
         value = F.coalesce(F.try_element_at("properties", F.lit(name)), F.lit(""))
         return F.when(well_formed, comma_list(value))
 
-    lists = [items(name).alias(column) for column, name in properties.items()]
+    properties = zip(_MAP_LISTS, options.map_properties, strict=True)
+    lists = [items(name).alias(column) for column, name in properties]
     return parsed.select("table_name", well_formed.alias("well_formed"), *lists)
 
 
@@ -92,13 +88,19 @@ def catalog_tables(table_columns: DataFrame) -> DataFrame:
     return table_columns.groupBy("table_name").agg(_ordered_columns())
 
 
-def listed_tables(control_lines: DataFrame, maps: DataFrame, table_columns: DataFrame) -> DataFrame:
+def listed_tables(
+    control_lines: DataFrame,
+    column_maps: DataFrame,
+    table_columns: DataFrame,
+    options: LoadOptions = LoadOptions(),
+) -> DataFrame:
     """Each control entry with its map, its staging `columns`, its `faults` and `loadable`."""
-    table = F.col("table_name")
-    staging_columns = table_columns.where(table.startswith(STAGING_PREFIX)).withColumn(
-        "table_name", F.substr(table, F.lit(len(STAGING_PREFIX) + 1))
+    table, prefix = F.col("table_name"), options.staging_prefix
+    staging_columns = table_columns.where(table.startswith(prefix)).withColumn(
+        "table_name", F.substr(table, F.lit(len(prefix) + 1))
     )
-    lists = [F.first(name, ignorenulls=True).alias(name) for name in MAP_PROPERTIES]
+    maps = map_lists(column_maps, options)
+    lists = [F.first(name, ignorenulls=True).alias(name) for name in _MAP_LISTS]
     joined = (
         union_all([_valid_control_lines(control_lines), maps, staging_columns])
         .groupBy("table_name")
@@ -122,7 +124,7 @@ def listed_tables(control_lines: DataFrame, maps: DataFrame, table_columns: Data
     return joined.withColumn("faults", names_where(checks)).withColumn("loadable", loadable)
 
 
-def _layout(listed: dict) -> TableLayout:
+def _layout(listed: dict, options: LoadOptions) -> TableLayout:
     """The layout that a loadable row of `listed_tables` describes."""
     table, names = listed["table_name"], listed["field_names"]
     mapped = {name: names.index(name) for name in listed["mapped_columns"]}
@@ -137,7 +139,8 @@ def _layout(listed: dict) -> TableLayout:
         )
         for column in listed["columns"]
     )
-    return TableLayout(table, STAGING_PREFIX + table, tuple(names), tuple(sorted(dates)), columns)
+    staging_table = options.staging_prefix + table
+    return TableLayout(table, staging_table, tuple(names), tuple(sorted(dates)), columns, options)
 
 
 @dataclass(frozen=True)
@@ -157,13 +160,12 @@ class LoadConfig:
         control_lines: DataFrame,
         column_maps: DataFrame,
         table_columns: DataFrame,
-        properties: dict[str, str] = MAP_PROPERTIES,
+        options: LoadOptions = LoadOptions(),
     ) -> "LoadConfig":
-        """Match the three inputs. `properties` names the map properties that hold the lists."""
-        maps = map_lists(column_maps, properties)
-        listed = collect_config(listed_tables(control_lines, maps, table_columns))
+        """Match the three inputs, which are small, and fetch the result."""
+        listed = collect_config(listed_tables(control_lines, column_maps, table_columns, options))
         listed = listed.sort_by([("loadable", "descending"), ("entry_line_no", "ascending")])
-        layouts = tuple(_layout(row) for row in listed.to_pylist() if row["loadable"])
+        layouts = tuple(_layout(row, options) for row in listed.to_pylist() if row["loadable"])
         numbers = [no if no < len(layouts) else None for no in range(listed.num_rows)]
         control = listed.select(["table_name", "entry_line_no", "width"]).append_column(
             "layout_no", pa.array(numbers, pa.int32())

@@ -1,5 +1,6 @@
 """Read deliveries and configuration from plain files."""
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -11,12 +12,13 @@ from loadbay.operators.checksums import md5_of_paths
 from loadbay.operators.frames import local_rows
 from loadbay.operators.joins import lookup
 from loadbay.operators.scratch import materialize
-from loadbay.settings import EXTRACT_SUFFIX
-from loadbay.sources.config import MAP_PROPERTIES, LoadConfig
+from loadbay.settings import EXTRACT_SUFFIX, LoadOptions
+from loadbay.sources.config import LoadConfig
 from loadbay.sources.landing import Landing
 from loadbay.sources.tables import SCHEMAS
 
 CATALOG_FILE = "catalog.csv"
+OPTIONS_FILE = "options.json"
 
 
 def _file_id() -> Column:
@@ -140,20 +142,23 @@ def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST")
 
 
-def read_config(
-    spark: SparkSession,
-    control_list: str,
-    config_folder: str,
-    table_columns: DataFrame | None = None,
-    properties: dict[str, str] = MAP_PROPERTIES,
-) -> LoadConfig:
-    """Resolve a control list and a folder of column maps.
-
-    The catalog is `table_columns`, or else the folder's own. `properties` names the map properties
-    that hold the three lists.
-    """
-    if table_columns is None:
-        table_columns = read_catalog(spark, config_folder)
-    control_lines = read_numbered_lines(spark, control_list, "line_no")
-    maps = read_column_maps(spark, config_folder)
-    return LoadConfig.resolve(control_lines, maps, table_columns, properties)
+def read_options(spark: SparkSession, folder: str) -> LoadOptions:
+    """The options that a folder's `options.json` sets, if it has one."""
+    path = f"{folder}/{OPTIONS_FILE}"
+    if not filesystem.exists(spark.sparkContext, path):
+        return LoadOptions()
+    content = spark.read.text(filesystem.literal_glob(path), wholetext=True).first()
+    try:
+        return LoadOptions(**json.loads(content.value if content else ""))
+    except (TypeError, ValueError) as error:
+        raise ValueError(f"{path} is not a valid options file: {error}") from error
+
+
+def read_config(spark: SparkSession, control_list: str, config_folder: str) -> LoadConfig:
+    """Resolve a control list with a folder's column maps, catalog and options."""
+    return LoadConfig.resolve(
+        read_numbered_lines(spark, control_list, "line_no"),
+        read_column_maps(spark, config_folder),
+        read_catalog(spark, config_folder),
+        read_options(spark, config_folder),
+    )

@@ -8,7 +8,7 @@ from loadbay.filesystem import literal_glob
 from loadbay.functions.text import field_count
 from loadbay.operators.joins import lookup
 from loadbay.operators.layouts import check_lines, refused_lines
-from loadbay.operators.scratch import Measured, materialize, measure
+from loadbay.operators.scratch import Measured, measure
 from loadbay.plans.loading.claims import CLAIM_TABLE, identified_claims
 from loadbay.sinks.upserts import UpsertTable
 from loadbay.sources.config import LoadConfig
@@ -65,14 +65,15 @@ class NewLines:
     def __init__(self, files: DataFrame, prior_digests: DataFrame, folder: StreamFolder):
         self.spark, self.folder = files.sparkSession, folder
         self.files = measure(candidate_files(files).select("file_id", *FEED))
-        self.known = materialize(old_sets(prior_digests))
+        self.known = measure(old_sets(prior_digests))
 
     def start(self, lines: DataFrame) -> list[StreamingQuery]:
         """Start sifting a stream of file_id, line_pos and line. The state holds digests only."""
-        key = [*FEED, "line_md5"]
+        key = ["line_md5", *FEED]
         digested = bare_lines(_with_file(lines, self.files)).withColumn("line_md5", F.md5("line"))
         first_sightings = digested.select(*key, "line").dropDuplicates(key)
-        return [self.folder.append(first_sightings.join(self.known, key, "left_anti"), "new_lines")]
+        unknown = lookup(first_sightings, self.known, key, "left_anti", spread_by=[])
+        return [self.folder.append(unknown, "new_lines")]
 
     def result(self) -> DataFrame:
         """The new lines so far."""

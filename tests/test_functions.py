@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadbay.functions import dates, names, pages, reports, text
-from loadbay.functions.cells import typed_cell
 from loadbay.operators.frames import local_rows
 
 
@@ -73,7 +72,7 @@ def test_all_date_functions_agree_with_python_on_random_spellings(check):
     canonical = {value: f"{t:%m/%d}/{t.year:04} {t:%H:%M:%S}" for value, t in readable.items()}
     check(dates.is_readable_date, {value: value in readable for value in times})
     check(dates.repaired_date, {value: canonical.get(value) for value in times})
-    check(lambda value: typed_cell(value, "DATE"), readable | {"": None})
+    check(dates.readable_timestamp, readable | {"": None})
 
 
 def test_dates_can_have_other_patterns(check):

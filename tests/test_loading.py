@@ -1,5 +1,6 @@
 """What the loads leave behind, and how they behave when they are stopped or run again."""
 
+import json
 from datetime import datetime
 from pathlib import Path
 
@@ -167,6 +168,29 @@ def test_named_files_are_staged_into_the_chosen_table(spark, site, output_dir):
         stage("VISIT", site.deliver("VISIT.txt", "1\tAda\t\n"))
 
 
+def test_an_options_file_sets_other_conventions(spark, site, output_dir):
+    options = {
+        "date_patterns": ["dd.MM.yyyy", "yyyyMMdd"],
+        "map_properties": ["app.fieldNames", "app.columnNames", "app.dateFields"],
+        "staging_prefix": "STG_",
+        "source_system": "BILLING",
+    }
+    Path(site.config, "options.json").write_text(json.dumps(options))
+    for path in (Path(site.config, "map_VISIT.xml"), Path(site.config, "catalog.csv")):
+        path.write_text(path.read_text().replace("loader.", "app.").replace("NWTAP_", "STG_"))
+    path = site.deliver_visits("0226", "1\t\t31.04.2020\n2\t\t20200102\n3\t\t01/02/2020\n")
+    stage_files(spark, "VISIT", [path], "1", site.control_list, site.config, output_dir)
+    assert values(stored(spark, output_dir, "staging/STG_VISIT"), "SEEN", "etl_src_sys_cd") == [
+        (datetime(2020, 1, 2), "BILLING"),
+        (datetime(2020, 5, 1), "BILLING"),
+    ]
+    assert values(stored(spark, output_dir, "quarantine"), "reason") == ["bad_date"]
+
+    Path(site.config, "options.json").write_text('{"prefix": "STG_"}')
+    with pytest.raises(ValueError, match="not a valid options file"):
+        read_config(spark, site.control_list, site.config)
+
+
 def test_each_delta_batch_starts_from_the_one_before(spark, tables, output_dir):
     def new_lines(batch_id: str) -> list[int]:
         return values(delta_load(spark, tables.write(), output_dir, batch_id), "new_lines")

@@ -84,11 +84,13 @@ def test_record_numbers_are_ranks_in_the_file(spark):
     assert values(with_record_numbers(frame(picked), frame(ranked))) == picked
 
 
-def test_the_previous_row_is_found_across_blocks(spark):
+def test_the_previous_row_is_found_across_ranges(spark, set_option):
+    set_option("spark.sql.adaptive.enabled", "false")
     numbers = sorted(Random(3).sample(range(200), 50))
-    rows = local_rows(spark, [("a", no) for no in numbers], "key string, no int")
-    found = with_previous(rows, ["key"], ["no"], [F.expr("no div 10")], F.col("no"), "before")
-    assert values(found, "no", "before") == list(zip(numbers, [None, *numbers]))
+    rows = local_rows(spark, [("alone", 7), *[("hot", no) for no in numbers]], "key string, no int")
+    found = with_previous(rows, ["key"], ["no"], F.col("no"), "before")
+    expected = [("hot", no, before) for no, before in zip(numbers, [None, *numbers])]
+    assert values(found) == [("alone", 7, None), *expected]
 
 
 def test_packing_in_blocks_equals_one_greedy_walk(spark, monkeypatch):

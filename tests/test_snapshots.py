@@ -41,6 +41,12 @@ def test_a_failed_comparison_writes_nothing(spark, site, output_dir, digests, sn
     assert not Path(output_dir).exists()
 
 
+def test_repeats_can_be_allowed_and_then_count_once(spark, site, output_dir):
+    old, new = site.deliver("old", ""), site.deliver("new", "a\na\r\n")
+    assert values(diff_files(spark, old, new, output_dir, allow_repeats=True)) == [(1, 0, 1)]
+    assert _lines(Path(output_dir, "diffs")) == ["a"]
+
+
 def test_extracts_have_nothing_new_against_their_own_digests(spark, awkward_dir, tmp_path):
     assert not snapshot_diff(spark, awkward_dir, f"{tmp_path}/first").isEmpty()
     runs, digests = (spark.read.parquet(f"{tmp_path}/first/{name}") for name in ("runs", "md5s"))

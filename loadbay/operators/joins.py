@@ -1,5 +1,6 @@
 """Joins of many rows with a lookup table, where one key may hold a third of the rows."""
 
+import re
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from loadbay.operators.scratch import Measured, measure
 
 MAX_CONFIG_ROWS = 100_000
-MAX_BROADCAST_BYTES = 64 << 20
-ROWS_PER_SLICE = 50_000
-PROBES_PER_SLICE = 100
+# Spark's broadcast threshold is meant for compressed files; rows in memory take this much more.
+EXPANSION = 4
+ROWS_PER_SLICE = 10_000
+PROBES_PER_SLICE = 50
 # A key that isn't among this many heaviest holds less than that fraction of the rows.
 SLICED_KEYS = 20_000
 # A stream can't be counted ahead, so each of its keys gets this many slices.
@@ -31,9 +33,11 @@ def broadcast_config(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows.sparkSession.createDataFrame(collect_config(rows), rows.schema))
 
 
-def _may_broadcast(spark: SparkSession, size_bytes: int | None) -> bool:
-    is_switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith(("-", "0"))
-    return size_bytes is not None and size_bytes <= MAX_BROADCAST_BYTES and not is_switched_off
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes in memory that a broadcast table may take; 40 MB in a default session."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", threshold).groups()
+    return EXPANSION * int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
 def lookup(
@@ -47,17 +51,17 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` with a `table` that has one row per key, or a few.
 
-    The table is broadcast if it is within `MAX_BROADCAST_BYTES` and the session allows broadcasts.
-    It is stored and measured to find that out, unless the caller's `size_bound` already shows it.
-    A larger table is joined by `sliced_join`, or plainly if there is no `spread_by` because no key
-    repeats in `rows`. `how` is inner, left, left_semi or left_anti.
+    The table is broadcast if it is within `broadcast_limit`. It is stored and measured to find that
+    out, unless the caller's `size_bound` already shows it. A larger table is joined by
+    `sliced_join`, or plainly if there is no `spread_by` because no key repeats in `rows`. `how` is
+    inner, left, left_semi or left_anti.
     """
-    spark = rows.sparkSession
-    if not isinstance(table, Measured) and not _may_broadcast(spark, size_bound):
+    limit = broadcast_limit(rows.sparkSession)
+    if not isinstance(table, Measured) and (size_bound is None or size_bound > limit):
         table = measure(table)
     if isinstance(table, Measured):
         table, size_bound = table.frame, table.size_bytes
-    if _may_broadcast(spark, size_bound):
+    if size_bound <= limit:
         return rows.join(F.broadcast(table), list(keys), how)
     if not spread_by:
         return rows.join(table, list(keys), how)

@@ -106,16 +106,13 @@ def _same_bytes(landing: Landing, pairs: DataFrame) -> DataFrame:
     Contents are equal if they have one size and the same non-empty lines under the same record
     numbers. Unlike an MD5, that is a sum, which a large file can spread over the cluster.
     """
-    lines = landing.lines_of(pairs)
-    hashed = lines.select(
-        "file_id",
-        "line_pos",
-        F.octet_length("line").alias("line_bytes"),
-        F.xxhash64("line").alias("line_hash"),
+    hashed = landing.lines.selectExpr(
+        "file_id", "line_pos", "octet_length(line) AS line_bytes", "xxhash64(line) AS line_hash"
     )
+    lines = materialize(landing.attach(hashed, pairs.select("file_id")))
     placed_hash = F.xxhash64("record_no", "line_hash").cast("decimal(20,0)")
     contents = (
-        with_record_numbers(hashed, lines)
+        with_record_numbers(lines, lines)
         .groupBy("file_id")
         .agg(
             F.count("*").alias("records"),

@@ -3,19 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.text import binary_digest
 from loadbay.operators.graphs import connected_components
 from loadbay.operators.joins import lookup
 from loadbay.operators.minhash import similar_earlier_sets
 from loadbay.operators.scratch import materialize
-from loadbay.sources.landing import Landing, bare_lines
+from loadbay.sources.landing import Landing, bare_lines, line_digests
 from loadbay.sources.tables import StagingArea
 
 
 def _links(landing: Landing) -> DataFrame:
     """Edges from the least file that holds a line to the others: a star, never all pairs."""
-    digests = bare_lines(landing.lines).withColumn("digest", binary_digest(F.col("line")))
-    in_extracts = landing.attach(digests, landing.candidates.select("file_id"))
+    in_extracts = landing.attach(line_digests(landing.lines), landing.candidates.select("file_id"))
     held = materialize(in_extracts.select("digest", F.col("file_id").alias("b")))
     shared = (
         held.groupBy("digest")

@@ -64,14 +64,15 @@ def approx_line_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     more than one line in 2,000.
     """
     landing = StagingArea(spark, data_dir).landing
-    percents, size = (50, 90, 99), F.octet_length("line").cast("bigint")
-    sizes = F.percentile_approx(size, [percent / 100 for percent in percents], 2000)
+    lines = landing.lines.withColumn("size", F.octet_length("line").cast("bigint"))
+    percents = (50, 90, 99)
+    sizes = F.percentile_approx("size", [percent / 100 for percent in percents], 2000)
     return (
-        landing.lines_of(landing.candidates, "table_name")
+        landing.attach(lines, landing.candidates.select("file_id", "table_name"))
         .groupBy("table_name")
         .agg(
             F.count("*").alias("records"),
-            F.max(size).alias("max_bytes"),
+            F.max("size").alias("max_bytes"),
             *[sizes[index].alias(f"p{percent}_bytes") for index, percent in enumerate(percents)],
         )
     )
@@ -98,12 +99,12 @@ def approx_key_growth(
     those alone, so `key_growth` can combine them with later ones without reading a line again.
     """
     area = StagingArea(spark, data_dir)
-    key = first_field(F.col("line"))
+    keys = area.landing.lines.withColumn("key", first_field(F.col("line"))).where("key != ''")
+    sound = area.landing.sound(area.control).select("file_id", "table_name", "data_date")
     summaries = (
-        area.landing.lines_of(area.landing.sound(area.control), "table_name", "data_date")
-        .where(key != "")
+        area.landing.attach(keys, sound)
         .groupBy("table_name", "data_date")
-        .agg(F.count("*").alias("records"), F.hll_sketch_agg(key, HLL_BITS).alias("keys"))
+        .agg(F.count("*").alias("records"), F.hll_sketch_agg("key", HLL_BITS).alias("keys"))
     )
     path = f"{output_folder(spark, output_dir)}/key_summaries"
     return key_growth(write_and_read(summaries, path))

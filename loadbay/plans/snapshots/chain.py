@@ -10,7 +10,7 @@ from loadbay.plans.snapshots.diff import files_with_repeats
 from loadbay.plans.snapshots.digest_sets import DigestStore
 from loadbay.settings import DEFAULT_BATCH_ID
 from loadbay.sinks.stored import StoredTable
-from loadbay.sources.landing import FEED, Landing, bare_lines, feed_days
+from loadbay.sources.landing import FEED, Landing, bare_lines, feed_days, line_digests
 from loadbay.sources.tables import StagingArea
 
 # The digest comes first, because rows sort fastest by a key whose first bytes differ.
@@ -36,8 +36,9 @@ def baseline_digests(landing: Landing, linked: DataFrame, stored_sets: DataFrame
 
     Every baseline is keyed by the file that it is compared with, so all days take a single join.
     """
-    handed_on = landing.lines_of(linked.where("next_file_id IS NOT NULL"), "next_file_id")
-    from_files = bare_lines(handed_on).select(binary_digest(F.col("line")), "next_file_id")
+    followed = linked.where("next_file_id IS NOT NULL").select("file_id", "next_file_id")
+    handed_on = landing.attach(line_digests(landing.lines), followed)
+    from_files = handed_on.select("digest", "next_file_id")
     firsts = linked.where("previous_file_id IS NULL").select(*FEED, "file_id")
     from_store = lookup(
         stored_sets, firsts, FEED, spread_by=["line_md5"], size_bound=landing.size_bound(firsts)

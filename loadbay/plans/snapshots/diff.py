@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.filesystem import literal_glob
-from loadbay.functions.text import after_first_tab, binary_digest
+from loadbay.functions.text import after_first_tab
 from loadbay.operators.bloom import BloomTable
 from loadbay.operators.frames import local_rows
 from loadbay.operators.joins import lookup
 from loadbay.operators.scratch import measure, output_folder, run_together, write_and_read
 from loadbay.sources.digests import is_digest, old_sets
-from loadbay.sources.landing import FEED, Landing, bare_lines
+from loadbay.sources.landing import FEED, Landing, bare_lines, line_digests
 from loadbay.sources.tables import StagingArea
 
 
@@ -26,6 +26,10 @@ def _digested(lines: DataFrame) -> DataFrame:
     return bare_lines(lines).withColumn("line_md5", F.md5("line"))
 
 
+def _feed_digests(landing: Landing) -> DataFrame:
+    return landing.attach(line_digests(landing.lines), landing.candidates.select("file_id", *FEED))
+
+
 def _status(is_malformed: Column, has_repeats: Column) -> Column:
     status = F.when(is_malformed, "bad_digest_set").when(has_repeats, "repeated_line")
     return status.otherwise("ok").alias("status")
@@ -34,8 +38,8 @@ def _status(is_malformed: Column, has_repeats: Column) -> Column:
 def files_with_repeats(lines: DataFrame) -> DataFrame:
     """file_id and the number of repeated_lines, for the files that hold a bare line twice."""
     return (
-        bare_lines(lines)
-        .groupBy("file_id", binary_digest(F.col("line")))
+        line_digests(lines)
+        .groupBy("file_id", "digest")
         .count()
         .where(F.col("count") > 1)
         .groupBy("file_id")
@@ -57,8 +61,7 @@ def snapshot_diff_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     sets = old.frame.groupBy(*FEED).agg(
         F.count("digest").alias("old_digests"), F.bool_or(F.isnull("digest")).alias("is_malformed")
     )
-    digested = bare_lines(landing.lines).withColumn("digest", binary_digest(line))
-    lines = landing.attach(digested, landing.candidates.select("file_id", *FEED))
+    lines = _feed_digests(landing)
     counts = (
         lookup(lines, old, ["digest", *FEED], "left", spread_by=["file_id", "line_pos"])
         .groupBy("file_id", "digest", "is_known")
@@ -175,15 +178,15 @@ def diff_files(
 
 def summarize_digest_sets(prior_digests: DataFrame, path: str) -> BloomTable:
     """Store a Bloom filter of all feeds' digests, a tenth of their size as text."""
-    keys = measure(old_sets(prior_digests).select(F.xxhash64(*FEED, "line_md5").alias("key")))
+    key = F.xxhash64(*FEED, F.unhex("line")).alias("key")
+    keys = measure(prior_digests.where(is_digest(F.col("line"))).select(key).distinct())
     return BloomTable.build(keys.frame, "key", keys.rows, path)
 
 
 def estimate_new_lines(landing: Landing, summary: BloomTable) -> DataFrame:
     """Each extract's bare_lines and new_lines. A known line is never counted as new."""
-    keys = _digested(landing.lines_of(landing.candidates, *FEED)).select(
-        "file_id", "line_pos", F.xxhash64(*FEED, "line_md5").alias("key")
-    )
+    key = F.xxhash64(*FEED, "digest").alias("key")
+    keys = _feed_digests(landing).select("file_id", "line_pos", key)
     counts = (
         summary.probe(keys, "key", "seems_known", spread_by=["file_id", "line_pos"])
         .groupBy("file_id")

@@ -10,7 +10,7 @@ from loadbay.operators.scratch import measure, output_folder
 from loadbay.settings import DEFAULT_BATCH_ID
 from loadbay.sinks.stored import StoredTable
 from loadbay.sources.digests import is_digest, old_sets
-from loadbay.sources.landing import FEED, Landing, bare_lines
+from loadbay.sources.landing import FEED, Landing, line_digests
 from loadbay.sources.tables import StagingArea
 
 _SCHEMA = "site_id bigint, table_name string, line_md5 string, source_file_id bigint"
@@ -40,9 +40,10 @@ class DigestStore:
         newest_file = F.max_by("file_id", "data_date").alias("file_id")
         newest = measure(daily.groupBy(*FEED).agg(newest_file))
         replaced = (
-            bare_lines(lookup(landing.lines, newest, ["file_id"], spread_by=["line_pos"]))
-            .selectExpr(*FEED, "md5(line) AS line_md5", "file_id AS source_file_id")
+            lookup(line_digests(landing.lines), newest, ["file_id"], spread_by=["line_pos"])
+            .drop("line_pos")
             .distinct()
+            .selectExpr(*FEED, "lower(hex(digest)) AS line_md5", "file_id AS source_file_id")
         )
         kept = lookup(self.before(batch_id), newest, FEED, "left_anti", spread_by=["line_md5"])
         self.table.write(kept.unionByName(replaced), batch_id)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.text import binary_digest, fields
+from loadbay.functions.text import fields
 from loadbay.operators.joins import lookup
 from loadbay.operators.ordering import with_record_numbers
 from loadbay.operators.scratch import measure
-from loadbay.sources.landing import bare_lines, keyed_lines
+from loadbay.sources.landing import bare_lines, keyed_lines, line_digests
 from loadbay.sources.tables import StagingArea
 
 
@@ -20,8 +20,8 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = StagingArea(spark, data_dir).landing
     first_and_last = F.array(F.min("line_pos"), F.max("line_pos"))
     repeats = (
-        bare_lines(landing.lines)
-        .groupBy("file_id", binary_digest(F.col("line")))
+        line_digests(landing.lines)
+        .groupBy("file_id", "digest")
         .agg(F.count("*").alias("occurrences"), first_and_last.alias("ends"))
         .where(F.col("occurrences") > 1)
         .select("file_id", "occurrences", F.explode("ends").alias("line_pos"))

@@ -28,25 +28,20 @@ def orphan_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     in_force = F.max(snapshot).over(Window.partitionBy("site_id").orderBy("data_date"))["file_id"]
     names_members = (table == CLAIM_TABLE) & (F.col("width") >= 2)
     claim_files = daily.withColumn("member_file_id", in_force).where(names_members)
-    claims = landing.lines_of(claim_files, "member_file_id").select(
-        "file_id",
-        "line_pos",
-        first_field(line).alias("claim_id"),
-        field_at(line, F.lit(2)).alias("member_id"),
-        "member_file_id",
+    keys = landing.lines.withColumn("key", first_field(line))
+    claims = landing.attach(
+        keys.withColumn("member_id", field_at(line, F.lit(2))).where("member_id != ''"),
+        claim_files.select("file_id", "member_file_id"),
     )
-    members = landing.lines_of(daily.where(table == MEMBER_TABLE)).select(
-        first_field(line).alias("member_id"), F.col("file_id").alias("member_file_id")
-    )
-    orphans = lookup(
-        claims.where(F.col("member_id") != ""),
-        members.distinct(),
-        members.columns,
-        "left_anti",
-        spread_by=["line_pos"],
+    members = landing.attach(keys, daily.where(table == MEMBER_TABLE).select("file_id")).selectExpr(
+        "key AS member_id", "file_id AS member_file_id"
     )
     reason = F.when(F.col("member_file_id").isNull(), "no_snapshot").otherwise("unknown_member")
-    return orphans.select(*claims.columns, reason.alias("reason"))
+    return (
+        lookup(claims, members.distinct(), members.columns, "left_anti", spread_by=["line_pos"])
+        .selectExpr("file_id", "line_pos", "key AS claim_id", *members.columns)
+        .withColumn("reason", reason)
+    )
 
 
 def claim_adjustment_roots(spark: SparkSession, data_dir: str) -> DataFrame:

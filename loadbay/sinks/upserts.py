@@ -6,11 +6,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay.operators.frames import conform
+from loadbay.operators.joins import lookup
 from loadbay.sinks.stored import StoredTable
 
 COMPACT_EVERY = 32
 
 
+def touched_rows(
+    table: StoredTable, parts: Sequence[str], new_part: str, column: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """The rows in some `parts` of a table whose value of `column` also occurs in `new_part`."""
+    rows = table.read(parts)
+    if list(parts) == [new_part]:
+        return rows
+    touched = table.read([new_part]).select(column).distinct()
+    return lookup(rows, touched, [column], "left_semi", spread_by=spread_by)
+
+
 class UpsertTable:
     """Each increment stores only the keys it changes, and readers take each key's newest rows.
 
@@ -44,6 +56,5 @@ class UpsertTable:
 
     def read_touched(self, increment: int, column: str) -> DataFrame:
         """The current rows that share the key `column` with a row of an increment."""
-        touched = self.stored.read([str(increment)]).select(column)
-        rows = self.stored.read(self._live_parts()).join(touched, column, "left_semi")
+        rows = touched_rows(self.stored, self._live_parts(), str(increment), column, self.keys)
         return self._newest(rows).drop("increment")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadbay.functions.names import base_name, name_times, table_of
-from loadbay.functions.text import bare, field_count, first_field
+from loadbay.functions.text import bare, binary_digest, field_count, first_field
 from loadbay.operators import checksums
 from loadbay.operators.joins import lookup
 from loadbay.operators.scratch import materialize
@@ -70,6 +70,12 @@ def bare_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("line").isin("", "\r")).withColumn("line", bare(F.col("line")))
 
 
+def line_digests(lines: DataFrame) -> DataFrame:
+    """file_id, line_pos and the binary `digest` of each bare line."""
+    digest = binary_digest(F.col("line")).alias("digest")
+    return bare_lines(lines).select("file_id", "line_pos", digest)
+
+
 def keyed_lines(lines: DataFrame) -> DataFrame:
     """The bare lines that have a non-empty first field, with that field as record_key."""
     keyed = bare_lines(lines.where(~F.col("line").startswith(FIELD_SEPARATOR)))
@@ -148,7 +154,10 @@ class Landing:
         how: str = "inner",
         spread_by: Sequence[str] = ("line_pos",),
     ) -> DataFrame:
-        """Join rows to facts about their file, without sending a huge file to one task."""
+        """Join rows to facts about their file, without sending a huge file to one task.
+
+        With very many files this is a shuffle, so reduce lines to what is needed of them first.
+        """
         size = self.size_bound(per_file)
         return lookup(rows, per_file, ["file_id"], how, spread_by=spread_by, size_bound=size)
 

@@ -1,5 +1,8 @@
 """Jobs on a stream of extract lines. A file's lines may come in any order, over many increments."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +26,20 @@ def _with_file(lines: DataFrame, files: Measured) -> DataFrame:
     return lookup(lines, files, ["file_id"], spread_by=["line_pos"])
 
 
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop repeats within each batch of a task's rows.
+
+    In a stream, `dropDuplicates` shuffles every row, so all copies of a line meet in one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 class RunningWidthCheck:
     """Keeps `field_counts` per file up to date; lines of a wrong width go to `quarantine`."""
 
@@ -71,7 +88,7 @@ class NewLines:
         """Start sifting a stream of file_id, line_pos and line. The state holds digests only."""
         key = ["line_md5", *FEED]
         digested = bare_lines(_with_file(lines, self.files)).withColumn("line_md5", F.md5("line"))
-        first_sightings = digested.select(*key, "line").dropDuplicates(key)
+        first_sightings = _without_nearby_copies(digested.select(*key, "line")).dropDuplicates(key)
         unknown = lookup(first_sightings, self.known, key, "left_anti", spread_by=[])
         return [self.folder.append(unknown, "new_lines")]
 

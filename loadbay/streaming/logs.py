@@ -10,7 +10,7 @@ from loadbay.functions.pages import event_columns, text_lines
 from loadbay.functions.times import slot_no
 from loadbay.operators.frames import union_all
 from loadbay.sinks.stored import StoredTable
-from loadbay.sinks.upserts import UpsertTable
+from loadbay.sinks.upserts import UpsertTable, touched_rows
 from loadbay.sources.logs import attempts, has_log, is_captured
 from loadbay.sources.tables import StagingArea
 from loadbay.streaming.queries import StreamFolder
@@ -99,10 +99,11 @@ class CapturedLogs:
         )
 
     def _update(self, sightings: DataFrame, increment: int) -> None:
-        self.sightings.write(sightings, str(increment))
-        touched = self.sightings.read([str(increment)]).select("log_url")
-        matches = self._matched(self.sightings.read().join(touched, "log_url", "left_semi"))
-        self.matches.upsert(matches, increment)
+        part = str(increment)
+        self.sightings.write(sightings.distinct(), part)
+        parts = list(self.sightings.parts())
+        touched = touched_rows(self.sightings, parts, part, "log_url", ["history_path", "fetch_id"])
+        self.matches.upsert(self._matched(touched), increment)
 
     def start(self, job_history: DataFrame, pages: DataFrame) -> list[StreamingQuery]:
         """Start matching a stream of job records with one of fetches; either may come first."""

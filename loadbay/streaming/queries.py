@@ -8,6 +8,8 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from loadbay.operators.scratch import scratch_scope
+
 # Without watermarks state never expires, so it is kept on disk instead of the executors' heaps.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -71,8 +73,14 @@ class StreamFolder:
         self, stream: DataFrame, name: str, handle: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Hand each increment's new or updated rows to `handle`, which must bear a repeat."""
+
+        def handle_and_tidy(rows: DataFrame, increment: int) -> None:
+            with scratch_scope(rows.sparkSession):
+                handle(rows, increment)
+
+        writer = self._writer(stream, name).outputMode("update").foreachBatch(handle_and_tidy)
         with _stream_defaults(stream.sparkSession):
-            return self._writer(stream, name).outputMode("update").foreachBatch(handle).start()
+            return writer.start()
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:

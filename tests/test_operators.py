@@ -39,9 +39,9 @@ def test_a_sliced_join_spreads_a_hot_key(spark, set_option, monkeypatch):
     assert max(task_rows) < 18_000
 
 
-def test_only_a_table_within_the_limit_is_broadcast(spark, set_option, monkeypatch):
-    set_option("spark.sql.autoBroadcastJoinThreshold", "1")
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
+def test_only_a_table_within_the_limit_is_broadcast(spark, set_option):
+    set_option("spark.sql.autoBroadcastJoinThreshold", "2KB")
+    assert joins.broadcast_limit(spark) == 8192
 
     def plan(table_rows: int) -> str:
         rows, table = spark.range(10_000), spark.range(table_rows)

@@ -81,8 +81,13 @@ def event_columns(block: Column) -> list[Column]:
     ]
 
 
+def last_exception(text: Column) -> Column:
+    """The name in a text's last line that announces an exception; null without one."""
+    return F.try_element_at(F.regexp_extract_all(text, F.lit(_EXCEPTION), 1), F.lit(-1))
+
+
 def root_cause(html: Column) -> Column:
-    """The name in a page's last text line that announces an exception; null without one."""
-    names = F.regexp_extract_all(F.array_join(text_lines(html), "\n"), F.lit(_EXCEPTION), 1)
+    """The last exception that a page's text names; null without one."""
     # Most pages hold neither word, whole or cut by a tag, and needn't be turned into text.
-    return F.when(html.rlike("E(?:xception|rror|[a-z]*+<)"), F.try_element_at(names, F.lit(-1)))
+    may_name_one = html.rlike("E(?:xception|rror|[a-z]*+<)")
+    return F.when(may_name_one, last_exception(F.array_join(text_lines(html), "\n")))

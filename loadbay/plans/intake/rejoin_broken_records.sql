@@ -4,7 +4,8 @@ WITH RECURSIVE short AS MATERIALIZED (
     WHERE field_count < width
 ), walk AS (
     SELECT file_id, record_no, width, line_pos, 1::BIGINT AS pieces, line AS joined_line
-    FROM short s WHERE NOT EXISTS (FROM short b WHERE b.file_id = s.file_id AND b.record_no = s.record_no - 1)
+    FROM short s WHERE NOT EXISTS (FROM short b WHERE b.file_id = s.file_id
+        AND b.record_no = s.record_no - 1)
     UNION ALL
     SELECT file_id, record_no, width, if(joins, first_pos, line_pos), if(joins, pieces + 1, 1),
         if(joins, longer, line)

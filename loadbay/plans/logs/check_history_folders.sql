@@ -1,4 +1,5 @@
-SELECT regexp_replace(history_path, '[^/]*$', '') AS folder, count(*) FILTER (NOT is_job) AS settings_files,
+SELECT regexp_replace(history_path, '[^/]*$', '') AS folder,
+    count(*) FILTER (NOT is_job) AS settings_files,
     count(*) FILTER (is_job) AS job_files, min(history_path) FILTER (is_job) AS first_job_path,
     arg_min(job_id, history_path) FILTER (is_job) AS first_job_id,
     CASE job_files WHEN 0 THEN 'invalid' WHEN 1 THEN 'ok' ELSE 'ambiguous' END AS status

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.functions.pages import last_exception
 from loadbay.functions.times import moment
 from loadbay.operators.joins import lookup
 from loadbay.operators.scratch import materialize
@@ -10,15 +11,28 @@ from loadbay.plans.logs.pages import page_events
 from loadbay.sources.tables import StagingArea
 
 PLACEHOLDER = "<*>"
+CUT_OFF = "(cut off)"
 
 _SOURCE = ("log_level", "logger")
-_QUOTED = r"""(?<!\w)(?:'[^']*+'|"[^"]*+")"""
+_QUOTED = r"""(?<!\w)(?:'(?:[^']|'(?=\w))*+'|"[^"]*+")"""
 _PATH_OR_NUMBERED = r"(?<![^\s=(\[,])(?=[^\s=(),;\[\]]*?[0-9/])[^\s=(),;\[\]]*[^\s=(),;\[\]:.]"
 
 
+def _with_cuts_marked(log_pages: DataFrame) -> DataFrame:
+    """Append `CUT_OFF` to the pages that end in the middle of a line."""
+    html = F.col("html")
+    is_whole = F.right(html, F.lit(1)).isin(">", "\n", "\r")
+    marked = F.when(is_whole, html).otherwise(F.concat(html, F.lit(CUT_OFF)))
+    return log_pages.withColumn("html", marked)
+
+
 def _masked(message: Column) -> Column:
-    """The message with its quoted texts, its paths and its words that hold a digit masked."""
-    return F.trim(F.regexp_replace(message, f"{_QUOTED}|{_PATH_OR_NUMBERED}", PLACEHOLDER))
+    """The message with its quoted texts, its paths and its words that hold a digit masked.
+
+    Cut messages all get one shape. Otherwise each would pass for a rare pattern of its own.
+    """
+    masked = F.trim(F.regexp_replace(message, f"{_QUOTED}|{_PATH_OR_NUMBERED}", PLACEHOLDER))
+    return F.when(message.endswith(CUT_OFF), CUT_OFF).otherwise(masked)
 
 
 def _templates_of_shapes(shapes: DataFrame, min_variants: int) -> DataFrame:
@@ -51,9 +65,10 @@ def _templates_of_shapes(shapes: DataFrame, min_variants: int) -> DataFrame:
 
 
 def message_templates(events: DataFrame, min_variants: int) -> DataFrame:
-    """Per level, logger and template: its events and pages, when it was seen, and an example."""
+    """Per level, logger, template and exception: events, pages, times seen and an example."""
+    shape, exception = _masked(F.col("message")), last_exception(F.col("detail"))
     shaped = materialize(
-        events.groupBy(*_SOURCE, _masked(F.col("message")).alias("shape"), "url")
+        events.groupBy(*_SOURCE, shape.alias("shape"), exception.alias("exception"), "url")
         .agg(
             F.count("*").alias("events"),
             F.min("logged_at").alias("first_seen"),
@@ -66,7 +81,7 @@ def message_templates(events: DataFrame, min_variants: int) -> DataFrame:
     templates = _templates_of_shapes(shapes, min_variants)
     return (
         lookup(shaped, templates, ["shape_id"], spread_by=["url"])
-        .groupBy(*_SOURCE, "template")
+        .groupBy(*_SOURCE, "template", "exception")
         .agg(
             F.sum("events").alias("events"),
             F.count_distinct("url").alias("pages"),
@@ -87,18 +102,17 @@ def log_templates(
     """Discover the recurring message patterns in the task logs, and flag rare or new ones.
 
     Variable parts are masked as `<*>`: numbers, paths, quoted texts, and words that come in
-    `min_variants` forms or more. A pattern is rare below `rare_share` of all events, and new if it
-    first appeared within `new_hours` of the last event.
+    `min_variants` forms or more. A known message with another `exception` is another pattern. A
+    pattern is rare below `rare_share` of all events, and new if it first appeared within
+    `new_hours` of the last event.
     """
-    events = page_events(StagingArea(spark, data_dir).read("log_pages"))
+    events = page_events(_with_cuts_marked(StagingArea(spark, data_dir).read("log_pages")))
     templates = materialize(message_templates(events, min_variants))
     recent = F.max("last_seen") - F.make_dt_interval(hours=F.lit(new_hours))
     all_events, new_after = templates.agg(F.sum("events"), recent).first()
     share = F.col("events") / F.lit(all_events)
+    is_new = F.col("first_seen") > (moment(new_after) if new_after else None)
+    is_whole = F.col("template") != CUT_OFF
     return templates.withColumns(
-        {
-            "share": share,
-            "is_rare": share < rare_share,
-            "is_new": F.col("first_seen") > (moment(new_after) if new_after else None),
-        }
+        {"share": share, "is_rare": is_whole & (share < rare_share), "is_new": is_whole & is_new}
     )

@@ -1,5 +1,6 @@
 WITH delivered AS (
-    SELECT table_name, data_date, fields[1] AS key FROM sound JOIN numbered USING (file_id) WHERE key <> ''
+    SELECT table_name, data_date, fields[1] AS key FROM sound JOIN numbered USING (file_id)
+        WHERE key <> ''
 )
 SELECT table_name, data_date, count(*) AS records, count(DISTINCT key) AS keys,
     (SELECT count(DISTINCT key) FROM delivered e

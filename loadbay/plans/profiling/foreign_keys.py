@@ -28,15 +28,17 @@ def _usage_patterns(lines: DataFrame) -> DataFrame:
     )
 
 
-def discover_foreign_keys(spark: SparkSession, data_dir: str, min_share: float = 0.5) -> DataFrame:
-    """Find the fields whose values are mostly keys of some table, which no column map says.
+def discover_foreign_keys(spark: SparkSession, data_dir: str, min_share: float = 0.95) -> DataFrame:
+    """Find the fields that refer to some table's key, and how many of their values are found there.
 
     `share` is the part of a field's distinct values that the same site also delivered as keys, the
-    first fields, of `key_table`. A share just below 1 points at missing parent records.
+    first fields, of `key_table`. A field that `is_named_alike`, as PRIOR_CLAIM_ID is to CLAIM_ID,
+    is reported with any share above 0, and a low one points at missing parent records. Other fields
+    need `min_share`, because unrelated ids often overlap by chance.
     """
     area = StagingArea(spark, data_dir)
-    layouts = area.config.layouts
-    table_name = layout_value(layouts, "table_name")
+    table_name = layout_value(area.config.layouts, "table_name")
+    field_names = layout_value(area.config.layouts, "field_names")
     lines = bare_lines(full_lines(area.landing, area.config.loadable, "site_id", "layout_no"))
     keys = F.filter("fields", lambda field: field["field_no"] == 1)["layout_no"]
     per_field = (
@@ -48,17 +50,18 @@ def discover_foreign_keys(spark: SparkSession, data_dir: str, min_share: float =
         .select(
             table_name.alias("table_name"),
             "field_no",
-            layout_value(layouts, "field_names")[F.col("field_no") - 1].alias("field_name"),
+            field_names[F.col("field_no") - 1].alias("field_name"),
             F.sum("count").over(Window.partitionBy(*_FIELD)).alias("distinct_values"),
             "keys",
             "count",
         )
     )
-    key_table = table_name.alias("key_table")
+    is_named_alike = F.col("field_name").endswith(field_names[0])
     return (
         per_field.withColumn("layout_no", F.explode("keys"))
-        .groupBy("table_name", "field_no", "field_name", key_table, "distinct_values")
-        .agg(F.sum("count").alias("matched_values"))
-        .withColumn("share", F.col("matched_values") / F.col("distinct_values"))
-        .where(F.col("share") >= min_share)
+        .withColumns({"key_table": table_name, "is_named_alike": is_named_alike})
+        .groupBy("table_name", "field_no", "field_name", "key_table", "is_named_alike")
+        .agg(F.max("distinct_values").alias("distinct_values"), F.sum("count").alias("found"))
+        .withColumn("share", F.col("found") / F.col("distinct_values"))
+        .where(F.col("is_named_alike") | (F.col("share") >= min_share))
     )

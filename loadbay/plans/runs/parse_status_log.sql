@@ -1,5 +1,6 @@
 SELECT entry_id, batch_id,
-    CASE WHEN said.file = '' THEN 'other' WHEN starts_with(line, 'Table') THEN 'ok' ELSE 'problem' END
+    CASE WHEN said.file = '' THEN 'other' WHEN starts_with(line, 'Table') THEN 'ok'
+        ELSE 'problem' END
         AS verdict,
     coalesce(nullif(said.good || said.bad, ''),
         regexp_replace(nullif(said.file, ''), '(?s)^(.*)(_[0-9]{6,8}){3}.*$', '\1')) AS table_name,

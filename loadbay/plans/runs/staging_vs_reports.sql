@@ -1,10 +1,13 @@
 SELECT batch_id, staging_table, data_date, count(is_readable) AS runs,
-    count(*) FILTER (NOT is_readable) AS unreadable_reports, coalesce(sum(inserted), 0)::BIGINT AS reported,
+    count(*) FILTER (NOT is_readable) AS unreadable_reports,
+    coalesce(sum(inserted), 0)::BIGINT AS reported,
     count(*) - runs AS staged,
-    CASE WHEN staged = reported THEN 'match' WHEN staged > reported THEN 'surplus' ELSE 'shortfall' END
+    CASE WHEN staged = reported THEN 'match' WHEN staged > reported THEN 'surplus'
+        ELSE 'shortfall' END
         AS verdict
 FROM (
-    SELECT batch_id, 'NWTAP_' || table_name AS staging_table, data_date::DATE AS data_date, is_readable, inserted
+    SELECT batch_id, 'NWTAP_' || table_name AS staging_table, data_date::DATE AS data_date,
+        is_readable, inserted
     FROM dated_runs
     UNION ALL
     SELECT etl_batch_id, table_name, fork_data_date::DATE, NULL, NULL

@@ -4,7 +4,8 @@ SELECT table_name, lower(hex(etl_unique_key)) AS row_key, list_filter([
     if(etl_insrt_user_id = 'OLH', NULL, 'bad_user'),
     if(etl_src_sys_cd = 'TAPESTRY', NULL, 'bad_source'),
     if(regexp_full_match(etl_batch_id, '\d{14}'), NULL, 'bad_batch'),
-    if(etl_insrt_dttm IS NULL OR fork_extract_dttm IS NULL OR fork_data_date IS NULL, 'missing_time', NULL),
+    if(etl_insrt_dttm IS NULL OR fork_extract_dttm IS NULL OR fork_data_date IS NULL,
+        'missing_time', NULL),
     if(etl_insrt_dttm < fork_extract_dttm OR fork_extract_dttm < fork_data_date, 'time_order', NULL)
 ], lambda fault: fault IS NOT NULL) AS faults
 FROM staged_rows

@@ -4,10 +4,12 @@ SELECT site_id, member_id,
     valid_to IS NULL AS is_current
 FROM (
     SELECT *, record_key AS member_id,
-        day_no - row_number() OVER (PARTITION BY site_id, record_key, line ORDER BY day_no) AS streak
+        day_no - row_number() OVER (PARTITION BY site_id, record_key, line ORDER BY day_no)
+            AS streak
     FROM (
         SELECT *, row_number() OVER site AS day_no, lead(data_date) OVER site AS next_date
-        FROM daily WHERE table_name = 'MEMBER' WINDOW site AS (PARTITION BY site_id ORDER BY data_date)
+        FROM daily WHERE table_name = 'MEMBER'
+            WINDOW site AS (PARTITION BY site_id ORDER BY data_date)
     ) JOIN keyed USING (file_id)
 )
 GROUP BY site_id, member_id, line, streak

@@ -1,9 +1,11 @@
 WITH target AS (
     SELECT cells[1] AS member_id, fork_data_date::DATE AS data_date,
-        list_resize(cells, (SELECT count(*) FROM table_columns WHERE table_name = 'NWTAP_MEMBER')) AS kept
+        list_resize(cells, (SELECT count(*) FROM table_columns WHERE table_name = 'NWTAP_MEMBER'))
+            AS kept
     FROM staged_rows WHERE table_name = 'NWTAP_MEMBER' AND cells[1] IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY cells[1] ORDER BY
-        fork_data_date DESC NULLS LAST, fork_extract_dttm DESC NULLS LAST, hex(etl_unique_key) DESC) = 1
+        fork_data_date DESC NULLS LAST, fork_extract_dttm DESC NULLS LAST,
+        hex(etl_unique_key) DESC) = 1
 ), source AS (
     SELECT cells[1] AS member_id, data_date, cells
     FROM judged SEMI JOIN daily USING (file_id)

@@ -1,4 +1,5 @@
-SELECT new_table AS table_name, r.row_key, list(cell ORDER BY place) AS cells, etl_batch_id, fork_data_date
+SELECT new_table AS table_name, r.row_key, list(cell ORDER BY place) AS cells, etl_batch_id,
+    fork_data_date
 FROM migration
     JOIN (SELECT *, lower(hex(etl_unique_key)) AS row_key FROM staged_rows) r
         ON r.table_name = if(outcome = 'migrated', old_table, new_table)

@@ -32,9 +32,11 @@ def migration_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     statement = F.format_string(
         "INSERT INTO %s (%s) SELECT %s FROM %s", "new_table", column_list, column_list, "old_table"
     )
+    # The catalog doesn't grow with the data, so one task can number its tables.
+    step_no = F.row_number().over(Window.orderBy("old_table"))
     return _old_tables(StagingArea(spark, data_dir).read("table_columns")).select(
         "old_table",
-        F.row_number().over(Window.orderBy("old_table")).alias("step_no"),
+        step_no.alias("step_no"),
         column_list.alias("column_list"),
         statement.alias("statement"),
     )

@@ -8,4 +8,5 @@ SELECT old_table, column_name, o.place AS old_position, n.place AS new_position,
     ELSE 'same' END AS change_type,
     n.place IS NULL AS blocks_copy
 FROM (FROM migration JOIN placed ON table_name = old_table) o
-    FULL JOIN (FROM migration JOIN placed ON table_name = new_table) n USING (old_table, column_name)
+    FULL JOIN (FROM migration JOIN placed ON table_name = new_table) n
+        USING (old_table, column_name)

@@ -4,6 +4,7 @@ They skip empty files, drop byte order marks, hold a whole file in one value of
 choose the names of the files they write.
 """
 
+import codecs
 import hashlib
 import os
 import re
@@ -47,6 +48,13 @@ def is_link(path: str) -> bool:
     return isinstance(system, fs.LocalFileSystem) and os.path.islink(inner)
 
 
+def starts_with_byte_order_mark(path: str) -> bool:
+    """Whether a file's first character is U+FEFF."""
+    system, inner = _locate(path)
+    with system.open_input_file(inner) as file:
+        return file.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8
+
+
 def ends_with_newline(path: str) -> bool:
     """Whether the last byte of a non-empty file is LF."""
     system, inner = _locate(path)
@@ -71,7 +79,6 @@ def md5_of(paths: Iterable[str], size_bytes: int) -> str:
 def write_text(folder: str, name: str, pieces: Iterable[str]) -> None:
     """Write a file piece by piece. It takes its name only when complete, so retries are safe."""
     system, inner = _locate(folder)
-    system.create_dir(inner)
     unfinished = f"{inner}/.{uuid.uuid4().hex}.partial"
     with system.open_output_stream(unfinished, compression=None, buffer_size=1 << 16) as stream:
         for piece in pieces:

@@ -27,7 +27,9 @@ def write_named_files(pieces: DataFrame, order: Sequence[str], folder: str) -> N
     Pieces are streamed, so a file needn't fit in memory. Slashes in a name are escaped as in a URL,
     and the start of an overlong name gives way to its digest.
     """
-    target = filesystem.qualified(pieces.sparkSession.sparkContext, folder)
+    context = pieces.sparkSession.sparkContext
+    filesystem.make_folder(context, folder)
+    target = filesystem.qualified(context, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))

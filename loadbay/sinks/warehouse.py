@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadbay.functions.audit import AUDIT_COLUMNS, AUDIT_FIELDS
-from loadbay.operators.frames import conform, local_rows, quoted
+from loadbay.operators.frames import conform, quoted
 from loadbay.operators.joins import collect_config
 from loadbay.operators.scratch import route, run_together
 from loadbay.sinks.stored import StoredTable, folder_safe
 from loadbay.sources.config import catalog_tables
-from loadbay.sources.tables import SCHEMAS
 
 
 class Warehouse(Protocol):
@@ -99,22 +98,11 @@ class CatalogWarehouse:
     def _name(self, table: str) -> str:
         return f"{quoted(self.database)}.{quoted(table)}"
 
-    def _tables(self) -> list[str]:
-        listed = self.spark.catalog.listTables(quoted(self.database))
-        return [table.name for table in listed if table.tableType in ("MANAGED", "EXTERNAL")]
-
     def columns(self) -> dict[str, list[str]]:
-        """Every table's column names, in column order."""
-        return {table: self.read(table).columns for table in self._tables()}
-
-    def table_columns(self) -> DataFrame:
-        """The database as a catalog table, for the reports that plan a migration."""
-        rows = [
-            (table, field.name, no, field.dataType.simpleString(), None, field.nullable)
-            for table in self._tables()
-            for no, field in enumerate(self.read(table).schema, 1)
-        ]
-        return local_rows(self.spark, rows, SCHEMAS["table_columns"])
+        """Every table's column names, in column order. Views are left out."""
+        listed = self.spark.catalog.listTables(quoted(self.database))
+        tables = [table.name for table in listed if table.tableType in ("MANAGED", "EXTERNAL")]
+        return {table: self.read(table).columns for table in tables}
 
     def read(self, table: str) -> DataFrame:
         """A table's rows."""

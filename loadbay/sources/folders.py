@@ -52,6 +52,14 @@ def _numbered_lines(text: DataFrame) -> DataFrame:
     return shifted.selectExpr("file_id", "row_id + shift AS line_pos", "line")
 
 
+def _with_byte_order_marks(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Put back the marks that Spark's reader drops, so that a file's lines add up to its bytes."""
+    marks = files.where("is_marked").select("file_id", F.lit("\ufeff").alias("mark"))
+    line = F.concat_ws("", F.when(F.col("line_pos") == 1, F.col("mark")), "line").alias("line")
+    marked = lookup(lines, marks, ["file_id"], "left", spread_by=["line_pos"])
+    return marked.select("file_id", "line_pos", line)
+
+
 def _probe(function: Callable[[str], bool], path: str) -> Column:
     @F.arrow_udf("boolean")
     def probe(paths: pa.Array) -> pa.Array:
@@ -79,13 +87,13 @@ def read_landing(
     """The non-empty files at or below `paths` whose names match, with their lines.
 
     Large files are read in splits. The lines are stored once, so that all later steps see the same
-    ones. Lines end at LF only, and a byte order mark isn't part of the first line. The first group
-    of the regex `site_pattern` finds the site_id in a path; it is 0 otherwise.
+    ones. Lines end at LF only, and nothing else is dropped from them. The first group of the regex
+    `site_pattern` finds the site_id in a path; it is 0 otherwise.
     """
     globs = list(map(filesystem.literal_glob, [paths] if isinstance(paths, str) else paths))
     options = {"recursiveFileLookup": True, "pathGlobFilter": name_glob}
     site_id = F.regexp_extract("path", site_pattern or "()", 1).try_cast("bigint")
-    files = spark.read.load(globs, "binaryFile", **options).select(
+    listing = spark.read.load(globs, "binaryFile", **options).select(
         _file_id(),
         F.zeroifnull(site_id).alias("site_id"),
         F.col("path").alias("file_path"),
@@ -93,9 +101,11 @@ def read_landing(
         _probe(raw_files.ends_with_newline, "path").alias("final_newline"),
         F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
         F.col("length").alias("bytes_on_disk"),
+        _probe(raw_files.starts_with_byte_order_mark, "path").alias("is_marked"),
     )
     text = spark.read.text(globs, lineSep="\n", **options)
-    return FolderLanding(materialize(files), _numbered_lines(text))
+    files, lines = materialize(listing), _numbered_lines(text)
+    return FolderLanding(files, _with_byte_order_marks(lines, files))
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:

@@ -18,30 +18,39 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _starting = Lock()
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in what the session leaves unset while a query starts, which copies the settings.
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """The state settings that the session leaves open, and at most one partition per core.
 
-    Stateful queries don't merge small partitions as batch queries do, and each partition costs a
-    commit. So the default is one per core.
+    Stateful queries don't merge small partitions as batch queries do, and each costs a commit.
     """
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    conf = spark.conf
+    settings = {name: conf.get(name, None) or value for name, value in _STATE_SETTINGS.items()}
+    if conf.get("spark.dynamicAllocation.enabled", "false").lower() == "false":
+        partitions = min(int(conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+        settings[_PARTITIONS] = str(partitions)
+    return settings
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the stream settings while a query starts and copies them, then restore the session."""
     with _starting:
-        unset = {
-            name: value
-            for name, value in (_STATE_SETTINGS | partitions).items()
-            if spark.conf.get(name, None) is None
-        }
-        for name, value in unset.items():
+        settings = _stream_settings(spark)
+        before = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
             spark.conf.set(name, value)
         try:
             yield
         finally:
-            for name in unset:
-                spark.conf.unset(name)
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 @dataclass(frozen=True)

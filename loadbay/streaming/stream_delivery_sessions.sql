@@ -1,4 +1,5 @@
-SELECT site_id, min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival, count(*) AS files,
+SELECT site_id, min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival,
+    count(*) AS files,
     count(DISTINCT table_name) AS table_count
 FROM (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY site_id ORDER BY arrived_at) AS session

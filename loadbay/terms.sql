@@ -50,7 +50,8 @@ bare AS (
 -- Regular .EXT files that have a line.
 extracts AS MATERIALIZED (
     SELECT *
-    FROM named JOIN (SELECT file_id, count(*) AS records FROM extract_lines GROUP BY ALL) USING (file_id)
+    FROM named JOIN (SELECT file_id, count(*) AS records FROM extract_lines GROUP BY ALL)
+        USING (file_id)
     WHERE is_regular AND ends_with(file_path, '.EXT')
 )
 
@@ -98,7 +99,8 @@ maps AS (
             regexp_matches(xml_text, '</configuration>\s*$') AS well_formed,
             [list_filter(string_split(coalesce(regexp_extract_all(
                 regexp_replace(xml_text, '(?s)<!--.*?-->', '', 'g'),
-                '<name>loader\.' || property || '</name>\s*(?:<value>([^<]*)</value>)?', 1)[-1], ''),
+                '<name>loader\.' || property || '</name>\s*(?:<value>([^<]*)</value>)?', 1)[-1],
+                ''),
                 ','), lambda item: item <> '')
                 FOR property IN ['fieldNames', 'columnNames', 'dateFields']] AS lists
         FROM column_maps WHERE regexp_full_match(file_name, 'map_.*\.xml')
@@ -107,7 +109,8 @@ maps AS (
 
 -- Catalog columns with their place in column order.
 placed AS (
-    SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY column_no, column_name)::INT AS place
+    SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY column_no, column_name)::INT
+        AS place
     FROM table_columns
 )
 
@@ -137,7 +140,8 @@ readable AS MATERIALIZED (
             SELECT value, regexp_extract(value, '^([ \t]*\d{1,9}(?:/[ \t]*\d{1,9}){2}'
                     || '(?: [ \t]*\d{1,9}(?::[ \t]*\d{1,9}){0,2})?)(?:\D|$)', 1) AS read,
                 regexp_extract_all(read, '\d+')::BIGINT[] AS units
-            FROM (SELECT unnest(fields) AS value FROM numbered UNION SELECT unnest(fields) FROM bare)
+            FROM (SELECT unnest(fields) AS value FROM numbered UNION SELECT unnest(fields)
+                FROM bare)
         )
     )
     WHERE units[3] BETWEEN 1 AND 9999 AND year(moment) BETWEEN 1 AND 9999
@@ -149,7 +153,8 @@ judged_cells AS (
         if(data_type = 'DATE', canonical, nullif(value, '')) AS cell,
         CASE WHEN value IS NULL THEN NULL
             WHEN value = '' THEN if(is_nullable, NULL, 'missing_value')
-            WHEN data_type = 'INTEGER' THEN if(regexp_full_match(value, '-?\d{1,18}'), NULL, 'bad_number')
+            WHEN data_type = 'INTEGER'
+                THEN if(regexp_full_match(value, '-?\d{1,18}'), NULL, 'bad_number')
             WHEN data_type = 'DECIMAL'
                 THEN if(regexp_full_match(value, '-?\d{1,10}(\.\d\d?)?'), NULL, 'bad_number')
             WHEN data_type = 'DATE' THEN if(canonical IS NULL, 'bad_date', NULL)
@@ -273,7 +278,8 @@ reported_runs AS (
         if(is_readable, try_cast(tokens[6] AS BIGINT), NULL) AS inserted,
         is_readable AND processed = rec_count AND inserted = rec_count AS is_clean
     FROM (
-        SELECT *, flatten([regexp_extract_all(line, '[^ \t]+') FOR line IN string_split(report, chr(10))
+        SELECT *, flatten([regexp_extract_all(line, '[^ \t]+')
+            FOR line IN string_split(report, chr(10))
             IF regexp_matches(line, '^Total[ \t]')]) AS tokens
         FROM load_runs
     )
@@ -308,7 +314,8 @@ migration AS (
             WHEN new_table NOT IN (SELECT table_name FROM table_columns) THEN 'failed'
             WHEN new_table IN (SELECT table_name FROM staged_rows) THEN 'skipped'
             WHEN EXISTS (SELECT column_name FROM table_columns WHERE table_name = old_table
-                EXCEPT SELECT column_name FROM table_columns WHERE table_name = new_table) THEN 'failed'
+                EXCEPT SELECT column_name FROM table_columns WHERE table_name = new_table)
+                    THEN 'failed'
             ELSE 'migrated' END AS by_itself
         FROM (
             SELECT DISTINCT table_name AS old_table, 'C2_' || table_name AS new_table
@@ -322,7 +329,8 @@ job_attempts AS (
     SELECT history_path, job_id, written_at, task_pos, attempt_pos, task.task_id, task.task_type,
         unnest(attempt)
     FROM (
-        SELECT *, unnest(task.attempts) AS attempt, generate_subscripts(task.attempts, 1) AS attempt_pos
+        SELECT *, unnest(task.attempts) AS attempt,
+            generate_subscripts(task.attempts, 1) AS attempt_pos
         FROM (
             SELECT *, unnest(tasks) AS task, generate_subscripts(tasks, 1) AS task_pos
             FROM job_history WHERE NOT ends_with(history_path, 'xml')
@@ -341,13 +349,15 @@ fetch_texts AS MATERIALIZED (
             '[\n\r]') IF regexp_matches(line, '[^\x00-\x20]')] AS lines
     FROM (
         SELECT *, coalesce(array_to_string([
-            CASE WHEN regexp_matches(token, '(?i)^</?(br|p|div|pre|hr|li|tr|h[1-6])[\s/>]') THEN chr(10)
+            CASE WHEN regexp_matches(token, '(?i)^</?(br|p|div|pre|hr|li|tr|h[1-6])[\s/>]')
+                THEN chr(10)
                 WHEN regexp_matches(token, '(?s)^<.') THEN '' ELSE token END
             FOR token IN regexp_extract_all(
                 regexp_replace(regexp_replace(regexp_replace(html,
                     '(?is)^.*?<body([\s/][^>]*)?>', ''),
                     '(?s)<!--.*?-->', '', 'g'),
-                    '(?is)<script([\s/][^>]*)?>.*?</script\s*>|<style([\s/][^>]*)?>.*?</style\s*>', '', 'g'),
+                    '(?is)<script([\s/][^>]*)?>.*?</script\s*>|<style([\s/][^>]*)?>.*?</style\s*>',
+                    '', 'g'),
                 '<[A-Za-z/!][^>]*>|<|[^<]+')], ''), '') AS untagged
         FROM (SELECT DISTINCT * FROM log_pages)
     )
@@ -368,9 +378,11 @@ last_pages AS MATERIALIZED (
 -- The text lines of every fetch; logged_at is null unless the line is an event.
 log_lines AS (
     SELECT fetch_id, url, line_no, line, part.log_level, part.logger, part.message,
-        if(starts_with(line, '0000'), NULL, try_strptime(part.stamp, '%Y-%m-%d %H:%M:%S,%g')) AS logged_at
+        if(starts_with(line, '0000'), NULL, try_strptime(part.stamp, '%Y-%m-%d %H:%M:%S,%g'))
+            AS logged_at
     FROM (
-        SELECT *, regexp_extract(line, '^(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3}) ([A-Z]+) ([^ :]+): (.*)',
+        SELECT *, regexp_extract(line,
+            '^(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3}) ([A-Z]+) ([^ :]+): (.*)',
             ['stamp', 'log_level', 'logger', 'message']) AS part
         FROM (
             SELECT fetch_id, url, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no

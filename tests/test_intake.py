@@ -20,9 +20,9 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, site, set
     set_option("spark.sql.files.openCostInBytes", "0")
     lines = [f"{no}\r" if no % 7 else "" for no in range(1, 3001)]
     site.deliver("A.EXT", "\n".join(lines))
-    site.deliver("B.EXT", "only\n")
+    site.deliver("B.EXT", "\ufeffmarked\n")
     found = values(read_landing(spark, site.landing).lines, "line_pos", "line")
-    assert found == sorted([*enumerate(lines, 1), (1, "only")])
+    assert found == sorted([*enumerate(lines, 1), (1, "\ufeffmarked")])
 
 
 def test_a_folder_check_writes_the_failing_files(spark, site, output_dir):

@@ -1,6 +1,5 @@
 """Fetching, gathering and mining task logs. All hosts and log lines are made up for the tests."""
 
-from datetime import datetime
 from email.message import Message
 from io import BytesIO
 from pathlib import Path
@@ -86,19 +85,23 @@ def test_events_are_stored_by_day(spark, tables, output_dir):
 
 
 def test_templates_mask_what_varies_and_flag_the_unusual(spark, tables):
+    failure = "ERROR a.Writer: step failed\n"
     for no, table in enumerate(["CLAIM", "MEMBER", "PLAN", "VISIT", "NOTE"]):
-        lines = [
-            f"2024-02-20 01:00:00,000 INFO a.Writer: wrote {no} rows to {table}",
-            f"2024-02-20 01:00:01,000 INFO a.Reader: opened /in/{table} as '{table} file'",
-        ]
-        tables.page(f"http://h/{no}", "\n".join(lines))
-    unusual = "2024-02-25 01:00:00,000 ERROR a.Writer: disk full"
-    tables.page("http://h/last", unusual, fetched_at=datetime(2024, 2, 25, 2))
+        tables.page(
+            f"http://h/{no}",
+            f"2024-02-20 01:00:00,000 INFO a.Writer: wrote {no} rows to {table}\n"
+            f"2024-02-20 01:00:01,000 INFO a.Reader: opened /in/{table} as '{table}'s file'\n"
+            f"2024-02-20 01:00:02,000 {failure}a.UsualError: {no}</body>",
+        )
+    tables.page("http://h/novel", f"2024-02-25 01:00:00,000 {failure}a.NovelError</body>")
+    tables.page("http://h/cut", "2024-02-25 01:00:00,000 INFO a.Writer: wrote 1 ro")
     found = log_templates(spark, tables.write(), rare_share=0.1)
-    assert values(found, "template", "events", "pages", "is_rare", "is_new") == [
-        ("disk full", 1, 1, True, True),
-        ("opened <*> as <*>", 5, 5, False, False),
-        ("wrote <*> rows to <*>", 5, 5, False, False),
+    assert values(found, "template", "exception", "events", "is_rare", "is_new") == [
+        ("(cut off)", None, 1, False, False),
+        ("opened <*> as <*>", None, 5, False, False),
+        ("step failed", "a.NovelError", 1, True, True),
+        ("step failed", "a.UsualError", 5, False, False),
+        ("wrote <*> rows to <*>", None, 5, False, False),
     ]
 
 

@@ -1,4 +1,4 @@
-"""Whether a delivered field fits a catalog type, and what the staging table then stores."""
+"""The catalog's types, and whether a delivered field fits one."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadbay.functions.dates import is_readable_date, readable_timestamp, repaired_date
+from loadbay.functions.dates import is_readable_date
 
 # What a non-empty field of each number type looks like.
 NUMBER_FORMS = {"INTEGER": r"-?[0-9]{1,18}", "DECIMAL": r"-?[0-9]{1,10}(?:\.[0-9]{1,2})?"}
@@ -37,17 +37,3 @@ def misfit_reason(field: Column, column: Column, date_patterns: Sequence[str]) -
         fits = fits_type(field, name, date_patterns)
         reason = reason.when(column["data_type"] == name, F.when(~fits, fault))
     return reason.when(F.length(field) > column["max_length"], "too_long")
-
-
-def text_cell(field: Column, data_type: str, date_patterns: Sequence[str]) -> Column:
-    """A fitting field as staged text: null if empty, canonical for a date, else as delivered."""
-    if data_type == "DATE":
-        return repaired_date(field, date_patterns)
-    return F.when(field != "", field)
-
-
-def typed_cell(field: Column, data_type: str, date_patterns: Sequence[str]) -> Column:
-    """A fitting field as a value of its column's type; null if it is empty."""
-    if data_type == "DATE":
-        return readable_timestamp(field, date_patterns)
-    return F.when(field != "", field).try_cast(spark_type(data_type).simpleString())

@@ -125,14 +125,9 @@ def repaired_date(
     output_pattern: str = CANONICAL_DATE_PATTERN,
 ) -> Column:
     """`value` rewritten in `output_pattern`; null if it isn't readable."""
-
-    def rewritten(text: Column) -> Column:
-        time = _rolled(text, patterns)
-        return format_timestamp(F.when(is_in_calendar(time), time), output_pattern)
-
+    time = F.when(is_readable_date(value, patterns), _rolled(value, patterns))
+    rewritten = format_timestamp(time, output_pattern)
     if (list(patterns), output_pattern) != (_PLAIN_FORMS, _PLAIN_PATTERN):
-        return rewritten(value)
-    is_plain = is_plain_date(value)
-    padded = F.when(is_plain, F.overlay(F.lit("00/00/0000 00:00:00"), value, 1))
-    # Spark computes a repeated expression once only outside of branches, so this one comes first.
-    return F.coalesce(rewritten(F.when(value.contains("/") & ~is_plain, value)), padded)
+        return rewritten
+    padded = F.overlay(F.lit("00/00/0000 00:00:00"), value, 1)
+    return F.when(is_plain_date(value), padded).otherwise(rewritten)

@@ -31,14 +31,16 @@ _EXCEPTION = r"(?md)^(?:Caused by: )?([A-Za-z0-9_$.]++)(?<=Exception|Error)(?::|
 
 
 def _without_markup(html: Column) -> Column:
+    """A comment or tag that is never closed is text. It is matched with all that follows and put
+    back, so that the search for an end isn't repeated for each later one."""
     text = F.replace(html, F.lit("\r"), F.lit("\n"))
     text = F.regexp_replace(text, rf"(?is)^.*?<body{_REST_OF_TAG}", "")
     text = F.regexp_replace(text, r"(?s)<!--(?:.*?-->|(?<=(<!--))(.*))", "$1$2")
     text = F.regexp_replace(text, rf"(?is)<(script|style){_REST_OF_TAG}.*?</\1{_REST_OF_TAG}", "")
     # One pass marks all tags, so that the text around one can't form another: a tag that breaks
     # the line becomes CR > LF, and one that vanishes CR LF.
-    tag = f"<(?:{_BREAKING_NAME}[^>]*+(>)|[A-Za-z/!][^>]*+>)"
-    marked = F.regexp_replace(text, tag, "\r$1\n")
+    tag = f"(?s)<(?=[A-Za-z/!])(?:{_BREAKING_NAME}[^>]*+(>)|[^>]*+>|(?<=(<))(.*))"
+    marked = F.regexp_replace(text, tag, "\r$1\n$2$3")
     return F.replace(F.replace(marked, F.lit("\r\n")), F.lit("\r>"))
 
 

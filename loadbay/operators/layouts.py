@@ -3,14 +3,16 @@
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.binding import bind, once
-from loadbay.functions.cells import NUMBER_FORMS, misfit_reason, text_cell, typed_cell
-from loadbay.functions.dates import surely_readable
+from loadbay.functions.cells import NUMBER_FORMS, misfit_reason, spark_type
+from loadbay.functions.dates import readable_timestamp, repaired_date, surely_readable
 from loadbay.functions.text import SEPARATOR_REGEX, fields
+from loadbay.operators.frames import quoted
 from loadbay.settings import DATE_PATTERNS, LoadOptions
 
 _LAYOUT_TYPES = {
@@ -57,6 +59,11 @@ class TableLayout:
         """The columns that get a field, in column order."""
         return [column for column in self.columns if column.field_index is not None]
 
+    @cached_property
+    def date_columns(self) -> list[StagingColumn]:
+        """The mapped columns of type DATE."""
+        return [column for column in self.mapped_columns if column.data_type == "DATE"]
+
 
 def layout_value(layouts: Sequence[TableLayout], attribute: str) -> Column:
     """An attribute of the layout that a row's layout_no stands for."""
@@ -127,19 +134,36 @@ def insertable_lines(checked: DataFrame) -> DataFrame:
     return checked.where("refusal IS NULL").withColumn("fields", F.split("line", SEPARATOR_REGEX))
 
 
-def _cells(layout: TableLayout, convert: Callable[..., Column]) -> dict[str, Column]:
-    def cell(column: StagingColumn) -> Column:
-        value = F.lit("") if column.field_index is None else F.get("fields", column.field_index)
-        return convert(value, column.data_type, layout.options.date_patterns)
+def _with_dates(lines: DataFrame, layout: TableLayout, read: Callable[..., Column]) -> DataFrame:
+    """Add `dates`, for all date columns at once. A wide table's plan stays small that way."""
+    values = ", ".join(f"fields[{column.field_index}]" for column in layout.date_columns)
+    delivered = F.expr(f"CAST(array({values}) AS ARRAY<STRING>)")
+    dates = F.transform(delivered, lambda value: read(value, layout.options.date_patterns))
+    return lines.withColumn("dates", dates)
+
+
+def _cell_sql(layout: TableLayout, column: StagingColumn) -> str:
+    if column.field_index is None:
+        return "NULL"
+    if column.data_type == "DATE":
+        return f"dates[{layout.date_columns.index(column)}]"
+    value = f"fields[{column.field_index}]"
+    return f"if({value} = '', NULL, {value})"
+
 
-    return {column.name: cell(column) for column in layout.columns}
+def select_typed(insertable: DataFrame, layout: TableLayout, *more: Column) -> DataFrame:
+    """One table's insertable lines as its typed columns, null if empty or unmapped, and `more`."""
 
+    def typed(column: StagingColumn) -> Column:
+        kind = spark_type(column.data_type).simpleString()
+        return F.expr(f"CAST({_cell_sql(layout, column)} AS {kind}) AS {quoted(column.name)}")
 
-def typed_cells(layout: TableLayout) -> dict[str, Column]:
-    """For insertable lines of one table: each staging column's value, null if empty or unmapped."""
-    return _cells(layout, typed_cell)
+    with_times = _with_dates(insertable, layout, readable_timestamp)
+    return with_times.select(*map(typed, layout.columns), *more)
 
 
-def text_cells(layout: TableLayout) -> Column:
-    """For insertable lines of one table: the same values as an array of text, in column order."""
-    return F.array(*_cells(layout, text_cell).values())
+def with_text_cells(insertable: DataFrame, layout: TableLayout) -> DataFrame:
+    """Add `cells`: the same values as text, canonical for a date and else as delivered."""
+    cells = ", ".join(_cell_sql(layout, column) for column in layout.columns)
+    with_texts = _with_dates(insertable, layout, repaired_date)
+    return with_texts.withColumn("cells", F.expr(f"array({cells})"))

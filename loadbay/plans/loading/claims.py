@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.binding import once
 from loadbay.functions.cells import spark_type
-from loadbay.operators.layouts import insertable_lines, typed_cells
+from loadbay.operators.layouts import insertable_lines, select_typed
 from loadbay.sources.config import LoadConfig
+from loadbay.sources.landing import SOURCE_ORDER
 
 CLAIM_TABLE = "CLAIM"
 CLAIM_COLUMNS = {
@@ -22,21 +23,22 @@ CLAIM_COLUMNS = {
 }
 
 
-def as_claim(values: dict[str, Column]) -> dict[str, Column]:
-    """The claim columns in lower case, from values by staging column name; null where missing."""
-    return {
-        name.lower(): values.get(name, F.lit(None)).try_cast(spark_type(data_type))
+def claim_columns(staged: DataFrame) -> list[Column]:
+    """The claim columns of staging rows, in lower case; null where the table lacks one."""
+
+    def value(name: str) -> Column:
+        return F.col(name) if name in staged.columns else F.lit(None)
+
+    return [
+        value(name).try_cast(spark_type(data_type)).alias(name.lower())
         for name, data_type in CLAIM_COLUMNS.items()
-    }
-
-
-def identified_claims(checked: DataFrame, config: LoadConfig, *columns: str) -> DataFrame:
-    """The insertable ones of checked CLAIM lines that have a claim_id, with more claim columns."""
-    layout = config.layout(CLAIM_TABLE)
-    claim = as_claim(typed_cells(layout) if layout else {})
-    return (
-        insertable_lines(checked)
-        .withColumns({name: claim[name] for name in columns})
-        .withColumn("claim_id", once(claim["claim_id"]))
-        .where("claim_id IS NOT NULL")
-    )
+    ]
+
+
+def claim_versions(checked: DataFrame, config: LoadConfig) -> DataFrame:
+    """The insertable ones of checked CLAIM lines that have a claim_id, with their source_order."""
+    order = F.struct(*SOURCE_ORDER, "line_pos", "file_id").alias("source_order")
+    insertable, layout = insertable_lines(checked), config.layout(CLAIM_TABLE)
+    typed = select_typed(insertable, layout, order) if layout else insertable.select(order)
+    claims = typed.select(*claim_columns(typed), "source_order")
+    return claims.withColumn("claim_id", once(F.col("claim_id"))).where("claim_id IS NOT NULL")

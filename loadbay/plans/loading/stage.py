@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.audit import AUDIT_COLUMNS
 from loadbay.functions.times import format_timestamp
-from loadbay.operators.frames import exact_column, no_rows, union_all
-from loadbay.operators.layouts import check_lines, layout_value, refused_lines, text_cells
+from loadbay.operators.frames import no_rows, union_all
+from loadbay.operators.layouts import check_lines, layout_value, refused_lines, with_text_cells
 from loadbay.operators.ordering import with_record_numbers
 from loadbay.operators.scratch import output_folder, write_and_read
-from loadbay.plans.loading.claims import CLAIM_TABLE, as_claim
+from loadbay.plans.loading.claims import CLAIM_TABLE, claim_columns
 from loadbay.settings import CANONICAL_DATE_PATTERN, DEFAULT_BATCH_ID
 from loadbay.sinks.staging import FILE_COLUMNS, Staging
 from loadbay.sinks.stored import StoredTable
@@ -79,11 +79,10 @@ def stage_claims(
     lines = area.landing.lines_of(stageable_files(area.landing, config), *FILE_COLUMNS)
     _stage_and_count(staging, lines, batch_id, CLAIM_TABLE)
     stored = staging.table(config.layouts[0]).read() if config.layouts else staging.lineage()
-    claim = as_claim({name: exact_column(name) for name in stored.columns})
     return stored.select(
         F.col("etl_file_id").alias("file_id"),
         F.col("etl_line_pos").alias("line_pos"),
-        *[value.alias(name) for name, value in claim.items()],
+        *claim_columns(stored),
         *AUDIT_COLUMNS,
     )
 
@@ -109,11 +108,11 @@ def stage_mapped_tables(
     lines = area.landing.lines_of(files, *FILE_COLUMNS, *as_text)
     staged = staging.write(lines, batch_id, part=batch_id)
     per_table = [
-        rows.select(
+        with_text_cells(rows, layout).select(
             "file_id",
             "line_pos",
             F.lit(layout.staging_table).alias("staging_table"),
-            text_cells(layout).alias("cells"),
+            "cells",
             *as_text,
         )
         for layout, rows in staged.insertable.items()

@@ -14,7 +14,7 @@ PLACEHOLDER = "<*>"
 CUT_OFF = "(cut off)"
 
 _SOURCE = ("log_level", "logger")
-_QUOTED = r"""(?<!\w)(?:'(?:[^']|'(?=\w))*+'|"[^"]*+")"""
+_QUOTED = r"""(?<!\w)(?:'(?:[^']|\b'\b)*+'|"[^"]*+")"""
 _PATH_OR_NUMBERED = r"(?<![^\s=(\[,])(?=[^\s=(),;\[\]]*?[0-9/])[^\s=(),;\[\]]*[^\s=(),;\[\]:.]"
 
 

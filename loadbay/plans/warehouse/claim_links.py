@@ -7,7 +7,7 @@ from loadbay.functions.text import field_at, first_field
 from loadbay.operators.graphs import follow_links
 from loadbay.operators.joins import lookup
 from loadbay.operators.layouts import check_lines
-from loadbay.plans.loading.claims import CLAIM_TABLE, identified_claims
+from loadbay.plans.loading.claims import CLAIM_TABLE, claim_versions
 from loadbay.plans.loading.stage import stageable_files
 from loadbay.plans.warehouse.members import MEMBER_TABLE
 from loadbay.sources.landing import SOURCE_ORDER
@@ -53,10 +53,9 @@ def claim_adjustment_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     area = StagingArea(spark, data_dir)
     config = area.config.only(CLAIM_TABLE)
     lines = area.landing.lines_of(stageable_files(area.landing, config), "layout_no", *SOURCE_ORDER)
-    last_prior = F.max_by("prior_claim_id", F.struct(*SOURCE_ORDER, "line_pos", "file_id"))
     links = (
-        identified_claims(check_lines(lines, config.layouts), config, "prior_claim_id")
+        claim_versions(check_lines(lines, config.layouts), config)
         .groupBy(F.col("claim_id").alias("node"))
-        .agg(last_prior.alias("next"))
+        .agg(F.max_by("prior_claim_id", "source_order").alias("next"))
     )
     return follow_links(links).toDF("claim_id", "state", "root_claim_id", "depth")

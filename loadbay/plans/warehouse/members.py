@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.arrays import resized
 from loadbay.functions.binding import once
+from loadbay.operators.frames import no_rows
 from loadbay.operators.joins import lookup
-from loadbay.operators.layouts import check_lines, insertable_lines, text_cells
+from loadbay.operators.layouts import check_lines, insertable_lines, with_text_cells
 from loadbay.operators.scratch import materialize, output_folder
 from loadbay.settings import STAGING_PREFIX
 from loadbay.sinks.stored import StoredTable
@@ -43,10 +44,12 @@ def staged_members(staged_rows: DataFrame, table_columns: DataFrame) -> DataFram
 def delivered_members(landing: Landing, config: LoadConfig) -> DataFrame:
     """Each member's last insertable line in the daily files: member_id, cells and data_date."""
     config = config.only(MEMBER_TABLE)
+    if not config.layouts:
+        return no_rows(landing.lines.sparkSession, _MEMBERS).drop("action")
     lines = landing.lines_of(landing.daily(config.loadable), "layout_no", *SOURCE_ORDER)
-    cells = text_cells(config.layouts[0]) if config.layouts else F.array().cast("array<string>")
-    rows = insertable_lines(check_lines(lines, config.layouts)).withColumn("cells", once(cells))
-    return _last_per_member(rows, *SOURCE_ORDER, "line_pos", "file_id")
+    rows = with_text_cells(insertable_lines(check_lines(lines, config.layouts)), config.layouts[0])
+    once_built = rows.withColumn("cells", once(F.col("cells")))
+    return _last_per_member(once_built, *SOURCE_ORDER, "line_pos", "file_id")
 
 
 def upsert_members(table: StoredTable, delivered: DataFrame) -> None:

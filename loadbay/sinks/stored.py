@@ -65,11 +65,9 @@ class StoredTable:
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The rows stored now, in all parts or in some. Later writes don't change the result."""
-        folders = [
-            filesystem.literal_glob(folder)
-            for part, folder in self.parts().items()
-            if parts is None or part in parts
-        ]
+        current = self.parts()
+        wanted = current if parts is None else parts
+        folders = [filesystem.literal_glob(current[part]) for part in wanted if part in current]
         if not folders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema)

@@ -1,18 +1,15 @@
 """Jobs on a stream of extract lines. A file's lines may come in any order, over many increments."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadbay.filesystem import literal_glob
 from loadbay.functions.text import field_count
 from loadbay.operators.joins import lookup
 from loadbay.operators.layouts import check_lines, refused_lines
-from loadbay.operators.scratch import Measured, measure
-from loadbay.plans.loading.claims import CLAIM_TABLE, identified_claims
+from loadbay.operators.scratch import Measured, materialize, measure
+from loadbay.plans.loading.claims import CLAIM_TABLE, claim_versions
+from loadbay.sinks.stored import StoredTable
 from loadbay.sinks.upserts import UpsertTable
 from loadbay.sources.config import LoadConfig
 from loadbay.sources.digests import old_sets
@@ -26,20 +23,6 @@ def _with_file(lines: DataFrame, files: Measured) -> DataFrame:
     return lookup(lines, files, ["file_id"], spread_by=["line_pos"])
 
 
-def _without_nearby_copies(rows: DataFrame) -> DataFrame:
-    """Drop repeats within each batch of a task's rows.
-
-    In a stream, `dropDuplicates` shuffles every row, so all copies of a line meet in one task.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
-
-
 class RunningWidthCheck:
     """Keeps `field_counts` per file up to date; lines of a wrong width go to `quarantine`."""
 
@@ -77,25 +60,39 @@ class RunningWidthCheck:
 
 
 class NewLines:
-    """Appends to `new_lines` each line that its feed never sent before, once."""
+    """Appends to `new_lines` each line that its feed never sent before, once.
+
+    That table is also the job's memory. A stream's own `dropDuplicates` would shuffle all copies of
+    a line to one task, and the old digests would still have to be joined with every increment.
+    """
+
+    _KEY = ["line_md5", *FEED]
 
     def __init__(self, files: DataFrame, prior_digests: DataFrame, folder: StreamFolder):
-        self.spark, self.folder = files.sparkSession, folder
+        self.folder = folder
         self.files = measure(candidate_files(files).select("file_id", *FEED))
-        self.known = measure(old_sets(prior_digests))
+        self.old_digests = materialize(old_sets(prior_digests))
+        self.lines = StoredTable(
+            files.sparkSession,
+            f"{folder.path}/new_lines",
+            "site_id bigint, table_name string, line_md5 string, line string",
+        )
 
-    def start(self, lines: DataFrame) -> list[StreamingQuery]:
-        """Start sifting a stream of file_id, line_pos and line. The state holds digests only."""
-        key = ["line_md5", *FEED]
+    def append_increment(self, lines: DataFrame, increment: int) -> None:
+        """Store an increment's new lines, in place of those that an earlier try of it stored."""
+        earlier = self.lines.read([str(no) for no in range(increment)])
+        seen = self.old_digests.unionByName(earlier.select(self._KEY))
         digested = bare_lines(_with_file(lines, self.files)).withColumn("line_md5", F.md5("line"))
-        first_sightings = _without_nearby_copies(digested.select(*key, "line")).dropDuplicates(key)
-        unknown = lookup(first_sightings, self.known, key, "left_anti", spread_by=[])
-        return [self.folder.append(unknown, "new_lines")]
+        unseen = digested.dropDuplicates(self._KEY).join(seen, self._KEY, "left_anti")
+        self.lines.write(unseen, str(increment))
+
+    def start(self, lines: DataFrame) -> list[StreamingQuery]:
+        """Start sifting a stream of file_id, line_pos and line."""
+        return [self.folder.apply(lines, "new_lines", self.append_increment)]
 
     def result(self) -> DataFrame:
         """The new lines so far."""
-        schema = "site_id bigint, table_name string, line_md5 string, line string"
-        return self.spark.read.schema(schema).parquet(literal_glob(f"{self.folder.path}/new_lines"))
+        return self.lines.read()
 
 
 class CurrentClaims:
@@ -122,9 +119,9 @@ class CurrentClaims:
     def start(self, lines: DataFrame) -> list[StreamingQuery]:
         """Start applying a stream of file_id, line_pos and line."""
         checked = check_lines(_with_file(lines, self.files), self.config.layouts)
-        version = F.struct(*SOURCE_ORDER, "line_pos", "file_id", *self._VALUES)
+        version = F.struct("source_order.*", *self._VALUES)
         newest = (
-            identified_claims(checked, self.config, *self._VALUES)
+            claim_versions(checked, self.config)
             .groupBy("claim_id")
             .agg(F.max(version).alias("newest"), F.count("*").alias("versions"))
             .select("claim_id", "newest.*", "versions")

@@ -142,9 +142,10 @@ def test_a_report_needs_exactly_one_whole_total(check):
 def test_pages_become_text_lines(check):
     expected = {
         "<title>gone</title><BODY x='1'> a<b>b</b> <br>\n\t<P>c": [" ab ", "c"],
-        "a<!-- <p> -->b<style>p{}</style>c<!-- open": ["abc<!-- open"],
+        "<i>a<!-- <p> -->b<style>p{}</style>c<!-- open": ["abc<!-- open"],
         "&amp;lt; &lt;p&gt; 1 < 2 &euro;\r&nbsp;": ["&lt; <p> 1 < 2 &euro;", "\xa0"],
-        "<bread>a<pre class=x>b": ["a", "b"],
+        "<bread>a<pre class=x>b<br <a": ["a", "b<br <a"],
+        "<a " * 200_000: ["<a " * 200_000],
         "": [],
         None: None,
     }

@@ -105,6 +105,12 @@ def test_templates_mask_what_varies_and_flag_the_unusual(spark, tables):
     ]
 
 
+def test_a_long_message_with_stray_quotes_is_masked_whole(spark, tables):
+    tables.page("http://h/1", "2024-02-20 01:00:00,000 INFO a: " + "'tis " * 40_000 + "no 7\n")
+    (template,) = values(log_templates(spark, tables.write()), "template")
+    assert template == "<*>tis " * 20_000 + "no <*>"
+
+
 def test_few_templates_cover_all_events(spark, data_dir):
     counts = values(log_templates(spark, data_dir), "events")
     assert sum(counts) == stated("log_events", data_dir).num_rows

@@ -37,7 +37,14 @@ def test_job_returns_what_its_statement_says(results, any_dir, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["load_batch", "snapshot_diff", "claim_adjustment_roots", "orphan_claims", "stream_new_lines"],
+    [
+        "load_batch",
+        "snapshot_diff",
+        "claim_adjustment_roots",
+        "orphan_claims",
+        "stream_new_lines",
+        "stream_field_counts",
+    ],
 )
 def test_the_plans_for_large_data_give_the_same_rows(
     spark, awkward_dir, set_option, monkeypatch, name

@@ -12,9 +12,9 @@ from loadbay.streaming.arrivals import (
     stream_load_landing,
     watch_folder,
 )
-from loadbay.streaming.lines import CurrentClaims, stream_field_counts
+from loadbay.streaming.lines import CurrentClaims, NewLines, stream_field_counts
 from loadbay.streaming.queries import StreamFolder, wait_for
-from tests.support import stated, stored, values
+from tests.support import md5, stated, stored, values
 
 
 @pytest.fixture
@@ -84,6 +84,21 @@ def test_late_and_replayed_claims_overwrite_nothing(spark, tables, feed, output_
     assert values(spark.read.parquet(f"{output_dir}/quarantine"), "bad_value") == ["x"]
 
 
+def test_a_replayed_increment_neither_loses_nor_repeats_a_new_line(
+    spark, tables, feed, output_dir, monkeypatch
+):
+    tables.add("prior_digests", site_id=1, table_name="CODE", line=md5("old"))
+    first = tables.extract("CODE", "0226", ["old", "a", "a\r"])
+    second = tables.extract("CODE", "0227", ["a", "b"])
+    area = StagingArea(spark, tables.write())
+    job = NewLines(area.landing.files, area.read("prior_digests"), StreamFolder(output_dir))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
+        patch.setattr(job, "append_increment", _then_fail(job.append_increment))
+        feed(job, "extract_lines", area.landing.lines.where(f"file_id = {first}"))
+    feed(job, "extract_lines", area.landing.lines.where(f"file_id = {second}"))
+    assert values(job.result(), "line") == ["a", "b"]
+
+
 def test_a_late_arrival_joins_two_sessions(spark, tables, feed, output_dir):
     for hour, minute in [(1, 0), (2, 0), (1, 30)]:
         tables.extract("CLAIM", "0226", [], arrived_at=datetime(2024, 2, 27, hour, minute))

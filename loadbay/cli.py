@@ -6,6 +6,7 @@ positional.
 
 import argparse
 import inspect
+import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
@@ -117,6 +118,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a job and print the start of its result. Returns 1 if the job refuses its input."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("loadbay").setLevel(logging.INFO)
     try:
         values = vars(build_parser().parse_args(arguments))
         job, master, save, show = (values.pop(name) for name in ("job", "master", "save", "show"))

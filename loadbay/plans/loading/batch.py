@@ -5,6 +5,7 @@ between is written as a part named after the run, so a run that was stopped is s
 from its stored verdicts, and no row is lost or doubled.
 """
 
+import logging
 from collections.abc import Callable
 from contextlib import suppress
 from datetime import datetime
@@ -40,6 +41,8 @@ _SCHEMAS = {
     "manifest": f"{_FILE}, outcome string, records bigint, inserted bigint, stage string",
 }
 
+_log = logging.getLogger(__name__)
+
 
 class LoadStopped(RuntimeError):
     """A run was told to stop. The next run completes it."""
@@ -110,6 +113,7 @@ class BatchLoad:
         run = self.complete_run(landing, batch_id, max(earlier_runs, default=0) + 1, should_stop)
         if is_clean := self._is_clean(batch_id):
             self.close()
+        _log.info("batch %s %s", batch_id, "is closed" if is_clean else "stays open")
         return self.manifest.read([run]).withColumn("batch_closed", F.lit(is_clean))
 
     def close(self) -> None:
@@ -134,7 +138,10 @@ class BatchLoad:
             self.rejects.write(rejects.withColumns(labels), run)
 
         with scratch_scope(self.spark):
-            if run not in self.admissions.parts():
+            if run in self.admissions.parts():
+                _log.info("resuming the stopped run %s", run)
+            else:
+                _log.info("checking the files of run %s", run)
                 verdicts = judge_files(landing, self.config, self.registry.digests_outside(run))
                 self.admissions.write(verdicts.withColumns(labels), run)
             judged = self.admissions.read([run])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.text import bare, binary_digest
-from loadbay.operators.scratch import output_folder
+from loadbay.operators.scratch import output_folder, scratch_scope
 from loadbay.plans.snapshots.chain import LINE_IN_FILE, baseline_digests, link_days
 from loadbay.plans.snapshots.digest_sets import DigestStore
 from loadbay.settings import DEFAULT_BATCH_ID
@@ -39,7 +39,8 @@ def delta_load(
     )
     known = baseline_digests(landing, linked, store.before(batch_id)).distinct()
     new_lines = first_occurrences.join(known, LINE_IN_FILE, "left_anti")
-    staging.write(new_lines.select("file_id", "first.*"), batch_id, part=batch_id)
+    with scratch_scope(spark):
+        staging.write(new_lines.select("file_id", "first.*"), batch_id, part=batch_id)
     store.advance(landing, linked, batch_id)
 
     counts = linked.join(staging.counts(batch_id), "file_id", "left")

@@ -10,7 +10,7 @@ from loadbay.functions.times import format_timestamp
 from loadbay.operators.frames import no_rows, union_all
 from loadbay.operators.layouts import check_lines, layout_value, refused_lines, with_text_cells
 from loadbay.operators.ordering import with_record_numbers
-from loadbay.operators.scratch import output_folder, write_and_read
+from loadbay.operators.scratch import output_folder, scratch_scope, write_and_read
 from loadbay.plans.loading.claims import CLAIM_TABLE, claim_columns
 from loadbay.settings import CANONICAL_DATE_PATTERN, DEFAULT_BATCH_ID
 from loadbay.sinks.staging import FILE_COLUMNS, Staging
@@ -28,7 +28,8 @@ def stageable_files(landing: Landing, config: LoadConfig) -> DataFrame:
 
 def _stage_and_count(staging: Staging, lines: DataFrame, batch_id: str, table: str) -> DataFrame:
     part = f"{batch_id}-{table}"
-    staging.write(lines, batch_id, part)
+    with scratch_scope(staging.spark):
+        staging.write(lines, batch_id, part)
     schema = "file_id bigint, processed bigint, inserted bigint"
     counts = StoredTable(staging.spark, f"{staging.folder}/file_counts", schema)
     counts.write(staging.counts(part), part)

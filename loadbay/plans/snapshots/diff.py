@@ -7,7 +7,7 @@ either one shows that an input is not what it should be.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.filesystem import literal_glob
+from loadbay.filesystem import exists, literal_glob
 from loadbay.functions.text import after_first_tab
 from loadbay.operators.bloom import BloomTable
 from loadbay.operators.frames import local_rows
@@ -90,6 +90,12 @@ def snapshot_diff_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _refuse_used_folder(spark: SparkSession, folder: str) -> None:
+    """Fail before anything is written, so that two comparisons' outputs never get mixed."""
+    if any(exists(spark.sparkContext, f"{folder}/{output}") for output in ("diffs", "md5s")):
+        raise FileExistsError(f"{folder} already holds a comparison")
+
+
 def _run_statuses(landing: Landing, prior_digests: DataFrame) -> DataFrame:
     malformed = prior_digests.where(~is_digest(F.col("line"))).groupBy(*FEED).count()
     status = _status(F.col("count") > 0, F.col("repeated_lines") > 0)
@@ -103,6 +109,7 @@ def _run_statuses(landing: Landing, prior_digests: DataFrame) -> DataFrame:
 def diff_extracts(landing: Landing, prior_digests: DataFrame, folder: str) -> DataFrame:
     """Compare all extracts with their feeds' digests in one job, and return the new lines."""
     spark = prior_digests.sparkSession
+    _refuse_used_folder(spark, folder)
     runs, known = run_together(
         spark,
         [
@@ -154,8 +161,9 @@ def diff_files(
     `digests_path` is a text file or folder with one MD5 per line. The job writes the new lines as
     text to `diffs`, and the digests of all lines to `md5s`, which is the next run's `digests_path`.
     An empty output isn't written, and a `SnapshotError` leaves neither. With `allow_repeats`, a
-    repeated line counts once instead of failing the comparison.
+    repeated line counts once instead of failing the comparison. A byte order mark is ignored.
     """
+    _refuse_used_folder(spark, output_dir)
     old = spark.read.text(literal_glob(digests_path)).select(F.lower("value").alias("line_md5"))
     if malformed := old.where(~is_digest(F.col("line_md5"))).first():
         raise SnapshotError(f"bad_digest_set: {malformed[0]!r} in {digests_path} is no digest")

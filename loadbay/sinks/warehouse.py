@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from loadbay.functions.audit import AUDIT_COLUMNS, AUDIT_FIELDS
 from loadbay.operators.frames import conform, quoted
 from loadbay.operators.joins import collect_config
-from loadbay.operators.scratch import route, run_together
+from loadbay.operators.scratch import route, run_together, scratch_scope
 from loadbay.sinks.stored import StoredTable, folder_safe
 from loadbay.sources.config import catalog_tables
 
@@ -84,8 +84,9 @@ class FolderWarehouse:
             self.insert(table, rows.select(*cells, *AUDIT_COLUMNS))
 
         unwritten = [table for table in tables if not self._stored(table).parts()]
-        parts = split_by_table(staged_rows, unwritten)
-        run_together(self.spark, [partial(unpack, *part) for part in parts.items()])
+        with scratch_scope(self.spark):
+            parts = split_by_table(staged_rows, unwritten)
+            run_together(self.spark, [partial(unpack, *part) for part in parts.items()])
 
 
 @dataclass(frozen=True)

@@ -1,14 +1,14 @@
 """Feed stored tables through a streaming job, to backfill it or to rehearse its recovery."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadbay import filesystem
-from loadbay.operators.scratch import output_folder, scratch_folder
-from loadbay.sources.tables import SCHEMAS, StagingArea
+from loadbay.operators.scratch import output_folder, scratch_folder, scratch_scope
+from loadbay.sources.tables import StagingArea
 from loadbay.streaming.queries import StreamFolder, wait_for
 
 
@@ -20,6 +20,19 @@ def replay_folder(spark: SparkSession, output_dir: str | None) -> StreamFolder:
     return folder
 
 
+def _deliveries(area: StagingArea, table: str, increments: int) -> Iterator[DataFrame]:
+    """A stream of the table, each time after one more share of its rows has arrived."""
+    context, rows = area.spark.sparkContext, area.read(table)
+    waiting, inbox = scratch_folder(area.spark, "waiting"), scratch_folder(area.spark, "inbox")
+    turn = F.pmod(F.xxhash64(*rows.columns[:2]), F.lit(increments))
+    rows.withColumn("turn", turn).write.partitionBy("turn").parquet(waiting)
+    filesystem.make_folder(context, inbox)
+    for no in range(increments):
+        for share in filesystem.find(context, waiting, f"turn={no}"):
+            filesystem.rename(context, share, f"{inbox}/{no}")
+        yield area.spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+
+
 def replay(
     area: StagingArea,
     tables: Sequence[str],
@@ -31,19 +44,6 @@ def replay(
     Rows are dealt out by hash, so they arrive in no useful order. The job is stopped after every
     increment and has to resume from its stored progress.
     """
-    spark, context = area.spark, area.spark.sparkContext
-    folder = scratch_folder(spark, "replay")
-    for table in tables:
-        rows = area.read(table)
-        dealt = rows.withColumn("turn", F.pmod(F.xxhash64(*rows.columns[:2]), F.lit(increments)))
-        dealt.write.partitionBy("turn").parquet(f"{folder}/waiting/{table}")
-        filesystem.make_folder(context, f"{folder}/arrived/{table}")
-
-    def deliver(table: str, turn: int) -> DataFrame:
-        inbox = f"{folder}/arrived/{table}"
-        for delivery in filesystem.find(context, f"{folder}/waiting/{table}", f"turn={turn}"):
-            filesystem.rename(context, delivery, f"{inbox}/{turn}")
-        return spark.readStream.schema(SCHEMAS[table]).parquet(inbox, recursiveFileLookup=True)
-
-    for turn in range(increments):
-        wait_for(start(*[deliver(table, turn) for table in tables]))
+    with scratch_scope(area.spark):
+        for streams in zip(*[_deliveries(area, table, increments) for table in tables]):
+            wait_for(start(*streams))

@@ -27,6 +27,8 @@ def test_one_days_digests_are_the_next_days_baseline(spark, site, tmp_path):
     assert _lines(tmp_path / "monday/md5s") == sorted(map(md5, ["a", "A", "b\tc"]))
 
     assert compare(tmp_path / "monday/md5s", "b\tc\na\n", "tuesday") == [(2, 2, 0)]
+    with pytest.raises(FileExistsError):
+        compare(tmp_path / "monday/md5s", "other\n", "tuesday")
     assert not (tmp_path / "tuesday/diffs").exists()
     assert compare(tmp_path / "tuesday/md5s", "A\n", "wednesday") == [(1, 0, 1)]
 

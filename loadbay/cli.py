@@ -51,13 +51,21 @@ FILE_JOBS = (
     read_stored_table,
 )
 
+
+def _connection(path: str) -> Connection:
+    try:
+        return Connection.from_file(path)
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"{path} holds no valid settings: {error}") from error
+
+
 _PARSERS = {
     str: str,
     int: int,
     float: float,
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
-    Connection: Connection.from_file,
+    Connection: _connection,
 }
 
 
@@ -120,9 +128,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run a job and print the start of its result. Returns 1 if the job refuses its input."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("loadbay").setLevel(logging.INFO)
+    values = vars(build_parser().parse_args(arguments))
+    job, master, save, show = (values.pop(name) for name in ("job", "master", "save", "show"))
     try:
-        values = vars(build_parser().parse_args(arguments))
-        job, master, save, show = (values.pop(name) for name in ("job", "master", "save", "show"))
         result = job(build_session(master), **values)
         if save:
             result = write_and_read(result, save)

@@ -108,8 +108,11 @@ class Measured:
 def _row_size_sql(schema: T.StructType) -> str:
     sizes = [f"{8 * (len(schema) + 2)}L"]
     for field in schema:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType, T.ArrayType, T.StructType)):
-            sizes.append(f"coalesce(octet_length(CAST({quoted(field.name)} AS STRING)), 0)")
+        name, kind = quoted(field.name), field.dataType
+        if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.IntegralType):
+            sizes.append(f"8 * coalesce(array_size({name}), 0)")
+        elif isinstance(kind, (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)):
+            sizes.append(f"coalesce(octet_length(CAST({name} AS STRING)), 0)")
     return " + ".join(sizes)
 
 

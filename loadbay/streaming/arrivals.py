@@ -11,6 +11,7 @@ from loadbay.functions.times import slot_no
 from loadbay.plans.loading.admission import is_accepted
 from loadbay.plans.loading.batch import BatchLoad, open_batch_id
 from loadbay.settings import EXTRACT_SUFFIX
+from loadbay.sinks.database import Connection
 from loadbay.sinks.stored import StoredTable
 from loadbay.sinks.upserts import UpsertTable
 from loadbay.sources.config import LoadConfig
@@ -36,9 +37,10 @@ class ContinuousLoad:
         config: LoadConfig,
         folder: StreamFolder,
         landing_of: Callable[[DataFrame], Landing],
+        connection: Connection | None = None,
     ):
         self.folder, self.landing_of = folder, landing_of
-        self.load = BatchLoad(spark, folder.path, config)
+        self.load = BatchLoad(spark, folder.path, config, connection)
         state = StoredTable(spark, f"{folder.path}/stream_batch", "batch_id string")
         self.batch_id = open_batch_id(state, new_batch_id=None)
 
@@ -73,12 +75,13 @@ def watch_folder(
     config_folder: str,
     warehouse: str,
     interval: str | None = None,
+    connection: Connection | None = None,
 ) -> DataFrame:
     """Load every extract that appears below a folder, and return the manifest of all runs so far.
 
     With an `interval` such as "1 minute" the job looks for new files until it is stopped. Without
     one it loads those that are new since its last start. A file must be complete when it gets its
-    name, and each path is looked at once.
+    name, and each path is looked at once. With a `connection`, rows go to that database as well.
     """
 
     def landing_of(arrivals: DataFrame) -> Landing:
@@ -94,7 +97,7 @@ def watch_folder(
         maxFileAge="36500d",
     )
     config = read_config(spark, control_list, config_folder)
-    job = ContinuousLoad(spark, config, StreamFolder(warehouse, interval), landing_of)
+    job = ContinuousLoad(spark, config, StreamFolder(warehouse, interval), landing_of, connection)
     wait_for(job.start(listing.select("path")))
     return job.load.manifest.read()
 

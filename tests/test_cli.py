@@ -3,6 +3,8 @@
 from datetime import date
 from pathlib import Path
 
+import pytest
+
 import loadbay
 from loadbay.cli import FILE_JOBS, build_parser, main, table_jobs
 from loadbay.plans.intake.deliveries import missing_extract_dates
@@ -34,6 +36,14 @@ def test_bad_input_gives_a_message_and_a_failing_exit_code(spark, tmp_path, caps
     assert "missing doesn't exist" in capsys.readouterr().err
 
 
+def test_a_faulty_connection_file_is_explained(tmp_path, capsys):
+    path = tmp_path / "connection.json"
+    path.write_text('{"uri": "misspelled"}')
+    with pytest.raises(SystemExit):
+        main(["load-to-database", "tables", "--connection", str(path)])
+    assert "unexpected keyword argument 'uri'" in capsys.readouterr().err
+
+
 def test_the_readme_names_every_job():
     readme = (Path(loadbay.__file__).parent.parent / "README.md").read_text("utf-8")
     names = [job.__name__ for job in (*FILE_JOBS, *table_jobs())]

@@ -8,11 +8,11 @@ from loadbay import raw_files
 from loadbay.plans.intake.broken_records import rejoin_broken_records
 from loadbay.plans.intake.configuration import parse_column_maps
 from loadbay.plans.intake.duplicates import digest_path, merge_registry
-from loadbay.plans.intake.inventory import file_lifecycle
+from loadbay.plans.intake.inventory import control_coverage, file_lifecycle
 from loadbay.plans.intake.overlaps import overlapping_file_groups
 from loadbay.plans.intake.widths import BadRecordError, check_file_tokens, check_folder
 from loadbay.sources.folders import read_landing
-from tests.support import column_map, md5, stated, values
+from tests.support import column_map, md5, physical_plan, stated, values
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, site, set_option):
@@ -63,6 +63,12 @@ def test_all_regular_files_at_a_path_are_digested(spark, site, monkeypatch):
         digest_path(spark, f"{site.landing}/missing")
 
 
+def test_a_report_on_files_reads_no_line_text(spark, data_dir):
+    scans = physical_plan(control_coverage(spark, data_dir)).splitlines()
+    assert any(scan.endswith("ReadSchema: struct<file_id:bigint>") for scan in scans)
+    assert not any("file_id:bigint,line" in scan for scan in scans)
+
+
 def test_maps_are_read_as_xml_and_not_as_text(spark, tables):
     whole = column_map("A<!-- ,X -->,B&amp;C,<![CDATA[<D>]]>")
     repeated = column_map("A").replace("columnNames</name><value>A", "fieldNames</name><value>Z")

@@ -27,6 +27,7 @@ from loadbay.plans.loading.stage import (
 )
 from loadbay.sinks.database import Connection, Database, embedded_database
 from loadbay.sources.folders import read_config, read_landing
+from loadbay.sources.landing import Landing
 from loadbay.sources.tables import StagingArea
 from tests.support import assert_same_rows, md5, physical_plan, stated, stored, values
 
@@ -126,6 +127,23 @@ def test_a_stopped_run_is_completed_without_doubling_anything(spark, site, outpu
     assert stored(spark, output_dir, "registry").count() == 2
 
 
+def test_a_file_that_vanishes_during_a_stop_can_be_sent_again(spark, tables, output_dir):
+    tables.loadable("VISIT", "ID INTEGER")
+    lost, resent = (tables.extract("VISIT", "0226", ["1"]) for _ in range(2))
+    area = StagingArea(spark, tables.write())
+
+    def only(file_id: int) -> Landing:
+        return Landing(area.landing.files.where(F.col("file_id") == file_id), area.landing.lines)
+
+    load = BatchLoad(spark, output_dir, area.config)
+    with pytest.raises(LoadStopped):
+        load.run(only(lost), "1", should_stop=lambda: True)
+    load.run(only(resent))
+    outcomes = values(load.manifest.read(), "file_id", "outcome")
+    assert outcomes == [(lost, "problem"), (resent, "loaded")]
+    assert values(stored(spark, output_dir, VISITS), "ID", "etl_file_id") == [(1, resent)]
+
+
 def test_staged_claims_are_typed_and_stamped(spark, any_dir, output_dir):
     claims = stage_claims(spark, any_dir, output_dir).toArrow()
     fixed = claims.drop_columns(["etl_unique_key", "etl_insrt_dttm"])

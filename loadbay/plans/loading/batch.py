@@ -149,7 +149,7 @@ class BatchLoad:
             run_together(self.spark, [stage, partial(write_rejects, judged)])
         if should_stop():
             raise LoadStopped(f"run {run_no} of batch {batch_id} was stopped")
-        self._record(landing, judged, run)
+        self._record(judged, run)
         return run
 
     def _stage(self, landing: Landing, accepted: DataFrame, batch_id: str, run: str) -> None:
@@ -160,7 +160,7 @@ class BatchLoad:
             staged = {layout: self.staging.table(layout).read([run]) for layout in layouts}
             self.database.load(staged, batch_id)
 
-    def _record(self, landing: Landing, judged: DataFrame, run: str) -> None:
+    def _record(self, judged: DataFrame, run: str) -> None:
         accepted = judged.where(is_accepted())
         counts = map(F.col, ("records", "processed", "inserted"))
         sentence = status_sentence(F.col("table_name"), base_name(F.col("file_path")), *counts)
@@ -169,16 +169,13 @@ class BatchLoad:
             .fillna(0, ["processed", "inserted"])
             .withColumn("line", sentence)
         )
+        self.status_log.write(statuses, run)
+        logged = self.status_log.read([run]).select("file_id", "processed", "inserted", "line")
+        files = judged.join(logged, "file_id", "left")
         # A file that vanished while its run was stopped wasn't loaded, so a resend must still pass.
-        still_landed = accepted.join(landing.files.select("file_id"), "file_id", "left_semi")
-        writes = [
-            partial(self.status_log.write, statuses, run),
-            partial(self.registry.add, still_landed, run),
-        ]
-        run_together(self.spark, writes)
-        logged = self.status_log.read([run]).select("file_id", "inserted", "line")
+        self.registry.add(files.where("processed > 0"), run)
         loaded = F.when(is_problem(F.col("line")), "problem").otherwise("loaded")
-        manifest = judged.join(logged, "file_id", "left").withColumns(
+        manifest = files.withColumns(
             {
                 "outcome": F.coalesce("rejection", loaded),
                 "inserted": F.zeroifnull("inserted"),

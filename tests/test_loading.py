@@ -127,21 +127,24 @@ def test_a_stopped_run_is_completed_without_doubling_anything(spark, site, outpu
     assert stored(spark, output_dir, "registry").count() == 2
 
 
-def test_a_file_that_vanishes_during_a_stop_can_be_sent_again(spark, tables, output_dir):
+@pytest.mark.parametrize(
+    ("remaining_lines", "outcomes"),
+    [("file_id = 2", ["problem", "loaded"]), ("true", ["loaded", "duplicate_file"])],
+)
+def test_a_file_that_is_replaced_during_a_stop_is_loaded_once(
+    spark, tables, output_dir, remaining_lines, outcomes
+):
     tables.loadable("VISIT", "ID INTEGER")
-    lost, resent = (tables.extract("VISIT", "0226", ["1"]) for _ in range(2))
+    tables.extract("VISIT", "0226", ["7"])
+    tables.extract("VISIT", "0226", ["7"])
     area = StagingArea(spark, tables.write())
-
-    def only(file_id: int) -> Landing:
-        return Landing(area.landing.files.where(F.col("file_id") == file_id), area.landing.lines)
-
+    files, lines = area.landing.files, area.landing.lines
     load = BatchLoad(spark, output_dir, area.config)
     with pytest.raises(LoadStopped):
-        load.run(only(lost), "1", should_stop=lambda: True)
-    load.run(only(resent))
-    outcomes = values(load.manifest.read(), "file_id", "outcome")
-    assert outcomes == [(lost, "problem"), (resent, "loaded")]
-    assert values(stored(spark, output_dir, VISITS), "ID", "etl_file_id") == [(1, resent)]
+        load.run(Landing(files.where("file_id = 1"), lines), "1", should_stop=lambda: True)
+    load.run(Landing(files.where("file_id = 2"), lines.where(remaining_lines)))
+    assert values(load.manifest.read(), "file_id", "outcome") == list(enumerate(outcomes, 1))
+    assert values(stored(spark, output_dir, VISITS), "ID") == [7]
 
 
 def test_staged_claims_are_typed_and_stamped(spark, any_dir, output_dir):

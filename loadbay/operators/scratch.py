@@ -55,7 +55,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch space that a block takes, so that a long-lived job doesn't fill the disk."""
+    """Free the scratch space that a block takes, so that a long-lived job doesn't fill the disk.
+
+    Rows that were materialized inside the block can't be read after it.
+    """
     folder = filesystem.TemporaryFolder(spark.sparkContext, _scratch_root(spark))
     outer_scope = _current_scope.set(folder.path)
     try:

@@ -121,6 +121,5 @@ def drop_near_copies(
 ) -> DataFrame:
     """The document with the least doc_id of each group. Rows equal in id and text share its fate."""
     copies = _with_keepers(docs, shingle_words, max_distance).where("document != keeper")
-    rows = docs.select(whole_row(), _identity())
-    kept = lookup(rows, copies.select("document"), ["document"], "left_anti", spread_by=["document"])
-    return kept.select("row.*")
+    dropped = materialize(copies.select("document"))
+    return docs.select(whole_row(), _identity()).join(dropped, "document", "left_anti").select("row.*")

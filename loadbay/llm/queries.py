@@ -55,13 +55,15 @@ WITH split AS (
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM documents),
 phrases(label, phrase) AS (VALUES
-    ('mit', ['under', 'the', 'mit', 'license']),
-    ('apache-2', ['apache', 'license', 'version', '2']),
-    ('cc-by-nc', ['cc', 'by', 'nc'])),
-places AS (
-    SELECT doc_id, label, unnest(list_filter(
-        range(len(words)), lambda i: words[i + 1 : i + len(phrase)] = phrase)) AS start
-    FROM split JOIN phrases ON list_has_all(words, phrase))
+    ('mit', 'under the mit license '),
+    ('apache-2', 'apache license version 2 '),
+    ('cc-by-nc', 'cc by nc ')),
+runs AS (
+    SELECT doc_id, start, concat_ws(' ', word, lead(word) OVER onward, lead(word, 2) OVER onward,
+        lead(word, 3) OVER onward, '') AS run
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM split)
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY start)),
+places AS (SELECT doc_id, label, start FROM runs JOIN phrases ON starts_with(run, phrase))
 SELECT doc_id, any_value(len(words)) AS n_words, count(start) AS n_base,
     min(start) AS first_word, max(start) AS last_word,
     coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels

@@ -38,7 +38,7 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def cut_texts(
     data: np.ndarray, offsets: np.ndarray, cut_before: np.ndarray
 ) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before the marked bytes. Returns the parts, and the offsets of each text's parts."""
+    """Cut texts before the marked bytes. Returns the parts, and each text's offset in them."""
     is_bound = np.append(cut_before, True)
     is_bound[offsets] = True
     bounds = np.flatnonzero(is_bound)

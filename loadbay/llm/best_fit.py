@@ -104,7 +104,7 @@ def _updated_gaps(gaps: DataFrame, placed: DataFrame, capacity: int) -> DataFram
 
 
 def best_fit(items: DataFrame, capacity: int) -> DataFrame:
-    """item and bin, for stored rows of a unique non-negative `item` and a `size` from 1 to capacity.
+    """item and bin, for stored rows of a unique non-negative `item` and a `size` that fits.
 
     Both are bigints. No bin's sizes add up to more than `capacity`.
     """

@@ -68,7 +68,9 @@ def _spaced_words(text: Column) -> Column:
     return F.rtrim(F.regexp_replace(F.concat(F.lit(" "), F.lower(text)), r"[^\p{L}\p{M}]+", " "))
 
 
-def _reestimate(word_counts: DataFrame, shared_trie: Broadcast, log_probs: np.ndarray) -> np.ndarray:
+def _reestimate(
+    word_counts: DataFrame, shared_trie: Broadcast, log_probs: np.ndarray
+) -> np.ndarray:
     """One step of expectation maximisation. At most pieces x languages sums are collected."""
     current = word_counts.sparkSession.sparkContext.broadcast(log_probs)
 
@@ -116,7 +118,9 @@ def train_language_model(
     chosen = bounded_sample(ids, max_docs_per_language, F.col("docs"), per=["language"])
     word_counts = materialize(
         labelled.join(F.broadcast(chosen), ["doc_id", "lang"])
-        .select("language", F.explode(words(_spaced_words(or_empty("text")), " [^ ]+")).alias("word"))
+        .select(
+            "language", F.explode(words(_spaced_words(or_empty("text")), " [^ ]+")).alias("word")
+        )
         .groupBy("language", "word")
         .count()
     )
@@ -172,7 +176,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     doc_id = F.col("doc_id").cast("bigint")
     if not model.languages:
-        return docs.select(doc_id, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return docs.select(
+            doc_id, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score")
+        )
     shared = _share(docs.sparkSession, model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,7 +26,7 @@ _TEMPLATE = ["template", "label", "template_words", "min_similarity"]
 
 
 def _template_grams(spark: SparkSession, templates: Sequence[Template], k: int) -> DataFrame:
-    """Each template's runs of k words with their hash, checked for size and marked for broadcast."""
+    """Each template's runs of k words with their hash, checked for size and broadcast."""
     grams = []
     for number, template in enumerate(templates):
         text = template.text.translate(str.maketrans(ascii_uppercase, ascii_lowercase))
@@ -35,7 +35,9 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], k: int)
             raise ValueError(f"the template {template.text!r} has fewer than {k} words")
         values = number, template.label, len(found), template.min_similarity
         about = dict(zip(_TEMPLATE, values, strict=True))
-        grams += [about | {"at": at, "wanted": found[at : at + k]} for at in range(len(found) - k + 1)]
+        grams += [
+            about | {"at": at, "wanted": found[at : at + k]} for at in range(len(found) - k + 1)
+        ]
     if len(grams) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"the templates have more than {MAX_TEMPLATE_WORDS} words")
     fields = """template: int, label: string, template_words: int, min_similarity: double,

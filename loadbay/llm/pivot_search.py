@@ -37,7 +37,7 @@ def _finer_masks(mask: int, groups: int) -> list[int]:
 
 
 def _cells(fingerprints: DataFrame, max_distance: int, max_cell: int) -> DataFrame:
-    """Lists of two to `max_cell` members. Fingerprints are distinct, so splitting comes to an end."""
+    """Lists of two to `max_cell` members. Fingerprints are distinct, so the splitting ends."""
     spark, settled = fingerprints.sparkSession, []
     crowded, masks = fingerprints.withColumn("mask", F.lit(0).cast("bigint")), [0]
     while masks:

@@ -129,7 +129,8 @@ def base_measures(text: Column) -> Column:
             "word_chars": F.length(F.array_join(found, "")),
             "n_symbols": count_matches(text, SYMBOL),
             "n_dup_lines": bind(
-                lines_with_words(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))
+                lines_with_words(text),
+                lambda lines: F.size(lines) - F.size(F.array_distinct(lines)),
             ),
             "n_repeat_words": _repeat_words(found),
         }
@@ -156,7 +157,9 @@ def judge_quality(
     text = or_empty("text")
     failed = _fails_base(F.col("base.n_words"), F.col("base.n_repeat_words"))
     return docs.select(
-        "doc_id", base_measures(text).alias("base"), mean_log_ratio(text, log_ratios).alias("log_ratio")
+        "doc_id",
+        base_measures(text).alias("base"),
+        mean_log_ratio(text, log_ratios).alias("log_ratio"),
     ).select(
         "doc_id",
         "base.*",

@@ -128,7 +128,8 @@ WITH digests AS (
         sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g')) AS text_sha256
     FROM documents)
 SELECT doc_id,
-    first_value(doc_id) OVER (PARTITION BY text_sha256 ORDER BY code_points DESC, doc_id) AS keep_id,
+    first_value(doc_id) OVER (PARTITION BY text_sha256 ORDER BY code_points DESC, doc_id)
+        AS keep_id,
     count(*) OVER (PARTITION BY text_sha256) AS group_size, doc_id = keep_id AS kept, text_sha256
 FROM digests
 """
@@ -140,7 +141,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The draws of a mix as large as the corpus, with 98 % of the most entropy, in up to 4 epochs."""
+    """The draws of a corpus-sized mix with 98 % of the most entropy, in up to 4 epochs."""
     return plan_mix(read_table(spark, data_dir, "documents"))
 
 

@@ -86,9 +86,8 @@ def _with_keepers(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     or linked are joined back.
     """
     signed = materialize(_fingerprints(docs, shingle_words))
-    distinct = materialize(
-        signed.groupBy("fingerprint").agg(F.min("document").alias("first"), F.count("*").alias("rows"))
-    )
+    sharers = F.min("document").alias("first"), F.count("*").alias("rows")
+    distinct = materialize(signed.groupBy("fingerprint").agg(*sharers))
     groups = connected_components(spanning_links(distinct.select("fingerprint"), max_distance))
     grouped = materialize(
         distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
@@ -98,14 +97,18 @@ def _with_keepers(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     of_group = grouped.groupBy("component").agg(F.min("first").alias("keeper"))
     keepers = lookup(grouped, of_group, ["component"], spread_by=["fingerprint"])
     return lookup(
-        signed, keepers.select("fingerprint", "keeper"), ["fingerprint"], "left", spread_by=["document"]
+        signed,
+        keepers.select("fingerprint", "keeper"),
+        ["fingerprint"],
+        "left",
+        spread_by=["document"],
     ).withColumn("keeper", F.coalesce("keeper", "document"))
 
 
 def group_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """doc_id, fingerprint (16 hex digits) and component_id, its group's least doc_id, for every row.
+    """Each row's doc_id, fingerprint (16 hex digits) and component_id, its group's least doc_id.
 
     component_id is null only if the whole group has no id.
     """
@@ -119,7 +122,8 @@ def group_near_copies(
 def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The document with the least doc_id of each group. Rows equal in id and text share its fate."""
+    """Each group's document with the least doc_id. Rows equal in id and text share its fate."""
     copies = _with_keepers(docs, shingle_words, max_distance).where("document != keeper")
     dropped = materialize(copies.select("document"))
-    return docs.select(whole_row(), _identity()).join(dropped, "document", "left_anti").select("row.*")
+    rows = docs.select(whole_row(), _identity())
+    return rows.join(dropped, "document", "left_anti").select("row.*")

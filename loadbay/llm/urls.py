@@ -32,13 +32,13 @@ def _canonical_rules(rules: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
-    """page_id, host, path, rule and verdict, for pages (page_id, url) and rules (host, path, verdict).
+    """Judge pages (page_id, url) by rules (host, path, verdict).
 
-    The host follows the first `://` up to `/`, `?` or `#`, with A to Z in lower case; the path
-    goes on up to `?` or `#`. Both are empty for a null url or one without `://`. A rule fits its
-    host and all subdomains, if the path starts with the rule's. The longest fitting rule wins, and
-    of equally long ones that with the longer host. `rule` is its host and path; without one, it is
-    null and the verdict is `default`.
+    Returns page_id, host, path, rule and verdict. The host follows the first `://` up to `/`, `?`
+    or `#`, with A to Z in lower case; the path goes on up to `?` or `#`. Both are empty for a null
+    url or one without `://`. A rule fits its host and all subdomains, if the path starts with the
+    rule's. The longest fitting rule wins, and of equally long ones that with the longer host.
+    `rule` is its host and path; without one, it is null and the verdict is `default`.
 
     Verdicts are `allow` and `block`, and a rule that is given with both blocks. A rule's null path
     fits all paths; one without host or verdict is ignored. Rows equal in page_id, host and path

@@ -32,7 +32,9 @@ ODD_TEXTS = (
 
 def prose(seed: int, words: int, syllables: Sequence[str] = ("ka", "lo", "mi", "ren", "tu")) -> str:
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words)
+    )
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

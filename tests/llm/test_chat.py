@@ -39,7 +39,8 @@ def test_windows_keep_the_system_turn_and_mask_repeated_answers(spark):
     windows = format_chats(chats(spark, rows), WindowLimits(tokens=38)).orderBy("window").collect()
     assert ["".join(text for _, text in parse_turns(w.text)) for w in windows] == ["sabcd", "scdef"]
     assert [w.n_repeated for w in windows] == [0, 3]
-    assert [[w.text[start:end] for start, end in w.loss_spans] for w in windows] == [["b", "d"], ["f"]]
+    targets = [[w.text[start:end] for start, end in w.loss_spans] for w in windows]
+    assert targets == [["b", "d"], ["f"]]
 
 
 def test_a_long_conversation_is_split_into_segments_within_the_budget(spark):

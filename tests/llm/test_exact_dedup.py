@@ -31,7 +31,9 @@ def test_a_summary_of_three_levels_keeps_its_guarantee(spark):
 @pytest.mark.parametrize("counters", [1, 4, None], ids=["none frequent", "one", "all"])
 def test_marks_agree_with_sql_whichever_way_a_group_takes(spark, counters):
     hot = [" " * (n % 3) + "hot text" for n in range(100)]
-    docs = documents(spark, [*ODD_TEXTS, *hot, *[f"t {n // 2}" for n in range(190)], "hot\u00a0text"])
+    docs = documents(
+        spark, [*ODD_TEXTS, *hot, *[f"t {n // 2}" for n in range(190)], "hot\u00a0text"]
+    )
     marked = mark_exact_copies(docs, counters)
     assert_agrees_with_sql(marked, EXACT_COPIES_SQL, documents=docs.select("doc_id", "text"))
     kept = drop_exact_copies(docs, counters)

@@ -54,7 +54,9 @@ def test_whole_texts_decide_and_odd_ones_are_undetermined(spark):
     assert model.languages == ("kl", "zw")
     assert np.exp(model.log_probs).sum(axis=0) == pytest.approx(1, abs=1e-4)
 
-    texts = [prose(99, 5).upper(), prose(98, 300) + " " + prose(98, 3000, other), *ODD_TEXTS, "\u0301"]
+    texts = [
+        prose(99, 5).upper(), prose(98, 300) + " " + prose(98, 3000, other), *ODD_TEXTS, "\u0301"
+    ]
     found = by_id(identify_languages(documents(spark, texts), model))
     assert [row["lang_pred"] for row in found[:2]] == ["kl", "zw"]
     for text, row in zip(texts, found, strict=True):

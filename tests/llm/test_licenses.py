@@ -32,7 +32,9 @@ def test_base_places_agree_with_sql(spark, data_dir, tmp_path):
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     for folder in (data_dir, str(tmp_path)):
         docs = read_table(spark, folder, "documents")
-        assert_agrees_with_sql(license_labels(spark, folder), BASE_LICENSE_PLACES_SQL, documents=docs)
+        assert_agrees_with_sql(
+            license_labels(spark, folder), BASE_LICENSE_PLACES_SQL, documents=docs
+        )
 
 
 def test_other_labels_join_the_base_ones(spark, tmp_path):
@@ -65,7 +67,10 @@ def test_each_notice_is_found_when_reflowed_and_edited(spark):
 
 def test_null_and_repeated_ids_keep_their_texts_apart(spark):
     rows = [(None, "cc by nc"), (None, "not a license"), (1, "cc by nc"), (1, "cc by nc")]
-    found = [(row.doc_id or 0, len(row.spans)) for row in scan_licenses(identified(spark, rows)).collect()]
+    found = [
+        (row.doc_id or 0, len(row.spans))
+        for row in scan_licenses(identified(spark, rows)).collect()
+    ]
     assert sorted(found) == [(0, 0), (0, 1), (1, 1)]
 
 

@@ -15,7 +15,9 @@ SIZES = [9000, 500, 500, 100]
 
 
 def corpus(spark, rows):
-    return with_clashing_columns(local_rows(spark, rows, "doc_id bigint, source string, text string"))
+    return with_clashing_columns(
+        local_rows(spark, rows, "doc_id bigint, source string, text string")
+    )
 
 
 def solve(target: MixTarget) -> tuple[float, float, float]:

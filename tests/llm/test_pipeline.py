@@ -12,7 +12,8 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 def write_corpus(spark, folder, rows, labels):
     docs = with_clashing_columns(local_rows(spark, rows, DOCUMENTS))
     docs.write.parquet(f"{folder}/documents.parquet")
-    local_rows(spark, labels, "doc_id bigint, quality int").write.parquet(f"{folder}/labels.parquet")
+    marks = local_rows(spark, labels, "doc_id bigint, quality int")
+    marks.write.parquet(f"{folder}/labels.parquet")
     return docs
 
 
@@ -20,7 +21,9 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
     rows = [(n, prose(n, 80), None, "hot" if n < 50 else None) for n in range(60)]
     long_text = prose(99, 3000)
     rows += [(70, long_text, "kl", "hot"), (71, long_text + "  ", "kl", "hot")]
-    rows += [(72, long_text + " ka", "kl", "hot"), (73, prose(98, 80).replace(" ", " ### "), "kl", "a")]
+    rows += [
+        (72, long_text + " ka", "kl", "hot"), (73, prose(98, 80).replace(" ", " ### "), "kl", "a")
+    ]
     rows += [(100 + n, text, None, None) for n, text in enumerate(ODD_TEXTS)] + [rows[0]]
     docs = write_corpus(spark, tmp_path, rows, [(n, 1) for n in range(0, 60, 2)] + [(1, None)])
 

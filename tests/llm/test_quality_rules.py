@@ -80,7 +80,9 @@ def test_the_sample_corpus_is_measured_exactly_and_judged_like_its_labels(spark,
     assert "Exchange" not in plan_of(result)
     labels = dict(read_table(spark, data_dir, "labels").select("doc_id", "quality").collect())
     verdicts = Counter()
-    for doc, row in zip(by_id(read_table(spark, data_dir, "documents")), by_id(result), strict=True):
+    for doc, row in zip(
+        by_id(read_table(spark, data_dir, "documents")), by_id(result), strict=True
+    ):
         assert plain_measures(doc["text"]).items() <= row.items()
         verdicts[labels.get(doc["doc_id"]), row["kept"]] += not row["base_failed"]
     assert verdicts[1, False] == 0 and verdicts[0, False] > 9 * verdicts[0, True]

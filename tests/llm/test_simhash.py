@@ -50,7 +50,9 @@ def test_no_link_is_lost_or_invented_even_in_crowded_cells(spark, distance, max_
     values |= {sum(1 << bit for bit in chance.sample(range(28), 4)) for _ in range(400)}
     rows = local_rows(spark, [(value,) for value in values], "fingerprint bigint")
     found = spanning_links(rows, distance, max_cell=max_cell).collect()
-    links = [(a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
+    links = [
+        (a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= distance
+    ]
     assert least_reachable(values, found) == least_reachable(values, links)
 
 

@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of Parquet tables, and works on
-all that the stage before it kept. All but the last return rows of `docs` unchanged. Null texts count
-as empty, other columns pass through, and an empty table stays empty.
+all that the stage before it kept. All but the last return rows of `docs` unchanged. Null texts
+count as empty, other columns pass through, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +35,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the larger sources until the mix is diverse enough. A balanced corpus stays whole."""
+    """Thin out large sources until the mix is diverse enough. A balanced corpus stays whole."""
     return mix_sources(docs, SINGLE_EPOCH_MIX)
 
 
@@ -56,8 +56,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to `documents`, and return the packed pieces.
 
-    Each stage's result is written to `<output_dir>/<stage name>` and read again by the next. Without
-    `output_dir`, those tables last until the application ends.
+    Each stage's result is written to `<output_dir>/<stage name>` and read again by the next.
+    Without `output_dir`, those tables last until the application ends.
     """
     docs, folder = read_table(spark, sf_dir, "documents"), output_folder(spark, output_dir)
     for name, stage in STAGES:

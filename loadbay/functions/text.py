@@ -10,14 +10,15 @@ from loadbay.settings import FIELD_SEPARATOR
 SEPARATOR_REGEX = re.escape(FIELD_SEPARATOR)
 
 
-def fields(line: Column) -> Column:
+def fields(line: Column, separator: str = FIELD_SEPARATOR) -> Column:
     """The fields of a line. An empty line has none."""
-    return F.when(line != "", F.split(line, SEPARATOR_REGEX)).otherwise(F.array())
+    return F.when(line != "", F.split(line, re.escape(separator))).otherwise(F.array())
 
 
-def field_count(line: Column) -> Column:
+def field_count(line: Column, separator: str = FIELD_SEPARATOR) -> Column:
     """The number of fields, found without splitting the line."""
-    separators = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(FIELD_SEPARATOR)))
+    length = F.octet_length if separator.isascii() else F.length
+    separators = length(line) - length(F.replace(line, F.lit(separator)))
     return F.when(line == "", 0).otherwise(separators + 1)
 
 

@@ -1,7 +1,7 @@
 """Joins of many rows with a lookup table, where one key may hold a third of the rows."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +16,9 @@ ROWS_PER_SLICE = 10_000
 PROBES_PER_SLICE = 50
 # A key that isn't among this many heaviest holds less than that fraction of the rows.
 SLICED_KEYS = 20_000
-# A stream can't be counted ahead, so each of its keys gets this many slices.
-STREAM_SLICES = 16
+# A stream can't be counted ahead, so each of its keys gets as many slices as this setting says.
+STREAM_SLICES_SETTING = "spark.loadbay.streamSlices"
+DEFAULT_STREAM_SLICES = 16
 
 
 def collect_config(rows: DataFrame) -> pa.Table:
@@ -33,11 +34,16 @@ def broadcast_config(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows.sparkSession.createDataFrame(collect_config(rows), rows.schema))
 
 
+def bytes_setting(spark: SparkSession, name: str) -> int:
+    """A session setting that is a size, such as 10m, in bytes."""
+    value = spark.conf.get(name).strip().lower()
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", value).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes in memory that a broadcast table may take; 40 MB in a default session."""
-    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", threshold).groups()
-    return EXPANSION * int(number) * 1024 ** "bkmgtp".index(unit or "b")
+    return EXPANSION * bytes_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def lookup(
@@ -48,12 +54,14 @@ def lookup(
     *,
     spread_by: Sequence[str],
     size_bound: int | None = None,
+    hot_keys: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
     """Join `rows` with a `table` that has one row per key, or a few.
 
     The table is broadcast if it is within `broadcast_limit`. It is stored and measured to find that
     out, unless the caller's `size_bound` already shows it. A larger table is joined by
-    `sliced_join`. `how` is inner, left, left_semi or left_anti.
+    `sliced_join`; `hot_keys` spares that a pass over the rows, if the caller can tell their
+    `slices_of_hot_keys`. `how` is inner, left, left_semi or left_anti.
     """
     limit = broadcast_limit(rows.sparkSession)
     if not isinstance(table, Measured) and (size_bound is None or size_bound > limit):
@@ -62,14 +70,14 @@ def lookup(
         table, size_bound = table.frame, table.size_bytes
     if size_bound <= limit:
         return rows.join(F.broadcast(table), list(keys), how)
-    return sliced_join(rows, table, keys, how, spread_by)
+    return sliced_join(rows, table, keys, how, spread_by, hot_keys and hot_keys())
 
 
-def _slices_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def slices_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Estimate the sizes of the hot keys. That only balances the tasks: every row is joined."""
     most_slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = F.least(F.ceil(F.col("count") / PROBES_PER_SLICE), F.lit(most_slices))
-    return (
+    return broadcast_config(
         rows.select(*keys)
         .sample(min(1.0, PROBES_PER_SLICE / ROWS_PER_SLICE), seed=0)
         .groupBy(F.xxhash64(*keys).alias("_key"))
@@ -82,18 +90,25 @@ def _slices_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def sliced_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: Sequence[str],
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join in which each hot key is cut into slices in proportion to its rows.
 
     Only the table rows of hot keys are repeated. A row's slice comes from its `spread_by` columns,
     which must vary within a key; unlike a random salt, it is the same when a task is retried.
     """
-    hot = None if rows.isStreaming else broadcast_config(_slices_of_hot_keys(rows, keys))
+    if hot is None and not rows.isStreaming:
+        hot = slices_of_hot_keys(rows, keys)
 
     def with_slices(side: DataFrame) -> DataFrame:
         if hot is None:
-            return side.withColumn("_slices", F.lit(STREAM_SLICES))
+            slices = rows.sparkSession.conf.get(STREAM_SLICES_SETTING, str(DEFAULT_STREAM_SLICES))
+            return side.withColumn("_slices", F.lit(int(slices)))
         marked = side.withColumn("_key", F.xxhash64(*keys)).join(hot, "_key", "left")
         return marked.drop("_key").fillna(1, "_slices")
 

@@ -1,6 +1,7 @@
 """Table layouts, and how they apply to lines: the checks against the catalog, and the cells."""
 
 import json
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 from loadbay.functions.binding import bind, once
 from loadbay.functions.cells import NUMBER_FORMS, misfit_reason, spark_type
 from loadbay.functions.dates import readable_timestamp, repaired_date, surely_readable
-from loadbay.functions.text import SEPARATOR_REGEX, fields
+from loadbay.functions.text import fields
 from loadbay.operators.frames import quoted
-from loadbay.settings import DATE_PATTERNS, LoadOptions
+from loadbay.settings import FIELD_SEPARATOR, LoadOptions
 
 _LAYOUT_TYPES = {
     "table_name": "string",
@@ -24,8 +25,6 @@ _LAYOUT_TYPES = {
         is_nullable: boolean, field_index: int>>""",
 }
 
-_IN_FIELD = f"[^{SEPARATOR_REGEX}]"
-
 
 @dataclass(frozen=True)
 class StagingColumn:
@@ -71,28 +70,36 @@ def layout_value(layouts: Sequence[TableLayout], attribute: str) -> Column:
     return F.get(F.from_json(F.lit(values), f"array<{_LAYOUT_TYPES[attribute]}>"), "layout_no")
 
 
-def _surely_fits(column: StagingColumn, date_patterns: Sequence[str]) -> str:
+def _surely_fits(column: StagingColumn, date_patterns: Sequence[str], in_field: str) -> str:
     if column.data_type == "DATE":
         form = surely_readable(date_patterns)
     elif column.data_type in NUMBER_FORMS:
         form = NUMBER_FORMS[column.data_type]
     else:
         longest = "" if column.max_length is None else max(column.max_length, 0)
-        form = f"(?={_IN_FIELD}){_IN_FIELD}{{0,{longest}}}+"
-    return f"(?>(?:{form}){'?' if column.is_nullable else ''}(?!{_IN_FIELD}))"
+        form = f"(?={in_field}){in_field}{{0,{longest}}}+"
+    return f"(?>(?:{form}){'?' if column.is_nullable else ''}(?!{in_field}))"
 
 
 def _surely_insertable(layout: TableLayout) -> str:
     """A regex that nearly all insertable lines of a table match, and no others."""
-    patterns = layout.options.date_patterns
-    forms = {column.field_index: _surely_fits(column, patterns) for column in layout.mapped_columns}
-    in_order = [forms.get(index, f"{_IN_FIELD}*+") for index in range(layout.width)]
-    return rf"^(?!\z){SEPARATOR_REGEX.join(in_order)}\z"
-
-
-def _first_refusal(line_fields: Column, layouts: Sequence[TableLayout]) -> Column:
-    date_patterns = layouts[0].options.date_patterns if layouts else DATE_PATTERNS
-
+    options = layout.options
+    separator = rf"\x{{{ord(options.field_separator):x}}}"
+    in_field = f"[^{separator}]"
+    forms = {
+        column.field_index: _surely_fits(column, options.date_patterns, in_field)
+        for column in layout.mapped_columns
+    }
+    whole = separator.join(forms.get(index, f"{in_field}*+") for index in range(layout.width))
+    if options.field_separator != FIELD_SEPARATOR:
+        # Unlike a tab, another separator could pass for part of a number or a date.
+        whole = rf"(?={separator.join([f'{in_field}*+'] * layout.width)}\z){whole}"
+    return rf"^(?!\z){whole}\z"
+
+
+def _first_refusal(
+    line_fields: Column, layouts: Sequence[TableLayout], date_patterns: Sequence[str]
+) -> Column:
     def verdict(column: Column) -> Column:
         value = F.get(line_fields, column["field_index"])
         return F.struct(
@@ -120,7 +127,11 @@ def check_lines(lines: DataFrame, layouts: Sequence[TableLayout]) -> DataFrame:
         for no, layout in enumerate(layouts)
     )
     is_clear = F.expr(f"CASE layout_no {matches} END" if matches else "false")
-    refusal = bind(fields(F.col("line")), lambda line_fields: _first_refusal(line_fields, layouts))
+    options = layouts[0].options if layouts else LoadOptions()
+    refusal = bind(
+        fields(F.col("line"), options.field_separator),
+        lambda line_fields: _first_refusal(line_fields, layouts, options.date_patterns),
+    )
     return lines.withColumn("refusal", once(F.when(~is_clear, refusal)))
 
 
@@ -129,9 +140,10 @@ def refused_lines(checked: DataFrame) -> DataFrame:
     return checked.where("refusal IS NOT NULL").select("*", "refusal.*").drop("refusal")
 
 
-def insertable_lines(checked: DataFrame) -> DataFrame:
+def insertable_lines(checked: DataFrame, separator: str = FIELD_SEPARATOR) -> DataFrame:
     """The checked lines that staging takes, split into `fields`."""
-    return checked.where("refusal IS NULL").withColumn("fields", F.split("line", SEPARATOR_REGEX))
+    split = F.split("line", re.escape(separator))
+    return checked.where("refusal IS NULL").withColumn("fields", split)
 
 
 def _with_dates(lines: DataFrame, layout: TableLayout, read: Callable[..., Column]) -> DataFrame:

@@ -169,7 +169,7 @@ def check_file_tokens(
     """
     if expected < 1 or not separators:
         raise ValueError("an expected count above 0 and at least one separator are needed")
-    landing = read_landing(spark, paths, name_glob="*")
+    landing = read_landing(spark, paths, suffix="")
     files = named_files(landing.files).withColumn("width", F.lit(expected))
     return _token_report(landing, files, separators, strict, output_dir)
 

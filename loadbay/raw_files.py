@@ -1,11 +1,11 @@
 """Byte-level file access inside tasks, for what Spark's own readers and writers can't do.
 
-They skip empty files, drop byte order marks, hold a whole file in one value of at most 2 GB, and
-choose the names of the files they write.
+They skip empty files and all names that start with `_` or `.`, drop byte order marks, hold a whole
+file in one value of at most 2 GB, and choose the names of the files they write.
 """
 
-import codecs
 import hashlib
+import io
 import os
 import re
 import sys
@@ -16,6 +16,7 @@ from pyarrow import fs
 from pyspark import cloudpickle
 
 READ_BYTES = 8 << 20
+COMPRESSED_SUFFIXES = (".gz", ".bz2", ".zst")
 
 # Tasks get this module with their code, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,15 +32,17 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
     return system, root.rstrip("/") + rest
 
 
-def list_entries(path: str, recursive: bool) -> Iterator[tuple[str, bool, int]]:
-    """Path, is-folder and size of what a folder holds, or of the file that `path` names."""
+def list_entries(path: str, recursive: bool) -> Iterator[tuple[str, bool, int, int]]:
+    """Path, is-folder, size and time in microseconds of what a folder holds, or of one file."""
     system, inner = _locate(path)
     found = [system.get_file_info(inner)]
     if not found[0].is_file:
-        found = system.get_file_info(fs.FileSelector(inner, recursive=recursive))
+        selector = fs.FileSelector(inner, allow_not_found=True, recursive=recursive)
+        found = system.get_file_info(selector)
     for entry in found:
         if entry.type in (fs.FileType.File, fs.FileType.Directory):
-            yield path + entry.path[len(inner) :], not entry.is_file, entry.size or 0
+            modified = (entry.mtime_ns or 0) // 1000
+            yield path + entry.path[len(inner) :], not entry.is_file, entry.size or 0, modified
 
 
 def is_link(path: str) -> bool:
@@ -48,13 +51,6 @@ def is_link(path: str) -> bool:
     return isinstance(system, fs.LocalFileSystem) and os.path.islink(inner)
 
 
-def starts_with_byte_order_mark(path: str) -> bool:
-    """Whether a file's first character is U+FEFF."""
-    system, inner = _locate(path)
-    with system.open_input_file(inner) as file:
-        return file.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8
-
-
 def ends_with_newline(path: str) -> bool:
     """Whether the last byte of a non-empty file is LF."""
     system, inner = _locate(path)
@@ -62,6 +58,28 @@ def ends_with_newline(path: str) -> bool:
         return file.read_at(1, file.size() - 1) == b"\n"
 
 
+def whole_lines(path: str, size_bytes: int, start: int, stop: int) -> Iterator[bytes]:
+    """The lines that start at bytes `start` to `stop` - 1, in blocks without their closing LF.
+
+    A compressed file can't be entered midway, so its first range gives all its lines.
+    """
+    system, inner = _locate(path)
+    if path.endswith(COMPRESSED_SUFFIXES):
+        source, stop = system.open_input_stream(inner), 0 if start else sys.maxsize
+    else:
+        source = system.open_input_file(inner)
+        if source.size() != size_bytes:
+            raise OSError(f"{path} has changed since it was listed")
+        source.seek(max(start - 1, 0))
+    with io.BufferedReader(source, 1 << 16) as stream:
+        position = start - 1 + len(stream.readline()) if start else 0
+        while position < stop and (block := stream.read(min(stop - position, READ_BYTES))):
+            if not block.endswith(b"\n"):
+                block += stream.readline()
+            position += len(block)
+            yield block.removesuffix(b"\n")
+
+
 def md5_of(paths: Iterable[str], size_bytes: int) -> str:
     """The MD5 of content that is `size_bytes` long and runs through `paths`, in constant memory."""
     digest, missing = hashlib.md5(usedforsecurity=False), size_bytes

@@ -37,3 +37,8 @@ class LoadOptions:
     staging_prefix: str = STAGING_PREFIX
     load_user: str = LOAD_USER
     source_system: str = SOURCE_SYSTEM
+    field_separator: str = FIELD_SEPARATOR
+
+    def __post_init__(self):
+        if len(self.field_separator) != 1 or self.field_separator == "\n":
+            raise ValueError("the field separator must be one character other than LF")

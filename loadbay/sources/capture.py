@@ -29,7 +29,7 @@ def capture_folders(
     `tables_dir` can then be the data_dir of any job. The first group of the regex `site_pattern`
     finds the site's number in a file's path. Tables about earlier loads are left empty.
     """
-    landing = read_landing(spark, landing_folder, name_glob="*", site_pattern=site_pattern)
+    landing = read_landing(spark, landing_folder, suffix="", site_pattern=site_pattern)
     captured = {
         "landing_files": landing.files,
         "extract_lines": landing.lines,

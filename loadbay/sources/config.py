@@ -153,6 +153,7 @@ class LoadConfig:
 
     control: DataFrame
     layouts: tuple[TableLayout, ...]
+    options: LoadOptions = LoadOptions()
 
     @classmethod
     def resolve(
@@ -170,7 +171,8 @@ class LoadConfig:
         control = listed.select(["table_name", "entry_line_no", "width"]).append_column(
             "layout_no", pa.array(numbers, pa.int32())
         )
-        return cls(F.broadcast(control_lines.sparkSession.createDataFrame(control)), layouts)
+        entries = F.broadcast(control_lines.sparkSession.createDataFrame(control))
+        return cls(entries, layouts, options)
 
     @classmethod
     def empty(cls, spark: SparkSession) -> "LoadConfig":
@@ -192,4 +194,5 @@ class LoadConfig:
         layout = self.layout(table_name)
         entry = self.control.where(F.col("table_name") == table_name)
         layout_no = F.lit(0 if layout else None).cast("int")
-        return LoadConfig(entry.withColumn("layout_no", layout_no), (layout,) if layout else ())
+        layouts = (layout,) if layout else ()
+        return LoadConfig(entry.withColumn("layout_no", layout_no), layouts, self.options)

@@ -2,16 +2,20 @@
 
 import json
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loadbay import filesystem, raw_files
 from loadbay.operators.checksums import md5_of_paths
 from loadbay.operators.frames import local_rows
-from loadbay.operators.joins import lookup
-from loadbay.operators.scratch import materialize
+from loadbay.operators.joins import bytes_setting
+from loadbay.operators.scratch import materialize, measure
 from loadbay.settings import EXTRACT_SUFFIX, LoadOptions
 from loadbay.sources.config import LoadConfig
 from loadbay.sources.landing import Landing
@@ -19,125 +23,175 @@ from loadbay.sources.tables import SCHEMAS
 
 CATALOG_FILE = "catalog.csv"
 OPTIONS_FILE = "options.json"
+RANGES_PER_TASK = 16
 
+_RANGE = ("file_path", "bytes_on_disk", "start", "stop")
+_ENTRIES_PER_BATCH = 10_000
 
-def _file_id() -> Column:
-    """A file that is delivered again under the same path gets another id."""
-    identity = ("file_path", "file_size", "file_modification_time")
-    return F.xxhash64(*[f"_metadata.{name}" for name in identity]).alias("file_id")
 
+def _probe(function: Callable[[str], bool], path: str) -> Column:
+    @F.arrow_udf("boolean")
+    def probe(paths: pa.Array) -> pa.Array:
+        return pa.array(map(function, paths.to_pylist()), pa.bool_())
 
-def _numbered_lines(text: DataFrame) -> DataFrame:
-    """file_id, line and line_pos, the line's number in its file, however the file was split.
+    return probe(path)
 
-    Within a split, rows get consecutive ids. So each split only needs a shift, which follows from
-    the line counts of the splits before it.
-    """
-    split = ["file_id", "split_start"]
-    lines = materialize(
-        text.select(
-            _file_id(),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").alias("line"),
-        )
-    )
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split_start"))
-    shifts = (
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
-        .select(*split, (lines_so_far - F.col("last_id")).alias("shift"))
-    )
-    shifted = lookup(lines, shifts, split, spread_by=["row_id"])
-    return shifted.selectExpr("file_id", "row_id + shift AS line_pos", "line")
 
+def _listing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """file_path, size_bytes and `modified` of all files at or below `paths`, whatever their names.
 
-def _with_byte_order_marks(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Put back the marks that Spark's reader drops, so that a file's lines add up to its bytes."""
-    marks = files.where("is_marked").select("file_id", F.lit("\ufeff").alias("mark"))
-    line = F.concat_ws("", F.when(F.col("line_pos") == 1, F.col("mark")), "line").alias("line")
-    marked = lookup(lines, marks, ["file_id"], "left", spread_by=["line_pos"])
-    return marked.select("file_id", "line_pos", line)
+    Tasks do the listing, one subfolder each.
+    """
+    context = spark.sparkContext
+    if missing := [path for path in paths if not filesystem.exists(context, path)]:
+        raise FileNotFoundError(f"{missing[0]} doesn't exist")
+    schema = "file_path string, is_folder boolean, size_bytes bigint, modified bigint"
 
+    def expand(entries: DataFrame, recursive: bool) -> DataFrame:
+        def contents(entry: tuple) -> Iterator[tuple]:
+            path, is_folder, *_ = entry
+            return raw_files.list_entries(path, recursive) if is_folder else iter([entry])
 
-def _probe(function: Callable[[str], bool], path: str) -> Column:
-    @F.arrow_udf("boolean")
-    def probe(paths: pa.Array) -> pa.Array:
-        return pa.array(map(function, paths.to_pylist()), pa.bool_())
+        def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = (
+                    row for entry in zip(*batch.to_pydict().values()) for row in contents(entry)
+                )
+                while rows := list(islice(found, _ENTRIES_PER_BATCH)):
+                    yield pa.record_batch(list(map(list, zip(*rows))), schema=batch.schema)
 
-    return probe(path)
+        return entries.mapInArrow(walk, schema).repartition(context.defaultParallelism, "file_path")
 
+    roots = [(filesystem.qualified(context, path), True, 0, 0) for path in paths]
+    entries = expand(expand(local_rows(spark, roots, schema), recursive=False), recursive=True)
+    return entries.where(~F.col("is_folder")).drop("is_folder").distinct()
 
-class FolderLanding(Landing):
-    """A landing area whose files are at hand, so that their digests need no shuffle."""
 
-    def content_digests(self, files: DataFrame) -> DataFrame:
-        """file_id and content_md5, from the bytes on disk."""
-        tasks = files.sparkSession.sparkContext.defaultParallelism
-        digest = md5_of_paths(F.array("file_path"), F.col("bytes_on_disk"))
-        return files.repartition(tasks, "file_id").select("file_id", digest.alias("content_md5"))
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """file_path and size_bytes of every regular file at or below `path`, even empty or hidden."""
+    return _listing(spark, [path]).where(~_probe(raw_files.is_link, "file_path")).drop("modified")
 
 
-def read_landing(
+def list_deliveries(
     spark: SparkSession,
     paths: str | Sequence[str],
-    name_glob: str = f"*{EXTRACT_SUFFIX}",
+    suffix: str = EXTRACT_SUFFIX,
     site_pattern: str | None = None,
-) -> Landing:
-    """The non-empty files at or below `paths` whose names match, with their lines.
+) -> DataFrame:
+    """The non-empty files at or below `paths` whose names end in `suffix`. None is opened.
 
-    Large files are read in splits. The lines are stored once, so that all later steps see the same
-    ones. Lines end at LF only, and nothing else is dropped from them. The first group of the regex
-    `site_pattern` finds the site_id in a path; it is 0 otherwise.
+    A file that is delivered again under the same path gets another file_id. The first group of the
+    regex `site_pattern` finds the site_id in a path; it is 0 otherwise.
     """
-    globs = list(map(filesystem.literal_glob, [paths] if isinstance(paths, str) else paths))
-    options = {"recursiveFileLookup": True, "pathGlobFilter": name_glob}
-    site_id = F.regexp_extract("path", site_pattern or "()", 1).try_cast("bigint")
-    listing = spark.read.load(globs, "binaryFile", **options).select(
-        _file_id(),
-        F.zeroifnull(site_id).alias("site_id"),
-        F.col("path").alias("file_path"),
-        (~_probe(raw_files.is_link, "path")).alias("is_regular"),
-        _probe(raw_files.ends_with_newline, "path").alias("final_newline"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
-        F.col("length").alias("bytes_on_disk"),
-        _probe(raw_files.starts_with_byte_order_mark, "path").alias("is_marked"),
+    site_id = F.regexp_extract("file_path", site_pattern or "()", 1).try_cast("bigint")
+    return (
+        _listing(spark, [paths] if isinstance(paths, str) else paths)
+        .where((F.col("size_bytes") > 0) & F.col("file_path").endswith(suffix))
+        .select(
+            F.xxhash64("file_path", "size_bytes", "modified").alias("file_id"),
+            F.zeroifnull(site_id).alias("site_id"),
+            "file_path",
+            (~_probe(raw_files.is_link, "file_path")).alias("is_regular"),
+            F.timestamp_micros("modified").cast("timestamp_ntz").alias("arrived_at"),
+            F.col("size_bytes").alias("bytes_on_disk"),
+        )
     )
-    text = spark.read.text(globs, lineSep="\n", **options)
-    files, lines = materialize(listing), _numbered_lines(text)
-    return FolderLanding(files, _with_byte_order_marks(lines, files))
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """file_path and size_bytes of every regular file at or below `path`, empty and hidden ones too.
+def _over_tasks(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Rows that each stand for much reading, which Spark would take for a small table."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(1, min(count, cores), count // RANGES_PER_TASK), *keys)
 
-    Tasks do the listing, one subfolder each.
+
+def _numbered_ranges(files: DataFrame) -> tuple[DataFrame, int]:
+    """The files cut into byte ranges, each with the `lines_before` it, and how many there are."""
+
+    @F.arrow_udf("bigint")
+    def count_lines(
+        paths: pa.Array, sizes: pa.Array, starts: pa.Array, stops: pa.Array
+    ) -> pa.Array:
+        ranges = zip(*(column.to_pylist() for column in (paths, sizes, starts, stops)))
+        blocks = (raw_files.whole_lines(*byte_range) for byte_range in ranges)
+        return pa.array(
+            [sum(block.count(b"\n") + 1 for block in own) for own in blocks], pa.int64()
+        )
+
+    step = bytes_setting(files.sparkSession, "spark.sql.files.maxPartitionBytes")
+    starts = F.expr(f"explode(sequence(0L, bytes_on_disk - 1, {step}L)) AS start")
+    cut = files.select("file_id", "file_path", "bytes_on_disk", starts)
+    ranges = measure(cut.withColumn("stop", F.col("start") + step))
+    so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("start"))
+    numbered = (
+        _over_tasks(ranges.frame, ranges.rows, "file_id", "start")
+        .withColumn("lines", count_lines(*_RANGE))
+        .select("file_id", F.struct(*_RANGE, (so_far - F.col("lines")).alias("lines_before")))
+        .toDF("file_id", "byte_range")
+    )
+    return materialize(numbered), ranges.rows
+
+
+class FolderLanding(Landing):
+    """A landing area of plain files, from rows of `list_deliveries`.
+
+    Tasks read the files in byte ranges, and only those files that a step asks for, so lines are
+    neither copied nor shuffled. line_pos is a line's number in its file. Lines end at LF only, and
+    nothing else is dropped from them.
     """
-    context = spark.sparkContext
-    if not filesystem.exists(context, path):
-        raise FileNotFoundError(f"{path} doesn't exist")
-    schema = "file_path string, is_folder boolean, size_bytes bigint"
 
-    def expand(entries: DataFrame, recursive: bool) -> DataFrame:
-        def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def __init__(self, deliveries: DataFrame):
+        ending = _probe(raw_files.ends_with_newline, "file_path")
+        self.files = materialize(deliveries.withColumn("final_newline", ending))
+        self._ranges, self._range_count = _numbered_ranges(self.files)
+        self.lines = self._read(self._ranges)
+
+    def _read(self, ranges: DataFrame) -> DataFrame:
+        """The lines of each byte_range, with that row's other columns."""
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for entry in batch.to_pylist():
-                    found = raw_files.list_entries(entry["file_path"], recursive)
-                    rows = [dict(zip(batch.schema.names, each)) for each in found]
-                    yield pa.RecordBatch.from_pylist(rows, batch.schema)
+                others = batch.drop_columns("byte_range")
+                for row, byte_range in enumerate(batch["byte_range"].to_pylist()):
+                    *place, before = byte_range.values()
+                    for block in raw_files.whole_lines(*place):
+                        lines = pa.array(block.split(b"\n"), pa.binary()).view(pa.string())
+                        numbers = pa.array(before + 1 + np.arange(len(lines)))
+                        rows = others.take(np.full(len(lines), row))
+                        yield rows.append_column("line_pos", numbers).append_column("line", lines)
+                        before += len(lines)
+
+        own = T.StructType.fromDDL("line_pos bigint, line string")
+        schema = T.StructType([*ranges.drop("byte_range").schema, *own])
+        spread = _over_tasks(ranges, self._range_count, "file_id", "byte_range.start")
+        return spread.mapInArrow(read, schema)
+
+    def lines_of(self, files: DataFrame, *columns: str) -> DataFrame:
+        """The lines of `files`, each with the named columns of its file."""
+        return self._read(self._ranges.join(files.select("file_id", *columns), "file_id"))
 
-        return entries.mapInArrow(walk, schema).repartition(context.defaultParallelism, "file_path")
+    def content_digests(self, files: DataFrame) -> DataFrame:
+        """file_id and content_md5, from the bytes on disk."""
+        digest = md5_of_paths(F.array("file_path"), F.col("bytes_on_disk")).alias("content_md5")
+        return _over_tasks(files, self._range_count, "file_id").select("file_id", digest)
 
-    root = local_rows(spark, [(filesystem.qualified(context, path), True, 0)], schema)
-    entries = expand(expand(root, recursive=False), recursive=True)
-    is_regular = ~F.col("is_folder") & ~_probe(raw_files.is_link, "file_path")
-    return entries.where(is_regular).drop("is_folder")
+
+def read_landing(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    suffix: str = EXTRACT_SUFFIX,
+    site_pattern: str | None = None,
+) -> Landing:
+    """The files of `list_deliveries`, with their lines."""
+    return FolderLanding(list_deliveries(spark, paths, suffix, site_pattern))
 
 
 def read_numbered_lines(spark: SparkSession, path: str, number: str) -> DataFrame:
-    """Each `line` of one text file, with its number from 1 in the column `number`."""
-    lines = _numbered_lines(spark.read.text(filesystem.literal_glob(path)))
-    return lines.select(F.col("line_pos").alias(number), "line")
+    """Each `line` of one text file, with its number from 1 in the column `number`.
+
+    An editor's byte order mark and closing CRs are dropped.
+    """
+    line = F.regexp_replace("line", "^\ufeff|\r\\z", "").alias("line")
+    return read_landing(spark, path, suffix="").lines.select(F.col("line_pos").alias(number), line)
 
 
 def read_column_maps(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,11 +218,17 @@ def read_options(spark: SparkSession, folder: str) -> LoadOptions:
         raise ValueError(f"{path} is not a valid options file: {error}") from error
 
 
-def read_config(spark: SparkSession, control_list: str, config_folder: str) -> LoadConfig:
-    """Resolve a control list with a folder's column maps, catalog and options."""
+def read_config(
+    spark: SparkSession, control_list: str, config_folder: str, field_separator: str | None = None
+) -> LoadConfig:
+    """Resolve a control list with a folder's column maps, catalog and options.
+
+    A `field_separator` takes the place of the one in the options.
+    """
+    options = read_options(spark, config_folder)
     return LoadConfig.resolve(
         read_numbered_lines(spark, control_list, "line_no"),
         read_column_maps(spark, config_folder),
         read_catalog(spark, config_folder),
-        read_options(spark, config_folder),
+        replace(options, field_separator=field_separator or options.field_separator),
     )

@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 from loadbay.functions.names import base_name, name_times, table_of
 from loadbay.functions.text import bare, binary_digest, field_count, first_field
 from loadbay.operators import checksums
-from loadbay.operators.joins import lookup
-from loadbay.operators.scratch import materialize
+from loadbay.operators.joins import broadcast_limit, lookup, slices_of_hot_keys
+from loadbay.operators.scratch import materialize, measure
 from loadbay.settings import EXTRACT_SUFFIX, FIELD_SEPARATOR
 
 FEED = ("site_id", "table_name")
@@ -147,6 +147,10 @@ class Landing:
 
         return bound(per_file.schema)
 
+    @cached_property
+    def _hot_files(self) -> DataFrame:
+        return slices_of_hot_keys(self.lines, ["file_id"])
+
     def attach(
         self,
         rows: DataFrame,
@@ -158,13 +162,27 @@ class Landing:
 
         With very many files this is a shuffle, so reduce lines to what is needed of them first.
         """
-        size = self.size_bound(per_file)
-        return lookup(rows, per_file, ["file_id"], how, spread_by=spread_by, size_bound=size)
+        return lookup(
+            rows,
+            per_file,
+            ["file_id"],
+            how,
+            spread_by=spread_by,
+            size_bound=self.size_bound(per_file),
+            hot_keys=lambda: self._hot_files,
+        )
 
     def lines_of(self, files: DataFrame, *columns: str) -> DataFrame:
         """The lines of `files`, each with the named columns of its file."""
         return self.attach(self.lines, files.select("file_id", *columns))
 
+    def with_text(self, picked: DataFrame) -> DataFrame:
+        """Add the `line` to rows of distinct file_id and line_pos, such as those of new digests."""
+        stored = measure(picked)
+        is_small = stored.size_bytes <= broadcast_limit(picked.sparkSession)
+        wanted = F.broadcast(stored.frame) if is_small else stored.frame
+        return self.lines.join(wanted, ["line_pos", "file_id"])
+
     def lines_around(self, picked: DataFrame) -> DataFrame:
         """All lines of the files that some stored rows with a file_id come from."""
         return self.lines_of(picked.select("file_id").distinct())
@@ -177,3 +195,18 @@ class Landing:
         if large.isEmpty():
             return digests
         return digests.unionByName(checksums.digest_streamed(self.lines_of(large), large))
+
+
+class LinesByFile:
+    """Lines that are stored once in file order, so that a few files' lines are cheap to read."""
+
+    def __init__(self, lines: DataFrame):
+        order = "file_id", "line_pos"
+        self._stored = materialize(lines.repartitionByRange(*order).sortWithinPartitions(*order))
+        self._places = materialize(self._stored.select("file_id", "_metadata.file_name").distinct())
+
+    def landing_of(self, files: DataFrame) -> Landing:
+        """The landing area of some files. Only the pieces that hold their lines are opened."""
+        pieces = self._places.join(files, "file_id", "left_semi").select("file_name").distinct()
+        is_needed = F.col("_metadata.file_name").isin([row.file_name for row in pieces.collect()])
+        return Landing(files, self._stored.where(is_needed))

@@ -34,6 +34,7 @@ SCHEMAS = {
     "log_pages": """fetch_id bigint, url string, fetched_at timestamp_ntz, http_status int,
         html string""",
 }
+SCHEMAS |= {f"corrected_{name}": SCHEMAS[name] for name in ("column_maps", "table_columns")}
 
 
 class StagingArea:
@@ -64,3 +65,9 @@ class StagingArea:
         return LoadConfig.resolve(
             self.read("control_lines"), self.read("column_maps"), self.read("table_columns")
         )
+
+    @cached_property
+    def corrected_config(self) -> LoadConfig:
+        """The same, under the corrected column maps and catalog."""
+        tables = ("control_lines", "corrected_column_maps", "corrected_table_columns")
+        return LoadConfig.resolve(*map(self.read, tables))

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadbay.operators.joins import lookup
 from loadbay.operators.scratch import materialize
 
 # Bits of a 64-bit position that the lower levels take. The top level orders the other 23.
@@ -50,21 +51,40 @@ def running_total(
     return summed.select(*rows.columns, F.col("_total").alias(total))
 
 
+def _record_numbers(picked: DataFrame, counted: DataFrame, lines: DataFrame) -> DataFrame:
+    """`counted` has the `_weight` of all lines in the blocks of picked rows, by `_position`."""
+    asked = picked.withColumns({"_position": F.col("line_pos"), "_weight": F.lit(0)})
+    both = asked.unionByName(counted, allowMissingColumns=True)
+    return (
+        _accumulate(both, _positions(lines), ["file_id"], LEVEL_BITS)
+        .where(F.col("_weight") == 0)
+        .select(*picked.columns, F.col("_total").alias("record_no"))
+    )
+
+
+def _positions(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr("file_id", "line_pos AS _position", "1 AS _weight")
+
+
 def with_record_numbers(picked: DataFrame, lines: DataFrame) -> DataFrame:
     """Add `record_no`, the rank in its file among `lines`, to rows with file_id and line_pos.
 
     Of the lines that weren't picked, only the positions are read and shuffled.
     """
-    positions = lines.select(
-        "file_id", F.col("line_pos").alias("_position"), F.lit(1).alias("_weight")
-    )
-    asked = picked.withColumns({"_position": F.col("line_pos"), "_weight": F.lit(0)})
-    both = asked.unionByName(positions, allowMissingColumns=True)
-    return (
-        _accumulate(both, positions, ["file_id"], LEVEL_BITS)
-        .where(F.col("_weight") == 0)
-        .select(*picked.columns, F.col("_total").alias("record_no"))
+    return _record_numbers(picked, _positions(lines), lines)
+
+
+def number_few_records(picked: DataFrame, lines: DataFrame) -> DataFrame:
+    """`with_record_numbers` for sparse, stored rows. A block without one is counted, not sorted."""
+    block = F.shiftright("line_pos", LEVEL_BITS[0]).alias("_block")
+    nearby = lookup(
+        lines.select("file_id", "line_pos", block),
+        picked.select("file_id", block).distinct(),
+        ["file_id", "_block"],
+        "left_semi",
+        spread_by=["line_pos"],
     )
+    return _record_numbers(picked, _positions(nearby), lines)
 
 
 def with_previous(

@@ -96,7 +96,7 @@ def merge_registry(spark: SparkSession, data_dir: str, output_dir: str | None =
         )
     )
     registry.add(landed, part=f"merge-{len(registry.table.parts())}")
-    stored = registry.table.read()
+    stored = registry.entries().drop("part")
     return stored.join(landed.drop("file_path"), "content_md5", "left").fillna(0, "landed_files")
 
 

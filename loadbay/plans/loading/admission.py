@@ -1,8 +1,11 @@
 """Decide which extracts a batch accepts, and say why it turns the others away."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.functions.text import field_count
 from loadbay.operators.frames import union_all
 from loadbay.operators.joins import lookup
 from loadbay.operators.scratch import materialize, measure
@@ -33,7 +36,8 @@ def judge_files(landing: Landing, config: LoadConfig, registered: DataFrame) ->
         .when(F.col("layout_no").isNull(), "bad_config")
     )
     candidates = landing.candidates.join(config.control, "table_name", "left")
-    files = materialize(checked_widths(landing, candidates).withColumn("fault", fault))
+    count = partial(field_count, separator=config.options.field_separator)
+    files = materialize(checked_widths(landing, candidates, count).withColumn("fault", fault))
     digests = landing.content_digests(files.where(is_listed))
     digested = measure(files.join(digests, "file_id", "left"))
 
@@ -56,6 +60,21 @@ def judge_files(landing: Landing, config: LoadConfig, registered: DataFrame) ->
     ).select(*digested.frame.columns, rejection.alias("rejection"))
 
 
+def find_again(landing: Landing, accepted: DataFrame) -> DataFrame:
+    """Add source_id to files that were accepted earlier: the id under which their content lies now.
+
+    That differs from their file_id if a file was touched, moved or sent again in the meantime.
+    """
+    present = accepted.join(landing.files, "file_id", "left_semi")
+    gone = materialize(accepted.join(landing.files, "file_id", "left_anti"))
+    found = present.withColumn("source_id", F.col("file_id"))
+    if gone.isEmpty():
+        return found
+    alike = materialize(landing.extracts.join(gone.select("records").distinct(), "records"))
+    twins = landing.content_digests(alike).groupBy("content_md5").agg(F.min("file_id"))
+    return found.unionByName(gone.join(twins.toDF("content_md5", "source_id"), "content_md5"))
+
+
 def explain_rejections(landing: Landing, config: LoadConfig, judged: DataFrame) -> DataFrame:
     """The rejected ones of stored, judged files, and the listed tables that got no file at all."""
     rejected = judged.where(~is_accepted()).withColumnRenamed("rejection", "reason")

@@ -6,7 +6,7 @@ from its stored verdicts, and no row is lost or doubled.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import datetime
 from functools import partial
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from loadbay.functions.names import base_name
 from loadbay.functions.reports import is_problem, status_sentence
 from loadbay.functions.times import moment
-from loadbay.operators.frames import local_rows, no_rows
+from loadbay.operators.frames import local_rows, no_rows, union_all
 from loadbay.operators.scratch import output_folder, run_together, scratch_scope
-from loadbay.plans.loading.admission import explain_rejections, is_accepted, judge_files
+from loadbay.plans.loading.admission import explain_rejections, find_again, is_accepted, judge_files
 from loadbay.settings import DEFAULT_BATCH_ID
 from loadbay.sinks.database import Connection, Database
 from loadbay.sinks.registry import Registry
@@ -41,6 +41,8 @@ _SCHEMAS = {
     "manifest": f"{_FILE}, outcome string, records bigint, inserted bigint, stage string",
 }
 
+NIGHTS = tuple(datetime(2024, month, day, 0, 45) for month, day in [(2, 27), (3, 1), (3, 8)])
+
 _log = logging.getLogger(__name__)
 
 
@@ -62,7 +64,7 @@ def open_batch_id(state: StoredTable, new_batch_id: str | None) -> str:
     return batch_id
 
 
-def _runs(table: StoredTable, batch_id: str) -> dict[int, str]:
+def runs_of(table: StoredTable, batch_id: str) -> dict[int, str]:
     """The parts that a batch's runs have written to a table, by run number and in that order."""
     names = [part.rpartition("-") for part in table.parts()]
     run_nos = sorted(int(run_no) for batch, _, run_no in names if batch == batch_id)
@@ -72,7 +74,8 @@ def _runs(table: StoredTable, batch_id: str) -> dict[int, str]:
 class BatchLoad:
     """The staging tables and the bookkeeping of one warehouse folder.
 
-    With a `connection`, every run also appends its rows to that database before it counts as done.
+    With a `connection`, every run also appends its rows to that database. A file's inserted count,
+    its status sentence and the batch's verdict then follow from what the database holds.
     """
 
     def __init__(
@@ -107,7 +110,7 @@ class BatchLoad:
         for instance to keep to a load window, and makes the run raise `LoadStopped`.
         """
         batch_id = open_batch_id(self.open_batch, new_batch_id)
-        earlier_runs = _runs(self.admissions, batch_id)
+        earlier_runs = runs_of(self.admissions, batch_id)
         for run_no in earlier_runs:
             self.complete_run(landing, batch_id, run_no)
         run = self.complete_run(landing, batch_id, max(earlier_runs, default=0) + 1, should_stop)
@@ -129,7 +132,7 @@ class BatchLoad:
     ) -> str:
         """Do what remains to be done of a run, be it all or nothing. Returns its part name."""
         run = f"{batch_id}-{run_no}"
-        if run in self.manifest.parts():
+        if self.manifest.has(run):
             return run
         labels = {"batch_id": F.lit(batch_id), "run_no": F.lit(run_no)}
 
@@ -138,34 +141,50 @@ class BatchLoad:
             self.rejects.write(rejects.withColumns(labels), run)
 
         with scratch_scope(self.spark):
-            if run in self.admissions.parts():
+            if is_resumed := self.admissions.has(run):
                 _log.info("resuming the stopped run %s", run)
             else:
                 _log.info("checking the files of run %s", run)
                 verdicts = judge_files(landing, self.config, self.registry.digests_outside(run))
                 self.admissions.write(verdicts.withColumns(labels), run)
             judged = self.admissions.read([run])
-            stage = partial(self._stage, landing, judged.where(is_accepted()), batch_id, run)
+            accepted = judged.where(is_accepted())
+            if is_resumed:
+                files = find_again(landing, accepted)
+            else:
+                files = accepted.withColumn("source_id", F.col("file_id"))
+            stage = partial(self._stage, landing, files, batch_id, run)
             run_together(self.spark, [stage, partial(write_rejects, judged)])
-        if should_stop():
-            raise LoadStopped(f"run {run_no} of batch {batch_id} was stopped")
-        self._record(judged, run)
+            if should_stop():
+                raise LoadStopped(f"run {run_no} of batch {batch_id} was stopped")
+            self._record(judged, batch_id, run)
         return run
 
-    def _stage(self, landing: Landing, accepted: DataFrame, batch_id: str, run: str) -> None:
-        files = accepted.join(self.config.loadable, "table_name")
-        lines = landing.lines_of(files, *FILE_COLUMNS)
-        layouts = self.staging.write(lines, batch_id, run).insertable
+    def _stage(self, landing: Landing, files: DataFrame, batch_id: str, run: str) -> None:
+        """Stage the lines of each source_id under the file_id that the file was accepted with."""
+        ids = {"file_id": F.col("source_id"), "accepted_id": F.col("file_id")}
+        sources = files.join(self.config.loadable, "table_name").withColumns(ids)
+        lines = landing.lines_of(sources, "accepted_id", *FILE_COLUMNS).drop("file_id")
+        staged = self.staging.write(
+            lines.withColumnRenamed("accepted_id", "file_id"), batch_id, run
+        )
         if self.database:
-            staged = {layout: self.staging.table(layout).read([run]) for layout in layouts}
-            self.database.load(staged, batch_id)
+            rows = {layout: self.staging.table(layout).read([run]) for layout in staged.insertable}
+            self.database.load(dict.fromkeys(self.config.layouts) | rows, batch_id)
 
-    def _record(self, judged: DataFrame, run: str) -> None:
+    def _counts(self, batch_id: str, run: str) -> DataFrame:
+        counts = self.staging.counts(run)
+        if not self.database:
+            return counts
+        in_database = self.database.file_counts(self.config.layouts, batch_id)
+        return counts.drop("inserted").join(in_database, "file_id", "full")
+
+    def _record(self, judged: DataFrame, batch_id: str, run: str) -> None:
         accepted = judged.where(is_accepted())
         counts = map(F.col, ("records", "processed", "inserted"))
         sentence = status_sentence(F.col("table_name"), base_name(F.col("file_path")), *counts)
         statuses = (
-            accepted.join(self.staging.counts(run), "file_id", "left")
+            accepted.join(self._counts(batch_id, run), "file_id", "left")
             .fillna(0, ["processed", "inserted"])
             .withColumn("line", sentence)
         )
@@ -173,7 +192,7 @@ class BatchLoad:
         logged = self.status_log.read([run]).select("file_id", "processed", "inserted", "line")
         files = judged.join(logged, "file_id", "left")
         # A file that vanished while its run was stopped wasn't loaded, so a resend must still pass.
-        self.registry.add(files.where("processed > 0"), run)
+        self.registry.add(files.where("processed > 0 OR inserted > 0"), run)
         loaded = F.when(is_problem(F.col("line")), "problem").otherwise("loaded")
         manifest = files.withColumns(
             {
@@ -186,7 +205,7 @@ class BatchLoad:
 
     def _is_clean(self, batch_id: str) -> bool:
         """Whether the batch has loaded some file, and none with a problem."""
-        statuses = self.status_log.read(list(_runs(self.status_log, batch_id).values()))
+        statuses = self.status_log.read(list(runs_of(self.status_log, batch_id).values()))
         (is_clean,) = statuses.agg(F.every(~is_problem(F.col("line")))).first()
         return bool(is_clean)
 
@@ -200,14 +219,17 @@ def load_folder(
     batch_id: str | None = None,
     registry_file: str | None = None,
     connection: Connection | None = None,
+    field_separator: str | None = None,
 ) -> DataFrame:
     """Run the nightly load on a folder of extract files, and return its manifest.
 
     A batch that is still open goes on; otherwise `batch_id`, or else the time, names a new one.
     `registry_file` holds `digest path` lines of files loaded before the warehouse's first run.
-    With a `connection`, the staged rows are appended to that database as well.
+    With a `connection`, the rows are appended to that database as well, and reconciled with it.
+    The `field_separator` is a tab, unless it is given here or in the folder's options.
     """
-    load = BatchLoad(spark, warehouse, read_config(spark, control_list, config_folder), connection)
+    config = read_config(spark, control_list, config_folder, field_separator)
+    load = BatchLoad(spark, warehouse, config, connection)
     if registry_file:
         load.registry.start_from(read_numbered_lines(spark, registry_file, "entry_id"))
     return load.run(read_landing(spark, landing_folder), batch_id)
@@ -221,8 +243,8 @@ def close_open_batch(spark: SparkSession, warehouse: str) -> DataFrame:
     load = BatchLoad(spark, warehouse, LoadConfig.empty(spark))
     if not (current := load.open_batch.read().first()):
         raise ValueError(f"no batch is open in {warehouse}")
-    finished = _runs(load.manifest, current.batch_id)
-    if _runs(load.admissions, current.batch_id) != finished:
+    finished = runs_of(load.manifest, current.batch_id)
+    if runs_of(load.admissions, current.batch_id) != finished:
         raise ValueError(f"batch {current.batch_id} has a stopped run; load again to complete it")
     load.close()
     return load.status_log.read(list(finished.values())).where(is_problem(F.col("line")))
@@ -247,6 +269,46 @@ def load_batch(
     return load.run(area.landing, batch_id).drop("batch_id", "run_no", "stage")
 
 
+def _arrived_before(landing: Landing, time: datetime) -> Landing:
+    return Landing(landing.files.where(F.col("arrived_at") < moment(time)), landing.lines)
+
+
+def load_nights(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    starts: Sequence[datetime] = NIGHTS,
+    connection: Connection | None = None,
+) -> DataFrame:
+    """Load a landing folder that is never cleared, night after night, and list the accepted files.
+
+    Each run sees the files that arrived before its start, and the last sees all. The runs share
+    nothing but stored state. One goes on with the open batch, or opens one named by its start, and
+    closes it if the `verdict` on all its files is ok. With a `connection`, inserted is what that
+    database holds. `load_folder` is one such run on plain files.
+    """
+    area, folder = StagingArea(spark, data_dir), output_folder(spark, output_dir)
+
+    def night(run_no: int, start: datetime) -> DataFrame:
+        load = BatchLoad(spark, folder, area.config, connection)
+        load.registry.start_from(area.read("checksum_registry"))
+        landing = area.landing if run_no == len(starts) else _arrived_before(area.landing, start)
+        return load.run(landing, batch_id_at(start)).withColumn("run_no", F.lit(run_no))
+
+    manifests = union_all([night(*numbered) for numbered in enumerate(starts, 1)])
+    verdict = F.when(F.col("outcome") == "loaded", "ok").otherwise("problem").alias("verdict")
+    return manifests.where(F.col("stage") == "archive").select(
+        "file_id",
+        "table_name",
+        "run_no",
+        "batch_id",
+        "records",
+        "inserted",
+        verdict,
+        "batch_closed",
+    )
+
+
 def load_batch_restart(
     spark: SparkSession,
     data_dir: str,
@@ -262,9 +324,7 @@ def load_batch_restart(
     """
     area = StagingArea(spark, data_dir)
     folder = output_folder(spark, output_dir)
-    early = Landing(
-        area.landing.files.where(F.col("arrived_at") < moment(first_run_at)), area.landing.lines
-    )
+    early = _arrived_before(area.landing, first_run_at)
     first = BatchLoad(spark, folder, area.config)
     first.registry.start_from(area.read("checksum_registry"))
     with suppress(LoadStopped):

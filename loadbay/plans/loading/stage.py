@@ -1,6 +1,7 @@
 """Stage extracts line by line, without the whole-file checks of the nightly batch."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,15 +9,16 @@ from pyspark.sql import functions as F
 from loadbay.functions.audit import AUDIT_COLUMNS
 from loadbay.functions.times import format_timestamp
 from loadbay.operators.frames import no_rows, union_all
+from loadbay.operators.joins import lookup
 from loadbay.operators.layouts import check_lines, layout_value, refused_lines, with_text_cells
-from loadbay.operators.ordering import with_record_numbers
-from loadbay.operators.scratch import output_folder, scratch_scope, write_and_read
+from loadbay.operators.ordering import number_few_records
+from loadbay.operators.scratch import materialize, output_folder, write_and_read
 from loadbay.plans.loading.claims import CLAIM_TABLE, claim_columns
 from loadbay.settings import CANONICAL_DATE_PATTERN, DEFAULT_BATCH_ID
 from loadbay.sinks.staging import FILE_COLUMNS, Staging
 from loadbay.sinks.stored import StoredTable
 from loadbay.sources.config import LoadConfig
-from loadbay.sources.folders import read_config, read_landing
+from loadbay.sources.folders import FolderLanding, list_deliveries, read_config
 from loadbay.sources.landing import FEED, Landing, is_well_named, named_files
 from loadbay.sources.tables import StagingArea
 
@@ -26,14 +28,32 @@ def stageable_files(landing: Landing, config: LoadConfig) -> DataFrame:
     return landing.candidates.where(is_well_named()).join(config.loadable, "table_name")
 
 
-def _stage_and_count(staging: Staging, lines: DataFrame, batch_id: str, table: str) -> DataFrame:
-    part = f"{batch_id}-{table}"
-    with scratch_scope(staging.spark):
-        staging.write(lines, batch_id, part)
-    schema = "file_id bigint, processed bigint, inserted bigint"
-    counts = StoredTable(staging.spark, f"{staging.folder}/file_counts", schema)
-    counts.write(staging.counts(part), part)
-    return counts.read([part])
+def _file_counts(staging: Staging) -> StoredTable:
+    schema = "file_id bigint, processed bigint, inserted bigint, part string"
+    return StoredTable(staging.spark, f"{staging.folder}/file_counts", schema)
+
+
+def _stage_and_count(staging: Staging, lines: DataFrame, batch_id: str, part: str) -> DataFrame:
+    staging.write(lines, batch_id, part)
+    counts = _file_counts(staging)
+    counts.write(staging.counts(part).withColumn("part", F.lit(part)), part)
+    return counts.read([part]).drop("part")
+
+
+def _withdraw(staging: Staging, files: DataFrame, parts: Sequence[str]) -> None:
+    """Take the rows of `files` out of those `parts` of one table that hold any."""
+    counts, again = _file_counts(staging), files.select("file_id")
+    holding = counts.read(parts).join(again, "file_id").select("part").distinct().collect()
+    columns = [
+        (staging.table(staging.config.layouts[0]), "etl_file_id", "etl_line_pos"),
+        (staging.quarantine, "file_id", "line_pos"),
+        (counts, "file_id", "file_id"),
+    ]
+    for (part,), (table, file_id, spread) in product(holding, columns):
+        rows = table.read([part])
+        table.write(
+            lookup(rows, again.toDF(file_id), [file_id], "left_anti", spread_by=[spread]), part
+        )
 
 
 def stage_files(
@@ -47,19 +67,25 @@ def stage_files(
 ) -> DataFrame:
     """Load extract files into one table's staging table; return processed and inserted per file.
 
-    The names give the data date and extract time, but not the table. Staging the same table under
-    the same batch id again replaces those rows.
+    The names give the data date and extract time, but not the table. The rows are added to those
+    that the batch already has; only a file that is given again replaces its own earlier rows.
     """
     config = read_config(spark, control_list, config_folder).only(table_name)
     if not config.layouts:
         raise ValueError(f"table {table_name} isn't loadable")
-    landing = read_landing(spark, paths, name_glob="*")
+    by_path = list_deliveries(spark, paths, suffix="").withColumn(
+        "file_id", F.xxhash64("file_path")
+    )
+    landing = FolderLanding(by_path)
     files = named_files(landing.files)
     if misnamed := files.where(~is_well_named()).first():
         raise ValueError(f"the name of {misnamed.file_path} gives no data date and extract time")
     lines = landing.lines_of(files.withColumn("layout_no", F.lit(0)), *FILE_COLUMNS)
     staging = Staging(spark, output_dir, config)
-    counts = _stage_and_count(staging, lines, batch_id, table_name)
+    series = f"{batch_id}-{table_name}"
+    earlier = [part for part in _file_counts(staging).parts() if part.rpartition("-")[0] == series]
+    _withdraw(staging, files, earlier)
+    counts = _stage_and_count(staging, lines, batch_id, f"{series}-{len(earlier) + 1}")
     return landing.files.select("file_id", "file_path").join(counts, "file_id")
 
 
@@ -78,7 +104,7 @@ def stage_claims(
     config = area.config.only(CLAIM_TABLE)
     staging = Staging(spark, output_folder(spark, output_dir), config)
     lines = area.landing.lines_of(stageable_files(area.landing, config), *FILE_COLUMNS)
-    _stage_and_count(staging, lines, batch_id, CLAIM_TABLE)
+    _stage_and_count(staging, lines, batch_id, f"{batch_id}-{CLAIM_TABLE}")
     stored = staging.table(config.layouts[0]).read() if config.layouts else staging.lineage()
     return stored.select(
         F.col("etl_file_id").alias("file_id"),
@@ -139,7 +165,7 @@ def quarantine_rows(spark: SparkSession, data_dir: str, output_dir: str | None =
     first column that refuses its field. The lines are stored by table as `refused_lines`.
     """
     area = StagingArea(spark, data_dir)
-    numbered = with_record_numbers(_refused(area), area.landing.lines).select(
+    numbered = number_few_records(materialize(_refused(area)), area.landing.lines).select(
         "file_id",
         "line_pos",
         "record_no",

@@ -9,7 +9,7 @@ from loadbay.operators.scratch import run_together
 from loadbay.sinks.stored import StoredTable
 from loadbay.sources.digests import is_registry_entry, registered_digests
 
-_SCHEMA = "content_md5 string, file_path string, origin string, registry_lines bigint"
+_SCHEMA = "content_md5 string, file_path string, origin string, registry_lines bigint, part string"
 _IMPORTED = "imported"
 
 
@@ -26,7 +26,8 @@ class Registry:
         """Import a text registry (entry_id, line), unless this one is already in use."""
         if self.table.parts():
             return
-        entries = registered_digests(registry_lines).withColumn("origin", F.lit("registry"))
+        origin = {"origin": F.lit("registry"), "part": F.lit(_IMPORTED)}
+        entries = registered_digests(registry_lines).withColumns(origin)
         invalid = registry_lines.where(~is_registry_entry(F.col("line")))
         writes = [
             partial(self.invalid_lines.write, invalid),
@@ -34,13 +35,16 @@ class Registry:
         ]
         run_together(self.table.spark, writes)
 
+    def entries(self) -> DataFrame:
+        """Every registered content_md5, with the `part` that registered it."""
+        return self.table.read()
+
     def digests_outside(self, part: str) -> DataFrame:
         """The digests of all other parts: what every try to write `part` starts from."""
-        others = [name for name in self.table.parts() if name != part]
-        return self.table.read(others).select("content_md5")
+        return self.entries().where(~F.col("part").eqNullSafe(part)).select("content_md5")
 
     def add(self, files: DataFrame, part: str) -> None:
         """Register those of `files`, which have distinct content_md5 values, that are absent."""
         absent = files.join(self.digests_outside(part), "content_md5", "left_anti")
-        origin = {"origin": F.lit("landing"), "registry_lines": F.lit(0)}
+        origin = {"origin": F.lit("landing"), "registry_lines": F.lit(0), "part": F.lit(part)}
         self.table.write(absent.withColumns(origin), part)

@@ -2,48 +2,111 @@
 
 A table is a folder of named parts, such as one per batch. Writing a part makes a new folder
 `<table>/<part>/v<n>`, which counts once Spark has marked it `_SUCCESS`. So a failed write shows
-nothing, writing a part again replaces that part only, and no data is ever deleted.
+nothing, writing a part again replaces that part only, and no data is ever deleted. Where several
+parts change together, their folders are named `v<n>.<change>` and wait for one common mark.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from loadbay import filesystem
-from loadbay.operators.frames import conform, no_rows, union_all
+from loadbay.operators.frames import conform, exact_column, no_rows, union_all
+from loadbay.operators.scratch import run_together
 
 WHOLE = "all"
 
+_CHANGES = "_changes"
+_NO_NAME = "@"
+
 
 def folder_safe(name: str) -> str:
     """A name as a single path element that Spark doesn't take for hidden."""
-    escaped = quote(name, safe="")
+    escaped = quote(name, safe="") or _NO_NAME
     return f"%{ord(escaped[0]):02X}{escaped[1:]}" if escaped.startswith((".", "_")) else escaped
 
 
-def _version_no(folder: str) -> int:
-    return int(folder.rpartition("/v")[2])
+def name_of(element: str) -> str:
+    """The inverse of `folder_safe`."""
+    return "" if element == _NO_NAME else unquote(element)
+
+
+def _version(folder: str) -> tuple[int, str]:
+    """A version's number, and the change that it belongs to, if any."""
+    number, _, change = folder.rpartition("/v")[2].partition(".")
+    return int(number), change
+
 
+def current_folders(
+    spark: SparkSession, path: str, parts: Sequence[str] | None = None
+) -> dict[str, str]:
+    """The folder that holds the current rows of each part, or of the named parts that exist."""
+    context = spark.sparkContext
+    patterns = ["*"] if parts is None else map(folder_safe, parts)
+    written = [
+        mark.rpartition("/")[0]
+        for pattern in patterns
+        for mark in filesystem.find(context, path, f"{pattern}/v*/_SUCCESS")
+    ]
 
-def _current_folders(spark: SparkSession, path: str) -> dict[str, str]:
-    marks = filesystem.find(spark.sparkContext, path, "*/v*/_SUCCESS")
-    complete = sorted((mark.rpartition("/")[0] for mark in marks), key=_version_no)
-    return {unquote(folder.split("/")[-2]): folder for folder in complete}
+    def counts(folder: str) -> bool:
+        _, change = _version(folder)
+        return not change or filesystem.exists(context, f"{path}/{_CHANGES}/{change}")
+
+    complete = sorted(filter(counts, written), key=_version)
+    return {name_of(folder.split("/")[-2]): folder for folder in complete}
+
+
+def _write_version(
+    rows: DataFrame, path: str, part: str, suffix: str = "", partition_by: Sequence[str] = ()
+) -> None:
+    folder = f"{path}/{folder_safe(part)}"
+    versions = filesystem.find(rows.sparkSession.sparkContext, folder, "v*")
+    last, _ = max(map(_version, versions), default=(0, ""))
+    (
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        .partitionBy(*partition_by)
+        .parquet(f"{folder}/v{last + 1}{suffix}")
+    )
+
+
+def replace_parts(spark: SparkSession, path: str, rows_by_part: Mapping[str, DataFrame]) -> None:
+    """Give several parts of a table new rows, all of them or none. Each keeps its own columns."""
+    change = uuid.uuid4().hex
+    writes = [
+        partial(_write_version, rows, path, part, f".{change}")
+        for part, rows in rows_by_part.items()
+    ]
+    run_together(spark, writes)
+    filesystem.make_folder(spark.sparkContext, f"{path}/{_CHANGES}/{change}")
 
 
 def read_stored_table(spark: SparkSession, path: str, part: str | None = None) -> DataFrame:
-    """Read a table that a job keeps, such as a staging table or the rejects, or one part of it."""
-    folders = [
-        filesystem.literal_glob(folder)
-        for name, folder in _current_folders(spark, path).items()
-        if part in (None, name) and filesystem.find(spark.sparkContext, folder, "[^_.]*")
+    """Read a table that a job keeps, such as a staging table or the rejects, or one part of it.
+
+    Parts may differ in their columns. A column that a part lacks is null there, and one whose type
+    has changed is read as text.
+    """
+    parts = [
+        spark.read.parquet(filesystem.literal_glob(folder))
+        for folder in current_folders(spark, path, part and [part]).values()
+        if filesystem.find(spark.sparkContext, folder, "[^_.]*")
     ]
-    if not folders:
+    if not parts:
         raise FileNotFoundError(f"nothing is stored at {path}")
-    return union_all(map(spark.read.parquet, folders))
+    types = Counter(name for name, _ in {column for rows in parts for column in rows.dtypes})
+
+    def as_common_types(rows: DataFrame) -> DataFrame:
+        retyped = [name for name in rows.columns if types[name] > 1]
+        return rows.withColumns({name: exact_column(name).cast("string") for name in retyped})
+
+    return union_all(map(as_common_types, parts))
 
 
 @dataclass(frozen=True)
@@ -55,19 +118,17 @@ class StoredTable:
     schema: T.StructType | str
     partition_by: Sequence[str] = ()
 
-    def parts(self) -> dict[str, str]:
-        """The folder that holds each part's current rows."""
-        return _current_folders(self.spark, self.path)
+    def parts(self, among: Sequence[str] | None = None) -> dict[str, str]:
+        """The folder that holds each part's current rows. Only the parts asked for are listed."""
+        return current_folders(self.spark, self.path, among)
 
-    def version(self, part: str = WHOLE) -> int:
-        """The number of a part's current version; 0 if it has none."""
-        return _version_no(self.parts().get(part, "/v0"))
+    def has(self, part: str) -> bool:
+        """Whether a part was ever written completely."""
+        return bool(self.parts([part]))
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The rows stored now, in all parts or in some. Later writes don't change the result."""
-        current = self.parts()
-        wanted = current if parts is None else parts
-        folders = [filesystem.literal_glob(current[part]) for part in wanted if part in current]
+        folders = list(map(filesystem.literal_glob, self.parts(parts).values()))
         if not folders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema)
@@ -77,11 +138,4 @@ class StoredTable:
 
     def write(self, rows: DataFrame, part: str = WHOLE) -> None:
         """Make `rows` the content of a part. Columns are matched by name."""
-        folder = f"{self.path}/{folder_safe(part)}"
-        versions = filesystem.find(self.spark.sparkContext, folder, "v*")
-        (
-            conform(rows, self.schema)
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*self.partition_by)
-            .parquet(f"{folder}/v{max(map(_version_no, versions), default=0) + 1}")
-        )
+        _write_version(conform(rows, self.schema), self.path, part, partition_by=self.partition_by)

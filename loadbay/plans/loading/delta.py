@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.text import bare, binary_digest
 from loadbay.operators.scratch import output_folder, scratch_scope
-from loadbay.plans.snapshots.chain import LINE_IN_FILE, baseline_digests, link_days
-from loadbay.plans.snapshots.digest_sets import DigestStore
+from loadbay.plans.snapshots.chain import link_days, new_digests
+from loadbay.plans.snapshots.digest_sets import DigestStore, stored_digests
 from loadbay.settings import DEFAULT_BATCH_ID
 from loadbay.sinks.staging import FILE_COLUMNS, Staging
 from loadbay.sources.tables import StagingArea
@@ -22,28 +21,22 @@ def delta_load(
 
     Returns each file's new_lines, and how many were inserted or refused into `quarantine`.
     `digest_sets` moves on only after the rows are stored, and a batch that is run again replaces
-    its own rows, so a failure at any point loses no change.
+    its own rows, so a failure at any point loses no change. A later batch goes on after the files
+    that this one consumed, and reports older ones in `older_arrivals`.
     """
     area = StagingArea(spark, data_dir)
     landing, folder = area.landing, output_folder(spark, output_dir)
-    store = DigestStore(folder, area.read("prior_digests"))
+    store = DigestStore(folder, area.read("prior_digests"), batch_id)
     staging = Staging(spark, folder, area.config)
-    linked = link_days(landing.daily(area.config.loadable))
-
-    content = bare(F.col("line"))
-    first_occurrences = (
-        landing.lines_of(linked, *FILE_COLUMNS)
-        .where(content != "")
-        .groupBy(binary_digest(content).alias("digest"), "file_id")
-        .agg(F.min(F.struct("line_pos", "line", *FILE_COLUMNS)).alias("first"))
-    )
-    known = baseline_digests(landing, linked, store.before(batch_id)).distinct()
-    new_lines = first_occurrences.join(known, LINE_IN_FILE, "left_anti")
+    daily = store.pending(landing.daily(area.config.loadable))
     with scratch_scope(spark):
-        staging.write(new_lines.select("file_id", "first.*"), batch_id, part=batch_id)
-    store.advance(landing, linked, batch_id)
+        digests = stored_digests(landing, daily)
+        new = new_digests(landing, digests, link_days(daily), store.before()).drop("digest")
+        lines = landing.with_text(landing.attach(new, daily.select("file_id", *FILE_COLUMNS)))
+        staging.write(lines, batch_id, part=batch_id)
+        store.advance(landing, digests, daily)
 
-    counts = linked.join(staging.counts(batch_id), "file_id", "left")
+    counts = daily.join(staging.counts(batch_id), "file_id", "left")
     return counts.fillna(0, ["processed", "inserted"]).select(
         "file_id",
         "table_name",

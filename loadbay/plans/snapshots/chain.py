@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.text import binary_digest
+from loadbay.functions.text import bare
+from loadbay.operators.frames import union_all
 from loadbay.operators.joins import lookup
 from loadbay.operators.scratch import materialize, output_folder
 from loadbay.plans.snapshots.diff import files_with_repeats
-from loadbay.plans.snapshots.digest_sets import DigestStore
+from loadbay.plans.snapshots.digest_sets import DigestStore, stored_digests
 from loadbay.settings import DEFAULT_BATCH_ID
 from loadbay.sinks.stored import StoredTable
-from loadbay.sources.landing import FEED, Landing, bare_lines, feed_days, line_digests
+from loadbay.sources.landing import FEED, Landing, feed_days
 from loadbay.sources.tables import StagingArea
 
 # The digest comes first, because rows sort fastest by a key whose first bytes differ.
@@ -23,22 +24,23 @@ _NEW_LINES = """file_id bigint, table_name string, data_date date, line_md5 stri
 
 
 def link_days(daily: DataFrame) -> DataFrame:
-    """Store daily files with their feed's previous_file_id and next_file_id."""
+    """Add their feed's previous_file_id and next_file_id to daily files."""
     neighbours = {
         "previous_file_id": F.lag("file_id").over(feed_days()),
         "next_file_id": F.lead("file_id").over(feed_days()),
     }
-    return materialize(daily.withColumns(neighbours))
+    return daily.withColumns(neighbours)
 
 
-def baseline_digests(landing: Landing, linked: DataFrame, stored_sets: DataFrame) -> DataFrame:
+def baseline_digests(
+    landing: Landing, digests: DataFrame, linked: DataFrame, stored_sets: DataFrame
+) -> DataFrame:
     """file_id and each `digest` that isn't new in it: the previous file's, or else the feed's.
 
-    Every baseline is keyed by the file that it is compared with, so all days take a single join.
+    Every baseline is keyed by the file that it is compared with, so all days take a single shuffle.
     """
     followed = linked.where("next_file_id IS NOT NULL").select("file_id", "next_file_id")
-    handed_on = landing.attach(line_digests(landing.lines), followed)
-    from_files = handed_on.select("digest", "next_file_id")
+    from_files = landing.attach(digests, followed).select("digest", "next_file_id")
     firsts = linked.where("previous_file_id IS NULL").select(*FEED, "file_id")
     from_store = lookup(
         stored_sets, firsts, FEED, spread_by=["line_md5"], size_bound=landing.size_bound(firsts)
@@ -46,6 +48,19 @@ def baseline_digests(landing: Landing, linked: DataFrame, stored_sets: DataFrame
     return from_files.union(from_store.select(F.unhex("line_md5"), "file_id")).toDF(*LINE_IN_FILE)
 
 
+def new_digests(
+    landing: Landing, digests: DataFrame, linked: DataFrame, stored_sets: DataFrame
+) -> DataFrame:
+    """digest, file_id and the first line_pos of each line that its file's baseline lacks."""
+    both = union_all([digests, baseline_digests(landing, digests, linked, stored_sets)])
+    return (
+        both.groupBy(LINE_IN_FILE)
+        .agg(F.min("line_pos").alias("line_pos"), F.bool_or(F.isnull("line_pos")).alias("is_known"))
+        .where(~F.col("is_known"))
+        .drop("is_known")
+    )
+
+
 def snapshot_chain(
     spark: SparkSession,
     data_dir: str,
@@ -56,24 +71,25 @@ def snapshot_chain(
 
     The result equals that of comparing day by day, so a line that vanishes and returns is new
     again. A file that repeats a line goes to `failed_files` and is no baseline. The job writes
-    `new_lines` by table and data date, and leaves each feed's last digests in `digest_sets`.
+    `new_lines` by table and data date, and leaves each feed's last digests in `digest_sets`. A
+    later batch goes on after the files that this one consumed.
     """
     area = StagingArea(spark, data_dir)
     landing, folder = area.landing, output_folder(spark, output_dir)
-    store = DigestStore(folder, area.read("prior_digests"))
+    store = DigestStore(folder, area.read("prior_digests"), batch_id)
     failed = StoredTable(spark, f"{folder}/failed_files", _FAILED_FILES)
     new_lines = StoredTable(spark, f"{folder}/new_lines", _NEW_LINES, ["table_name", "data_date"])
 
-    daily = landing.daily(area.control).select("file_id", "file_path", *FEED, "data_date")
-    failed.write(daily.join(files_with_repeats(landing.lines), "file_id"), batch_id)
-    linked = link_days(daily.join(failed.read([batch_id]), "file_id", "left_anti"))
-    unknown = (
-        bare_lines(landing.lines_of(linked, "table_name", "data_date", "previous_file_id"))
-        .withColumn("digest", binary_digest(F.col("line")))
-        .join(baseline_digests(landing, linked, store.before(batch_id)), LINE_IN_FILE, "left_anti")
-        .withColumn("line_md5", F.lower(F.hex("digest")))
-        .withColumnRenamed("previous_file_id", "baseline_file_id")
+    daily = store.pending(landing.daily(area.control))
+    digests = stored_digests(landing, daily)
+    failed.write(daily.join(files_with_repeats(digests), "file_id"), batch_id)
+    linked = materialize(link_days(daily.join(failed.read([batch_id]), "file_id", "left_anti")))
+    labels = linked.selectExpr(
+        "file_id", *new_lines.partition_by, "previous_file_id AS baseline_file_id"
     )
-    new_lines.write(unknown.hint("rebalance", *new_lines.partition_by), batch_id)
-    store.advance(landing, linked, batch_id)
+    new = landing.attach(new_digests(landing, digests, linked, store.before()), labels)
+    texts = {"line_md5": F.lower(F.hex("digest")), "line": bare(F.col("line"))}
+    lines = landing.with_text(new).withColumns(texts)
+    new_lines.write(lines.hint("rebalance", *new_lines.partition_by), batch_id)
+    store.advance(landing, digests, linked)
     return new_lines.read([batch_id]).drop("table_name")

@@ -7,14 +7,21 @@ either one shows that an input is not what it should be.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.filesystem import exists, literal_glob
-from loadbay.functions.text import after_first_tab
+from loadbay.filesystem import exists, literal_glob, make_folder
+from loadbay.functions.text import after_first_tab, bare, binary_digest
 from loadbay.operators.bloom import BloomTable
 from loadbay.operators.frames import local_rows
 from loadbay.operators.joins import lookup
-from loadbay.operators.scratch import measure, output_folder, run_together, write_and_read
+from loadbay.operators.scratch import (
+    materialize,
+    measure,
+    output_folder,
+    run_together,
+    write_and_read,
+)
 from loadbay.sources.digests import is_digest, old_sets
-from loadbay.sources.landing import FEED, Landing, bare_lines, line_digests
+from loadbay.sources.folders import FolderLanding, list_deliveries, read_landing
+from loadbay.sources.landing import FEED, Landing, line_digests
 from loadbay.sources.tables import StagingArea
 
 
@@ -22,10 +29,6 @@ class SnapshotError(ValueError):
     """A comparison can't run on its inputs. The message starts with the reason."""
 
 
-def _digested(lines: DataFrame) -> DataFrame:
-    return bare_lines(lines).withColumn("line_md5", F.md5("line"))
-
-
 def _feed_digests(landing: Landing) -> DataFrame:
     return landing.attach(line_digests(landing.lines), landing.candidates.select("file_id", *FEED))
 
@@ -35,11 +38,10 @@ def _status(is_malformed: Column, has_repeats: Column) -> Column:
     return status.otherwise("ok").alias("status")
 
 
-def files_with_repeats(lines: DataFrame) -> DataFrame:
-    """file_id and the number of repeated_lines, for the files that hold a bare line twice."""
+def files_with_repeats(digests: DataFrame) -> DataFrame:
+    """file_id and the number of repeated_lines, for the files that have a line digest twice."""
     return (
-        line_digests(lines)
-        .groupBy("file_id", "digest")
+        digests.groupBy("file_id", "digest")
         .count()
         .where(F.col("count") > 1)
         .groupBy("file_id")
@@ -96,38 +98,50 @@ def _refuse_used_folder(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(f"{folder} already holds a comparison")
 
 
-def _run_statuses(landing: Landing, prior_digests: DataFrame) -> DataFrame:
+def _run_statuses(landing: Landing, digests: DataFrame, prior_digests: DataFrame) -> DataFrame:
     malformed = prior_digests.where(~is_digest(F.col("line"))).groupBy(*FEED).count()
-    status = _status(F.col("count") > 0, F.col("repeated_lines") > 0)
+    repeats = (
+        digests.groupBy("file_id", "digest")
+        .agg((F.count("digest") > 1).alias("is_repeated"))
+        .groupBy("file_id")
+        .agg(F.max("is_repeated").alias("has_repeats"))
+    )
+    status = _status(F.col("count") > 0, F.col("has_repeats"))
     return (
-        lookup(landing.named_extracts, malformed, FEED, "left", spread_by=["file_id"])
-        .join(files_with_repeats(landing.lines), "file_id", "left")
+        lookup(landing.candidates, malformed, FEED, "left", spread_by=["file_id"])
+        .join(repeats, "file_id")
         .select("file_id", "file_path", *FEED, "data_date", status)
     )
 
 
 def diff_extracts(landing: Landing, prior_digests: DataFrame, folder: str) -> DataFrame:
-    """Compare all extracts with their feeds' digests in one job, and return the new lines."""
+    """Compare all extracts with their feeds' digests in one job, and return the new lines.
+
+    Each line is hashed once. The comparison runs on the stored digests, and only then are the new
+    lines' texts fetched.
+    """
     spark = prior_digests.sparkSession
     _refuse_used_folder(spark, folder)
-    runs, known = run_together(
-        spark,
-        [
-            lambda: write_and_read(_run_statuses(landing, prior_digests), f"{folder}/runs"),
-            lambda: measure(old_sets(prior_digests)),
-        ],
-    )
+    # An empty line keeps a row without a digest, which shows that its file is an extract.
+    digest = binary_digest(F.nullif(bare(F.col("line")), F.lit(""))).alias("digest")
+    old = old_sets(prior_digests).select(*FEED, F.unhex("line_md5").alias("digest"))
+    hashed = landing.lines.select("file_id", "line_pos", digest)
+    digests, known = run_together(spark, [lambda: materialize(hashed), lambda: measure(old)])
+    runs = write_and_read(_run_statuses(landing, digests, prior_digests), f"{folder}/runs")
     passed = runs.where(F.col("status") == "ok").select("file_id", *FEED, "data_date")
-    lines = landing.attach(_digested(landing.lines), passed)
+    compared = landing.attach(digests.where(F.isnotnull("digest")), passed)
 
     def write_diffs() -> None:
-        new = lookup(lines, known, ["line_md5", *FEED], "left_anti", spread_by=["file_id"])
-        keyed = new.select("data_date", F.concat_ws("\t", "file_id", "line"))
+        new = lookup(compared, known, ["digest", *FEED], "left_anti", spread_by=["file_id"])
+        lines = landing.with_text(new.select("file_id", "line_pos", "data_date"))
+        keyed = lines.select("data_date", F.concat_ws("\t", "file_id", bare(F.col("line"))))
         keyed.write.partitionBy("data_date").text(f"{folder}/diffs", lineSep="\n")
 
     def write_digests() -> None:
-        digests = lines.select(*FEED, F.col("line_md5").alias("line"), "file_id", "data_date")
-        digests.write.partitionBy("data_date").parquet(f"{folder}/md5s")
+        as_text = compared.select(
+            *FEED, F.lower(F.hex("digest")).alias("line"), "file_id", "data_date"
+        )
+        as_text.write.partitionBy("data_date").parquet(f"{folder}/md5s")
 
     run_together(spark, [write_diffs, write_digests])
     diffs = literal_glob(f"{folder}/diffs")
@@ -149,6 +163,14 @@ def snapshot_diff(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return diff_extracts(area.landing, area.read("prior_digests"), output_folder(spark, output_dir))
 
 
+def _read_digests(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a file or folder, without Hadoop's checksum files."""
+    files = list_deliveries(spark, path, suffix="").where(
+        ~F.col("file_path").rlike(r"/\.[^/]*\.crc$")
+    )
+    return FolderLanding(files).lines.select(bare(F.col("line")).alias("line"))
+
+
 def diff_files(
     spark: SparkSession,
     digests_path: str,
@@ -160,26 +182,30 @@ def diff_files(
 
     `digests_path` is a text file or folder with one MD5 per line. The job writes the new lines as
     text to `diffs`, and the digests of all lines to `md5s`, which is the next run's `digests_path`.
-    An empty output isn't written, and a `SnapshotError` leaves neither. With `allow_repeats`, a
-    repeated line counts once instead of failing the comparison. A byte order mark is ignored.
+    An empty output gets no file, and a `SnapshotError` leaves neither. With `allow_repeats`, a
+    repeated line counts once instead of failing the comparison.
     """
     _refuse_used_folder(spark, output_dir)
-    old = spark.read.text(literal_glob(digests_path)).select(F.lower("value").alias("line_md5"))
-    if malformed := old.where(~is_digest(F.col("line_md5"))).first():
-        raise SnapshotError(f"bad_digest_set: {malformed[0]!r} in {digests_path} is no digest")
-    snapshot = spark.read.text(literal_glob(snapshot_path), lineSep="\n")
-    lines = _digested(snapshot.select(F.col("value").alias("line")))
-    digests = measure(lines.groupBy("line_md5").count())
-    if allow_repeats:
-        lines = lines.distinct()
-    elif repeated := digests.frame.where(F.col("count") > 1).first():
+    old = _read_digests(spark, digests_path)
+    if malformed := old.where(~is_digest(F.col("line"))).first():
+        raise SnapshotError(f"bad_digest_set: {malformed.line!r} in {digests_path} is no digest")
+    snapshot = read_landing(spark, snapshot_path, suffix="")
+    first = F.min(F.struct("file_id", "line_pos")).alias("first")
+    digests = measure(
+        line_digests(snapshot.lines).groupBy("digest").agg(first, F.count("*").alias("count"))
+    )
+    as_text = F.lower(F.hex("digest"))
+    if not allow_repeats and (repeated := digests.frame.where("count > 1").select(as_text).first()):
         raise SnapshotError(f"repeated_line: the line with MD5 {repeated[0]} in {snapshot_path}")
 
-    new = measure(lines.join(old.distinct(), "line_md5", "left_anti").select("line"))
+    known = old.select(F.unhex("line").alias("digest")).distinct()
+    new = measure(digests.frame.join(known, "digest", "left_anti").select("first.*"))
     if new.rows:
-        new.frame.write.text(f"{output_dir}/diffs")
+        snapshot.with_text(new.frame).select(bare(F.col("line"))).write.text(f"{output_dir}/diffs")
     if digests.rows:
-        digests.frame.select("line_md5").write.text(f"{output_dir}/md5s")
+        digests.frame.select(as_text).write.text(f"{output_dir}/md5s")
+    else:
+        make_folder(spark.sparkContext, f"{output_dir}/md5s")
     schema = "distinct_lines bigint, known_lines bigint, new_lines bigint"
     return local_rows(spark, [(digests.rows, digests.rows - new.rows, new.rows)], schema)
 

@@ -6,48 +6,94 @@ from pyspark.sql import functions as F
 from loadbay.functions.aggregates import sum_where
 from loadbay.functions.text import after_first_tab
 from loadbay.operators.joins import lookup
-from loadbay.operators.scratch import measure, output_folder
+from loadbay.operators.scratch import materialize, measure, output_folder
 from loadbay.settings import DEFAULT_BATCH_ID
 from loadbay.sinks.stored import StoredTable
 from loadbay.sources.digests import is_digest, old_sets
-from loadbay.sources.landing import FEED, Landing, line_digests
+from loadbay.sources.landing import FEED, SOURCE_ORDER, Landing, line_digests
 from loadbay.sources.tables import StagingArea
 
-_SCHEMA = "site_id bigint, table_name string, line_md5 string, source_file_id bigint"
+_SETS = "site_id bigint, table_name string, line_md5 string, source_file_id bigint, part string"
+_FILES = """file_id bigint, site_id bigint, table_name string, data_date date,
+    extract_time timestamp_ntz, file_path string"""
 _IMPORTED = "imported"
 
 
+def stored_digests(landing: Landing, files: DataFrame) -> DataFrame:
+    """Hash the bare lines of `files` once, and store file_id, line_pos and the 16-byte digest."""
+    return materialize(landing.attach(line_digests(landing.lines), files.select("file_id")))
+
+
+def _newest_per_feed(files: DataFrame, *columns: str) -> DataFrame:
+    return files.groupBy(*FEED).agg(F.max(F.struct(*SOURCE_ORDER, *columns)).alias("newest"))
+
+
 class DigestStore:
-    """The table `<folder>/digest_sets`, which starts from `prior_digests`.
+    """The feeds' digest sets as one batch finds and leaves them. They start from `prior_digests`.
 
-    Each batch leaves all feeds' sets as a part of its own, and reads the part before it in the
-    order of the batch ids. So a batch that is run again compares with what it saw the first time.
+    A batch adds the sets of the feeds that it changes to `<folder>/digest_sets`, and then the files
+    that it went through to `consumed_files`, which makes those sets count. It sees the batches with
+    lesser ids only, so one that is run again compares with what it saw the first time.
     """
 
-    def __init__(self, folder: str, prior_digests: DataFrame):
-        self.table = StoredTable(prior_digests.sparkSession, f"{folder}/digest_sets", _SCHEMA)
-        if not self.table.parts():
-            imported = old_sets(prior_digests).withColumn("source_file_id", F.lit(None))
-            self.table.write(imported, _IMPORTED)
-
-    def before(self, batch_id: str) -> DataFrame:
-        """The sets that a batch starts from."""
-        earlier = [part for part in self.table.parts() if part != _IMPORTED and part < batch_id]
-        return self.table.read([max(earlier, default=_IMPORTED)])
-
-    def advance(self, landing: Landing, daily: DataFrame, batch_id: str) -> DataFrame:
-        """Give each feed among the `daily` files the digests of its newest, in one commit."""
-        newest_file = F.max_by("file_id", "data_date").alias("file_id")
-        newest = measure(daily.groupBy(*FEED).agg(newest_file))
+    def __init__(self, folder: str, prior_digests: DataFrame, batch_id: str):
+        spark, self.batch_id = prior_digests.sparkSession, batch_id
+        self.sets = StoredTable(spark, f"{folder}/digest_sets", _SETS)
+        self.consumed = StoredTable(spark, f"{folder}/consumed_files", f"{_FILES}, part string")
+        self.older_arrivals = StoredTable(spark, f"{folder}/older_arrivals", _FILES)
+        self._earlier = [part for part in self.consumed.parts() if part < batch_id]
+        if not self.sets.has(_IMPORTED):
+            origin = {"source_file_id": F.lit(None), "part": F.lit(_IMPORTED)}
+            self.sets.write(old_sets(prior_digests).withColumns(origin), _IMPORTED)
+
+    def _after(self, batches: list[str]) -> DataFrame:
+        if not batches:
+            return self.sets.read([_IMPORTED]).drop("part")
+        newest = _newest_per_feed(self.consumed.read(batches), "part")
+        current = measure(newest.select(*FEED, F.col("newest.part").alias("current")))
+        live = [row.current for row in current.frame.select("current").distinct().collect()]
+        return (
+            lookup(
+                self.sets.read([_IMPORTED, *live]), current, FEED, "left", spread_by=["line_md5"]
+            )
+            .where(F.col("part") == F.coalesce("current", F.lit(_IMPORTED)))
+            .drop("part", "current")
+        )
+
+    def before(self) -> DataFrame:
+        """The sets that the batch starts from."""
+        return self._after(self._earlier)
+
+    def after(self) -> DataFrame:
+        """The sets once the batch has advanced them."""
+        return self._after([*self._earlier, self.batch_id])
+
+    def pending(self, daily: DataFrame) -> DataFrame:
+        """Store the daily files that come after all that their feed has consumed.
+
+        The other files that were never consumed came too late, and go to `older_arrivals`.
+        """
+        if not self._earlier:
+            return materialize(daily)
+        consumed = self.consumed.read(self._earlier)
+        is_older = (F.struct(*SOURCE_ORDER) <= F.col("newest")).eqNullSafe(True)
+        files = materialize(daily.join(_newest_per_feed(consumed), list(FEED), "left"))
+        too_late = files.where(is_older).join(consumed, [*FEED, *SOURCE_ORDER], "left_anti")
+        self.older_arrivals.write(too_late, self.batch_id)
+        return files.where(~is_older).drop("newest")
+
+    def advance(self, landing: Landing, digests: DataFrame, files: DataFrame) -> None:
+        """Consume pending `files`, and give each of their feeds the `digests` of its newest."""
+        newest = _newest_per_feed(files, "file_id").select(*FEED, "newest.file_id")
+        part = F.lit(self.batch_id)
         replaced = (
-            lookup(line_digests(landing.lines), newest, ["file_id"], spread_by=["line_pos"])
+            landing.attach(digests, newest)
             .drop("line_pos")
             .distinct()
             .selectExpr(*FEED, "lower(hex(digest)) AS line_md5", "file_id AS source_file_id")
         )
-        kept = lookup(self.before(batch_id), newest, FEED, "left_anti", spread_by=["line_md5"])
-        self.table.write(kept.unionByName(replaced), batch_id)
-        return self.table.read([batch_id])
+        self.sets.write(replaced.withColumn("part", part), self.batch_id)
+        self.consumed.write(files.withColumn("part", part), self.batch_id)
 
 
 def roll_digest_sets(
@@ -62,8 +108,10 @@ def roll_digest_sets(
     table `digest_sets`.
     """
     area = StagingArea(spark, data_dir)
-    store = DigestStore(output_folder(spark, output_dir), area.read("prior_digests"))
-    return store.advance(area.landing, area.landing.daily(area.control), batch_id)
+    store = DigestStore(output_folder(spark, output_dir), area.read("prior_digests"), batch_id)
+    files = store.pending(area.landing.daily(area.control))
+    store.advance(area.landing, line_digests(area.landing.lines), files)
+    return store.after()
 
 
 def check_digest_sets(

@@ -30,13 +30,29 @@ _EVENT = (
 _EXCEPTION = r"(?md)^(?:Caused by: )?([A-Za-z0-9_$.]++)(?<=Exception|Error)(?::|$)"
 
 
+def _without_scripts(text: Column) -> Column:
+    """Drop the closed script and style elements of a text without CR, in linear time.
+
+    A pass ends at the first element that is never closed. Beyond it only the other kind can still
+    be closed, which the later passes see to. Until then, a CR keeps the text on both sides of a
+    dropped element from forming a tag.
+    """
+    name_end = r"(?=[ \t\n\x0b\f/>])"
+    for names in ("script|style", "script", "style"):
+        closed = rf"<({names}){name_end}[^>]*+>.*?</\1{name_end}[^>]*+>"
+        text = F.regexp_replace(
+            text, rf"(?is)(?=<s)(?:{closed}|(<(?:{names}){name_end}.*))", "\r$2"
+        )
+    return F.replace(text, F.lit("\r"))
+
+
 def _without_markup(html: Column) -> Column:
     """A comment or tag that is never closed is text. It is matched with all that follows and put
     back, so that the search for an end isn't repeated for each later one."""
     text = F.replace(html, F.lit("\r"), F.lit("\n"))
     text = F.regexp_replace(text, rf"(?is)^.*?<body{_REST_OF_TAG}", "")
     text = F.regexp_replace(text, r"(?s)<!--(?:.*?-->|(?<=(<!--))(.*))", "$1$2")
-    text = F.regexp_replace(text, rf"(?is)<(script|style){_REST_OF_TAG}.*?</\1{_REST_OF_TAG}", "")
+    text = _without_scripts(text)
     # One pass marks all tags, so that the text around one can't form another: a tag that breaks
     # the line becomes CR > LF, and one that vanishes CR LF.
     tag = f"(?s)<(?=[A-Za-z/!])(?:{_BREAKING_NAME}[^>]*+(>)|[^>]*+>|(?<=(<))(.*))"

@@ -1,6 +1,6 @@
 """Gather the log pages of all of a job's task attempts into one text."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.pages import MISSING_PAGE_TEXT, body_text
@@ -8,7 +8,7 @@ from loadbay.operators.joins import lookup
 from loadbay.operators.scratch import output_folder, run_together
 from loadbay.plans.logs.attempts import history_folders
 from loadbay.sinks.stored import StoredTable
-from loadbay.sinks.text_files import write_named_files
+from loadbay.sinks.text_files import stored_name, write_named_files
 from loadbay.sources.logs import attempts, has_log, is_job, page_lines
 from loadbay.sources.tables import SCHEMAS, StagingArea
 
@@ -19,6 +19,11 @@ BLOCK = "Task Type = %s,  Attempt Id = %s,  URL = %s\n%s\n"
 _BLOCK_ORDER = ("task_id", "attempt_id", "task_pos", "attempt_pos")
 
 
+def log_name() -> Column:
+    """For jobs: the name of the job's log."""
+    return F.format_string(LOG_NAME, "job_name", "job_id").alias("log_name")
+
+
 def log_blocks(job_history: DataFrame, log_pages: DataFrame) -> DataFrame:
     """The `text` of each attempt's block, and an empty one for each job, so that none is missed."""
     bodies = page_lines(log_pages).select(
@@ -30,9 +35,8 @@ def log_blocks(job_history: DataFrame, log_pages: DataFrame) -> DataFrame:
         logged, bodies, ["log_url"], "left", spread_by=["history_path", "task_pos", "attempt_pos"]
     ).withColumn("text", F.format_string(BLOCK, "task_type", "attempt_id", "log_url", body))
     openings = job_history.where(is_job()).drop("tasks").withColumn("text", F.lit(""))
-    log_name = F.format_string(LOG_NAME, "job_name", "job_id").alias("log_name")
     return blocks.unionByName(openings, allowMissingColumns=True).select(
-        "history_path", log_name, *_BLOCK_ORDER, "text"
+        "history_path", log_name(), *_BLOCK_ORDER, "text"
     )
 
 
@@ -40,23 +44,31 @@ def consolidate(job_history: DataFrame, log_pages: DataFrame, log_folder: str) -
     """Write one text file per job into `log_folder`, and return the same texts as rows.
 
     Of jobs with one log name, the one written last gets the file. History folders that hold no job
-    are reported in the table `folders_without_job` there.
+    are reported in the table `folders_without_job` there, and `renamed_logs` gives the stored_name
+    of each log_name that no file can have.
     """
     spark = job_history.sparkSession
     blocks = log_blocks(job_history, log_pages)
     owners = (
         job_history.where(is_job())
-        .groupBy(F.format_string(LOG_NAME, "job_name", "job_id").alias("file_name"))
+        .groupBy(log_name().alias("file_name"))
         .agg(F.max(F.struct("written_at", "history_path"))["history_path"].alias("history_path"))
     )
     owned_blocks = blocks.join(owners, "history_path")
     invalid = history_folders(job_history).where(F.col("status") == "invalid")
     report = StoredTable(spark, f"{log_folder}/folders_without_job", "folder string")
+    names = job_history.where(is_job()).select(
+        log_name(), stored_name(log_name()).alias("stored_name")
+    )
+    renamed = StoredTable(
+        spark, f"{log_folder}/renamed_logs", "log_name string, stored_name string"
+    )
     run_together(
         spark,
         [
             lambda: write_named_files(owned_blocks, _BLOCK_ORDER, log_folder),
             lambda: report.write(invalid),
+            lambda: renamed.write(names.where("stored_name != log_name").distinct()),
         ],
     )
     in_order = F.sort_array(F.collect_list(F.struct(*_BLOCK_ORDER, "text")))["text"]

@@ -1,47 +1,161 @@
 """Fetch log pages from the worker hosts before those purge them."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.operators.scratch import output_folder
+from loadbay.operators.joins import lookup
+from loadbay.operators.scratch import materialize, output_folder
+from loadbay.plans.logs.consolidate import consolidate, log_name
 from loadbay.sinks.stored import StoredTable
-from loadbay.sources.logs import attempts, has_log, is_captured
+from loadbay.sources.logs import attempts, has_log, is_captured, is_job, last_fetches
 from loadbay.sources.tables import SCHEMAS, StagingArea
 from loadbay.sources.web import FETCHED, Fetcher
 
+TASKS_PER_HOST = 2
+
+_FAILURES = "url string, fetched_at timestamp_ntz, http_status int, error string"
+
+
+def _log_urls(job_history: DataFrame) -> DataFrame:
+    return attempts(job_history).where(has_log()).withColumnRenamed("log_url", "url")
+
+
+def _fetch_missing(
+    job_history: DataFrame,
+    captured: DataFrame,
+    failed: DataFrame,
+    fetcher: Fetcher,
+    tasks_per_host: int,
+) -> DataFrame:
+    """Request every log URL but the `captured` ones. Store the result before it is used twice.
+
+    Oldest logs go first, because hosts purge those first, and URLs that `failed` before go last.
+    No host is asked by more than `tasks_per_host` tasks.
+    """
+    lane = F.pmod(F.xxhash64("url"), F.lit(tasks_per_host))
+    return (
+        _log_urls(job_history)
+        .groupBy("url")
+        .agg(F.min("written_at").alias("written_at"))
+        .join(captured.select("url").distinct(), "url", "left_anti")
+        .join(failed.groupBy("url").agg(F.count("*").alias("failures")), "url", "left")
+        .withColumn("host", F.regexp_extract("url", "://([^/?#]*)", 1))
+        .repartition(job_history.sparkSession.sparkContext.defaultParallelism, "host", lane)
+        .sortWithinPartitions("failures", "written_at", "url")
+        .select("url", "host")
+        .mapInArrow(fetcher, FETCHED)
+        .withColumn("fetch_id", F.xxhash64("url", "fetched_at"))
+    )
+
 
 def fetch_task_logs(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     fetcher: Fetcher = Fetcher(),
-    tasks_per_host: int = 2,
+    tasks_per_host: int = TASKS_PER_HOST,
 ) -> DataFrame:
     """Fetch every attempt's log that the table `log_pages` lacks, and return the new fetches.
 
-    Oldest logs go first, because hosts purge those first, and no host is asked by more than
-    `tasks_per_host` tasks. A fetch that fails is stored with its `error` and no html, and the next
-    run tries it again.
+    Oldest logs go first, and no host is asked by more than `tasks_per_host` tasks. A fetch that
+    fails is stored with its `error` and no html, and the next run tries it again after the others.
     """
     schema = f"{SCHEMAS['log_pages']}, error string"
     pages = StoredTable(spark, f"{output_folder(spark, output_dir)}/log_pages", schema)
-    captured = pages.read().where(is_captured())
-    wanted = (
-        attempts(StagingArea(spark, data_dir).read("job_history"))
-        .where(has_log())
-        .groupBy(F.col("log_url").alias("url"))
-        .agg(F.min("written_at").alias("written_at"))
-        .join(captured, "url", "left_anti")
-        .withColumn("host", F.regexp_extract("url", "://([^/?#]*)", 1))
-    )
-    lane = F.pmod(F.xxhash64("url"), F.lit(tasks_per_host))
+    jobs, earlier = StagingArea(spark, data_dir).read("job_history"), pages.read()
     part = f"fetch-{len(pages.parts())}"
-    fetched = (
-        wanted.repartition(spark.sparkContext.defaultParallelism, "host", lane)
-        .sortWithinPartitions("written_at", "url")
-        .select("url", "host")
-        .mapInArrow(fetcher, FETCHED)
-        .withColumn("fetch_id", F.xxhash64("url", F.lit(part)))
-    )
-    pages.write(fetched, part)
+    captured = earlier.where(is_captured())
+    pages.write(_fetch_missing(jobs, captured, earlier, fetcher, tasks_per_host), part)
     return pages.read([part])
+
+
+def _per_job(job_history: DataFrame, before: DataFrame, fetched: DataFrame) -> DataFrame:
+    answers = fetched.select("url", F.isnotnull("html").alias("is_answered"))
+    states = before.select("url", "is_reused", "has_html").join(answers, "url", "full")
+    urls = _log_urls(job_history).select("history_path", "url").distinct()
+    has_page = (F.col("has_html") | F.col("is_answered")).eqNullSafe(True)
+    counts = (
+        lookup(urls, states, ["url"], "left", spread_by=["history_path"])
+        .groupBy("history_path")
+        .agg(
+            F.count("*").alias("urls"),
+            F.count_if("is_reused").alias("reused"),
+            F.count("is_answered").alias("requested"),
+            F.count_if("is_answered").alias("answered"),
+            F.count_if(~has_page).alias("lacking"),
+        )
+    )
+    jobs = job_history.where(is_job()).select("history_path", log_name())
+    return jobs.join(counts, "history_path", "left").fillna(0)
+
+
+def capture(
+    job_history: DataFrame,
+    pages: StoredTable,
+    log_folder: str,
+    fetcher: Fetcher,
+    tasks_per_host: int,
+) -> DataFrame:
+    """Fetch what the page store lacks, write each job's log, and count each job's URLs."""
+    failures = StoredTable(pages.spark, f"{log_folder}/failed_requests", _FAILURES)
+    flags = {"is_reused": is_captured(), "has_html": F.isnotnull("html")}
+    before = materialize(last_fetches(pages.read().withColumns(flags).drop("html")))
+    reused = before.where("is_reused")
+    fetched = materialize(
+        _fetch_missing(job_history, reused, failures.read(), fetcher, tasks_per_host)
+    )
+
+    # An answer has to become its URL's last page, even if an earlier fetch's clock ran ahead.
+    not_before = before.select(
+        "url", (F.col("fetched_at") + timedelta(microseconds=1)).alias("after")
+    )
+    answers = (
+        fetched.where(F.isnotnull("html"))
+        .join(not_before, "url", "left")
+        .withColumn("fetched_at", F.greatest(F.col("fetched_at").cast("timestamp_ntz"), "after"))
+    )
+    part = f"fetch-{len(pages.parts())}"
+    pages.write(answers, part)
+    failures.write(fetched.where(~is_captured()), part)
+    consolidate(job_history, pages.read(), log_folder)
+    return _per_job(job_history, before, fetched)
+
+
+def capture_logs(
+    spark: SparkSession,
+    jobs_path: str,
+    log_folder: str,
+    page_store: str | None = None,
+    file_format: str = "json",
+    fetcher: Fetcher = Fetcher(),
+    tasks_per_host: int = TASKS_PER_HOST,
+) -> DataFrame:
+    """Fetch the log pages that the jobs in a file of job records lack, and write each job's log.
+
+    Answers are kept for later runs in the table `page_store`, by default `log_pages` in the log
+    folder. Failed requests and bad statuses go to `failed_requests` there, and fail no job. Returns
+    each job's distinct urls, and how many were reused, requested, answered and are still lacking.
+    """
+    jobs = spark.read.load(jobs_path, file_format, SCHEMAS["job_history"], mode="FAILFAST")
+    pages = StoredTable(spark, page_store or f"{log_folder}/log_pages", SCHEMAS["log_pages"])
+    return capture(jobs, pages, log_folder, fetcher, tasks_per_host)
+
+
+def capture_task_logs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    fetcher: Fetcher = Fetcher(),
+    tasks_per_host: int = TASKS_PER_HOST,
+) -> DataFrame:
+    """Fetch the log pages that finished jobs still lack and write their logs, in one call.
+
+    This is `capture_logs` on `job_history`, with a page store that starts from `log_pages`.
+    """
+    area, folder = StagingArea(spark, data_dir), output_folder(spark, output_dir)
+    pages = StoredTable(spark, f"{folder}/log_pages", SCHEMAS["log_pages"])
+    if not pages.parts():
+        pages.write(area.read("log_pages"), "imported")
+    return capture(area.read("job_history"), pages, folder, fetcher, tasks_per_host)

@@ -13,19 +13,18 @@ from loadbay import filesystem, raw_files
 MAX_NAME_BYTES = 255
 
 
-def _storable(name: Column) -> Column:
-    """A name that every file system takes and that doesn't lead out of its folder."""
-    for character in ("%", "/", "\0"):
-        name = F.replace(name, F.lit(character), F.lit(f"%{ord(character):02X}"))
-    shortened = F.concat(F.md5(name), F.right(name, F.lit(50)))
-    return F.when(F.octet_length(name) > MAX_NAME_BYTES, shortened).otherwise(name)
+def stored_name(name: Column) -> Column:
+    """The name itself if a file can have it. Otherwise its digest, and its end without slashes."""
+    is_illegal = name.rlike(r"[/\x00]|^\.{0,2}\z") | (F.octet_length(name) > MAX_NAME_BYTES)
+    ending = F.regexp_replace(F.right(name, F.lit(50)), r"[/\x00]", "_")
+    return F.when(is_illegal, F.concat_ws("-", F.md5(name), ending)).otherwise(name)
 
 
 def write_named_files(pieces: DataFrame, order: Sequence[str], folder: str) -> None:
     """Write each `file_name` as its pieces of `text` in order, replacing a file of that name.
 
-    Pieces are streamed, so a file needn't fit in memory. Slashes in a name are escaped as in a URL,
-    and the start of an overlong name gives way to its digest.
+    Pieces are streamed, so a file needn't fit in memory. A name that no file can have gives way
+    to its `stored_name`.
     """
     context = pieces.sparkSession.sparkContext
     filesystem.make_folder(context, folder)
@@ -40,7 +39,7 @@ def write_named_files(pieces: DataFrame, order: Sequence[str], folder: str) -> N
     (
         pieces.repartition("file_name")
         .sortWithinPartitions("file_name", *order)
-        .select(_storable(F.col("file_name")).alias("file_name"), "text")
+        .select(stored_name(F.col("file_name")).alias("file_name"), "text")
         .mapInArrow(write, "file_name string")
         .write.save(format="noop", mode="append")
     )

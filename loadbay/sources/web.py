@@ -1,13 +1,14 @@
 """Fetch pages over HTTP inside tasks."""
 
 import sys
-from collections import Counter
+import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 from http.client import HTTPException
+from socket import gaierror
 from urllib.error import HTTPError
 from urllib.request import urlopen
 
@@ -44,28 +45,36 @@ def http_get(url: str, timeout_seconds: float) -> tuple[int, str]:
 
 @dataclass(frozen=True)
 class Fetcher:
-    """How a task fetches. After `patience` failures in a row, it leaves a host for the next run."""
+    """How a task fetches. It tries every URL, however many requests to a host have failed.
+
+    After a failure it pauses before its next request to that host, and doubles the pause with each
+    further one, up to `longest_pause_seconds`. A name that doesn't resolve burdens no host.
+    """
 
     get: Callable[[str, float], tuple[int, str]] = http_get
     timeout_seconds: float = 10.0
     threads: int = 4
-    patience: int = 3
+    first_pause_seconds: float = 0.005
+    longest_pause_seconds: float = 0.1
 
-    def _fetch(self, failures: Counter, url: str, host: str) -> dict:
+    def _fetch(self, pauses: dict[str, float], url: str, host: str) -> dict:
+        time.sleep(pause := pauses.get(host, 0))
         page = {"url": url, "fetched_at": datetime.now(UTC)}
-        if failures[host] >= self.patience:
-            return {**page, "error": "not tried: the host doesn't answer"}
         try:
             page["http_status"], page["html"] = self.get(url, self.timeout_seconds)
-            failures[host] = 0
+            pauses.pop(host, None)
         except (OSError, HTTPException, ValueError, LookupError) as error:
             page["error"] = f"{type(error).__name__}: {error}"
-            failures[host] += isinstance(error, OSError)
+            is_unknown_host = isinstance(getattr(error, "reason", None), gaierror)
+            if isinstance(error, OSError) and not is_unknown_host:
+                pauses[host] = min(
+                    2 * pause or self.first_pause_seconds, self.longest_pause_seconds
+                )
         return page
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn batches of url and host into `FETCHED` rows, one for every URL."""
-        fetch = partial(self._fetch, Counter())
+        fetch = partial(self._fetch, {})
         with ThreadPoolExecutor(self.threads) as pool:
             for batch in batches:
                 for start in range(0, batch.num_rows, _PAGES_IN_MEMORY):

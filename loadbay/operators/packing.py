@@ -50,18 +50,21 @@ class _Block:
 
     def outcomes(self) -> list[list[int]]:
         """For each record that could be the first to start a group: the weight before and through
-        it, and the start and weight of the group that would then be open at the block's end."""
+        it, and the start and weight of the group that would then be open at the block's end.
+
+        Of records that tie in both weights only the first can be, so the capacity bounds the list.
+        """
         count = len(self.numbers)
         last_start = list(range(count))
         for index in reversed(range(count)):
             if (following := self._first_left_out(self.before[index])) < count:
                 last_start[index] = last_start[following]
-        return [
-            [before, through, self.numbers[last], self.through[-1] - self.before[last]]
-            for before, through, last in zip(
-                self.before, self.through, last_start[: self._first_left_out(0) + 1]
-            )
-        ]
+        found = {}
+        candidates = last_start[: self._first_left_out(0) + 1]
+        for before, through, last in zip(self.before, self.through, candidates):
+            left_open = self.numbers[last], self.through[-1] - self.before[last]
+            found.setdefault((before, through), left_open)
+        return [[*weights, *left_open] for weights, left_open in found.items()]
 
 
 def _blocks(numbers: pa.Array, weights: pa.Array, capacities: pa.Array) -> Iterator[_Block]:

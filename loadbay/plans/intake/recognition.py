@@ -4,9 +4,11 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import StringIndexer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loadbay.functions.text import field_count
 from loadbay.functions.times import moment
@@ -18,6 +20,7 @@ from loadbay.sources.tables import StagingArea
 
 # A trait that all lines of a file show counts this often, whatever the file's size.
 FULL_WEIGHT = 20
+TRAITS = 1 << 13
 
 
 def _look(value: Column) -> list[Column]:
@@ -33,35 +36,38 @@ def _look(value: Column) -> list[Column]:
 
 
 def file_traits(landing: Landing) -> DataFrame:
-    """file_id and `traits`: its fields' looks by line width and position, repeated by share.
+    """file_id and `traits`: the weight of each look of its fields, by line width and position.
 
-    A trait that fewer than one line in 40 shows gets no weight, which keeps the lists short.
+    A trait's weight follows its share of the file's non-empty lines, however small that is.
     """
     lines = bare_lines(landing.lines).withColumn("fields", field_count(F.col("line")))
+    trait = F.pmod(F.hash("fields", "field_no", *_look(F.col("value"))), F.lit(TRAITS))
     counted = (
         field_values(lines, "file_id", "fields")
-        .groupBy("file_id", F.hash("fields", "field_no", *_look(F.col("value"))).alias("trait"))
-        .count()
-    )
-    weight = F.round(FULL_WEIGHT * F.col("count") / F.col("records")).cast("int")
-    return (
-        landing.attach(counted, landing.extracts.select("file_id", "records"), spread_by=["trait"])
-        .where(weight > 0)
+        .groupBy("file_id", trait.alias("trait"))
+        .agg(F.count("*").alias("count"), F.count_if(F.col("field_no") == 1).alias("lines"))
         .groupBy("file_id")
-        .agg(F.flatten(F.collect_list(F.array_repeat("trait", weight))).alias("traits"))
+        .agg(F.sort_array(F.collect_list(F.struct("trait", "count"))), F.sum("lines"))
+        .toDF("file_id", "counts", "lines")
     )
+    weights = F.transform("counts.count", lambda count: FULL_WEIGHT * count / F.col("lines"))
+    traits = F.struct(F.col("counts.trait").alias("indices"), weights.alias("values"))
+    return counted.select("file_id", traits.alias("traits"))
+
+
+def _as_vector(traits: Column) -> Column:
+    """A sparse vector. Spark has no function that builds one, but it reads one from JSON."""
+    parts = [F.coalesce(traits[name], F.array()).alias(name) for name in ("indices", "values")]
+    sparse = F.struct(F.lit(0).alias("type"), F.lit(TRAITS).alias("size"), *parts)
+    as_json = F.to_json(F.struct(sparse.alias("vector")))
+    return F.from_json(as_json, T.StructType().add("vector", VectorUDT()))["vector"]
 
 
 def _with_prediction(training: DataFrame, unknown: DataFrame, model_path: str) -> DataFrame:
     if training.isEmpty():
         return unknown.withColumn("predicted_table", F.lit(None).cast("string"))
-    pipeline = Pipeline(
-        stages=[
-            StringIndexer(inputCol="known_table", outputCol="label"),
-            HashingTF(inputCol="traits", outputCol="features", numFeatures=1 << 13),
-            NaiveBayes(smoothing=0.1),
-        ]
-    )
+    labels = StringIndexer(inputCol="known_table", outputCol="label")
+    pipeline = Pipeline(stages=[labels, NaiveBayes(smoothing=0.1)])
     model = fit_and_save(pipeline, training, model_path)
     tables = F.lit(list(model.stages[0].labels))
     scored = model.transform(unknown.drop("known_table"))
@@ -91,7 +97,7 @@ def recognize_extract_table(
             "file_id",
             F.col("table_name").alias("named_table"),
             F.when(teaches, F.col("table_name")).alias("known_table"),
-            F.coalesce("traits", F.array()).alias("traits"),
+            _as_vector(F.col("traits")).alias("features"),
         )
     )
     is_known = F.col("known_table").isNotNull()

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.arrays import resized
@@ -14,14 +14,16 @@ from loadbay.operators.scratch import materialize, output_folder
 from loadbay.settings import STAGING_PREFIX
 from loadbay.sinks.stored import StoredTable
 from loadbay.sources.config import LoadConfig
-from loadbay.sources.landing import SOURCE_ORDER, Landing, feed_days, keyed_lines
+from loadbay.sources.landing import SOURCE_ORDER, Landing, keyed_lines
 from loadbay.sources.tables import StagingArea
 
 MEMBER_TABLE = "MEMBER"
 
 _MEMBERS = "member_id string, action string, cells array<string>, data_date date"
 _HISTORY = """site_id bigint, member_id string, version_no int, line string, valid_from date,
-    valid_to date, is_current boolean, last_seen date"""
+    valid_to date, is_current boolean"""
+_MERGED_FILES = """site_id bigint, data_date date, extract_time timestamp_ntz, file_path string,
+    file_id bigint"""
 
 
 def _last_per_member(rows: DataFrame, *order: str) -> DataFrame:
@@ -102,39 +104,63 @@ def _merge_periods(periods: DataFrame) -> DataFrame:
         .agg(
             F.min("valid_from").alias("valid_from"),
             F.max_by("valid_to", "valid_from").alias("valid_to"),
-            F.max("last_seen").alias("last_seen"),
         )
         .withColumn("is_current", F.col("valid_to").isNull())
     )
 
 
-def extend_history(table: StoredTable, landing: Landing, daily: DataFrame) -> None:
-    """Merge daily member files into a history table. Days that it already covers are ignored."""
-    history = table.read()
-    last_day = F.max(F.greatest("last_seen", "valid_to"))
-    covered = history.groupBy("site_id").agg(last_day.alias("until"))
-    files = materialize(
-        daily.join(covered, "site_id", "left")
-        .where(F.col("until").isNull() | (F.col("data_date") > F.col("until")))
-        .withColumn("valid_to", F.lead("data_date").over(feed_days()))
+def _reopened_periods(history: DataFrame, days: DataFrame) -> DataFrame:
+    """The stored periods, cut so that none covers a new day.
+
+    From its site's first new day on, a period is kept day by day, for the days that aren't new.
+    """
+    old_day = F.when(~F.col("is_new"), F.struct(F.col("data_date").alias("valid_from"), "valid_to"))
+    sites = days.groupBy("site_id").agg(
+        F.min(F.when(F.col("is_new"), F.col("data_date"))).alias("first_new_day"),
+        F.collect_list(old_day).alias("old_days"),
+    )
+    start, end, first_new = map(F.col, ("valid_from", "valid_to", "first_new_day"))
+
+    def is_covered(day: Column) -> Column:
+        is_before_end = end.isNull() | (day["valid_from"] < end)
+        return (day["valid_from"] >= start) & (day["valid_from"] > first_new) & is_before_end
+
+    head = F.struct(start, F.least(end, first_new).alias("valid_to"))
+    later = F.coalesce(F.filter("old_days", is_covered), F.array())
+    pieces = F.when(start >= first_new, later).otherwise(F.array_prepend(later, head))
+    joined = lookup(history, sites, ["site_id"], "left", spread_by=["member_id"])
+    return joined.select("member_id", "site_id", "line", F.inline(pieces))
+
+
+def extend_history(
+    table: StoredTable, merged: StoredTable, landing: Landing, daily: DataFrame
+) -> None:
+    """Merge daily member files into a history table. `merged` lists the file behind each day.
+
+    A file counts if its day is new, however late it comes, or if it was made after that day's file.
+    The files of the other days aren't needed again.
+    """
+    made = F.struct("extract_time", "file_path", (~F.col("is_new")).alias("is_merged"), "file_id")
+    offered = daily.select(*merged.read().columns).withColumn("is_new", F.lit(True))
+    days = materialize(
+        offered.unionByName(merged.read().withColumn("is_new", F.lit(False)))
+        .groupBy("site_id", "data_date")
+        .agg(F.max(made).alias("file"))
+        .select("site_id", "data_date", "file.*", (~F.col("file.is_merged")).alias("is_new"))
+        .withColumn(
+            "valid_to", F.lead("data_date").over(Window.partitionBy("site_id").orderBy("data_date"))
+        )
     )
     delivered = (
-        keyed_lines(landing.lines_of(files, "site_id", "data_date", "valid_to"))
+        keyed_lines(landing.lines_of(days.where("is_new"), "site_id", "data_date", "valid_to"))
         .groupBy(F.col("record_key").alias("member_id"), "site_id", "data_date", "valid_to")
         .agg(F.max_by("line", "line_pos").alias("line"))
-        .withColumn("last_seen", F.col("data_date"))
         .withColumnRenamed("data_date", "valid_from")
     )
-    next_days = files.groupBy("site_id").agg(F.min("data_date").alias("next_day"))
-    closed = lookup(
-        history,
-        next_days,
-        ["site_id"],
-        "left",
-        spread_by=["member_id"],
-        size_bound=landing.size_bound(next_days),
-    ).withColumn("valid_to", F.coalesce("valid_to", "next_day"))
-    table.write(_merge_periods(delivered.union(closed.select(*delivered.columns))))
+    if table.parts():
+        delivered = delivered.unionByName(_reopened_periods(table.read(), days))
+    table.write(_merge_periods(delivered))
+    merged.write(days)
 
 
 def member_history(
@@ -146,11 +172,13 @@ def member_history(
     """Keep every version of every member's record in `member_history`, with its validity dates.
 
     A version lasts until a daily file changes or lacks the member; valid_to is exclusive. The table
-    is built from the days before `merge_from`, and the later days are merged into it.
+    is built from the days before `merge_from`, and the later days are merged into it. A late or
+    corrected file rebuilds its site's versions from its day on.
     """
-    area = StagingArea(spark, data_dir)
-    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/member_history", _HISTORY)
+    area, folder = StagingArea(spark, data_dir), output_folder(spark, output_dir)
+    table = StoredTable(spark, f"{folder}/member_history", _HISTORY)
+    merged = StoredTable(spark, f"{folder}/member_files", _MERGED_FILES)
     daily = area.landing.daily(area.control.where(F.col("table_name") == MEMBER_TABLE))
-    extend_history(table, area.landing, daily.where(F.col("data_date") < merge_from))
-    extend_history(table, area.landing, daily)
-    return table.read().drop("last_seen")
+    extend_history(table, merged, area.landing, daily.where(F.col("data_date") < merge_from))
+    extend_history(table, merged, area.landing, daily)
+    return table.read()

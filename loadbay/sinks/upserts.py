@@ -1,6 +1,6 @@
 """A keyed table that a stream updates at a cost in proportion to each increment."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,35 +9,40 @@ from loadbay.operators.frames import conform
 from loadbay.operators.joins import lookup
 from loadbay.sinks.stored import StoredTable
 
-COMPACT_EVERY = 32
+COMPACT_EVERY = 8
+# Up to this many values are handed to Parquet, which then skips the pages that lack them.
+PUSHED_VALUES = 1000
 
 
-def touched_rows(
-    table: StoredTable, parts: Sequence[str], new_part: str, column: str, spread_by: Sequence[str]
-) -> DataFrame:
-    """The rows in some `parts` of a table whose value of `column` also occurs in `new_part`."""
-    rows = table.read(parts)
-    if list(parts) == [new_part]:
-        return rows
-    touched = table.read([new_part]).select(column).distinct()
-    return lookup(rows, touched, [column], "left_semi", spread_by=spread_by)
+def _span(increment: int) -> int:
+    """How many increments the part of this one holds, ending with itself."""
+    span = 1
+    while (increment + 1) % (span * COMPACT_EVERY) == 0:
+        span *= COMPACT_EVERY
+    return span
+
+
+def _parts_between(first: int, last: int) -> Iterator[str]:
+    while last >= first:
+        yield str(last)
+        last -= _span(last)
 
 
 class UpsertTable:
     """Each increment stores only the keys it changes, and readers take each key's newest rows.
 
-    Every `COMPACT_EVERY`-th increment stores the whole table, which bounds the parts to read.
-    Writing an increment again replaces it, so a replay after a failure changes nothing.
+    Increments count from 0. Every `COMPACT_EVERY`-th one merges that many parts into its own, and
+    so on for the merged parts. So both the parts to read and the times that a row is written grow
+    with the logarithm of the stream's age. Writing an increment again replaces it, so a replay
+    after a failure changes nothing. Rows are stored in the order of the first key.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         self.stored = StoredTable(spark, path, f"{schema}, increment bigint")
         self.keys = keys
 
-    def _live_parts(self, before: int | None = None) -> list[str]:
-        numbers = [no for no in map(int, self.stored.parts()) if before is None or no < before]
-        base = max((no for no in numbers if no % COMPACT_EVERY == 0), default=0)
-        return [str(no) for no in numbers if no >= base]
+    def _between(self, first: int, last: int) -> DataFrame:
+        return self.stored.read(list(_parts_between(first, last)))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = F.max("increment").over(Window.partitionBy(*self.keys))
@@ -46,15 +51,25 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, increment: int) -> None:
         """Let `rows` replace all stored rows that have one of their keys."""
         rows = conform(rows.withColumn("increment", F.lit(increment)), self.stored.schema)
-        if increment % COMPACT_EVERY == 0 and (earlier := self._live_parts(before=increment)):
-            rows = self._newest(rows.union(self.stored.read(earlier)))
-        self.stored.write(rows, str(increment))
+        if (span := _span(increment)) > 1:
+            earlier = self._between(increment + 1 - span, increment - 1)
+            rows = self._newest(rows.union(earlier)).repartitionByRange(*self.keys)
+        self.stored.write(rows.sortWithinPartitions(self.keys[0]), str(increment))
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._newest(self.stored.read(self._live_parts())).drop("increment")
+        last = max(map(int, self.stored.parts()), default=-1)
+        return self._newest(self._between(0, last)).drop("increment")
 
-    def read_touched(self, increment: int, column: str) -> DataFrame:
-        """The current rows that share the key `column` with a row of an increment."""
-        rows = touched_rows(self.stored, self._live_parts(), str(increment), column, self.keys)
+    def read_touched(self, increment: int) -> DataFrame:
+        """The rows as of an increment that share a non-null first key with its own."""
+        column, rows = self.keys[0], self._between(0, increment)
+        if increment:
+            own = self.stored.read([str(increment)]).where(F.col("increment") == increment)
+            touched = own.select(column).distinct()
+            few = [value for (value,) in touched.limit(PUSHED_VALUES + 1).collect()]
+            if len(few) <= PUSHED_VALUES:
+                rows = rows.where(F.col(column).isin(few))
+            else:
+                rows = lookup(rows, touched, [column], "left_semi", spread_by=self.keys)
         return self._newest(rows).drop("increment")

@@ -1,5 +1,6 @@
 """Jobs on a stream of landed files."""
 
+import time
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -8,20 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadbay.functions.times import slot_no
+from loadbay.operators.scratch import materialize, measure, scratch_scope
 from loadbay.plans.loading.admission import is_accepted
-from loadbay.plans.loading.batch import BatchLoad, open_batch_id
-from loadbay.settings import EXTRACT_SUFFIX
+from loadbay.plans.loading.batch import BatchLoad, open_batch_id, runs_of
 from loadbay.sinks.database import Connection
 from loadbay.sinks.stored import StoredTable
 from loadbay.sinks.upserts import UpsertTable
 from loadbay.sources.config import LoadConfig
-from loadbay.sources.folders import read_config, read_landing
-from loadbay.sources.landing import Landing, candidate_files
+from loadbay.sources.folders import FolderLanding, list_deliveries, read_config
+from loadbay.sources.landing import Landing, LinesByFile, candidate_files
 from loadbay.sources.tables import StagingArea
-from loadbay.streaming.queries import StreamFolder, wait_for
+from loadbay.streaming.queries import StreamFolder
 from loadbay.streaming.replay import replay, replay_folder
 
-FILES_PER_INCREMENT = 1000
+FILES_PER_INCREMENT = 100_000
 
 
 class ContinuousLoad:
@@ -76,30 +77,34 @@ def watch_folder(
     warehouse: str,
     interval: str | None = None,
     connection: Connection | None = None,
+    files_per_increment: int = FILES_PER_INCREMENT,
 ) -> DataFrame:
     """Load every extract that appears below a folder, and return the manifest of all runs so far.
 
     With an `interval` such as "1 minute" the job looks for new files until it is stopped. Without
-    one it loads those that are new since its last start. A file must be complete when it gets its
-    name, and each path is looked at once. With a `connection`, rows go to that database as well.
+    one it loads those that are new since its last start. A file is new if its path, size or time
+    is, so a corrected resend is looked at again, and its digest decides whether it is loaded. A
+    file must be complete when it gets its name. With a `connection`, rows go to that database as
+    well.
     """
-
-    def landing_of(arrivals: DataFrame) -> Landing:
-        return read_landing(spark, [row.path for row in arrivals.collect()])
-
-    listing = spark.readStream.load(
-        landing_folder,
-        "binaryFile",
-        "path string, modificationTime timestamp, length bigint, content binary",
-        recursiveFileLookup=True,
-        pathGlobFilter=f"*{EXTRACT_SUFFIX}",
-        maxFilesPerTrigger=FILES_PER_INCREMENT,
-        maxFileAge="36500d",
-    )
     config = read_config(spark, control_list, config_folder)
-    job = ContinuousLoad(spark, config, StreamFolder(warehouse, interval), landing_of, connection)
-    wait_for(job.start(listing.select("path")))
-    return job.load.manifest.read()
+    job = ContinuousLoad(spark, config, StreamFolder(warehouse), FolderLanding, connection)
+    pause = interval and spark.range(1).select(F.expr(f"INTERVAL {interval}")).first()[0]
+    increment = max(runs_of(job.load.manifest, job.batch_id), default=0)
+    while True:
+        # Spark's own file source would skip hidden names, and look at each path only once.
+        with scratch_scope(spark):
+            landed = materialize(list_deliveries(spark, landing_folder).where("is_regular"))
+            unseen = landed.join(job.load.admissions.read(), "file_id", "left_anti")
+            arrivals = measure(unseen.orderBy("arrived_at", "file_path").limit(files_per_increment))
+            was_stopped = job.load.admissions.has(f"{job.batch_id}-{increment + 1}")
+            if was_stopped or arrivals.rows:
+                job.load_increment(landed if was_stopped else arrivals.frame, increment)
+                increment += 1
+        if not was_stopped and arrivals.rows < files_per_increment:
+            if not pause:
+                return job.load.manifest.read()
+            time.sleep(pause.total_seconds())
 
 
 class DeliverySessions:
@@ -145,7 +150,7 @@ class DeliverySessions:
 
     def _update(self, slots: DataFrame, increment: int) -> None:
         self.slots.upsert(slots, increment)
-        touched = self.slots.read_touched(increment, "site_id")
+        touched = self.slots.read_touched(increment)
         self.sessions.upsert(self._chained(touched), increment)
 
     def start(self, files: DataFrame) -> list[StreamingQuery]:
@@ -176,8 +181,8 @@ def stream_load_landing(
     writes the same tables as the nightly load.
     """
     area = StagingArea(spark, data_dir)
-    folder, lines = replay_folder(spark, output_dir), area.read("extract_lines")
-    job = ContinuousLoad(spark, area.config, folder, lambda files: Landing(files, lines))
+    folder, lines = replay_folder(spark, output_dir), LinesByFile(area.read("extract_lines"))
+    job = ContinuousLoad(spark, area.config, folder, lines.landing_of)
     job.load.registry.start_from(area.read("checksum_registry"))
     replay(area, ["landing_files"], job.start)
     return job.result()

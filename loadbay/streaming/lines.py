@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loadbay.filesystem import literal_glob
 from loadbay.functions.text import field_count
+from loadbay.operators.frames import union_all
 from loadbay.operators.joins import lookup
 from loadbay.operators.layouts import check_lines, refused_lines
-from loadbay.operators.scratch import Measured, materialize, measure
+from loadbay.operators.scratch import Measured, measure
 from loadbay.plans.loading.claims import CLAIM_TABLE, claim_versions
-from loadbay.sinks.stored import StoredTable
+from loadbay.sinks.stored import WHOLE, StoredTable
 from loadbay.sinks.upserts import UpsertTable
 from loadbay.sources.config import LoadConfig
 from loadbay.sources.digests import old_sets
@@ -62,33 +64,40 @@ class RunningWidthCheck:
 class NewLines:
     """Appends to `new_lines` each line that its feed never sent before, once.
 
-    That table is also the job's memory. A stream's own `dropDuplicates` would shuffle all copies of
-    a line to one task, and the old digests would still have to be joined with every increment.
+    Spark's keyed state is the job's memory, so an increment costs what it holds. The old digests
+    enter that state with the first increment. An aggregation keeps it, rather than
+    `dropDuplicates`, which would shuffle all copies of a line to one task.
     """
 
     _KEY = ["line_md5", *FEED]
 
     def __init__(self, files: DataFrame, prior_digests: DataFrame, folder: StreamFolder):
-        self.folder = folder
+        spark, self.folder = files.sparkSession, folder
+        key = "site_id bigint, table_name string, line_md5 string"
         self.files = measure(candidate_files(files).select("file_id", *FEED))
-        self.old_digests = materialize(old_sets(prior_digests))
-        self.lines = StoredTable(
-            files.sparkSession,
-            f"{folder.path}/new_lines",
-            "site_id bigint, table_name string, line_md5 string, line string",
-        )
+        self.lines = StoredTable(spark, f"{folder.path}/new_lines", f"{key}, line string")
+        self.old_digests = StoredTable(spark, f"{folder.path}/old_digests", key)
+        if not self.old_digests.parts():
+            self.old_digests.write(old_sets(prior_digests))
 
-    def append_increment(self, lines: DataFrame, increment: int) -> None:
-        """Store an increment's new lines, in place of those that an earlier try of it stored."""
-        earlier = self.lines.read([str(no) for no in range(increment)])
-        seen = self.old_digests.unionByName(earlier.select(self._KEY))
-        digested = bare_lines(_with_file(lines, self.files)).withColumn("line_md5", F.md5("line"))
-        unseen = digested.dropDuplicates(self._KEY).join(seen, self._KEY, "left_anti")
-        self.lines.write(unseen, str(increment))
+    def append_increment(self, touched: DataFrame, increment: int) -> None:
+        """Store the lines that only this increment has seen, in place of an earlier try's."""
+        self.lines.write(touched.where("first_seen = last_seen AND NOT is_old"), str(increment))
 
     def start(self, lines: DataFrame) -> list[StreamingQuery]:
         """Start sifting a stream of file_id, line_pos and line."""
-        return [self.folder.apply(lines, "new_lines", self.append_increment)]
+        reader = lines.sparkSession.readStream.schema(self.old_digests.schema)
+        old = reader.parquet(literal_glob(self.old_digests.parts()[WHOLE]))
+        digested = bare_lines(_with_file(lines, self.files)).withColumn("line_md5", F.md5("line"))
+        # In a stream this is the increment's own time, which a retry takes from the checkpoint.
+        sightings = union_all([digested, old]).withColumn("seen", F.current_timestamp())
+        touched = sightings.groupBy(self._KEY).agg(
+            F.min("seen").alias("first_seen"),
+            F.max("seen").alias("last_seen"),
+            F.bool_or(F.isnull("line")).alias("is_old"),
+            F.first("line").alias("line"),
+        )
+        return [self.folder.apply(touched, "new_lines", self.append_increment)]
 
     def result(self) -> DataFrame:
         """The new lines so far."""

@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loadbay.functions.pages import event_columns, text_lines
 from loadbay.functions.times import slot_no
 from loadbay.operators.frames import union_all
-from loadbay.sinks.stored import StoredTable
-from loadbay.sinks.upserts import UpsertTable, touched_rows
+from loadbay.sinks.upserts import UpsertTable
 from loadbay.sources.logs import attempts, has_log, is_captured
 from loadbay.sources.tables import StagingArea
 from loadbay.streaming.queries import StreamFolder
@@ -66,10 +65,11 @@ class CapturedLogs:
         self, spark: SparkSession, folder: StreamFolder, limit: timedelta = timedelta(hours=1)
     ):
         self.folder, self.limit = folder, limit
-        self.sightings = StoredTable(
+        self.sightings = UpsertTable(
             spark,
             f"{folder.path}/sightings",
             "log_url string, seen_at timestamp_ntz, history_path string, fetch_id bigint",
+            keys=["log_url", "seen_at", "history_path", "fetch_id"],
         )
         self.matches = UpsertTable(
             spark,
@@ -90,8 +90,7 @@ class CapturedLogs:
         fetch = F.when(is_fetch, F.struct(seen_at.alias("fetched_at"), "fetch_id"))
         in_time = F.col("next.fetched_at") - seen_at <= self.limit
         return (
-            sightings.distinct()
-            .withColumn("slot", F.explode(F.sequence(slot - is_fetch.cast("int"), slot)))
+            sightings.withColumn("slot", F.explode(F.sequence(slot - is_fetch.cast("int"), slot)))
             .withColumn("next", F.min(fetch).over(from_now_on))
             .where(~is_fetch)
             .withColumn("match", F.when(in_time, F.col("next")))
@@ -99,11 +98,8 @@ class CapturedLogs:
         )
 
     def _update(self, sightings: DataFrame, increment: int) -> None:
-        part = str(increment)
-        self.sightings.write(sightings.distinct(), part)
-        parts = list(self.sightings.parts())
-        touched = touched_rows(self.sightings, parts, part, "log_url", ["history_path", "fetch_id"])
-        self.matches.upsert(self._matched(touched), increment)
+        self.sightings.upsert(sightings.distinct(), increment)
+        self.matches.upsert(self._matched(self.sightings.read_touched(increment)), increment)
 
     def start(self, job_history: DataFrame, pages: DataFrame) -> list[StreamingQuery]:
         """Start matching a stream of job records with one of fetches; either may come first."""

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loadbay.operators.scratch import scratch_scope
 
+STATE_PARTITIONS_SETTING = "spark.loadbay.statePartitions"
+
 # Without watermarks state never expires, so it is kept on disk instead of the executors' heaps.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,15 +25,17 @@ _starting = Lock()
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    """The state settings that the session leaves open, and at most one partition per core.
+    """The state settings that the session leaves open, and the number of state partitions.
 
-    Stateful queries don't merge small partitions as batch queries do, and each costs a commit.
+    A query keeps that number for good. Unless `STATE_PARTITIONS_SETTING` gives it, a cluster uses
+    its shuffle partitions, and a single machine at most one per core, since each costs a commit.
     """
-    conf = spark.conf
+    conf, context = spark.conf, spark.sparkContext
     settings = {name: conf.get(name, None) or value for name, value in _STATE_SETTINGS.items()}
-    if conf.get("spark.dynamicAllocation.enabled", "false").lower() == "false":
-        partitions = min(int(conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
-        settings[_PARTITIONS] = str(partitions)
+    if chosen := conf.get(STATE_PARTITIONS_SETTING, None):
+        settings[_PARTITIONS] = chosen
+    elif context.master.partition("[")[0] == "local":
+        settings[_PARTITIONS] = str(min(int(conf.get(_PARTITIONS)), context.defaultParallelism))
     return settings
 
 

@@ -36,7 +36,7 @@ class BatchBoard:
     def _update(self, files: DataFrame, increment: int) -> None:
         self.files.upsert(files, increment)
         batches = (
-            self.files.read_touched(increment, "batch_id")
+            self.files.read_touched(increment)
             .groupBy("batch_id")
             .agg(
                 F.sum("runs").alias("runs"),

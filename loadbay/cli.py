@@ -24,10 +24,15 @@ from loadbay.operators.scratch import write_and_read
 from loadbay.plans.intake.duplicates import digest_path
 from loadbay.plans.intake.widths import check_file_tokens, check_folder
 from loadbay.plans.loading.batch import close_open_batch, load_folder
+from loadbay.plans.loading.reload import reload_warehouse
 from loadbay.plans.loading.stage import stage_files
 from loadbay.plans.logs.consolidate import consolidate_files
+from loadbay.plans.logs.fetch import capture_logs
 from loadbay.plans.snapshots.diff import diff_files
+from loadbay.plans.warehouse.handover import hand_over_warehouse
 from loadbay.plans.warehouse.migration import migrate_database
+from loadbay.plans.warehouse.purge import purge_warehouse
+from loadbay.plans.warehouse.rollback import rollback_warehouse
 from loadbay.session import build_session
 from loadbay.sinks.database import Connection
 from loadbay.sinks.stored import read_stored_table
@@ -41,12 +46,17 @@ FILE_JOBS = (
     watch_folder,
     close_open_batch,
     stage_files,
+    reload_warehouse,
+    rollback_warehouse,
+    hand_over_warehouse,
+    purge_warehouse,
     check_folder,
     check_file_tokens,
     digest_path,
     diff_files,
     migrate_database,
     consolidate_files,
+    capture_logs,
     capture_folders,
     read_stored_table,
 )

@@ -7,20 +7,10 @@ from loadbay.functions.arrays import names_where
 from loadbay.functions.audit import row_key
 from loadbay.operators.joins import lookup
 from loadbay.operators.scratch import output_folder, write_and_read
-from loadbay.settings import (
-    LOAD_USER,
-    NEW_ROW_CODE,
-    PROCESSED_ROW_CODE,
-    SOURCE_SYSTEM,
-    STAGING_PREFIX,
-)
-from loadbay.sinks.stored import StoredTable
-from loadbay.sources.runs import with_file_times, with_totals
+from loadbay.plans.warehouse.rollback import LOAD_KEY
+from loadbay.settings import LOAD_USER, NEW_ROW_CODE, PROCESSED_ROW_CODE, SOURCE_SYSTEM
 from loadbay.sources.tables import StagingArea
 
-# The columns that tell which load of which file a staging row came from.
-_LOAD_KEY = ("table_name", "etl_batch_id", "fork_data_date", "fork_extract_dttm")
-
 
 def check_audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find staging rows whose audit columns can't be trusted to tell where the row came from.
@@ -53,7 +43,7 @@ def with_kept_keys(staged_rows: DataFrame) -> DataFrame:
 
     Rows are grouped by a digest of their content, so that the cells aren't shuffled for this.
     """
-    content = F.to_json(F.struct("cells", *[F.col(name).cast("string") for name in _LOAD_KEY]))
+    content = F.to_json(F.struct("cells", *[F.col(name).cast("string") for name in LOAD_KEY]))
     rows = staged_rows.withColumn("content", F.unhex(F.sha2(content, 256)))
     order = F.struct(F.isnull("etl_insrt_dttm"), "etl_insrt_dttm", "etl_unique_key")
     firsts = (
@@ -84,62 +74,3 @@ def remove_double_loads(
     return stored.where("removed").select(
         "table_name", row_key().alias("row_key"), "etl_batch_id", "kept_key"
     )
-
-
-def failed_loads(runs: DataFrame) -> DataFrame:
-    """The files of the runs that weren't clean, under the audit values that their rows carry."""
-    failed = with_file_times(with_totals(runs).where(~F.col("is_clean")))
-    return failed.select(
-        "site_id",
-        "file_name",
-        F.concat(F.lit(STAGING_PREFIX), "table_name").alias("table_name"),
-        F.col("batch_id").alias("etl_batch_id"),
-        F.col("data_date").cast("timestamp_ntz").alias("fork_data_date"),
-        F.col("extract_time").alias("fork_extract_dttm"),
-    ).distinct()
-
-
-def roll_back(staging: StoredTable, audit: StoredTable, failed: DataFrame) -> DataFrame:
-    """Delete the unprocessed rows of `failed` loads, and count what happened per table_name.
-
-    The deleted rows are stored in `audit` first, under the name of the version that they come from,
-    so that a second try after a failure keeps them once. All tables then change in one commit.
-    """
-    loads = failed.select(*_LOAD_KEY, F.lit(True).alias("is_affected")).distinct()
-    rows = lookup(staging.read(), loads, _LOAD_KEY, "left", spread_by=["etl_unique_key"])
-    is_affected = F.col("is_affected").isNotNull()
-    is_deleted = is_affected & ~F.col("etl_prcs_cd").eqNullSafe(PROCESSED_ROW_CODE)
-    audit.write(rows.where(is_deleted), part=f"from-version-{staging.version()}")
-    staging.write(rows.where(~is_deleted))
-
-    after = staging.read().groupBy("table_name").agg(F.count("*").alias("rows_after"))
-    return (
-        rows.groupBy("table_name")
-        .agg(
-            F.count("*").alias("rows_before"),
-            F.count_if(is_deleted).alias("rows_deleted"),
-            F.count_if(is_affected & ~is_deleted).alias("rows_held"),
-        )
-        .join(after, "table_name", "left")
-        .fillna(0)
-    )
-
-
-def rollback_failed_loads(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Take the rows of failed loads out of the stored `staged_rows`, so that they can load again.
-
-    Rows that were processed already are held instead. Returns the counts per table, and also writes
-    the audit table `deleted_rows` and the list `files_to_reload`.
-    """
-    area = StagingArea(spark, data_dir)
-    folder, staged = output_folder(spark, output_dir), area.read("staged_rows")
-    staging = StoredTable(spark, f"{folder}/staged_rows", staged.schema)
-    if not staging.parts():
-        staging.write(staged)
-    failed = failed_loads(area.read("load_runs"))
-    to_reload = StoredTable(spark, f"{folder}/files_to_reload", failed.schema)
-    to_reload.write(failed)
-    audit = StoredTable(spark, f"{folder}/deleted_rows", staged.schema)
-    return roll_back(staging, audit, to_reload.read())

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Callable
-from contextlib import suppress
 from dataclasses import astuple, dataclass
 from itertools import count
 
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.audit import row_key
 from loadbay.operators.frames import exact_column, local_rows, no_rows, union_all
-from loadbay.operators.scratch import output_folder
+from loadbay.operators.scratch import output_folder, run_together
 from loadbay.settings import STAGING_PREFIX, SUCCESSOR_PREFIX
 from loadbay.sinks.warehouse import CatalogWarehouse, FolderWarehouse, Warehouse
 from loadbay.sources.tables import StagingArea
@@ -23,10 +22,6 @@ STAGING_TABLES = STAGING_PREFIX.replace("_", r"\_") + "%"
 _log = logging.getLogger(__name__)
 
 
-class CopyFailed(RuntimeError):
-    """A table's copy broke off. It left no rows, and the tables before it keep theirs."""
-
-
 @dataclass(frozen=True)
 class Step:
     """What a migration does with one table: migrated, skipped, failed or not_reached."""
@@ -43,26 +38,9 @@ def table_pairs(warehouse: Warehouse, pattern: str, prefix: str) -> dict[str, st
     return {name: prefix + name for name in matching}
 
 
-def plan_migration(warehouse: Warehouse, pattern: str, prefix: str) -> list[Step]:
-    """Decide each table's outcome. A successor with any row is skipped; a failure ends the run."""
-    columns, steps = warehouse.columns(), []
-
-    def outcome(old: str, new: str) -> str:
-        if steps and steps[-1].outcome in ("failed", "not_reached"):
-            return "not_reached"
-        if new not in columns:
-            _log.warning("%s can't be migrated: %s isn't in the catalog", old, new)
-            return "failed"
-        if not warehouse.read(new).isEmpty():
-            return "skipped"
-        if lacking := [name for name in columns[old] if name not in columns[new]]:
-            _log.warning("%s can't be migrated: %s lacks %s", old, new, ", ".join(lacking))
-            return "failed"
-        return "migrated"
-
-    for old, new in table_pairs(warehouse, pattern, prefix).items():
-        steps.append(Step(old, new, outcome(old, new)))
-    return steps
+def _filled_tables(warehouse: Warehouse, tables: list[str]) -> set[str]:
+    is_empty = run_together(warehouse.spark, [warehouse.read(table).isEmpty for table in tables])
+    return {table for table, empty in zip(tables, is_empty, strict=True) if not empty}
 
 
 def migrate(
@@ -73,16 +51,35 @@ def migrate(
 ) -> DataFrame:
     """Copy each table LIKE `pattern` into the table `prefix` + its name, and report per table.
 
-    Each copy commits by itself, so running again after a stop goes on where the last run ended.
-    The rows of each copy pass through `transform`, for instance to fill a new column.
+    A successor with any row is skipped. A copy that can't start or breaks off has failed: it leaves
+    no rows and ends the run. Each copy commits by itself, so the next run goes on from there. The
+    rows of each copy pass through `transform`, for instance to fill a new column.
     """
-    steps = plan_migration(warehouse, pattern, prefix)
-    for step in steps:
-        if step.outcome == "migrated" and not (rows := warehouse.read(step.old_table)).isEmpty():
-            try:
-                warehouse.insert(step.new_table, transform(rows))
-            except (Py4JJavaError, PySparkException) as error:
-                raise CopyFailed(f"{step.old_table} wasn't copied to {step.new_table}") from error
+    columns, pairs = warehouse.columns(), table_pairs(warehouse, pattern, prefix)
+    filled = _filled_tables(warehouse, [*pairs, *(columns.keys() & pairs.values())])
+
+    def copy(old: str, new: str) -> str:
+        if new not in columns:
+            _log.warning("%s can't be migrated: %s isn't in the catalog", old, new)
+            return "failed"
+        if new in filled:
+            return "skipped"
+        if lacking := [name for name in columns[old] if name not in columns[new]]:
+            _log.warning("%s can't be migrated: %s lacks %s", old, new, ", ".join(lacking))
+            return "failed"
+        try:
+            if old in filled:
+                warehouse.insert(new, transform(warehouse.read(old)))
+                filled.add(new)
+        except (Py4JJavaError, PySparkException) as error:
+            _log.warning("the copy of %s broke off: %s", old, str(error).partition("\n\tat ")[0])
+            return "failed"
+        return "migrated"
+
+    steps = []
+    for old, new in pairs.items():
+        has_ended = steps and steps[-1].outcome in ("failed", "not_reached")
+        steps.append(Step(old, new, "not_reached" if has_ended else copy(old, new)))
     return _report(warehouse, steps)
 
 
@@ -114,7 +111,7 @@ def migrate_database(spark: SparkSession, database: str, pattern: str, prefix: s
     return migrate(CatalogWarehouse(spark, database), pattern.lower(), prefix.lower())
 
 
-def _stored_family(
+def stored_family(
     area: StagingArea, output_dir: str | None, pattern: str, prefix: str
 ) -> tuple[FolderWarehouse, list[str]]:
     """Store the old tables and their successors as tables of their own; name the successors."""
@@ -139,12 +136,12 @@ def migrate_tables(
     successor holds a row, or failed if it is missing or lacks a column. After a failure the
     remaining tables are not_reached.
     """
-    warehouse, _ = _stored_family(StagingArea(spark, data_dir), output_dir, pattern, prefix)
+    warehouse, _ = stored_family(StagingArea(spark, data_dir), output_dir, pattern, prefix)
     return migrate(warehouse, pattern, prefix)
 
 
 def stop_during_copy(copy_no: int) -> Callable[[DataFrame], DataFrame]:
-    """A `transform` that makes the tasks of one copy, counted from 1, fail while they write."""
+    """A `transform` that makes one copy, counted from 1, fail at the last row that it writes."""
     copies = count(1)
     stop = F.raise_error(F.lit("stopped by the recovery drill"))
 
@@ -152,7 +149,9 @@ def stop_during_copy(copy_no: int) -> Callable[[DataFrame], DataFrame]:
         if next(copies) != copy_no:
             return rows
         key = F.col("etl_unique_key")
-        return rows.withColumn("etl_unique_key", F.when(key.isNull(), key).otherwise(stop))
+        (last,) = rows.agg(F.max(key)).first()
+        checked = F.when(key < F.lit(last), key).otherwise(stop)
+        return rows.sortWithinPartitions(key).withColumn("etl_unique_key", checked)
 
     return transform
 
@@ -166,9 +165,8 @@ def migrate_tables_restart(
     again. The rows equal those of a run that never stopped.
     """
     area = StagingArea(spark, data_dir)
-    warehouse, successors = _stored_family(area, output_dir, STAGING_TABLES, SUCCESSOR_PREFIX)
-    with suppress(CopyFailed):
-        migrate(warehouse, transform=stop_during_copy(2))
+    warehouse, successors = stored_family(area, output_dir, STAGING_TABLES, SUCCESSOR_PREFIX)
+    migrate(warehouse, transform=stop_during_copy(2))
     migrate(warehouse)
 
     def packed(table: str) -> DataFrame:

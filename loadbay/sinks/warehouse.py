@@ -1,4 +1,4 @@
-"""Sets of tables with named columns, which the migration and the rollback work on."""
+"""Sets of tables with named columns, which the migration and the repair work on."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadbay.functions.audit import AUDIT_COLUMNS, AUDIT_FIELDS
-from loadbay.operators.frames import conform, quoted
+from loadbay.operators.frames import conform, no_rows, quoted
 from loadbay.operators.joins import collect_config
 from loadbay.operators.scratch import route, run_together, scratch_scope
-from loadbay.sinks.stored import StoredTable, folder_safe
+from loadbay.sinks.stored import StoredTable, folder_safe, replace_parts
 from loadbay.sources.config import catalog_tables
 
 
@@ -76,6 +76,19 @@ class FolderWarehouse:
         stored = self._stored(table)
         stored.write(_with_all_columns(rows, stored.schema), f"insert-{len(stored.parts())}")
 
+    def replace(self, table: str, rows: DataFrame, lost: DataFrame) -> None:
+        """Make `rows` a table's content, all or nothing.
+
+        The `lost` rows are kept first, under the state that they come from, so a second try keeps
+        them once.
+        """
+        stored = self._stored(table)
+        emptied = dict.fromkeys(stored.parts(), no_rows(self.spark, stored.schema))
+        part = f"replace-{len(emptied)}"
+        audit_path = f"{self.folder}/_replaced_rows/{folder_safe(table)}"
+        StoredTable(self.spark, audit_path, lost.schema).write(lost, part)
+        replace_parts(self.spark, stored.path, emptied | {part: conform(rows, stored.schema)})
+
     def fill(self, staged_rows: DataFrame, tables: Sequence[str]) -> None:
         """Unpack rows of table_name and `cells` into those of `tables` that were never written."""
 

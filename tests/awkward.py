@@ -97,6 +97,19 @@ def _add_config(tables: Tables) -> None:
         tables.add("column_maps", file_name=file_name, xml_text=xml_text)
 
 
+def _add_corrections(tables: Tables) -> None:
+    """Texts get wider, amounts become text, providers break, and the cut map is mended."""
+    for column in tables.rows["table_columns"]:
+        data_type = "TEXT" if column["data_type"] == "DECIMAL" else column["data_type"]
+        tables.add("corrected_table_columns", **column | {"data_type": data_type, "max_length": 9})
+    added = {"table_name": "NWTAP_CUT", "column_name": "A", "column_no": 1}
+    tables.add("corrected_table_columns", **added, data_type="INTEGER", is_nullable=False)
+    maps = {row["file_name"]: row["xml_text"] for row in tables.rows["column_maps"]}
+    maps |= {"map_CUT.xml": column_map("A,B,C", "A"), "map_PROVIDER.xml": column_map("A")}
+    for file_name, xml_text in maps.items():
+        tables.add("corrected_column_maps", file_name=file_name, xml_text=xml_text)
+
+
 def _add_feed(tables: Tables, random: Random, site_id: int, table: str) -> None:
     def new_line() -> str:
         return "\t".join(_cells(random, LAYOUTS.get(table, LAYOUTS["MEMBER"])))
@@ -228,6 +241,7 @@ def _add_staged_rows(tables: Tables, random: Random) -> None:
 def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     tables, random = Tables(folder), Random(seed)
     _add_config(tables)
+    _add_corrections(tables)
     for site_id in (1, 2, 3):
         for table in [*LAYOUTS, random.choice(["CUT", "member"]), "PARTLY"]:
             _add_feed(tables, random, site_id, table)

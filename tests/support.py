@@ -176,11 +176,12 @@ def stored(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return read_stored_table(spark, f"{folder}/{table}")
 
 
-def stated(name: str, data_dir: str) -> pa.Table:
-    """What DuckDB returns for one of the library's SQL statements."""
+def stated(name: str, data_dir: str, **stand_ins: str) -> pa.Table:
+    """What DuckDB returns for one of the library's SQL statements, with some tables swapped."""
     with duckdb.connect() as database:
         for table in SCHEMAS:
-            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+            source = stand_ins.get(table, table)
+            database.read_parquet(f"{data_dir}/{source}.parquet").create_view(table)
         return database.sql(statements()[name]).to_arrow_table()
 
 

@@ -4,7 +4,9 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import datetime
 from pathlib import Path
+from statistics import mean, median
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 
@@ -114,17 +116,40 @@ def test_tables_are_recognized_from_their_lines(spark, data_dir, output_dir):
 
 
 def test_failed_attempts_are_told_from_their_logs(spark, data_dir, output_dir):
-    scores = values(classify_attempt_logs(spark, data_dir, output_dir), "failure_score")
-    assert 0 <= scores[0] and scores[-1] <= 1
-    recalls = values(spark.read.parquet(f"{output_dir}/recall"), "recall")
-    assert len(recalls) == 2 and sum(recalls) / 2 >= 0.8
+    rows = classify_attempt_logs(spark, data_dir, output_dir).collect()
+    assert all(0 <= row.failure_score <= 1 for row in rows)
+    statuses = defaultdict(set)
+    for attempt in stated("task_attempts", data_dir).to_pylist():
+        statuses[attempt["log_url"]].add(attempt["status"])
+    right = defaultdict(list)
+    for row in rows:
+        if statuses[row.url] - {None}:
+            failed = "FAILED" in statuses[row.url]
+            right[failed].append(row.predicted_failed == failed)
+    assert mean([mean(right[True]), mean(right[False])]) >= 0.8
 
 
 def test_predicted_durations_beat_the_median(spark, data_dir, output_dir):
-    assert values(predict_load_seconds(spark, data_dir, output_dir), "predicted_seconds")[0] >= 0
-    errors = spark.read.parquet(f"{output_dir}/errors").first()
-    assert errors.timed_runs >= 20
-    assert errors.model_error <= 0.6 * errors.median_error
+    seconds = {
+        run["run_id"]: (run["finished_at"] - run["started_at"]).total_seconds()
+        for run in pq.read_table(f"{data_dir}/load_runs.parquet").to_pylist()
+        if run["exit_code"] == 0 and (run["finished_at"] or datetime.min) > run["started_at"]
+    }
+    rows = predict_load_seconds(spark, data_dir, output_dir)
+    predicted = dict(values(rows, "run_id", "predicted_seconds"))
+    usual = median(seconds[run] for run in seconds.keys() - predicted.keys())
+    unseen = seconds.keys() & predicted.keys()
+    assert len(unseen) >= 20 and min(predicted.values()) >= 0
+    error = mean(abs(predicted[run] - seconds[run]) for run in unseen)
+    assert error <= 0.6 * mean(abs(usual - seconds[run]) for run in unseen)
+
+
+def test_a_mostly_empty_file_is_recognized_by_its_one_line(spark, tables):
+    tables.control("COMMON,1", "RARE,2")
+    for table, line in [("COMMON", "1")] * 3 + [("RARE", "Ada\t1/2/2014")]:
+        tables.extract(table, "0226", [line])
+    tables.file("UNNAMED.EXT", [""] * 500 + ["Bob\t3/4/2015"])
+    assert values(recognize_extract_table(spark, tables.write()), "predicted_table") == ["RARE"]
 
 
 def test_a_table_that_was_never_loaded_still_gets_a_duration(spark, tables):

@@ -1,5 +1,6 @@
 """Checks on plain files, and what the intake jobs store."""
 
+import gzip
 from pathlib import Path
 
 import pytest
@@ -25,8 +26,19 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, site, set
     assert found == sorted([*enumerate(lines, 1), (1, "\ufeffmarked")])
 
 
+@pytest.mark.parametrize("content", [b"\n", b"a", b"\n\nab\n\xff\r\n\nlong line\nz", b"a\nb\n\n"])
+@pytest.mark.parametrize("name", ["plain", "packed.gz"])
+def test_byte_ranges_of_any_size_give_each_line_once(tmp_path, monkeypatch, content, name):
+    monkeypatch.setattr(raw_files, "READ_BYTES", 3)
+    size = (tmp_path / name).write_bytes(gzip.compress(content) if "gz" in name else content)
+    for step in range(1, size + 1):
+        ranges = [(f"file:{tmp_path}/{name}", size, at, at + step) for at in range(0, size, step)]
+        blocks = [block for byte_range in ranges for block in raw_files.whole_lines(*byte_range)]
+        assert blocks and b"\n".join(blocks) == content.removesuffix(b"\n")
+
+
 def test_a_folder_check_writes_the_failing_files(spark, site, output_dir):
-    site.deliver_visits("0226", "1\t\t\n4\t5\t6")
+    site.deliver("_resend/.site7/VISIT_20240226_20240226_230000.EXT", "1\t\t\n4\t5\t6")
     site.deliver_visits("0227", "1\t2\t3\n" * 1732 + "1\t2\n\n")
     report = check_folder(spark, site.landing, site.control_list, output_dir)
     assert values(report, "records", "bad_records", "passed") == [(2, 0, True), (1734, 2, False)]
@@ -35,7 +47,7 @@ def test_a_folder_check_writes_the_failing_files(spark, site, output_dir):
 
 
 def test_a_strict_token_check_fails_on_a_missing_value(spark, site):
-    path = site.deliver("any.csv", "a,b;c\na,,c\n")
+    path = site.deliver("_any.csv", "a,b;c\na,,c\n")
     report = check_file_tokens(spark, [path], 3, ",;")
     assert values(report, "first_bad_record", "first_bad_tokens") == [(2, 2)]
     with pytest.raises(BadRecordError, match="record 2 of .*any.csv has 2 tokens, not 3"):

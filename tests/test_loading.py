@@ -1,6 +1,7 @@
 """What the loads leave behind, and how they behave when they are stopped or run again."""
 
 import json
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from loadbay.plans.loading.batch import (
     close_open_batch,
     load_batch,
     load_folder,
+    load_nights,
 )
 from loadbay.plans.loading.delta import delta_load
 from loadbay.plans.loading.relational import load_to_database
@@ -128,23 +130,67 @@ def test_a_stopped_run_is_completed_without_doubling_anything(spark, site, outpu
 
 
 @pytest.mark.parametrize(
-    ("remaining_lines", "outcomes"),
-    [("file_id = 2", ["problem", "loaded"]), ("true", ["loaded", "duplicate_file"])],
+    ("resent", "outcomes"), [(7, ["loaded", "duplicate_file"]), (8, ["problem", "loaded"])]
 )
 def test_a_file_that_is_replaced_during_a_stop_is_loaded_once(
-    spark, tables, output_dir, remaining_lines, outcomes
+    spark, tables, output_dir, resent, outcomes
 ):
     tables.loadable("VISIT", "ID INTEGER")
     tables.extract("VISIT", "0226", ["7"])
-    tables.extract("VISIT", "0226", ["7"])
+    tables.extract("VISIT", "0226", [str(resent)])
     area = StagingArea(spark, tables.write())
     files, lines = area.landing.files, area.landing.lines
     load = BatchLoad(spark, output_dir, area.config)
     with pytest.raises(LoadStopped):
         load.run(Landing(files.where("file_id = 1"), lines), "1", should_stop=lambda: True)
-    load.run(Landing(files.where("file_id = 2"), lines.where(remaining_lines)))
+    load.run(Landing(files.where("file_id = 2"), lines.where("file_id = 2")))
     assert values(load.manifest.read(), "file_id", "outcome") == list(enumerate(outcomes, 1))
-    assert values(stored(spark, output_dir, VISITS), "ID") == [7]
+    assert values(stored(spark, output_dir, VISITS), "ID") == [resent]
+
+
+def test_a_file_that_is_touched_during_a_stop_reaches_the_database_once(spark, site, output_dir):
+    path = site.deliver_visits("0226", "1\tAda\t\n2\tBo\t\n")
+    config = read_config(spark, site.control_list, site.config)
+    with embedded_database(spark) as connection:
+        stopped = BatchLoad(spark, output_dir, config, connection)
+        with pytest.raises(LoadStopped):
+            stopped.run(read_landing(spark, site.landing), "1", should_stop=lambda: True)
+        os.utime(path, (0, 0))
+        manifest = load_folder(spark, *site.folders, output_dir, connection=connection)
+        assert Database(spark, connection).totals(config.layouts[0], "1") == (2, 2)
+    assert values(manifest, "outcome", "batch_closed") == [("duplicate_file", True)]
+
+
+def test_a_shortfall_in_the_database_keeps_the_batch_open(spark, tables, output_dir, monkeypatch):
+    tables.loadable("VISIT", "ID INTEGER")
+    tables.extract("VISIT", "0226", ["1"], arrived_at=datetime(2024, 2, 27))
+    tables.extract("VISIT", "0227", ["2", "13"], arrived_at=datetime(2024, 2, 28))
+    tables.extract("VISIT", "0228", ["3"], arrived_at=datetime(2030, 1, 1))
+    append = Database._append
+
+    def lose_a_row(database, layout, rows, batch_id):
+        append(database, layout, rows.where("ID != 13"), batch_id)
+
+    monkeypatch.setattr(Database, "_append", lose_a_row)
+    with embedded_database(spark) as connection:
+        nights = load_nights(spark, tables.write(), output_dir, connection=connection)
+    assert values(nights, "run_no", "batch_id", "inserted", "verdict", "batch_closed") == [
+        (1, "20240227004500", 1, "ok", True),
+        (2, "20240301004500", 1, "problem", False),
+        (3, "20240301004500", 1, "ok", False),
+    ]
+    problem = values(stored(spark, output_dir, "status_log"), "line")[0]
+    assert problem.startswith("Problem") and problem.endswith("Processed: 2. Inserted: 1")
+
+
+def test_extracts_under_hidden_names_are_loaded_with_another_separator(spark, site, output_dir):
+    name = "VISIT_20240226_20240226_230000.EXT"
+    for no, prefix in enumerate(["", "_resend/", ".site7/", "_"]):
+        site.deliver(prefix + name, f"{no}|A\tb|1/2/2014\n")
+    manifest = load_folder(spark, *site.folders, output_dir, field_separator="|")
+    assert values(manifest, "outcome") == ["loaded"] * 3 + ["unknown_table"]
+    visits = values(stored(spark, output_dir, VISITS), "ID", "NAME", "SEEN")
+    assert visits == [(no, "A\tb", datetime(2014, 1, 2)) for no in range(3)]
 
 
 def test_staged_claims_are_typed_and_stamped(spark, any_dir, output_dir):
@@ -189,6 +235,17 @@ def test_named_files_are_staged_into_the_chosen_table(spark, site, output_dir):
         stage("VISIT", site.deliver("VISIT.txt", "1\tAda\t\n"))
 
 
+def test_files_add_up_in_a_batch_and_one_given_again_replaces_itself(spark, site, output_dir):
+    def stage(*paths: str) -> tuple[list, list]:
+        stage_files(spark, "VISIT", paths, "1", site.control_list, site.config, output_dir)
+        quarantine = stored(spark, output_dir, "quarantine")
+        return values(stored(spark, output_dir, VISITS), "ID"), values(quarantine, "line")
+
+    stage(site.deliver_visits("0226", "1\t\t\nbad\n"), site.deliver_visits("0227", "2\t\t\n"))
+    assert stage(site.deliver_visits("0228", "3\t\t\n")) == ([1, 2, 3], ["bad"])
+    assert stage(site.deliver_visits("0226", "1\t\t\n4\t\t\n")) == ([1, 2, 3, 4], [])
+
+
 def test_an_options_file_sets_other_conventions(spark, site, output_dir):
     options = {
         "date_patterns": ["dd.MM.yyyy", "yyyyMMdd"],
@@ -227,6 +284,21 @@ def test_each_delta_batch_starts_from_the_one_before(spark, tables, output_dir):
     assert values(stored(spark, output_dir, "quarantine"), "line") == ["x"]
 
 
+def test_a_second_night_on_an_uncleared_folder_stages_nothing_old(spark, tables, output_dir):
+    tables.loadable("VISIT", "ID INTEGER")
+    tables.extract("VISIT", "0226", ["1", "2"])
+    tables.extract("VISIT", "0227", ["2", "3"])
+    tables.extract("VISIT", "0227", ["9"], site_id=2)
+    delta_load(spark, tables.write(), output_dir, "1")
+    unchanged = tables.extract("VISIT", "0228", ["2", "3"])
+    late = tables.extract("VISIT", "0225", ["0"])
+    second = delta_load(spark, tables.write(), output_dir, "2")
+    assert values(second, "file_id", "new_lines") == [(unchanged, 0)]
+    assert values(stored(spark, output_dir, VISITS), "ID") == [1, 2, 3, 9]
+    assert values(stored(spark, output_dir, "older_arrivals"), "file_id") == [late]
+    assert values(stored(spark, output_dir, "digest_sets").where("part = '2'"), "site_id") == [1, 1]
+
+
 def test_a_database_write_that_breaks_off_is_taken_up_again(spark, tables, monkeypatch):
     tables.loadable("VISIT", "ID INTEGER, NAME TEXT 3")
     tables.extract("VISIT", "0226", ["1\tAda", "1\tAda", "2\t", "3\t ", "x\t"])

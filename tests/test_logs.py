@@ -1,17 +1,20 @@
 """Fetching, gathering and mining task logs. All hosts and log lines are made up for the tests."""
 
+import time
+from datetime import datetime
 from email.message import Message
 from io import BytesIO
 from pathlib import Path
 from urllib.error import HTTPError
 
-from loadbay.plans.logs.consolidate import consolidate_files
-from loadbay.plans.logs.fetch import fetch_task_logs
+from loadbay.plans.logs.consolidate import consolidate_files, consolidate_task_logs
+from loadbay.plans.logs.fetch import capture_task_logs, fetch_task_logs
 from loadbay.plans.logs.pages import log_events
 from loadbay.plans.logs.templates import log_templates
 from loadbay.sources import web
+from loadbay.sources.logs import page_lines
 from loadbay.sources.tables import StagingArea
-from tests.support import stated, stored, values
+from tests.support import assert_same_rows, stated, stored, values
 
 
 def test_each_job_gets_one_log_file_that_replaces_an_earlier_one(spark, tables, tmp_path):
@@ -55,15 +58,71 @@ def test_a_second_fetch_asks_only_for_what_is_missing(spark, tables, output_dir)
     assert again == [("http://down/1", 200, "back", None), ("http://up/old", 200, "back", None)]
 
 
-def test_a_host_that_does_not_answer_is_left_for_the_next_run(spark, tables):
+def test_failing_urls_stop_no_others_and_go_last_next_time(spark, tables, output_dir):
+    def get(url: str, _timeout: float) -> tuple[int, str]:
+        if "broken" in url:
+            raise TimeoutError
+        return 200, "log"
+
+    def statuses_in_order() -> list[int | None]:
+        fetcher = web.Fetcher(get, threads=1)
+        pages = fetch_task_logs(spark, tables.write(), output_dir, fetcher, tasks_per_host=1)
+        return [status for _, status in values(pages, "fetched_at", "http_status")]
+
+    tables.job("/h/1", [f"http://h/broken{no}" for no in range(8)])
+    tables.job("/h/2", [f"http://h/healthy{no}" for no in range(200)])
+    assert statuses_in_order() == [None] * 8 + [200] * 200
+    tables.job("/h/3", ["http://h/new"])
+    assert statuses_in_order() == [200] + [None] * 8
+
+
+def test_one_call_fetches_what_is_lacking_and_writes_the_log(spark, tables, output_dir):
+    def get(url: str, _timeout: float) -> tuple[int, str]:
+        if "down" in url:
+            raise ConnectionRefusedError
+        return (404, "purged") if "old" in url else (200, "fresh")
+
+    def capture() -> list[tuple]:
+        counts = capture_task_logs(spark, tables.write(), output_dir, web.Fetcher(get))
+        return values(counts, "urls", "reused", "requested", "answered", "lacking")
+
+    tables.job("/h/1", [f"http://h/{name}" for name in ("kept", "stale", "old", "down1", "down2")])
+    tables.page("http://h/kept", "stored")
+    tables.page("http://h/stale", "busy", http_status=503, fetched_at=datetime(2999, 1, 1))
+    tables.page("http://h/down1", "busy", http_status=503)
+    assert (capture(), capture()) == ([(5, 1, 4, 2, 1)], [(5, 2, 3, 1, 1)])
+    log = Path(output_dir, "load_job_1_allTasks.log").read_text().splitlines()
+    bodies = [line for line in log if line and not line.startswith("Task Type")]
+    assert bodies == ["stored", "fresh", "purged", "busy", "Error retrieving task logs!"]
+    failed = stored(spark, output_dir, "failed_requests")
+    assert values(failed, "http_status") == [None] * 4 + [404] * 2
+
+
+def test_without_answers_the_counts_follow_from_the_stored_pages(spark, any_dir):
     def get(_url: str, _timeout: float) -> tuple[int, str]:
-        raise TimeoutError
+        raise ConnectionRefusedError
+
+    counts = capture_task_logs(spark, any_dir, fetcher=web.Fetcher(get, longest_pause_seconds=0))
+    assert_same_rows(counts.toArrow(), stated("unanswered_capture_counts", any_dir))
+
+
+def test_legal_log_names_are_kept_and_changed_ones_reported(spark, tables, output_dir):
+    for no, name in enumerate(["100%load", "../up"]):
+        tables.job(f"/h/{no}", [])
+        tables.rows["job_history"][-1]["job_name"] = name
+    consolidate_task_logs(spark, tables.write(), output_dir)
+    ((log_name, stored_name),) = values(stored(spark, output_dir, "renamed_logs"))
+    assert log_name == "../up_job_2_allTasks.log"
+    written = {path.name for path in Path(output_dir).glob("*.log")}
+    assert written == {"100%load_job_1_allTasks.log", stored_name}
+
 
-    tables.job("/h/1", [f"http://down/{no}" for no in range(10)])
-    fetcher = web.Fetcher(get, threads=1, patience=2)
-    pages = fetch_task_logs(spark, tables.write(), fetcher=fetcher, tasks_per_host=1)
-    errors = [error.partition(":")[0] for error in values(pages, "error")]
-    assert errors == ["TimeoutError"] * 2 + ["not tried"] * 8
+def test_unclosed_scripts_take_linear_time(spark, tables):
+    tables.page("http://h/1", "<script>a</script>" + "<script>" * 50_000 + "<style>b</style>text")
+    started = time.monotonic()
+    pages = StagingArea(spark, tables.write()).read("log_pages")
+    assert values(page_lines(pages), "lines") == [["text"]]
+    assert time.monotonic() - started < 30
 
 
 def test_an_error_page_is_read_in_its_own_charset(monkeypatch):

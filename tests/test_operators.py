@@ -110,6 +110,11 @@ def test_packing_in_blocks_equals_one_greedy_walk(spark, monkeypatch):
     assert values(packed, "file_id", "record_no", "weight", "group_start") == expected
 
 
+def test_the_summary_of_a_block_is_bounded_by_the_capacity():
+    block = packing._Block(list(range(4096)), [0] * 4096, capacity=4)
+    assert block.outcomes() == [[0, 0, 0, 0]]
+
+
 def test_components_span_long_chains_and_stars(spark):
     chain, star, pair = range(300), range(1000, 1200), (5000, 5001)
     edges = [*zip(chain, chain[1:]), *[(star[-1], leaf) for leaf in star[:-1]], pair, pair[::-1]]

@@ -5,9 +5,9 @@ from pyspark.errors import PySparkException
 
 from loadbay.operators.frames import local_rows
 from loadbay.sinks import upserts
-from loadbay.sinks.stored import StoredTable, read_stored_table
+from loadbay.sinks.stored import StoredTable, read_stored_table, replace_parts
 from loadbay.sinks.text_files import write_named_files
-from tests.support import values
+from tests.support import md5, physical_plan, values
 
 
 def test_writing_a_part_again_replaces_only_that_part(spark, tmp_path):
@@ -32,6 +32,17 @@ def test_a_failed_write_shows_nothing(spark, output_dir):
     assert values(table.read(), "id") == [0, 1]
 
 
+def test_several_parts_change_together_or_not_at_all(spark, output_dir):
+    table = StoredTable(spark, output_dir, "id bigint")
+    replace_parts(spark, output_dir, {"a": spark.range(1), "": spark.range(1, 2)})
+    failing = spark.range(1).selectExpr("CAST(raise_error('lost') AS BIGINT) AS id")
+    with pytest.raises(PySparkException, match="lost"):
+        replace_parts(spark, output_dir, {"a": spark.range(7, 8), "": failing})
+    assert values(table.read(), "id") == [0, 1]
+    replace_parts(spark, output_dir, {"": spark.range(1).selectExpr("'retyped' AS id")})
+    assert values(read_stored_table(spark, output_dir), "id") == ["0", "retyped"]
+
+
 def test_upserts_survive_replays_and_compaction(spark, output_dir, monkeypatch):
     monkeypatch.setattr(upserts, "COMPACT_EVERY", 2)
     schema = "key string, value int"
@@ -40,6 +51,8 @@ def test_upserts_survive_replays_and_compaction(spark, output_dir, monkeypatch):
     for no in (0, 1, 1, 2, 2, 3):
         table.upsert(local_rows(spark, increments[no].items(), schema), no)
     assert values(table.read()) == [("a", None), ("b", 2), ("c", 4)]
+    assert values(table.read_touched(3)) == [("c", 4)]
+    assert "EqualTo(key,c)" in physical_plan(table.read_touched(3))
 
 
 def test_named_files_stay_in_their_folder(spark, tmp_path):
@@ -48,5 +61,5 @@ def test_named_files_stay_in_their_folder(spark, tmp_path):
     write_named_files(frame, ["no"], str(tmp_path / "logs"))
     written = {path.read_text(): path for path in tmp_path.rglob("*") if path.is_file()}
     assert written.keys() == {"one two", "long"}
-    assert written["one two"] == tmp_path / "logs" / "..%2Fa"
+    assert written["one two"] == tmp_path / "logs" / f"{md5('../a')}-.._a"
     assert written["long"].name.endswith("é.log")

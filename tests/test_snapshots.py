@@ -33,6 +33,18 @@ def test_one_days_digests_are_the_next_days_baseline(spark, site, tmp_path):
     assert compare(tmp_path / "tuesday/md5s", "A\n", "wednesday") == [(1, 0, 1)]
 
 
+def test_a_mark_is_part_of_its_line_and_an_empty_day_is_a_baseline(spark, site, tmp_path):
+    def compare(digests: str | Path, snapshot: str, day: str) -> list[tuple]:
+        path = site.deliver(f"_{day}", snapshot)
+        return values(diff_files(spark, str(digests), path, str(tmp_path / day)))
+
+    digests = site.deliver(".digests", md5("\ufeffa"))
+    assert compare(digests, "\ufeffa\na\n", "marked") == [(2, 1, 1)]
+    assert compare(tmp_path / "marked/md5s", "", "empty") == [(0, 0, 0)]
+    assert not list((tmp_path / "empty/md5s").iterdir())
+    assert compare(tmp_path / "empty/md5s", "a\n", "full") == [(1, 0, 1)]
+
+
 @pytest.mark.parametrize(
     ("digests", "snapshot", "reason"),
     [(f"{md5('a')}\tx\n", "a\n", "bad_digest_set"), (md5("a"), "a\na\r\n", "repeated_line")],

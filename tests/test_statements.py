@@ -13,21 +13,40 @@ JOBS = {job.__name__: job for job in table_jobs()}
 STATED_JOBS = sorted(JOBS.keys() & statements().keys())
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, data_dir, awkward_dir):
-    """The selected jobs' results. They run side by side, since one alone leaves most cores idle."""
-    folders = {"data_dir": data_dir, "awkward_dir": awkward_dir}
-    selected = [
-        (item.callspec.params["name"], folders[item.callspec.params["any_dir"]])
-        for item in request.session.items
-        if item.originalname == test_job_returns_what_its_statement_says.__name__
-    ]
+def _side_by_side(spark, cases: list[tuple[str, str]]) -> dict:
+    """Each job's result on its folder. One alone would leave most cores idle."""
 
     def run(name: str, folder: str):
         return JOBS[name](spark, folder).toArrow()
 
     with ThreadPoolExecutor(6) as pool:
-        return {case: pool.submit(run, *case) for case in selected}
+        return {case: pool.submit(run, *case) for case in cases}
+
+
+def _selected(request, test) -> list[dict]:
+    items = request.session.items
+    return [item.callspec.params for item in items if item.originalname == test.__name__]
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir, awkward_dir):
+    folders = {"data_dir": data_dir, "awkward_dir": awkward_dir}
+    selected = _selected(request, test_job_returns_what_its_statement_says)
+    return _side_by_side(spark, [(case["name"], folders[case["any_dir"]]) for case in selected])
+
+
+@pytest.fixture(scope="module")
+def large_plan_results(request, spark, awkward_dir):
+    """The results when nothing is broadcast, every key counts as hot and most files as large."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    selected = _selected(request, test_the_plans_for_large_data_give_the_same_rows)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "ROWS_PER_SLICE", 2)
+        patch.setattr(joins, "PROBES_PER_SLICE", 2)
+        patch.setattr(checksums, "IN_MEMORY_BYTES", 400)
+        found = _side_by_side(spark, [(case["name"], awkward_dir) for case in selected])
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return found
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
@@ -35,25 +54,9 @@ def test_job_returns_what_its_statement_says(results, any_dir, name):
     assert_same_rows(results[name, any_dir].result(), stated(name, any_dir))
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "load_batch",
-        "snapshot_diff",
-        "claim_adjustment_roots",
-        "orphan_claims",
-        "stream_new_lines",
-        "stream_field_counts",
-    ],
-)
-def test_the_plans_for_large_data_give_the_same_rows(
-    spark, awkward_dir, set_option, monkeypatch, name
-):
-    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 2)
-    monkeypatch.setattr(joins, "PROBES_PER_SLICE", 2)
-    monkeypatch.setattr(checksums, "IN_MEMORY_BYTES", 400)
-    assert_same_rows(JOBS[name](spark, awkward_dir).toArrow(), stated(name, awkward_dir))
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_the_plans_for_large_data_give_the_same_rows(large_plan_results, awkward_dir, name):
+    assert_same_rows(large_plan_results[name, awkward_dir].result(), stated(name, awkward_dir))
 
 
 @pytest.mark.parametrize(

@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from loadbay.sources.landing import LinesByFile
 from loadbay.sources.tables import SCHEMAS, StagingArea
 from loadbay.streaming.arrivals import (
     ContinuousLoad,
@@ -56,6 +57,25 @@ def test_a_watched_folder_is_loaded_across_restarts(spark, site, output_dir):
     assert values(stored(spark, output_dir, "staging/NWTAP_VISIT"), "ID") == [1, 2]
 
 
+def test_corrected_resends_and_hidden_names_are_watched(spark, site, output_dir):
+    site.deliver_visits("0226", "1\tshort\n")
+    site.deliver_visits("0227", "")
+    assert values(watch_folder(spark, *site.folders, output_dir), "outcome") == ["field_count"]
+    site.deliver_visits("0226", "1\tAda\t\n")
+    site.deliver_visits("0227", "2\tBo\t\n")
+    site.deliver("_resend/VISIT_20240228_20240228_230000.EXT", "3\tCy\t\n")
+    manifest = watch_folder(spark, *site.folders, output_dir, files_per_increment=2)
+    assert values(manifest, "run_no") == [1, 2, 2, 3]
+    assert values(stored(spark, output_dir, "staging/NWTAP_VISIT"), "ID") == [1, 2, 3]
+
+
+def test_an_increment_opens_only_the_lines_near_its_files(spark, set_option):
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lines = LinesByFile(spark.range(8000).selectExpr("id % 80 AS file_id", "id AS line_pos"))
+    opened = lines.landing_of(spark.range(7, 8).toDF("file_id")).lines
+    assert opened.where("file_id = 7").count() == 100 and opened.count() < 3000
+
+
 def test_a_replayed_load_increment_adds_no_row(spark, tables, feed, output_dir, monkeypatch):
     tables.loadable("VISIT", "ID INTEGER")
     tables.extract("VISIT", "0226", ["1", "2"])
@@ -89,7 +109,7 @@ def test_a_replayed_increment_neither_loses_nor_repeats_a_new_line(
 ):
     tables.add("prior_digests", site_id=1, table_name="CODE", line=md5("old"))
     first = tables.extract("CODE", "0226", ["old", "a", "a\r"])
-    second = tables.extract("CODE", "0227", ["a", "b"])
+    second = tables.extract("CODE", "0227", ["a", "b", "old"])
     area = StagingArea(spark, tables.write())
     job = NewLines(area.landing.files, area.read("prior_digests"), StreamFolder(output_dir))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):

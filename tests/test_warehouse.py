@@ -1,23 +1,16 @@
 """Jobs that change stored rows or keep a log can be run again without harm."""
 
-import pytest
+from datetime import date
 
 from loadbay.plans.runs.reconcile import close_batches, reconcile_loads
-from loadbay.plans.warehouse.cleanup import (
-    remove_double_loads,
-    rollback_failed_loads,
-    with_kept_keys,
-)
+from loadbay.plans.warehouse.cleanup import remove_double_loads, with_kept_keys
 from loadbay.plans.warehouse.members import member_history, merge_members
-from loadbay.plans.warehouse.migration import (
-    CopyFailed,
-    migrate,
-    migrate_database,
-    stop_during_copy,
-)
+from loadbay.plans.warehouse.migration import migrate, migrate_database, stop_during_copy
+from loadbay.plans.warehouse.repair import repair_successors
+from loadbay.plans.warehouse.rollback import rollback_failed_loads
 from loadbay.sinks.warehouse import FolderWarehouse
 from loadbay.sources.tables import StagingArea
-from tests.support import stored, values
+from tests.support import assert_same_rows, stated, stored, values
 
 
 def test_catalog_tables_are_migrated_by_column_name(spark):
@@ -52,8 +45,10 @@ def test_a_broken_copy_shows_no_rows_and_only_it_is_repeated(spark, tables, outp
     warehouse = FolderWarehouse.of(area.read("table_columns"), output_dir)
     warehouse.fill(area.read("staged_rows"), ["NWTAP_A", "NWTAP_B"])
 
-    with pytest.raises(CopyFailed, match="NWTAP_B"):
-        migrate(warehouse, transform=stop_during_copy(2))
+    stopped = migrate(warehouse, transform=stop_during_copy(2))
+    assert values(stopped, "old_table", "outcome") == [
+        ("NWTAP_A", "migrated"), ("NWTAP_B", "failed")
+    ]
     assert values(warehouse.read("C2_NWTAP_A"), "ADDED", "ID") == [(None, "1")]
     assert warehouse.read("C2_NWTAP_B").isEmpty()
     assert values(migrate(warehouse), "old_table", "outcome", "rows_after") == [
@@ -90,6 +85,50 @@ def test_history_ignores_days_that_it_already_covers(spark, awkward_dir, output_
     assert values(member_history(spark, awkward_dir, output_dir)) == first
 
 
+def test_late_and_corrected_member_files_rebuild_the_history(spark, tables, output_dir):
+    def history() -> list[tuple]:
+        rows = member_history(spark, tables.write(), output_dir)
+        return values(rows, "member_id", "version_no", "line", "valid_from", "valid_to")
+
+    def day(number: int) -> date:
+        return date(2024, 2, number)
+
+    tables.control("MEMBER,2")
+    for data_date in ("0221", "0223", "0225"):
+        tables.extract("MEMBER", data_date, ["1\ta", "2\ta"])
+    history()
+    tables.clear("landing_files", "extract_lines")
+    tables.extract("MEMBER", "0222", ["1\tlate", "2\ta"])
+    tables.file("MEMBER_20240225_20240228_000000.EXT", ["1\ta"])
+    assert history() == [
+        ("1", 1, "1\ta", day(21), day(22)),
+        ("1", 2, "1\tlate", day(22), day(23)),
+        ("1", 3, "1\ta", day(23), None),
+        ("2", 1, "2\ta", day(21), day(25)),
+    ]
+
+
+def test_a_successor_is_repaired_once_and_keeps_its_own_columns(spark, tables, output_dir):
+    tables.catalog("NWTAP_A", "ID TEXT")
+    tables.catalog("C2_NWTAP_A", "ADDED TEXT, ID TEXT")
+    old = {1: [None], 2: ["right"], 3: ["missing"]}
+    new = {1: ["own", None], 2: ["own", "wrong"], 4: ["own", "surplus"]}
+    for table, rows in {"NWTAP_A": old, "C2_NWTAP_A": new}.items():
+        for key, cells in rows.items():
+            tables.add("staged_rows", etl_unique_key=bytes([key]), table_name=table, cells=cells)
+    repaired = repair_successors(spark, tables.write(), output_dir)
+    assert_same_rows(repaired.toArrow(), stated("repair_successors", tables.write()))
+    assert values(repaired, "row_key", "action", "cells") == [
+        ("01", "same", ["own", None]),
+        ("02", "update", ["own", "right"]),
+        ("03", "insert", [None, "missing"]),
+        ("04", "remove", None),
+    ]
+    assert values(repair_successors(spark, tables.write(), output_dir), "action") == ["same"] * 3
+    lost = stored(spark, output_dir, "_replaced_rows/C2_NWTAP_A")
+    assert values(lost, "ID", "repair_action") == [("surplus", "remove"), ("wrong", "update")]
+
+
 def test_each_run_is_logged_once(spark, tables, output_dir):
     tables.run("A.EXT", inserted=5)
     tables.run("B.EXT", inserted=None)

@@ -1,3 +1,3 @@
 """Check, load and reconcile the delimited extracts that feed a warehouse's staging area."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -53,9 +53,8 @@ def purge_warehouse(
     tables.for_touched(per_part.where("rows_purged > 0"), purge)
     expired = StoredTable(spark, f"{warehouse}/expired_folders", "folder string")
     expired.write(local_rows(spark, zip(tables.superseded_folders()), expired.schema))
-    sums = [F.sum(count).alias(count) for count in ("rows_before", "rows_purged", "rows_held")]
     oldest = F.min(F.when(is_processed, inserted)).alias("oldest_processed_at")
-    return tables.with_rows_after(per_part.groupBy("table_name").agg(*sums), oldest)
+    return tables.report(per_part, oldest)
 
 
 def purge_processed_rows(

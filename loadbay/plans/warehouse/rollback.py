@@ -79,8 +79,7 @@ def roll_back(
         )
     )
     tables.for_touched(per_part.where("rows_deleted > 0"), delete)
-    sums = [F.sum(name).alias(name) for name in ("rows_before", "rows_deleted", "rows_held")]
-    return tables.with_rows_after(per_part.groupBy("table_name").agg(*sums))
+    return tables.report(per_part)
 
 
 def _forget(table: StoredTable, files: DataFrame, key: str, spread_by: str) -> None:

@@ -113,7 +113,14 @@ class StagedTables:
         every = filesystem.find(self.spark.sparkContext, self.folder, "*/*/v*")
         return sorted(set(every) - current)
 
-    def with_rows_after(self, counts: DataFrame, *more: Column) -> DataFrame:
-        """Add rows_after, and `more` aggregates of the rows stored now, to counts by table_name."""
+    def report(self, per_part: DataFrame, *more: Column) -> DataFrame:
+        """Sum a job's counts for every table, and add rows_after and `more` of its stored rows."""
+        counts = per_part.drop("table_name", "part").columns
+        sums = per_part.groupBy("table_name").agg(*[F.sum(name).alias(name) for name in counts])
         after = self.audit_rows().groupBy("table_name").agg(F.count("*").alias("rows_after"), *more)
-        return counts.join(after, "table_name", "left").fillna(0, "rows_after")
+        return (
+            local_rows(self.spark, zip(self.names()), "table_name string")
+            .join(sums, "table_name", "left")
+            .join(after, "table_name", "left")
+            .fillna(0, [*counts, "rows_after"])
+        )

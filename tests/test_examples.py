@@ -130,7 +130,10 @@ def test_a_failed_run_and_its_rerun(spark, tables):
     ]
     hours = values(load_concurrency(spark, folder))
     assert hours == [(_at(1), 2, 1, _at(1)), (_at(2), 2, 2, _at(2, 5))]
-    assert values(load_recoveries(spark, folder)) == [(1, "A.EXT", 2, 1, _at(1), 4, True, 1800)]
+    assert values(load_recoveries(spark, folder)) == [
+        (1, "A.EXT", 2, 1, _at(1), 4, True, 1800),
+        (1, "B.EXT", 1, 1, _at(2, 5), 0, False, None),
+    ]
     assert values(stream_batch_status(spark, folder)) == [("1", 3, 2, 1, 5, "pending")]
 
 

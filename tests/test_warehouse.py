@@ -8,6 +8,7 @@ from loadbay.plans.warehouse.members import member_history, merge_members
 from loadbay.plans.warehouse.migration import migrate, migrate_database, stop_during_copy
 from loadbay.plans.warehouse.repair import repair_successors
 from loadbay.plans.warehouse.rollback import rollback_failed_loads
+from loadbay.sinks.staged import StagedTables
 from loadbay.sinks.warehouse import FolderWarehouse
 from loadbay.sources.tables import StagingArea
 from tests.support import assert_same_rows, stated, stored, values
@@ -70,7 +71,7 @@ def test_a_second_rollback_deletes_nothing(spark, awkward_dir, output_dir):
 
     first, second = rows_deleted(), rows_deleted()
     assert first > second == 0
-    assert stored(spark, output_dir, "deleted_rows").count() == first
+    assert StagedTables(spark, f"{output_dir}/deleted_rows").audit_rows().count() == first
     assert not stored(spark, output_dir, "files_to_reload").isEmpty()
 
 

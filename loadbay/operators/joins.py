@@ -112,7 +112,7 @@ def sliced_join(
         marked = side.withColumn("_key", F.xxhash64(*keys)).join(hot, "_key", "left")
         return marked.drop("_key").fillna(1, "_slices")
 
-    table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    table = table.withColumns({key: F.col(key).cast(dict(rows.dtypes)[key]) for key in keys})
     own_slice = F.pmod(F.xxhash64(*spread_by), "_slices")
     every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
     left = with_slices(rows).withColumn("_slice", own_slice).drop("_slices")

@@ -38,24 +38,22 @@ def _finer_masks(mask: int, groups: int) -> list[int]:
 
 def _cells(fingerprints: DataFrame, max_distance: int, max_cell: int) -> DataFrame:
     """Lists of two to `max_cell` members. Fingerprints are distinct, so the splitting ends."""
-    spark, settled = fingerprints.sparkSession, []
-    crowded, masks = fingerprints.withColumn("mask", F.lit(0).cast("bigint")), [0]
-    while masks:
-        splits = [(mask, finer) for mask in masks for finer in _finer_masks(mask, max_distance + 1)]
-        members = crowded.join(
-            F.broadcast(local_rows(spark, splits, "mask bigint, finer bigint")), "mask"
-        ).selectExpr("fingerprint", "finer AS mask", "fingerprint & finer AS bits")
-        if settled:
-            members = materialize(members.distinct())
-        large = measure(members.groupBy(_CELL).count().where(F.col("count") > max_cell))
-        if not large.rows:
-            settled.append(members)
-            break
+    spark, groups, settled = fingerprints.sparkSession, max_distance + 1, []
+    bits = F.expr("fingerprint & mask")
+    first_masks = F.explode(F.lit(_finer_masks(0, groups)).cast("array<bigint>"))
+    members = fingerprints.withColumn("mask", first_masks).withColumn("bits", bits)
+    while (large := measure(members.groupBy(_CELL).count().where(F.col("count") > max_cell))).rows:
         settled.append(lookup(members, large, _CELL, "left_anti", spread_by=["fingerprint"]))
-        crowded = lookup(members, large, _CELL, "left_semi", spread_by=["fingerprint"])
         masks = collect_config(large.frame.select("mask").distinct())["mask"].to_pylist()
+        splits = [(mask, finer) for mask in masks for finer in _finer_masks(mask, groups)]
+        members = materialize(
+            lookup(members, large, _CELL, "left_semi", spread_by=["fingerprint"])
+            .join(F.broadcast(local_rows(spark, splits, "mask bigint, finer bigint")), "mask")
+            .selectExpr("fingerprint", "finer AS mask")
+            .distinct()
+        ).withColumn("bits", bits)
     return (
-        union_all(settled)
+        union_all([*settled, members])
         .repartition(*_CELL)
         .groupBy(_CELL)
         .agg(F.collect_set("fingerprint").alias("members"))

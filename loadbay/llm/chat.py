@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -27,10 +27,13 @@ from loadbay.llm.chat_template import (
 )
 from loadbay.llm.text import or_empty
 from loadbay.llm.tokens import Encoder, share_tokenizer
+from loadbay.operators.joins import lookup
+from loadbay.operators.scratch import materialize, measure
 
 SYSTEM, ASSISTANT = "system", "assistant"
 ROWS_PER_BATCH = 512
 
+_TURN_ORDER = ("turn", "role", "text")
 _LAST_TURN = 2**63 - 1
 # What a row is to its segment, in the order in which a task needs them.
 _RETAINED, _HISTORY, _NEW = 0, 1, 2
@@ -44,7 +47,7 @@ _AUDIT_SCHEMA = """conv_id bigint, n_turns bigint, turns_sha256 string, loss_cha
 class WindowLimits:
     """A window's tokens, and the most turns and tokens of history that it repeats.
 
-    A conversation is formatted in segments of `segment_turns` turn numbers, each by its own task.
+    A conversation is formatted in segments of `segment_turns` turns, each by its own task.
     """
 
     tokens: int = 1024
@@ -61,38 +64,58 @@ class _Turn(NamedTuple):
     tokens: int
 
 
-def _segments(turns: DataFrame, limits: WindowLimits) -> DataFrame:
+def _renumbered(turns: DataFrame) -> DataFrame:
+    """Number each conversation's turns from 0, by sorting ranges of them and shifting each."""
+    in_ranges = materialize(
+        turns.repartitionByRange("conversation", "turn", "role", F.substring("text", 1, 64))
+        .sortWithinPartitions("conversation", *_TURN_ORDER)
+        .withColumns({"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
+    )
+    so_far = F.sum("turns").over(Window.partitionBy("conversation").orderBy("range"))
+    shifts = (
+        in_ranges.groupBy("conversation", "range")
+        .agg(F.count("*").alias("turns"), F.max("place").alias("last"))
+        .select("conversation", "range", (so_far - 1 - F.col("last")).alias("shift"))
+    )
+    shifted = lookup(in_ranges, shifts, ["conversation", "range"], spread_by=["place"])
+    return shifted.selectExpr("conversation", "place + shift AS turn", "role", "text", "turns")
+
+
+def _split(long_turns: DataFrame, limits: WindowLimits) -> DataFrame:
     """The rows of each segment: its own, the last turns before it, and the system turn."""
-    size = limits.segment_turns
+    size, turns = limits.segment_turns, _renumbered(long_turns)
+    is_history = F.col("turn") % size >= size - limits.history_turns
+    kinds = F.when(is_history, F.lit([_NEW, _HISTORY])).otherwise(F.lit([_NEW]))
+    with_history = turns.withColumn("kind", F.explode(kinds)).withColumn(
+        "segment", F.expr(f"turn DIV {size} + int(kind = {_HISTORY})")
+    )
+    retained = (
+        turns.where(F.col("role") == SYSTEM)
+        .groupBy("conversation", "turns")
+        .agg(F.min(F.struct(*_TURN_ORDER)).alias("system"))
+        .select("conversation", "turns", "system.*", F.lit(_RETAINED).alias("kind"))
+        .withColumn("segment", F.expr(f"explode(sequence(0, (turns - 1) DIV {size}))"))
+        .where(f"segment > turn DIV {size}")
+    )
+    return with_history.unionByName(retained).drop("turns")
+
+
+def _segments(turns: DataFrame, limits: WindowLimits) -> DataFrame:
+    """Each turn with its segment and kind. Most conversations are one segment as they are."""
     own = turns.select(
-        F.col("conv_id").cast("bigint"),
+        F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("conversation"),
         F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)).alias("turn"),
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
-    ).withColumn("segment", F.expr(f"turn DIV {size}"))
-
-    ends_segment = F.col("turn") % size >= max(size - limits.history_turns, 0)
-    is_history = ends_segment & (F.col("turn") < _LAST_TURN)
-    kinds = F.when(is_history, F.lit([_NEW, _HISTORY])).otherwise(F.lit([_NEW]))
-    with_history = own.withColumn("kind", F.explode(kinds)).withColumn(
-        "segment", F.col("segment") + (F.col("kind") == _HISTORY).cast("int")
-    )
-
-    later_segments = (
-        own.groupBy("conv_id")
-        .agg(F.min("segment").alias("first"), F.max("segment").alias("last"))
-        .where("last > first")
-        .join(own.select("conv_id", "segment").distinct(), "conv_id")
-    )
-    retained = (
-        own.where(F.col("role") == SYSTEM)
-        .groupBy("conv_id")
-        .agg(F.min(F.struct("segment", "turn", "role", "text")).alias("system"))
-        .join(later_segments, "conv_id")
-        .where("segment > system.segment")
-        .select("conv_id", "segment", "system.turn", "system.role", "system.text")
     )
-    return with_history.unionByName(retained.withColumn("kind", F.lit(_RETAINED)))
+    lengths = own.groupBy("conversation").agg(F.count("*").alias("turns"))
+    long = measure(lengths.where(F.col("turns") > limits.segment_turns))
+    whole = {"segment": F.lit(0).cast("bigint"), "kind": F.lit(_NEW)}
+    if not long.rows:
+        return own.withColumns(whole)
+    short_turns = lookup(own, long, ["conversation"], "left_anti", spread_by=_TURN_ORDER)
+    long_turns = materialize(lookup(own, long, ["conversation"], spread_by=_TURN_ORDER))
+    return short_turns.withColumns(whole).unionByName(_split(long_turns, limits))
 
 
 def _counted_turns(
@@ -123,24 +146,20 @@ def _span(
 
 
 def _windows(
-    segment: Iterator[_Turn], limits: WindowLimits
+    segment: list[_Turn], limits: WindowLimits
 ) -> Iterator[tuple[list[_Turn], list[_Turn]]]:
-    """The repeated and the new turns of each window. Any number of rows may share a turn number."""
-    system, history = [], []
-    while chunk := list(islice(segment, 2 * limits.segment_turns)):
-        system += [turn for turn in chunk if turn.kind == _RETAINED]
-        history += [turn for turn in chunk if turn.kind == _HISTORY]
-        turns = history + [turn for turn in chunk if turn.kind == _NEW]
-        before = [0, *accumulate(turn.tokens for turn in turns)]
-        start = len(history)
-        while start < len(turns):
-            room = limits.tokens - sum(turn.tokens for turn in system)
-            lead, end = _span(turns, before, start, room, limits)
-            new = turns[start:end]
-            yield system + [turn for turn in turns[lead:start] if turn.role != SYSTEM], new
-            system = system or [turn for turn in new if turn.role == SYSTEM][:1]
-            start = end
-        history = turns[max(0, len(turns) - limits.history_turns) :]
+    """The repeated and the new turns of each window."""
+    system = [turn for turn in segment if turn.kind == _RETAINED]
+    turns = segment[len(system) :]
+    before = [0, *accumulate(turn.tokens for turn in turns)]
+    start = sum(turn.kind == _HISTORY for turn in turns)
+    while start < len(turns):
+        room = limits.tokens - sum(turn.tokens for turn in system)
+        lead, end = _span(turns, before, start, room, limits)
+        new = turns[start:end]
+        yield system + [turn for turn in turns[lead:start] if turn.role != SYSTEM], new
+        system = system or [turn for turn in new if turn.role == SYSTEM][:1]
+        start = end
 
 
 def _render(repeated: list[_Turn], new: list[_Turn]) -> dict:
@@ -184,20 +203,21 @@ def format_chats(
     Turns go by number, null last, then by role and text; repeated rows are separate turns. A null
     role or text is empty, and the rows without conv_id form one conversation. No turn is cut: one
     that doesn't fit beside the system turn gets a window whose n_tokens exceeds the limit. The
-    texts are shuffled once.
+    texts are shuffled once, and those of a conversation with several segments once more.
     """
     tokenizer = share_tokenizer(turns.sparkSession, tokenizer_path)
 
     def produce(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         counted = _counted_turns(batches, Encoder(*tokenizer.value))
         for (conv_id, segment), rows in groupby(counted, itemgetter(0)):
-            for number, window in enumerate(_windows(map(itemgetter(1), rows), limits)):
+            for number, window in enumerate(_windows([turn for _, turn in rows], limits)):
                 yield {"conv_id": conv_id, "segment": segment, "window": number} | _render(*window)
 
     in_order = (
         _segments(turns, limits)
+        .select("conversation.conv_id", "segment", "kind", *_TURN_ORDER)
         .repartition("conv_id", "segment")
-        .sortWithinPartitions("conv_id", "segment", "kind", "turn", "role", "text")
+        .sortWithinPartitions("conv_id", "segment", "kind", *_TURN_ORDER)
     )
     return _map_rows(in_order, produce, _WINDOW_SCHEMA)
 

@@ -43,11 +43,13 @@ def test_windows_keep_the_system_turn_and_mask_repeated_answers(spark):
     assert targets == [["b", "d"], ["f"]]
 
 
-def test_a_long_conversation_is_split_into_segments_within_the_budget(spark):
+def test_a_long_conversation_is_split_into_segments_within_the_budget(spark, set_option):
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
     chance, limits = random.Random(0), WindowLimits(200, 2, 80, segment_turns=16)
     turns = [("system", "be brief")]
     turns += [(("user", "assistant")[n % 2], prose(n, chance.randint(1, 8))) for n in range(300)]
-    rows = [(1, no, *turn) for no, turn in enumerate(turns)]
+    rows = [(1, 1000 * no, *turn) for no, turn in enumerate(turns)]
     windows = format_chats(chats(spark, rows), limits).orderBy("segment", "window").collect()
     assert len({window.segment for window in windows}) == 19
     shown = 0
@@ -70,6 +72,7 @@ def test_odd_conversations_are_read_back_exactly(spark):
     for conv_id, turn, role, text in rows:
         expected[conv_id].append((turn is None, turn or 0, role or "", text or ""))
     windows = format_chats(chats(spark, rows), WindowLimits(64, segment_turns=4))
+    assert windows.where("conv_id = 3").select("segment").distinct().count() == 13
     audits = audit_windows(windows).collect()
     assert len(audits) == len(expected)
     for audit in audits:

@@ -2,7 +2,7 @@
 
 import hashlib
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, groupby, islice
 from operator import itemgetter
@@ -178,7 +178,7 @@ def _render(repeated: list[_Turn], new: list[_Turn]) -> dict:
     }
 
 
-def _map_rows(rows: DataFrame, produce, schema: str) -> DataFrame:
+def _map_rows(rows: DataFrame, produce: Callable[..., Iterator[dict]], schema: str) -> DataFrame:
     """`mapInArrow` for a function that yields dictionaries."""
     arrow_schema = to_arrow_schema(T.StructType.fromDDL(schema))
 

@@ -1,5 +1,6 @@
 """Column expressions for the words of a text."""
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -35,7 +36,7 @@ def lines_with_words(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_CHARACTER))
 
 
-def map_windows(items: Column, width: int, combine) -> Column:
+def map_windows(items: Column, width: int, combine: Callable[..., Column]) -> Column:
     """`combine(*window)` for each run of `width` neighbours in an array column, in order."""
     firsts = F.slice(items, 1, F.greatest(F.size(items) - (width - 1), F.lit(0)))
     return F.transform(

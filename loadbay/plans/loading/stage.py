@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.audit import AUDIT_COLUMNS
 from loadbay.functions.times import format_timestamp
-from loadbay.operators.frames import no_rows, union_all
+from loadbay.operators.frames import conform, no_rows, union_all
 from loadbay.operators.joins import lookup
 from loadbay.operators.layouts import check_lines, layout_value, refused_lines, with_text_cells
 from loadbay.operators.ordering import number_few_records
@@ -16,7 +16,7 @@ from loadbay.operators.scratch import materialize, output_folder, write_and_read
 from loadbay.plans.loading.claims import CLAIM_TABLE, claim_columns
 from loadbay.settings import CANONICAL_DATE_PATTERN, DEFAULT_BATCH_ID
 from loadbay.sinks.staging import FILE_COLUMNS, Staging
-from loadbay.sinks.stored import StoredTable
+from loadbay.sinks.stored import StoredTable, read_stored_table, replace_parts
 from loadbay.sources.config import LoadConfig
 from loadbay.sources.folders import FolderLanding, list_deliveries, read_config
 from loadbay.sources.landing import FEED, Landing, is_well_named, named_files
@@ -50,10 +50,9 @@ def _withdraw(staging: Staging, files: DataFrame, parts: Sequence[str]) -> None:
         (counts, "file_id", "file_id"),
     ]
     for (part,), (table, file_id, spread) in product(holding, columns):
-        rows = table.read([part])
-        table.write(
-            lookup(rows, again.toDF(file_id), [file_id], "left_anti", spread_by=[spread]), part
-        )
+        rows = read_stored_table(staging.spark, table.path, part)
+        others = lookup(rows, again.toDF(file_id), [file_id], "left_anti", spread_by=[spread])
+        replace_parts(staging.spark, table.path, {part: conform(others, rows.schema)})
 
 
 def stage_files(
@@ -73,10 +72,8 @@ def stage_files(
     config = read_config(spark, control_list, config_folder).only(table_name)
     if not config.layouts:
         raise ValueError(f"table {table_name} isn't loadable")
-    by_path = list_deliveries(spark, paths, suffix="").withColumn(
-        "file_id", F.xxhash64("file_path")
-    )
-    landing = FolderLanding(by_path)
+    deliveries = list_deliveries(spark, paths, suffix="")
+    landing = FolderLanding(deliveries.withColumn("file_id", F.xxhash64("file_path")))
     files = named_files(landing.files)
     if misnamed := files.where(~is_well_named()).first():
         raise ValueError(f"the name of {misnamed.file_path} gives no data date and extract time")

@@ -142,14 +142,13 @@ def extend_history(
     """
     made = F.struct("extract_time", "file_path", (~F.col("is_new")).alias("is_merged"), "file_id")
     offered = daily.select(*merged.read().columns).withColumn("is_new", F.lit(True))
+    site_days = Window.partitionBy("site_id").orderBy("data_date")
     days = materialize(
         offered.unionByName(merged.read().withColumn("is_new", F.lit(False)))
         .groupBy("site_id", "data_date")
         .agg(F.max(made).alias("file"))
         .select("site_id", "data_date", "file.*", (~F.col("file.is_merged")).alias("is_new"))
-        .withColumn(
-            "valid_to", F.lead("data_date").over(Window.partitionBy("site_id").orderBy("data_date"))
-        )
+        .withColumn("valid_to", F.lead("data_date").over(site_days))
     )
     delivered = (
         keyed_lines(landing.lines_of(days.where("is_new"), "site_id", "data_date", "valid_to"))

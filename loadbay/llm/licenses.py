@@ -17,8 +17,9 @@ from loadbay.llm.license_templates import TEMPLATES, Template
 from loadbay.llm.rows import literal_table
 from loadbay.llm.text import ascii_lower, or_empty, words
 
-# Digits, lower-case ASCII letters and all characters beyond ASCII.
-LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Digits, lower-case ASCII letters and all characters beyond ASCII. The JVM matches this many times
+# faster than the negated ranges of all other characters.
+LICENSE_WORD = "[a-z0-9\x80-\U0010ffff]+"
 MAX_TEMPLATE_WORDS = 200_000
 
 _DOCUMENT = ["doc_id", "text_hash", "n_words"]

@@ -25,6 +25,7 @@ from loadbay.llm.chat_template import (
     role_line,
     unescape,
 )
+from loadbay.llm.rows import materialize_with
 from loadbay.llm.text import or_empty
 from loadbay.llm.tokens import Encoder, share_tokenizer
 from loadbay.operators.joins import lookup
@@ -38,7 +39,7 @@ _LAST_TURN = 2**63 - 1
 # What a row is to its segment, in the order in which a task needs them.
 _RETAINED, _HISTORY, _NEW = 0, 1, 2
 _WINDOW_SCHEMA = """conv_id bigint, segment bigint, window int, text string, n_tokens bigint,
-    n_repeated int, loss_spans array<struct<start: bigint, end: bigint>>"""
+    n_repeated int, loss_spans array<struct<start: bigint, end: bigint>>, is_last boolean"""
 _AUDIT_SCHEMA = """conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint,
     loss_sha256 string, formatted_chars bigint, n_windows bigint"""
 
@@ -97,11 +98,15 @@ def _split(long_turns: DataFrame, limits: WindowLimits) -> DataFrame:
         .withColumn("segment", F.expr(f"explode(sequence(0, (turns - 1) DIV {size}))"))
         .where(f"segment > turn DIV {size}")
     )
-    return with_history.unionByName(retained).drop("turns")
+    ends = F.expr(f"segment = (turns - 1) DIV {size}")
+    return with_history.unionByName(retained).withColumn("ends", ends).drop("turns")
 
 
 def _segments(turns: DataFrame, limits: WindowLimits) -> DataFrame:
-    """Each turn with its segment and kind. Most conversations are one segment as they are."""
+    """Each turn with its kind, its segment, and whether that one `ends` the conversation.
+
+    Most conversations are one segment as they are.
+    """
     own = turns.select(
         F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("conversation"),
         F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)).alias("turn"),
@@ -110,7 +115,7 @@ def _segments(turns: DataFrame, limits: WindowLimits) -> DataFrame:
     )
     lengths = own.groupBy("conversation").agg(F.count("*").alias("turns"))
     long = measure(lengths.where(F.col("turns") > limits.segment_turns))
-    whole = {"segment": F.lit(0).cast("bigint"), "kind": F.lit(_NEW)}
+    whole = {"segment": F.lit(0).cast("bigint"), "kind": F.lit(_NEW), "ends": F.lit(True)}
     if not long.rows:
         return own.withColumns(whole)
     short_turns = lookup(own, long, ["conversation"], "left_anti", spread_by=_TURN_ORDER)
@@ -127,7 +132,7 @@ def _counted_turns(
         heads, bodies = list(map(role_line, rows["role"])), list(map(escape, rows["text"]))
         _, offsets = encoder.encode(pa.array(map(str.__add__, heads, bodies), pa.large_string()))
         tokens = (np.diff(offsets) + MARKER_TOKENS).tolist()
-        segments = zip(rows["conv_id"], rows["segment"], strict=True)
+        segments = zip(rows["conv_id"], rows["segment"], rows["ends"], strict=True)
         turns = map(_Turn, rows["kind"], rows["role"], heads, bodies, tokens)
         yield from zip(segments, turns, strict=True)
 
@@ -196,9 +201,10 @@ def format_chats(
     """One row per window of whole turns, for rows (conv_id, turn, role, text).
 
     Returns conv_id, segment and window, which order a conversation's windows, with text, n_tokens,
-    n_repeated and loss_spans. A window opens with `n_repeated` turns that an earlier one has shown:
-    the conversation's first system turn, then recent history. Every turn is new in exactly one
-    window, and `loss_spans` (code points, the end excluded) cover the new assistant texts only.
+    n_repeated, loss_spans and is_last, which marks the conversation's last window. A window opens
+    with `n_repeated` turns that an earlier one has shown: the conversation's first system turn,
+    then recent history. Every turn is new in exactly one window, and `loss_spans` (code points, the
+    end excluded) cover the new assistant texts only.
 
     Turns go by number, null last, then by role and text; repeated rows are separate turns. A null
     role or text is empty, and the rows without conv_id form one conversation. No turn is cut: one
@@ -209,44 +215,79 @@ def format_chats(
 
     def produce(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         counted = _counted_turns(batches, Encoder(*tokenizer.value))
-        for (conv_id, segment), rows in groupby(counted, itemgetter(0)):
-            for number, window in enumerate(_windows([turn for _, turn in rows], limits)):
-                yield {"conv_id": conv_id, "segment": segment, "window": number} | _render(*window)
+        for (conv_id, segment, ends), rows in groupby(counted, itemgetter(0)):
+            windows = list(_windows([turn for _, turn in rows], limits))
+            for number, window in enumerate(windows):
+                place = {"conv_id": conv_id, "segment": segment, "window": number}
+                yield place | _render(*window) | {"is_last": ends and number == len(windows) - 1}
 
     in_order = (
         _segments(turns, limits)
-        .select("conversation.conv_id", "segment", "kind", *_TURN_ORDER)
+        .select("conversation.conv_id", "segment", "ends", "kind", *_TURN_ORDER)
         .repartition("conv_id", "segment")
         .sortWithinPartitions("conv_id", "segment", "kind", *_TURN_ORDER)
     )
     return _map_rows(in_order, produce, _WINDOW_SCHEMA)
 
 
-def _audit(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    rows = (row for batch in text_slices(batches, "text") for row in batch.to_pylist())
-    for conv_id, windows in groupby(rows, itemgetter("conv_id")):
-        of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-        counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_windows"], 0)
-        for window in windows:
-            counts["n_windows"] += 1
-            counts["formatted_chars"] += len(window["text"])
-            for role, text in parse_turns(window["text"])[window["n_repeated"] :]:
-                counts["n_turns"] += 1
-                of_turns.update(f"{role}\n{text}\n".encode())
-            for span in window["loss_spans"]:
-                target = unescape(window["text"][span["start"] : span["end"]])
-                counts["loss_chars"] += len(target)
-                of_loss.update(target.encode())
-        digests = {"turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()}
-        yield {"conv_id": conv_id} | counts | digests
+def _window_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in text_slices(batches, "text"):
+        yield from batch.to_pylist()
+
+
+def _read_back(conv_id: int | None, windows: Iterable[dict]) -> dict:
+    of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
+    counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_windows"], 0)
+    for window in windows:
+        counts["n_windows"] += 1
+        counts["formatted_chars"] += len(window["text"])
+        for role, text in parse_turns(window["text"])[window["n_repeated"] :]:
+            counts["n_turns"] += 1
+            of_turns.update(f"{role}\n{text}\n".encode())
+        for span in window["loss_spans"]:
+            target = unescape(window["text"][span["start"] : span["end"]])
+            counts["loss_chars"] += len(target)
+            of_loss.update(target.encode())
+    digests = {"turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()}
+    return {"conv_id": conv_id} | counts | digests
+
+
+def _audit_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """An `audit` for each run of windows that is a whole conversation; the others are `left`."""
+    for (conv_id, segment), run in groupby(_window_rows(batches), itemgetter("conv_id", "segment")):
+        windows = list(run)
+        is_gapless = all(window["window"] == number for number, window in enumerate(windows))
+        if segment == 0 and is_gapless and windows[-1]["is_last"]:
+            yield {"audit": _read_back(conv_id, windows)}
+        else:
+            yield from ({"left": window} for window in windows)
+
+
+def _audit_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for conv_id, windows in groupby(_window_rows(batches), itemgetter("conv_id")):
+        yield _read_back(conv_id, windows)
 
 
 def audit_windows(windows: DataFrame) -> DataFrame:
     """Read each conversation back from its windows, to prove that formatting lost nothing.
 
     Returns conv_id, n_turns, turns_sha256 (of role, LF, text, LF per turn), loss_chars and
-    loss_sha256 (of the unescaped text under the mask), formatted_chars and n_windows. SHA-256 is
-    sequential, so one task streams a conversation through it, in constant memory.
+    loss_sha256 (of the unescaped text under the mask), formatted_chars and n_windows.
+
+    The windows may come in any order, each once. A conversation of one segment whose windows lie
+    together, as `format_chats` leaves them, is read where it lies. Only the others are shuffled:
+    SHA-256 is sequential, so one task streams such a conversation through it, in constant memory.
     """
-    in_order = windows.repartition("conv_id").sortWithinPartitions("conv_id", "segment", "window")
-    return _map_rows(in_order, _audit, _AUDIT_SCHEMA)
+    either = f"audit struct<{_AUDIT_SCHEMA}>, left struct<{_WINDOW_SCHEMA}>"
+    own = windows.select(T.StructType.fromDDL(_WINDOW_SCHEMA).names)
+    seen, found = materialize_with(_map_rows(own, _audit_in_place, either), left=F.count("left"))
+    audits = seen.where(F.isnotnull("audit")).select("audit.*")
+    if not found["left"]:
+        return audits
+    in_order = (
+        seen.where(F.isnotnull("left"))
+        .select("left.*")
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "segment", "window")
+    )
+    return audits.unionByName(_map_rows(in_order, _audit_sorted, _AUDIT_SCHEMA))

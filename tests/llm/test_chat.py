@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from loadbay.llm.chat import WindowLimits, audit_windows, format_chats
 from loadbay.llm.chat_template import TURN_END, TURN_START, escape, parse_turns, role_line
 from loadbay.operators.frames import local_rows
-from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, by_id, plan_of, prose, with_clashing_columns
 
 FRAGMENTS = ["<", "|", "\\", "\n", "%0A", "%", "a", TURN_START, TURN_END]
 hostile_text = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
@@ -83,5 +83,28 @@ def test_odd_conversations_are_read_back_exactly(spark):
         assert audit.loss_sha256 == sha256(loss)
 
 
+def test_windows_are_read_back_in_place_and_alike_in_any_order(spark):
+    rows = [
+        (conv_id, no, ("user", "assistant")[no % 2], prose(100 * conv_id + no, 6))
+        for conv_id in range(12)
+        for no in range(conv_id + 1)
+    ]
+    windows = format_chats(chats(spark, rows), WindowLimits(64))
+    in_place = audit_windows(windows)
+    assert "Exchange" not in plan_of(in_place)
+    audits = by_id(in_place, "conv_id")
+    assert [audit["n_turns"] for audit in audits] == list(range(1, 13))
+    assert audits[-1]["n_windows"] > 2
+    for mixed in (windows.repartition(3, "window"), windows.orderBy("conv_id", "is_last", "text")):
+        assert by_id(audit_windows(mixed), "conv_id") == audits
+
+
+def test_only_the_last_window_of_the_last_segment_is_marked(spark):
+    rows = [(turns, no, "user", "hi") for turns in (3, 4, 5, 8) for no in range(turns)]
+    windows = format_chats(chats(spark, rows), WindowLimits(segment_turns=4))
+    last = by_id(windows.where("is_last"), "conv_id")
+    assert [(row["conv_id"], row["segment"]) for row in last] == [(3, 0), (4, 0), (5, 1), (8, 1)]
+
+
 def test_no_turns_give_no_windows(spark):
     assert audit_windows(format_chats(chats(spark, []))).isEmpty()

@@ -6,8 +6,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHITE_SPACE = r"[\x20\x09-\x0D]"
-WORD_CHARACTER = r"[^\x20\x09-\x0D]"
+# In the JVM, white space is U+0020 and U+0009 to U+000D only, and these classes are its fastest.
+WHITE_SPACE = r"\s"
+WORD_CHARACTER = r"\S"
 WORD = WORD_CHARACTER + "+"
 
 

@@ -19,6 +19,7 @@ from loadbay.llm.quality_rules import fit_log_ratios, judge_quality
 from loadbay.llm.simhash import group_near_copies
 from loadbay.llm.urls import judge_urls
 from loadbay.operators.frames import local_rows
+from loadbay.operators.joins import bytes_setting
 
 # Host, path and verdict.
 URL_RULES = (
@@ -27,11 +28,32 @@ URL_RULES = (
     ("example.com", "/de/", "block"),
     ("org", "/fr/", "allow"),
 )
+# Texts are dealt out only if that gives this many times the tasks, each with this much to read.
+MIN_SPREAD = 4
+MIN_TASK_BYTES = 1 << 20
+
+
+def _table_path(data_dir: str, name: str) -> str:
+    return literal_glob(f"{data_dir}/{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<data_dir>/<name>.parquet`."""
-    return spark.read.parquet(literal_glob(f"{data_dir}/{name}.parquet"))
+    return spark.read.parquet(_table_path(data_dir, name))
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All of `documents`, for work that takes much longer than reading the texts.
+
+    One task reads a whole row group, so a few files of one row group each would leave most cores
+    idle. Their rows are dealt out. A table of many files, or of large ones, isn't shuffled.
+    """
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    files = spark.read.load(_table_path(data_dir, "documents"), "binaryFile")
+    sizes = [file.length for file in files.select("length").take(cores)]
+    tasks = min(cores, sum(sizes) // MIN_TASK_BYTES)
+    splits = len(sizes) + sum(sizes) // bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
+    return docs.repartition(tasks) if tasks >= MIN_SPREAD * splits else docs
 
 
 def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +67,7 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens."""
-    return pack_documents(read_table(spark, data_dir, "documents"))
+    return pack_documents(read_documents(spark, data_dir))
 
 
 BASE_LICENSE_PLACES_SQL = r"""
@@ -80,7 +102,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
     base_numbers = [TEMPLATES.index(phrase) for phrase in BASE_PHRASES]
     base = F.filter("spans", lambda span: span["template"].isin(base_numbers))
-    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+    return scan_licenses(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_words",
         F.size(base).cast("bigint").alias("n_base"),
@@ -94,7 +116,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A quarter of them is held out from learning."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 4)
+    docs, held_out = read_documents(spark, data_dir), _in_fold(2, 4)
     model = train_language_model(docs.where(~held_out))
     return identify_languages(docs, model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score"
@@ -147,12 +169,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and its group of near copies."""
-    return group_near_copies(read_table(spark, data_dir, "documents"))
+    return group_near_copies(read_documents(spark, data_dir))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of good quality. A third of them is held out from learning."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, 3)
+    docs, held_out = read_documents(spark, data_dir), _in_fold(1, 3)
     ensemble = fit_rule_ensemble(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return score_quality(docs, ensemble).select(
         "doc_id", held_out.alias("held_out"), "score", "predicted"
@@ -161,5 +183,5 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's base measures, and whether it reads like those labelled as good."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return judge_quality(docs, fit_log_ratios(docs, trusted_ids(spark, data_dir)))

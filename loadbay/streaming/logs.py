@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loadbay.functions.pages import event_columns, text_lines
 from loadbay.functions.times import slot_no
 from loadbay.operators.frames import union_all
+from loadbay.operators.joins import lookup
 from loadbay.sinks.upserts import UpsertTable
 from loadbay.sources.logs import attempts, has_log, is_captured
 from loadbay.sources.tables import StagingArea
@@ -79,27 +80,52 @@ class CapturedLogs:
             keys=["history_path", "log_url"],
         )
 
-    def _matched(self, sightings: DataFrame) -> DataFrame:
-        """Give each job its URL's next fetch by sorting both together, which pairs nothing up.
+    def _next_fetches(self, sightings: DataFrame) -> DataFrame:
+        """Each distinct log_url and seen_at, with the `next` fetch in that slot or the one after.
 
-        A fetch also joins the slot before its own, so a job only has to look within its slot.
+        Moments are sorted within their second, and seconds within two slots. So the clock bounds
+        every sort, however often one URL is seen, and nothing is paired up.
         """
-        seen_at, is_fetch = F.col("seen_at"), F.col("fetch_id").isNotNull()
-        slot = slot_no(seen_at, self.limit)
-        from_now_on = Window.partitionBy("log_url", "slot").orderBy(seen_at.desc())
-        fetch = F.when(is_fetch, F.struct(seen_at.alias("fetched_at"), "fetch_id"))
-        in_time = F.col("next.fetched_at") - seen_at <= self.limit
+        seen_at, slot, place = F.col("seen_at"), F.col("slot"), ["log_url", "slot", "second"]
+        fetch = F.when(F.isnotnull("fetch_id"), F.struct(seen_at.alias("fetched_at"), "fetch_id"))
+        moments = (
+            sightings.groupBy("log_url", "seen_at")
+            .agg(F.min(fetch).alias("fetch"))
+            .withColumn("slot", slot_no(seen_at, self.limit))
+            .withColumn("second", slot_no(seen_at, timedelta(seconds=1)))
+        )
+        later_seconds = (
+            Window.partitionBy("log_url", "seen_from")
+            .orderBy(slot.desc(), F.desc("second"))
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
+        later = (
+            moments.groupBy(place)
+            .agg(F.min("fetch").alias("fetch"))
+            .withColumn("seen_from", F.explode(F.array(slot - 1, slot)))
+            .withColumn("later", F.min("fetch").over(later_seconds))
+            .where(F.col("seen_from") == slot)
+            .select(*place, "later")
+        )
+        same_second = F.min("fetch").over(Window.partitionBy(place).orderBy(seen_at.desc()))
+        return moments.join(later, place).select(
+            "log_url", "seen_at", F.coalesce(same_second, "later").alias("next")
+        )
+
+    def match(self, sightings: DataFrame) -> DataFrame:
+        """Give each job among stored `sightings` its URL's first fetch within the limit, if any."""
+        jobs = sightings.where(F.isnull("fetch_id")).drop("fetch_id")
+        fetches, keys = self._next_fetches(sightings), ["log_url", "seen_at"]
+        in_time = F.col("next.fetched_at") - F.col("seen_at") <= self.limit
         return (
-            sightings.withColumn("slot", F.explode(F.sequence(slot - is_fetch.cast("int"), slot)))
-            .withColumn("next", F.min(fetch).over(from_now_on))
-            .where(~is_fetch)
-            .withColumn("match", F.when(in_time, F.col("next")))
-            .select("history_path", "log_url", F.isnotnull("match").alias("captured"), "match.*")
+            lookup(jobs, fetches.where(in_time), keys, "left", spread_by=["history_path"])
+            .withColumn("captured", F.isnotnull("next"))
+            .select("history_path", "log_url", "captured", "next.*")
         )
 
     def _update(self, sightings: DataFrame, increment: int) -> None:
         self.sightings.upsert(sightings.distinct(), increment)
-        self.matches.upsert(self._matched(self.sightings.read_touched(increment)), increment)
+        self.matches.upsert(self.match(self.sightings.read_touched(increment)), increment)
 
     def start(self, job_history: DataFrame, pages: DataFrame) -> list[StreamingQuery]:
         """Start matching a stream of job records with one of fetches; either may come first."""

@@ -1,10 +1,12 @@
 """Streams resume where they stopped, and an increment that is done again adds nothing."""
 
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from loadbay.operators.frames import local_rows
 from loadbay.sources.landing import LinesByFile
 from loadbay.sources.tables import SCHEMAS, StagingArea
 from loadbay.streaming.arrivals import (
@@ -14,6 +16,7 @@ from loadbay.streaming.arrivals import (
     watch_folder,
 )
 from loadbay.streaming.lines import CurrentClaims, NewLines, stream_field_counts
+from loadbay.streaming.logs import CapturedLogs
 from loadbay.streaming.queries import StreamFolder, wait_for
 from tests.support import md5, stated, stored, values
 
@@ -138,3 +141,28 @@ def test_a_replay_quarantines_once_and_leaves_the_session_as_it_was(spark, awkwa
     assert spark.conf.getAll == settings
     with pytest.raises(FileExistsError, match="already holds a stream"):
         stream_field_counts(spark, awkward_dir, output_dir)
+
+
+@pytest.mark.parametrize("limit", [timedelta(seconds=0.5), timedelta(seconds=2.5)], ids=str)
+def test_jobs_on_a_busy_url_get_the_fetch_that_a_plain_search_finds(
+    spark, output_dir, set_option, limit
+):
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+    chance = random.Random(0)
+
+    def sighting() -> tuple[str, datetime]:
+        elapsed = timedelta(seconds=chance.randrange(400) / 4)
+        return chance.choice("aaab"), datetime(2024, 3, 1) + elapsed
+
+    jobs = {f"/h/{no:03}": sighting() for no in range(400)}
+    fetches = [(*sighting(), no) for no in range(80)]
+    rows = [(url, at, path, None) for path, (url, at) in jobs.items()]
+    rows += [(url, at, None, no) for url, at, no in fetches]
+    schema = "log_url string, seen_at timestamp_ntz, history_path string, fetch_id bigint"
+    expected = []
+    for path, (url, end) in jobs.items():
+        found = [(at, no) for page, at, no in fetches if page == url and end <= at <= end + limit]
+        expected.append((path, url, bool(found), *min(found, default=(None, None))))
+    job = CapturedLogs(spark, StreamFolder(output_dir), limit)
+    columns = "history_path", "log_url", "captured", "fetched_at", "fetch_id"
+    assert values(job.match(local_rows(spark, rows, schema)), *columns) == expected

@@ -13,6 +13,7 @@ from loadbay.operators.layouts import TableLayout, with_text_cells
 from loadbay.operators.scratch import materialize, output_folder
 from loadbay.plans.loading.batch import BatchLoad
 from loadbay.settings import DEFAULT_BATCH_ID
+from loadbay.sinks.database import Connection
 from loadbay.sinks.staged import StagedTables
 from loadbay.sinks.staging import FILE_COLUMNS, QUARANTINE_SCHEMA, SortedLines, Staging, sort_lines
 from loadbay.sources.config import LoadConfig
@@ -38,11 +39,18 @@ def _sort_all(lines: DataFrame, config: LoadConfig) -> SortedLines:
     return SortedLines(by_table.insertable, union_all([by_table.refused, unloadable]))
 
 
+def _reloaded_rows(staging: Staging) -> dict[TableLayout, DataFrame]:
+    """The rows that reloads have staged so far, for each table that has any."""
+    rows = {}
+    for layout in staging.config.layouts:
+        table = staging.table(layout)
+        if parts := [part for part in table.parts() if part.startswith(_RELOAD)]:
+            rows[layout] = table.read(parts)
+    return rows
+
+
 def _reloaded_lines(staging: Staging) -> DataFrame:
-    tables = [staging.table(layout) for layout in staging.config.layouts]
-    stored = [
-        table.read([part for part in table.parts() if part.startswith(_RELOAD)]) for table in tables
-    ]
+    stored = _reloaded_rows(staging).values()
     none = no_rows(staging.spark, "file_id bigint, line_pos bigint")
     return union_all([none, *[rows.selectExpr(*_AS_LINE) for rows in stored]])
 
@@ -74,26 +82,44 @@ def reload_quarantine(staging: Staging, batch_id: str) -> dict[TableLayout, Data
 
 
 def reload_warehouse(
-    spark: SparkSession, control_list: str, config_folder: str, warehouse: str, batch_id: str
+    spark: SparkSession,
+    control_list: str,
+    config_folder: str,
+    warehouse: str,
+    batch_id: str,
+    connection: Connection | None = None,
 ) -> DataFrame:
     """Stage the lines in a warehouse's quarantine that a corrected configuration now accepts.
 
     The landing files aren't needed. The rows get `batch_id` and keep their file's data date and
     extract time. Returns the entries that the status log gets, one per file with reloaded lines.
+
+    With a `connection`, the rows are appended to that database too, whose tables must have the
+    corrected columns by then, and inserted is what it holds of them.
     """
-    load = BatchLoad(spark, warehouse, read_config(spark, control_list, config_folder))
+    load = BatchLoad(spark, warehouse, read_config(spark, control_list, config_folder), connection)
     reload_quarantine(load.staging, batch_id)
-    prefix, count = load.config.options.staging_prefix, F.col("count")
-    table = F.substr("table_name", F.lit(len(prefix) + 1))
-    entries = (
+    table = F.substr("table_name", F.lit(len(load.config.options.staging_prefix) + 1))
+    in_batch = F.col("etl_batch_id") == batch_id
+    files = (
         StagedTables.of_warehouse(spark, warehouse)
         .audit_rows()
-        .where(is_reload(F.col("part")) & (F.col("etl_batch_id") == batch_id))
+        .where(in_batch)
         .groupBy(table.alias("table_name"), F.col("etl_file_id").alias("file_id"))
-        .count()
-        .withColumns(dict.fromkeys(["records", "processed", "inserted"], count))
-        .withColumns({"batch_id": F.lit(batch_id), "run_no": F.lit(None), "file_path": F.lit(None)})
-        .withColumn("line", status_sentence(F.col("table_name"), F.lit("quarantine"), *[count] * 3))
+        .agg(F.count_if(is_reload(F.col("part"))).alias("records"), F.count("*").alias("stored"))
+        .where("records > 0")
+    )
+    records = inserted = F.col("records")
+    if load.database:
+        reloaded = _reloaded_rows(load.staging)
+        load.database.load({key: rows.where(in_batch) for key, rows in reloaded.items()}, batch_id)
+        files = files.join(load.database.file_counts(reloaded, batch_id), "file_id", "left")
+        # The batch may also hold rows of the file's first load.
+        inserted = F.greatest(F.zeroifnull("inserted") - (F.col("stored") - records), F.lit(0))
+    sentence = status_sentence(F.col("table_name"), F.lit("quarantine"), records, records, inserted)
+    entries = files.withColumns(
+        {"processed": records, "inserted": inserted, "line": sentence}
+        | {"batch_id": F.lit(batch_id), "run_no": F.lit(None), "file_path": F.lit(None)}
     )
     load.status_log.write(entries, _RELOAD + batch_id)
     return load.status_log.read([_RELOAD + batch_id])

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.operators.joins import lookup
+from loadbay.operators.joins import collect_config, lookup
 from loadbay.operators.scratch import materialize, measure, output_folder
 from loadbay.plans.loading.batch import BatchLoad
 from loadbay.plans.loading.reload import is_reload
 from loadbay.settings import PROCESSED_ROW_CODE, STAGING_PREFIX
+from loadbay.sinks.database import Connection
 from loadbay.sinks.staged import Parts, StagedTables
 from loadbay.sinks.stored import StoredTable, replace_parts
 from loadbay.sources.config import LoadConfig
@@ -93,16 +94,20 @@ def _forget(table: StoredTable, files: DataFrame, key: str, spread_by: str) -> N
         replace_parts(table.spark, table.path, {part: remaining(part) for part in parts})
 
 
-def rollback_warehouse(spark: SparkSession, warehouse: str) -> DataFrame:
+def rollback_warehouse(
+    spark: SparkSession, warehouse: str, connection: Connection | None = None
+) -> DataFrame:
     """Undo the files that `load_folder` or `watch_folder` loaded with a problem.
 
     Their rows move from the staging tables to `deleted_rows`, their lines leave the quarantine, and
     their digests leave the registry, so the next load takes the same files again. They are listed
     in `files_to_reload`. A file with a processed row is left whole, because loading it again would
-    double that row. A relational database keeps its rows, and gets only the missing ones as long as
-    the batch is open. Returns the counts per table.
+    double that row. Returns the counts per table.
+
+    Pass the `connection` that the loads used, if any. That database loses the rows first, so a
+    rollback that was stopped can be run again, and a row processed there holds its file too.
     """
-    load = BatchLoad(spark, warehouse, LoadConfig.empty(spark))
+    load = BatchLoad(spark, warehouse, LoadConfig.empty(spark), connection)
     tables = StagedTables.of_warehouse(spark, warehouse)
     stored = tables.audit_rows().withColumnRenamed("etl_file_id", "file_id")
     failed = (
@@ -113,8 +118,13 @@ def rollback_warehouse(spark: SparkSession, warehouse: str) -> DataFrame:
         .withColumn("part", F.concat_ws("-", "batch_id", "run_no"))
         .join(load.registry.entries(), ["content_md5", "part"], "left_semi")
         .join(stored.where(_is_processed()).select("file_id").distinct(), "file_id", "left_anti")
-        .select("file_id", "file_path", "table_name", "content_md5", "part")
+        .select("file_id", "file_path", "table_name", "content_md5", "part", "batch_id")
     )
+    if load.database:
+        failed = materialize(failed)
+        touched = stored.select("table_name", "file_id").distinct().join(failed, "file_id", "semi")
+        names = collect_config(touched.select("table_name").distinct())["table_name"].to_pylist()
+        failed = failed.join(load.database.withdraw(names, failed), "file_id", "left_anti")
     to_reload = StoredTable(spark, f"{warehouse}/files_to_reload", failed.schema)
     to_reload.write(failed)
     files = to_reload.read()

@@ -10,6 +10,8 @@ from loadbay.plans.loading.reload import reload_quarantined_rows, reload_warehou
 from loadbay.plans.warehouse.handover import hand_over_warehouse
 from loadbay.plans.warehouse.purge import purge_processed_rows, purge_warehouse
 from loadbay.plans.warehouse.rollback import rollback_warehouse
+from loadbay.sinks.database import embedded_database
+from loadbay.sinks.staged import StagedTables
 from loadbay.sinks.staging import Staging
 from tests.support import stated, stored, values
 
@@ -43,6 +45,51 @@ def test_a_rolled_back_file_loads_again_and_other_tables_stay_untouched(spark, t
     assert _versions(output_dir, "staging/NWTAP_PLAN") == plans
 
 
+def test_a_stopped_rollback_clears_the_database_but_for_a_file_processed_there(
+    spark, site, output_dir, monkeypatch
+):
+    site.deliver_visits("0226", "1\tAda\t\n2\tBo\tnever\n")
+    site.deliver_visits("0227", "3\tCy\t\n4\tDi\t\n5\tEd\tnever\n")
+    site.deliver_visits("0228", "6\tFay\t\n")
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    with embedded_database(spark) as connection:
+        load_folder(spark, *site.folders, output_dir, "1", connection=connection)
+        visits = spark.read.jdbc(connection.url, "NWTAP_VISIT")
+        session = spark.sparkContext._jvm.java.sql.DriverManager.getConnection(connection.url)
+        mark = """UPDATE NWTAP_VISIT SET "etl_prcs_cd" = 'Y' WHERE ID = 3"""
+        session.createStatement().execute(mark)
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+            patch.setattr(StagedTables, "replace", stop)
+            rollback_warehouse(spark, output_dir, connection)
+        assert values(rollback_warehouse(spark, output_dir, connection), "rows_deleted") == [1]
+        assert values(visits, "ID") == values(stored(spark, output_dir, VISITS), "ID") == [3, 4, 6]
+        assert not session.getMetaData().getTables(None, None, "LOADBAY%", None).next()
+        session.close()
+
+        close_open_batch(spark, output_dir)
+        load_folder(spark, *site.folders, output_dir, "2", connection=connection)
+        assert values(visits, "ID", "etl_batch_id") == [(1, "2"), (3, "1"), (4, "1"), (6, "1")]
+
+
+@pytest.mark.parametrize("batch_id", ["1", "2"])
+def test_reloaded_rows_reach_the_database_once(spark, site, output_dir, batch_id):
+    site.deliver_visits("0226", "1\tAda\t\n2\tBartholomew\t\n")
+    catalog = Path(site.config, "catalog.csv")
+    with embedded_database(spark) as connection:
+        load_folder(spark, *site.folders, output_dir, "1", connection=connection)
+        catalog.write_text(catalog.read_text().replace("TEXT,5", "TEXT,20"))
+        for _ in range(2):
+            entries = reload_warehouse(
+                spark, site.control_list, site.config, output_dir, batch_id, connection
+            )
+            assert values(entries, "records", "inserted") == [(1, 1)]
+        visits = spark.read.jdbc(connection.url, "NWTAP_VISIT")
+        assert values(visits, "ID", "etl_batch_id") == [(1, "1"), (2, batch_id)]
+
+
 def test_a_stopped_reload_is_repeated_and_its_rows_are_handed_over_and_purged(
     spark, site, tmp_path, output_dir, monkeypatch
 ):

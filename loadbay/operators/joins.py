@@ -19,6 +19,8 @@ SLICED_KEYS = 20_000
 # A stream can't be counted ahead, so each of its keys gets as many slices as this setting says.
 STREAM_SLICES_SETTING = "spark.loadbay.streamSlices"
 DEFAULT_STREAM_SLICES = 16
+# Up to this many values are handed to Parquet, which then skips the pages that lack them.
+PUSHED_VALUES = 1000
 
 
 def collect_config(rows: DataFrame) -> pa.Table:
@@ -73,6 +75,14 @@ def lookup(
     return sliced_join(rows, table, keys, how, spread_by, hot_keys and hot_keys())
 
 
+def pruned_to(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """At least the `stored` rows that join with `wanted` on `key`. Few keys spare a whole scan."""
+    few = [value for (value,) in wanted.select(key).take(PUSHED_VALUES + 1)]
+    if len(few) > PUSHED_VALUES:
+        return stored
+    return stored.where(F.col(key).isin(sorted(set(few) - {None})))
+
+
 def slices_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Estimate the sizes of the hot keys. That only balances the tasks: every row is joined."""
     most_slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.text import field_count
 from loadbay.operators.frames import union_all
-from loadbay.operators.joins import lookup
+from loadbay.operators.joins import lookup, pruned_to
 from loadbay.operators.scratch import materialize, measure
 from loadbay.plans.intake.widths import checked_widths, with_first_bad_record
 from loadbay.sources.config import LoadConfig
@@ -40,6 +40,7 @@ def judge_files(landing: Landing, config: LoadConfig, registered: DataFrame) ->
     files = materialize(checked_widths(landing, candidates, count).withColumn("fault", fault))
     digests = landing.content_digests(files.where(is_listed))
     digested = measure(files.join(digests, "file_id", "left"))
+    registered = pruned_to(registered, digested.frame, "content_md5")
 
     turn = F.struct("entry_line_no", "file_path", "file_id")
     per_digest = (

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.operators.joins import pruned_to
 from loadbay.operators.scratch import run_together
 from loadbay.sinks.stored import StoredTable
 from loadbay.sources.digests import is_registry_entry, registered_digests
@@ -17,7 +18,7 @@ class Registry:
     """The table `<folder>/registry`, with the lines it couldn't import beside it."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = StoredTable(spark, f"{folder}/registry", _SCHEMA)
+        self.table = StoredTable(spark, f"{folder}/registry", _SCHEMA, searched_by="content_md5")
         self.invalid_lines = StoredTable(
             spark, f"{folder}/invalid_registry_lines", "entry_id bigint, line string"
         )
@@ -44,7 +45,8 @@ class Registry:
         return self.entries().where(~F.col("part").eqNullSafe(part)).select("content_md5")
 
     def add(self, files: DataFrame, part: str) -> None:
-        """Register those of `files`, which have distinct content_md5 values, that are absent."""
-        absent = files.join(self.digests_outside(part), "content_md5", "left_anti")
+        """Register the absent ones of stored `files`, which have distinct content_md5 values."""
+        registered = pruned_to(self.digests_outside(part), files, "content_md5")
+        absent = files.join(registered, "content_md5", "left_anti")
         origin = {"origin": F.lit("landing"), "registry_lines": F.lit(0), "part": F.lit(part)}
         self.table.write(absent.withColumns(origin), part)

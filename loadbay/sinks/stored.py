@@ -24,6 +24,9 @@ WHOLE = "all"
 
 _CHANGES = "_changes"
 _NO_NAME = "@"
+# Of this many sizes, Parquet keeps a file's smallest Bloom filter with so few false matches.
+_FILTER_SIZES = "10"
+_FALSE_MATCHES = "0.00001"
 
 
 def folder_safe(name: str) -> str:
@@ -64,16 +67,25 @@ def current_folders(
 
 
 def _write_version(
-    rows: DataFrame, path: str, part: str, suffix: str = "", partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    part: str,
+    suffix: str = "",
+    partition_by: Sequence[str] = (),
+    searched_by: str | None = None,
 ) -> None:
     folder = f"{path}/{folder_safe(part)}"
     versions = filesystem.find(rows.sparkSession.sparkContext, folder, "v*")
     last, _ = max(map(_version, versions), default=(0, ""))
-    (
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        .partitionBy(*partition_by)
-        .parquet(f"{folder}/v{last + 1}{suffix}")
-    )
+    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    if searched_by:
+        rows = rows.sortWithinPartitions(searched_by)
+        options[f"parquet.bloom.filter.enabled#{searched_by}"] = "true"
+        options["parquet.bloom.filter.adaptive.enabled"] = "true"
+        options[f"parquet.bloom.filter.candidates.number#{searched_by}"] = _FILTER_SIZES
+        options[f"parquet.bloom.filter.fpp#{searched_by}"] = _FALSE_MATCHES
+    writer = rows.write.options(**options).partitionBy(*partition_by)
+    writer.parquet(f"{folder}/v{last + 1}{suffix}")
 
 
 def replace_parts(spark: SparkSession, path: str, rows_by_part: Mapping[str, DataFrame]) -> None:
@@ -111,12 +123,17 @@ def read_stored_table(spark: SparkSession, path: str, part: str | None = None) -
 
 @dataclass(frozen=True)
 class StoredTable:
-    """One table. Only one job may write to it at a time."""
+    """One table. Only one job may write to it at a time.
+
+    Files are sorted by the column `searched_by` and carry a Bloom filter of it, so that a search
+    for a few values reads only the pages that hold them.
+    """
 
     spark: SparkSession
     path: str
     schema: T.StructType | str
     partition_by: Sequence[str] = ()
+    searched_by: str | None = None
 
     def parts(self, among: Sequence[str] | None = None) -> dict[str, str]:
         """The folder that holds each part's current rows. Only the parts asked for are listed."""
@@ -138,4 +155,5 @@ class StoredTable:
 
     def write(self, rows: DataFrame, part: str = WHOLE) -> None:
         """Make `rows` the content of a part. Columns are matched by name."""
-        _write_version(conform(rows, self.schema), self.path, part, partition_by=self.partition_by)
+        layout = {"partition_by": self.partition_by, "searched_by": self.searched_by}
+        _write_version(conform(rows, self.schema), self.path, part, **layout)

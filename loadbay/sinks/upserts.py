@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay.operators.frames import conform
-from loadbay.operators.joins import lookup
+from loadbay.operators.joins import PUSHED_VALUES, lookup
 from loadbay.sinks.stored import StoredTable
 
 COMPACT_EVERY = 8
-# Up to this many values are handed to Parquet, which then skips the pages that lack them.
-PUSHED_VALUES = 1000
 
 
 def _span(increment: int) -> int:

@@ -4,7 +4,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from loadbay.operators.frames import local_rows
+from loadbay.operators.joins import PUSHED_VALUES, pruned_to
 from loadbay.sinks import upserts
+from loadbay.sinks.registry import Registry
 from loadbay.sinks.stored import StoredTable, read_stored_table, replace_parts
 from loadbay.sinks.text_files import write_named_files
 from tests.support import md5, physical_plan, values
@@ -55,6 +57,29 @@ def test_upserts_survive_replays_and_compaction(spark, output_dir, monkeypatch):
     assert "EqualTo(key,c)" in physical_plan(table.read_touched(3))
 
 
+def _rows_scanned(frame) -> int:
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_a_few_digests_are_found_without_reading_the_rest_of_the_registry(spark, output_dir):
+    def files(*bounds: int):
+        ids = spark.range(*bounds, numPartitions=1)
+        return ids.selectExpr("md5(string(id)) AS content_md5", "string(id) AS file_path")
+
+    registry = Registry(spark, output_dir)
+    registry.add(files(100, 100 + 5 * PUSHED_VALUES), "history")
+    registry.add(files(90, 110), "recent")
+    assert values(registry.table.read(["recent"]), "file_path") == list(map(str, range(90, 100)))
+
+    unknown = spark.range(1).selectExpr("string(NULL)", "'no digest'")
+    found = pruned_to(registry.entries(), files(60, 92).union(unknown), "content_md5")
+    assert values(found, "file_path") == ["90", "91"]
+    assert _rows_scanned(found) == 10
+    assert pruned_to(registry.entries(), files(0), "content_md5").isEmpty()
+
+
 def test_named_files_stay_in_their_folder(spark, tmp_path):
     pieces = [("../a", 2, "two"), ("../a", 1, "one "), ("é" * 200 + ".log", 1, "long")]
     frame = local_rows(spark, pieces, "file_name string, no int, text string")

@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.filesystem import literal_glob
-from loadbay.operators.joins import lookup
+from loadbay.operators.joins import broadcast_limit, lookup
+from loadbay.operators.scratch import Measured, scratch_folder
 
 KEYS_PER_BLOCK = 12
+# A filter this full still turns away two in three absent keys.
+MAX_KEYS_PER_BLOCK = 64
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
 _BLOCK_BYTES = 8 * (len(_WORDS) + 3)
 
@@ -72,3 +75,21 @@ class BloomTable:
         ]
         is_present = reduce(lambda left, right: left.bitwiseOR(right), unset).eqNullSafe(0)
         return joined.select(*rows.columns, is_present.alias(result))
+
+
+def likely_matches(rows: DataFrame, wanted: Measured, keys: Sequence[str]) -> DataFrame:
+    """All rows whose `keys` are `wanted`, and some others. Wide rows thin out before their join.
+
+    The rows aren't shuffled, because the filter is never larger than `broadcast_limit`. If that is
+    too small to tell this many keys from others, all rows are returned.
+    """
+    spark = rows.sparkSession
+    most_blocks = broadcast_limit(spark) // _BLOCK_BYTES - 1
+    if wanted.rows > most_blocks * MAX_KEYS_PER_BLOCK:
+        return rows
+    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    hashes = wanted.frame.select(key_hash.alias("_hash"))
+    capacity = min(wanted.rows, most_blocks * KEYS_PER_BLOCK)
+    summary = BloomTable.build(hashes, "_hash", capacity, scratch_folder(spark, "filter"))
+    probed = summary.probe(rows.withColumn("_hash", key_hash), "_hash", "_is_likely", keys)
+    return probed.where("_is_likely").drop("_hash", "_is_likely")

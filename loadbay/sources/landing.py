@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 from loadbay.functions.names import base_name, name_times, table_of
 from loadbay.functions.text import bare, binary_digest, field_count, first_field
 from loadbay.operators import checksums
-from loadbay.operators.joins import broadcast_limit, lookup, slices_of_hot_keys
+from loadbay.operators.bloom import likely_matches
+from loadbay.operators.joins import broadcast_limit, lookup, pruned_to, slices_of_hot_keys
 from loadbay.operators.scratch import materialize, measure
 from loadbay.settings import EXTRACT_SUFFIX, FIELD_SEPARATOR
 
@@ -177,11 +178,14 @@ class Landing:
         return self.attach(self.lines, files.select("file_id", *columns))
 
     def with_text(self, picked: DataFrame) -> DataFrame:
-        """Add the `line` to rows of distinct file_id and line_pos, such as those of new digests."""
-        stored = measure(picked)
-        is_small = stored.size_bytes <= broadcast_limit(picked.sparkSession)
-        wanted = F.broadcast(stored.frame) if is_small else stored.frame
-        return self.lines.join(wanted, ["line_pos", "file_id"])
+        """Add the `line` to rows of distinct file_id and line_pos, such as those of new digests.
+
+        If they are too many to broadcast, a Bloom filter keeps the other lines out of the shuffle.
+        """
+        wanted, place = measure(picked), ["line_pos", "file_id"]
+        if wanted.size_bytes <= broadcast_limit(picked.sparkSession):
+            return self.lines.join(F.broadcast(wanted.frame), place)
+        return likely_matches(self.lines, wanted, place).join(wanted.frame, place)
 
     def lines_around(self, picked: DataFrame) -> DataFrame:
         """All lines of the files that some stored rows with a file_id come from."""
@@ -194,7 +198,8 @@ class Landing:
         large = files.where(~is_small)
         if large.isEmpty():
             return digests
-        return digests.unionByName(checksums.digest_streamed(self.lines_of(large), large))
+        lines = self.attach(pruned_to(self.lines, large, "file_id"), large.select("file_id"))
+        return digests.unionByName(checksums.digest_streamed(lines, large))
 
 
 class LinesByFile:

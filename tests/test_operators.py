@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from loadbay import filesystem
 from loadbay.operators import checksums, joins, packing
-from loadbay.operators.bloom import BloomTable
+from loadbay.operators.bloom import BloomTable, likely_matches
 from loadbay.operators.frames import local_rows
 from loadbay.operators.graphs import connected_components, follow_links
 from loadbay.operators.ordering import running_total, with_previous, with_record_numbers
-from loadbay.operators.scratch import materialize, run_together, scratch_scope
+from loadbay.operators.scratch import materialize, measure, run_together, scratch_scope
 from loadbay.plans.intake.duplicates import file_digests
+from loadbay.sources.landing import Landing
 from tests.support import md5, physical_plan, values
 
 
@@ -172,3 +173,21 @@ def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_frees_its_own(spark):
     assert shared.rpartition(":")[2].lstrip("/") in kept.inputFiles()[0]
     assert kept.count() == 3
     assert not filesystem.exists(context, scoped.inputFiles()[0])
+
+
+@pytest.mark.parametrize(("limit", "most_rows"), [("10m", 2050), ("600", 7000), ("-1", 20_000)])
+def test_likely_matches_lose_no_row_and_shuffle_none(spark, set_option, limit, most_rows):
+    set_option("spark.sql.autoBroadcastJoinThreshold", limit)
+    wanted = measure(spark.range(0, 20_000, 10).selectExpr("int(id) AS id"))
+    likely = likely_matches(spark.range(20_000), wanted, ["id"])
+    found = values(likely, "id")
+    assert likely.columns == ["id"] and "Exchange hashpartitioning" not in physical_plan(likely)
+    assert set(range(0, 20_000, 10)) <= set(found) and len(set(found)) == len(found) <= most_rows
+
+
+def test_lines_that_are_too_many_to_broadcast_get_exactly_their_text(spark, set_option):
+    set_option("spark.sql.autoBroadcastJoinThreshold", "600")
+    lines = spark.range(20_000).selectExpr("id % 3 AS file_id", "id AS line_pos", "hex(id) AS line")
+    landing = Landing(lines.select("file_id").distinct(), lines)
+    fetched = landing.with_text(lines.where("line_pos % 10 = 0").drop("line"))
+    assert values(fetched) == [(no, no % 3, f"{no:X}") for no in range(0, 20_000, 10)]

@@ -16,6 +16,7 @@ from loadbay.operators.scratch import materialize, measure, output_folder
 from loadbay.plans.loading.batch import BatchLoad
 from loadbay.plans.runs.reconcile import batch_verdicts
 from loadbay.settings import NEW_ROW_CODE, PROCESSED_ROW_CODE, STAGING_PREFIX
+from loadbay.sinks.database import Connection, Database
 from loadbay.sinks.staged import Parts, StagedTables
 from loadbay.sinks.stored import StoredTable
 from loadbay.sources.config import LoadConfig
@@ -34,11 +35,13 @@ def hand_over(
     output: StagedTables,
     staging_prefix: str = STAGING_PREFIX,
     should_stop: Callable[[], bool] = lambda: False,
+    database: Database | None = None,
 ) -> DataFrame:
     """Deliver and mark the new rows of `closed_batches` (batch_id); count them by table and batch.
 
     Each delivery becomes a new part of the output's table of the same name, sorted by batch. Only
     the staging parts that hold such rows are read whole, and each table is marked all or nothing.
+    The stored tables tell what is due, so they are marked last, after the `database`.
     """
     closed = measure(closed_batches.select("batch_id").distinct()).select(
         F.col("batch_id").alias("etl_batch_id"), F.lit(True).alias("_is_closed")
@@ -73,25 +76,33 @@ def hand_over(
     tables.for_touched(due, deliver)
     if should_stop():
         raise HandoverStopped("the rows were delivered, but not yet marked")
+    if database:
+        names = [row.table_name for row in due.select("table_name").distinct().collect()]
+        database.mark_processed(names, due)
     tables.for_touched(due, mark)
     return due.groupBy("table_name", "etl_batch_id").agg(F.sum("count").alias("rows_delivered"))
 
 
 def hand_over_warehouse(
-    spark: SparkSession, warehouse: str, output_dir: str, staging_prefix: str = STAGING_PREFIX
+    spark: SparkSession,
+    warehouse: str,
+    output_dir: str,
+    staging_prefix: str = STAGING_PREFIX,
+    connection: Connection | None = None,
 ) -> DataFrame:
     """Deliver the new rows of a warehouse's closed batches to the tables `<output_dir>/<name>`.
 
     A batch is closed if it has status entries and is neither the open batch nor has a stopped run.
-    Delivered rows are marked as processed in staging. Returns their counts by table and batch.
+    Delivered rows are marked as processed in staging, and with the loads' `connection` in that
+    database too. Returns their counts by table and batch.
     """
-    load = BatchLoad(spark, warehouse, LoadConfig.empty(spark))
+    load = BatchLoad(spark, warehouse, LoadConfig.empty(spark), connection)
     run = ["batch_id", "run_no"]
     started, finished = (table.read().select(run) for table in (load.admissions, load.manifest))
     unsettled = started.subtract(finished).select("batch_id").union(load.open_batch.read())
     closed = load.status_log.read().select("batch_id").distinct().subtract(unsettled)
-    tables = StagedTables.of_warehouse(spark, warehouse)
-    return hand_over(tables, closed, StagedTables(spark, output_dir), staging_prefix)
+    tables, output = StagedTables.of_warehouse(spark, warehouse), StagedTables(spark, output_dir)
+    return hand_over(tables, closed, output, staging_prefix, database=load.database)
 
 
 def hand_over_staged_rows(

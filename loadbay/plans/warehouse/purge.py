@@ -9,6 +9,7 @@ from loadbay.functions.times import moment
 from loadbay.operators.frames import local_rows
 from loadbay.operators.scratch import materialize, output_folder
 from loadbay.settings import PROCESSED_ROW_CODE, STAGING_PREFIX, SUCCESSOR_PREFIX
+from loadbay.sinks.database import Connection, Database
 from loadbay.sinks.staged import Parts, StagedTables
 from loadbay.sinks.stored import StoredTable
 from loadbay.sources.tables import StagingArea
@@ -22,6 +23,7 @@ def purge_warehouse(
     run_time: datetime | None = None,
     retention_days: float = RETENTION_DAYS,
     staging_prefix: str = STAGING_PREFIX,
+    connection: Connection | None = None,
 ) -> DataFrame:
     """Purge the processed rows that were inserted over `retention_days` before `run_time`, or now.
 
@@ -29,12 +31,16 @@ def purge_warehouse(
     aren't processed are held, and only the parts that lose rows are written anew. Returns the
     counts per table. No file is deleted: the table `expired_folders` lists the folders that no
     longer count, for the storage's owner to free.
+
+    With the loads' `connection`, that database's tables are purged too, by the codes that their
+    rows have there, and the result also counts database_rows_purged.
     """
     tables = StagedTables.of_warehouse(spark, warehouse)
     name, inserted = F.col("table_name"), F.col("etl_insrt_dttm")
-    is_old = inserted < moment((run_time or datetime.now()) - timedelta(days=retention_days))
-    is_successor = name.startswith(SUCCESSOR_PREFIX + staging_prefix)
-    is_covered = name.startswith(staging_prefix) | is_successor
+    cutoff = (run_time or datetime.now()) - timedelta(days=retention_days)
+    prefixes = staging_prefix, SUCCESSOR_PREFIX + staging_prefix
+    covered = [table for table in tables.names() if table.startswith(prefixes)]
+    is_old, is_covered = inserted < moment(cutoff), name.isin(covered)
     is_processed = F.col("etl_prcs_cd").eqNullSafe(PROCESSED_ROW_CODE)
 
     def purge(table: str, parts: Parts) -> None:
@@ -54,7 +60,12 @@ def purge_warehouse(
     expired = StoredTable(spark, f"{warehouse}/expired_folders", "folder string")
     expired.write(local_rows(spark, zip(tables.superseded_folders()), expired.schema))
     oldest = F.min(F.when(is_processed, inserted)).alias("oldest_processed_at")
-    return tables.report(per_part, oldest)
+    report = tables.report(per_part, oldest)
+    if not connection:
+        return report
+    deleted = Database(spark, connection).purge(covered, cutoff).items()
+    in_database = local_rows(spark, deleted, "table_name string, database_rows_purged bigint")
+    return report.join(in_database, "table_name", "left").fillna(0, "database_rows_purged")
 
 
 def purge_processed_rows(

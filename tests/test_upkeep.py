@@ -10,7 +10,7 @@ from loadbay.plans.loading.reload import reload_quarantined_rows, reload_warehou
 from loadbay.plans.warehouse.handover import hand_over_warehouse
 from loadbay.plans.warehouse.purge import purge_processed_rows, purge_warehouse
 from loadbay.plans.warehouse.rollback import rollback_warehouse
-from loadbay.sinks.database import embedded_database
+from loadbay.sinks.database import Database, embedded_database
 from loadbay.sinks.staged import StagedTables
 from loadbay.sinks.staging import Staging
 from tests.support import stated, stored, values
@@ -90,6 +90,30 @@ def test_reloaded_rows_reach_the_database_once(spark, site, output_dir, batch_id
         assert values(visits, "ID", "etl_batch_id") == [(1, "1"), (2, batch_id)]
 
 
+def test_a_stopped_hand_over_and_a_purge_reach_the_closed_batches_of_the_database(
+    spark, site, tmp_path, output_dir, monkeypatch
+):
+    def stop(*_):
+        raise OSError("stopped")
+
+    with embedded_database(spark) as connection:
+        for batch_id, content in [("0226", "1\tAda\t\n"), ("0227", "2\tBo\t\n3\tCy\tnever\n")]:
+            site.deliver_visits(batch_id, content)
+            load_folder(spark, *site.folders, output_dir, batch_id, connection=connection)
+        visits = spark.read.jdbc(connection.url, "NWTAP_VISIT")
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+            patch.setattr(Database, "mark_processed", stop)
+            hand_over_warehouse(spark, output_dir, f"{tmp_path}/next", connection=connection)
+        hand_over_warehouse(spark, output_dir, f"{tmp_path}/next", connection=connection)
+        assert values(visits, "ID", "etl_prcs_cd") == [(1, "Y"), (2, "N")]
+
+        (inserted,) = values(stored(spark, f"{tmp_path}/next", "NWTAP_VISIT"), "etl_insrt_dttm")
+        for age, purged in [(timedelta(days=7), 0), (timedelta(days=9), 1)]:
+            report = purge_warehouse(spark, output_dir, inserted + age, connection=connection)
+            assert values(report, "rows_purged", "database_rows_purged") == [(purged, purged)]
+        assert values(visits, "ID") == [2]
+
+
 def test_a_stopped_reload_is_repeated_and_its_rows_are_handed_over_and_purged(
     spark, site, tmp_path, output_dir, monkeypatch
 ):

@@ -26,6 +26,8 @@ OPTIONS_FILE = "options.json"
 RANGES_PER_TASK = 16
 
 _RANGE = ("file_path", "bytes_on_disk", "start", "stop")
+# The line numbers that one of Spark's bitmaps holds.
+_BITMAP_BITS = 32_768
 _ENTRIES_PER_BATCH = 10_000
 
 
@@ -125,8 +127,8 @@ def _numbered_ranges(files: DataFrame) -> tuple[DataFrame, int]:
     numbered = (
         _over_tasks(ranges.frame, ranges.rows, "file_id", "start")
         .withColumn("lines", count_lines(*_RANGE))
-        .select("file_id", F.struct(*_RANGE, (so_far - F.col("lines")).alias("lines_before")))
-        .toDF("file_id", "byte_range")
+        .withColumn("lines_before", so_far - F.col("lines"))
+        .select("file_id", F.struct(*_RANGE, "lines_before", "lines").alias("byte_range"))
     )
     return materialize(numbered), ranges.rows
 
@@ -146,22 +148,38 @@ class FolderLanding(Landing):
         self.lines = self._read(self._ranges)
 
     def _read(self, ranges: DataFrame) -> DataFrame:
-        """The lines of each byte_range, with that row's other columns."""
+        """The lines of each byte_range, with that row's other columns.
+
+        If the rows have `bitmaps` of line numbers, by bucket, all other lines are passed over.
+        """
+        directions = [name for name in ("byte_range", "bitmaps") if name in ranges.columns]
+
+        def is_marked(numbers: np.ndarray, bitmaps: dict[int, bytes]) -> np.ndarray:
+            first, last = (numbers[[0, -1]] - 1) // _BITMAP_BITS
+            blank = bytes(_BITMAP_BITS // 8)
+            joined = b"".join(bitmaps.get(bucket + 1, blank) for bucket in range(first, last + 1))
+            bits = np.unpackbits(np.frombuffer(joined, np.uint8), bitorder="little")
+            return bits[numbers - 1 - first * _BITMAP_BITS].astype(bool)
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                others = batch.drop_columns("byte_range")
-                for row, byte_range in enumerate(batch["byte_range"].to_pylist()):
-                    *place, before = byte_range.values()
+                others = batch.drop_columns(directions)
+                for row, wanted in enumerate(batch.select(directions).to_pylist()):
+                    *place, before, _ = wanted["byte_range"].values()
+                    bitmaps = dict(wanted.get("bitmaps", ()))
                     for block in raw_files.whole_lines(*place):
                         lines = pa.array(block.split(b"\n"), pa.binary()).view(pa.string())
-                        numbers = pa.array(before + 1 + np.arange(len(lines)))
-                        rows = others.take(np.full(len(lines), row))
-                        yield rows.append_column("line_pos", numbers).append_column("line", lines)
+                        numbers = before + 1 + np.arange(len(lines))
+                        rows = (
+                            others.take(np.full(len(lines), row))
+                            .append_column("line_pos", pa.array(numbers))
+                            .append_column("line", lines)
+                        )
+                        yield rows.filter(is_marked(numbers, bitmaps)) if bitmaps else rows
                         before += len(lines)
 
         own = T.StructType.fromDDL("line_pos bigint, line string")
-        schema = T.StructType([*ranges.drop("byte_range").schema, *own])
+        schema = T.StructType([*ranges.drop(*directions).schema, *own])
         spread = _over_tasks(ranges, self._range_count, "file_id", "byte_range.start")
         return spread.mapInArrow(read, schema)
 
@@ -169,6 +187,28 @@ class FolderLanding(Landing):
         """The lines of `files`, each with the named columns of its file."""
         return self._read(self._ranges.join(files.select("file_id", *columns), "file_id"))
 
+    def with_text(self, picked: DataFrame) -> DataFrame:
+        """Add the `line` to rows of distinct file_id and line_pos, however many they are.
+
+        Their numbers go to the reading tasks as bitmaps, and a byte range without any isn't read.
+        The picked lines are shuffled only to meet further columns, and the other lines never.
+        """
+        place = ["line_pos", "file_id"]
+        has_more_columns = len(picked.columns) > len(place)
+        picked = materialize(picked) if has_more_columns else picked
+        bucket = F.bitmap_bucket_number("line_pos").alias("bucket")
+        bits = F.bitmap_construct_agg(F.bitmap_bit_position("line_pos")).alias("bits")
+        before, count = F.col("byte_range.lines_before"), F.col("byte_range.lines")
+        buckets = F.sequence(*map(F.bitmap_bucket_number, (before + 1, before + count)))
+        lines = self._read(
+            self._ranges.where(count > 0)
+            .withColumn("bucket", F.explode(buckets))
+            .join(picked.groupBy("file_id", bucket).agg(bits), ["file_id", "bucket"])
+            .groupBy("file_id", "byte_range")
+            .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "bits"))).alias("bitmaps"))
+        )
+        return lines.join(picked, place) if has_more_columns else lines.select(*place, "line")
+
     def content_digests(self, files: DataFrame) -> DataFrame:
         """file_id and content_md5, from the bytes on disk."""
         digest = md5_of_paths(F.array("file_path"), F.col("bytes_on_disk")).alias("content_md5")

@@ -15,6 +15,7 @@ from loadbay.operators.graphs import connected_components, follow_links
 from loadbay.operators.ordering import running_total, with_previous, with_record_numbers
 from loadbay.operators.scratch import materialize, measure, run_together, scratch_scope
 from loadbay.plans.intake.duplicates import file_digests
+from loadbay.sources.folders import read_landing
 from loadbay.sources.landing import Landing
 from tests.support import md5, physical_plan, values
 
@@ -191,3 +192,16 @@ def test_lines_that_are_too_many_to_broadcast_get_exactly_their_text(spark, set_
     landing = Landing(lines.select("file_id").distinct(), lines)
     fetched = landing.with_text(lines.where("line_pos % 10 = 0").drop("line"))
     assert values(fetched) == [(no, no % 3, f"{no:X}") for no in range(0, 20_000, 10)]
+
+
+def test_lines_of_a_plain_file_are_picked_across_bitmaps_and_ranges(spark, tmp_path, set_option):
+    set_option("spark.sql.files.maxPartitionBytes", "150000")
+    lines = ["x" * 400_000 if no == 5 else "" if no == 6 else str(no) for no in range(1, 140_001)]
+    (tmp_path / "A.EXT").write_text("\n".join(lines))
+    landing = read_landing(spark, str(tmp_path))
+    numbers = [1, 5, 6, 32_768, 32_769, *range(40_000, 60_000, 7), 98_305, 140_000]
+    places = landing.files.selectExpr("file_id", f"explode(array{tuple(numbers)}) AS line_pos")
+    expected = [(no, lines[no - 1]) for no in numbers]
+    assert values(landing.with_text(places), "line_pos", "line") == expected
+    labelled = landing.with_text(places.withColumn("label", F.col("line_pos")))
+    assert values(labelled, "label", "line") == expected

@@ -11,7 +11,7 @@ of blocks is large, and no source is sorted as a whole.
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +22,10 @@ from loadbay.llm.text import WORD, count_matches, or_empty
 from loadbay.operators.scratch import materialize
 
 BISECTION_STEPS = 50
+# A source is rare if it runs out in the most even draw of this share of the corpus.
+RARE_DRAW = 0.1
+# Without a budget, the entropy gives way before the quotas fall below this share of the tokens.
+LEAST_DRAW = 0.5
 
 
 @dataclass(frozen=True)
@@ -30,8 +34,12 @@ class MixTarget:
 
     `entropy` is that of the weights, as a share of the entropy of equal weights. No document is
     drawn more often than `max_epochs`, rounded up. `budget` is the tokens to draw, as a multiple of
-    the corpus; where the limit on epochs can't fill it otherwise, the entropy gives way. Without a
-    budget the entropy is met, with as many tokens as the limit allows, up to those of the corpus.
+    the corpus; where the limit on epochs can't fill it otherwise, the entropy gives way.
+
+    Without a budget, the weights share out the tokens of the corpus, and a source that runs out
+    gives all it may without holding the others back. `entropy` then compares the tokens drawn with
+    those that equal weights would draw. It gives way where, with one epoch or more, the quotas
+    would cover less than half of the corpus.
     """
 
     entropy: float = 0.98
@@ -48,11 +56,15 @@ class MixTarget:
 
 @dataclass(frozen=True)
 class Temperature:
-    """A source of n tokens has the weight n ** exponent / normaliser, in `tokens` overall."""
+    """A source of n tokens has the weight n ** exponent / normaliser, in `tokens` overall.
+
+    One below `full_size` counts as the fraction n / full_size of a source of that size.
+    """
 
     exponent: float
     normaliser: float
     tokens: float
+    full_size: float = 1.0
 
 
 def _bisect(holds: Callable[[float], bool], start: float, goal: float) -> float:
@@ -65,11 +77,53 @@ def _bisect(holds: Callable[[float], bool], start: float, goal: float) -> float:
     return start
 
 
+def _full_size(sizes: Sequence[tuple[int, int]], tokens: float) -> float:
+    """The most that a source gives to the most even draw of `tokens`, given ascending sizes."""
+    sources = sum(n for _, n in sizes)
+    for size, n in sizes:
+        if size * sources >= tokens:
+            break
+        tokens, sources = tokens - size * n, sources - n
+    return tokens / sources
+
+
+def _solve_without_budget(sizes: Sequence[tuple[int, int]], target: MixTarget) -> Temperature:
+    """The highest exponent at which the tokens that the sources can supply are diverse enough.
+
+    A rare source counts as a fraction of a source. So the quota that it couldn't fill goes to the
+    others, and it barely raises the entropy that is asked of them.
+    """
+    corpus = sum(size * n for size, n in sizes)
+    tokens, full_size = corpus * min(1.0, target.max_epochs), _full_size(sizes, RARE_DRAW * corpus)
+    counted = [(max(size, full_size), n * min(1, size / full_size)) for size, n in sizes]
+
+    def normaliser(exponent: float) -> float:
+        return sum(n * size**exponent for size, n in counted)
+
+    def quotas(exponent: float) -> list[tuple[float, float]]:
+        scale = tokens / normaliser(exponent)
+        return [(min(scale * size**exponent, size * target.max_epochs), n) for size, n in counted]
+
+    def drawn(exponent: float) -> float:
+        return sum(n * quota for quota, n in quotas(exponent))
+
+    def entropy(exponent: float) -> float:
+        total = drawn(exponent)
+        return sum(n * quota * math.log(total / quota) for quota, n in quotas(exponent)) / total
+
+    wanted = target.entropy * entropy(0.0) - 1e-12
+    exponent = _bisect(lambda power: entropy(power) >= wanted, 0.0, 1.0)
+    exponent = _bisect(lambda power: drawn(power) >= LEAST_DRAW * tokens, 1.0, exponent)
+    return Temperature(exponent, normaliser(exponent), tokens, full_size)
+
+
 def solve_temperature(sources_by_size: Mapping[int, int], target: MixTarget) -> Temperature:
     """Meet the target, given how many sources have each positive number of tokens."""
     if not sources_by_size:
         return Temperature(1.0, 1.0, 0.0)
     sizes = sorted(sources_by_size.items())
+    if target.budget is None:
+        return _solve_without_budget(sizes, target)
     corpus, smallest = sum(size * n for size, n in sizes), sizes[0][0]
 
     def normaliser(exponent: float) -> float:
@@ -86,11 +140,8 @@ def solve_temperature(sources_by_size: Mapping[int, int], target: MixTarget) ->
 
     wanted = target.entropy * math.log(sum(sources_by_size.values())) - 1e-12
     exponent = _bisect(lambda power: entropy(power) >= wanted, 0.0, 1.0)
-    if target.budget is None:
-        tokens = min(corpus, most_tokens(exponent))
-    else:
-        tokens = target.budget * corpus
-        exponent = _bisect(lambda power: most_tokens(power) >= tokens, 1.0, exponent)
+    tokens = target.budget * corpus
+    exponent = _bisect(lambda power: most_tokens(power) >= tokens, 1.0, exponent)
     return Temperature(exponent, normaliser(exponent), float(tokens))
 
 
@@ -102,7 +153,8 @@ def _drawn_blocks(blocks: DataFrame, target: MixTarget) -> DataFrame:
     found = solve_temperature(dict(sizes.groupBy("size").count().collect()), target)
 
     size = F.col("size")
-    weight = F.pow(size, found.exponent) / found.normaliser
+    counted_size = F.greatest(size, F.lit(found.full_size))
+    weight = size / counted_size * F.pow(counted_size, found.exponent) / found.normaliser
     quota = F.least(F.round(weight * found.tokens), F.floor(size * target.max_epochs))
     shuffled = F.xxhash64("block", "epoch", F.lit(target.seed))
     permuted = Window.partitionBy(source, "epoch").orderBy(shuffled, "block")

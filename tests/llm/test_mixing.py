@@ -29,16 +29,51 @@ def solve(target: MixTarget) -> tuple[float, float, float]:
     return entropy, max(w * found.tokens / size for w, size in zip(weights, SIZES)), found.tokens
 
 
+def single_epoch_quotas(sizes: list[int], entropy: float = 0.95) -> list[float]:
+    found = solve_temperature(Counter(sizes), MixTarget(entropy, max_epochs=1, budget=None))
+    weights = [size * max(size, found.full_size) ** (found.exponent - 1) for size in sizes]
+    assert sum(weights) == pytest.approx(found.normaliser)
+    scale = found.tokens / found.normaliser
+    return [min(size, weight * scale) for size, weight in zip(sizes, weights)]
+
+
+def entropy_of(quotas: list[float]) -> float:
+    return sum(quota * math.log(sum(quotas) / quota) for quota in quotas) / sum(quotas)
+
+
 def test_the_exponent_meets_the_entropy_unless_repetition_stops_it():
     entropy, _, tokens = solve(MixTarget(entropy=0.8, max_epochs=100))
     assert (entropy, tokens) == pytest.approx((0.8, sum(SIZES)))
     entropy, epochs, tokens = solve(MixTarget(entropy=0.8, max_epochs=2))
     assert entropy < 0.8 and (epochs, tokens) == pytest.approx((2, sum(SIZES)))
-    entropy, epochs, tokens = solve(MixTarget(entropy=0.8, max_epochs=1, budget=None))
-    assert (entropy, epochs) == pytest.approx((0.8, 1)) and tokens < sum(SIZES)
+    quotas = single_epoch_quotas(SIZES, entropy=0.8)
+    assert quotas[0] < SIZES[0] and quotas[1:] == SIZES[1:]
     assert solve_temperature(Counter(SIZES), MixTarget(entropy=0.1)).exponent == 1
 
 
+def test_a_single_epoch_meets_the_entropy_in_the_tokens_that_it_draws():
+    quotas = single_epoch_quotas([7000, 1500, 1000, 500], entropy=0.9)
+    assert entropy_of(quotas) == pytest.approx(0.9 * entropy_of([2500, 1500, 1000, 500]))
+    assert quotas[1:] == [1500, 1000, 500]
+    assert single_epoch_quotas([10**9, 1]) == pytest.approx([10**9, 1])
+
+
+@pytest.mark.parametrize("rare", [[400], [400] * 1000, [6_000_000]], ids=["one", "many", "percent"])
+def test_rare_sources_stay_whole_and_barely_change_the_other_quotas(rare):
+    sizes = [190_000_000] + [20_000_000] * 19
+    hot, *others = single_epoch_quotas(sizes + rare)
+    assert others == sizes[1:] + rare
+    assert hot < sizes[0] and hot == pytest.approx(single_epoch_quotas(sizes)[0], rel=0.02)
+
+
+@pytest.mark.parametrize(
+    "sizes", [SIZES, [10**6] + [10] * 10**4, [10**6 // no for no in range(1, 2000)]]
+)
+def test_a_single_epoch_thins_a_hot_source_but_keeps_half_of_the_corpus(sizes):
+    quotas = single_epoch_quotas(sizes, entropy=1)
+    assert round(sum(quotas)) >= sum(sizes) // 2 and quotas[0] < 0.6 * sizes[0]
+
+
 def test_an_impossible_target_is_refused():
     with pytest.raises(ValueError, match="budget"):
         MixTarget(max_epochs=1, budget=2)

@@ -38,6 +38,19 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
     assert packed.where("piece = 0").count() == len(ids[-1])
 
 
+def test_a_source_of_one_document_barely_changes_what_the_others_keep(spark):
+    sources = ["hot"] * 950 + [f"site{n % 19}" for n in range(1900)]
+    rows = [(n, "word " * 10, None, source) for n, source in enumerate(sources)]
+
+    def kept(rows) -> set[int]:
+        mixed = corpus_pipeline.balance_sources(spark, local_rows(spark, rows, DOCUMENTS), "")
+        return {row.doc_id for row in mixed.collect()}
+
+    alone, beside = kept(rows), kept([*rows, (-1, "word " * 10, None, None)])
+    assert beside >= {-1, *range(950, len(rows))}
+    assert len(alone ^ beside) <= 2 and len(alone) < len(rows)
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
